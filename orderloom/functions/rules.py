@@ -14,6 +14,11 @@ def is_successful(http_status: ColumnOrName = "http_status") -> Column:
     return F.equal_null(http_status, F.lit(200))
 
 
+def route(http_status: ColumnOrName = "http_status") -> Column:
+    """Where a response goes next: ``ok`` to be parsed, or ``failed`` to be retried."""
+    return F.when(is_successful(http_status), "ok").otherwise("failed")
+
+
 def order_status(erp_status: ColumnOrName) -> Column:
     """The warehouse status of an ERP order: released unless cancelled or complete."""
     is_closed = matches(erp_status, CANCELLED, COMPLETE)

@@ -22,7 +22,7 @@ def with_item_key(items: DataFrame) -> DataFrame:
 
 def item_catalog(items: DataFrame) -> DataFrame:
     """The item that each ``item_key`` resolves to: the one with the lowest id."""
-    attributes = ("uom", "category", "is_active")
+    attributes = ("code", "uom", "category", "is_active")
     return (
         with_item_key(items.where("code IS NOT NULL"))
         .groupBy("item_key")

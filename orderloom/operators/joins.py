@@ -39,6 +39,12 @@ def absent_from(rows: DataFrame, other: DataFrame, on: Keys) -> DataFrame:
     return lookup(rows, other.select(_as_list(on)).distinct(), on, "left_anti")
 
 
+def mark_present(rows: DataFrame, other: DataFrame, on: Keys, name: str) -> DataFrame:
+    """Add column ``name``: whether the row's key occurs in ``other``."""
+    keys = other.select(_as_list(on)).distinct().withColumn(name, F.lit(True))
+    return lookup(rows, keys, on).withColumn(name, F.isnotnull(name))
+
+
 def mark_surely_absent(rows: DataFrame, listed: DataFrame, scope: str, value: str) -> DataFrame:
     """Add ``surely_absent``: whether a row's value cannot be among those listed in its scope.
 
@@ -47,9 +53,8 @@ def mark_surely_absent(rows: DataFrame, listed: DataFrame, scope: str, value: st
     ``NOT IN``, as two equi-joins instead of a comparison of all pairs in a scope.
     """
     scopes = listed.groupBy(scope).agg(F.bool_or(F.isnull(value)).alias("_lists_null"))
-    values = listed.select(scope, value).distinct().withColumn("_listed", F.lit(True))
-    marked = lookup(lookup(rows, scopes, scope), values, [scope, value])
-    in_doubt = F.col("_lists_null") | F.isnull(value) | F.isnotnull("_listed")
+    marked = mark_present(lookup(rows, scopes, scope), listed, [scope, value], "_listed")
+    in_doubt = F.col("_lists_null") | F.isnull(value) | F.col("_listed")
     return marked.withColumn("surely_absent", F.isnull("_lists_null") | ~in_doubt).drop(
         "_lists_null", "_listed"
     )
@@ -75,9 +80,14 @@ def set_where(rows: DataFrame, condition: Column, values: dict[str, Column]) ->
 
 
 def replace_rows(
-    table: DataFrame, rows: DataFrame, on: str, keys: DataFrame | None = None
+    table: DataFrame | None, rows: DataFrame, on: str, keys: DataFrame | None = None
 ) -> DataFrame:
-    """The table with ``rows`` in place of those it has for ``keys``, by default the rows' own."""
+    """The table with ``rows`` in place of those it has for ``keys``, by default the rows' own.
+
+    The keys should be distinct. A table that does not exist yet may be given as ``None``.
+    """
+    if table is None:
+        return rows
     replaced = (rows if keys is None else keys).select(on)
     return lookup(table, replaced, on, "left_anti").select(table.columns).unionByName(rows)
 

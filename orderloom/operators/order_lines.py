@@ -106,7 +106,7 @@ def update_unworked_lines(lines: DataFrame, incoming: DataFrame, settings: Setti
 
 def repeated_items(lines: DataFrame) -> DataFrame:
     """The items on more than one line of a document, with their number of ``item_lines``."""
-    counted = lines.where("item_id IS NOT NULL").groupBy("document_id", "item_id")
+    counted = lines.dropna(subset=["document_id", "item_id"]).groupBy("document_id", "item_id")
     return counted.agg(F.count("*").alias("item_lines")).where("item_lines > 1")
 
 

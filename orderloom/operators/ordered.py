@@ -5,6 +5,7 @@ ranges of (key, order) of about equal size, so a hot key spans many of them. Win
 a chunk, and a table of at most two rows per chunk carries values across the cuts.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -19,38 +20,64 @@ _IDS_PER_PARTITION = 1 << 33
 
 
 @dataclass(frozen=True)
-class RunningSum:
-    """The sum of a non-null value over a key's rows up to and including this one."""
+class Scan(ABC):
+    """Something computed from ``value`` along the rows of a key, in ``direction``."""
 
     value: Column
     direction = staticmethod(F.asc)
 
-    def of_chunk(self, position: Column) -> Column:
-        return F.sum(self.value)
+    @abstractmethod
+    def aggregate(self, values: Column) -> Column:
+        """Aggregate values, or earlier aggregates of them, that come in scan order."""
 
-    def of_earlier(self, value: Column, window: WindowSpec) -> Column:
-        return F.sum(value).over(window)
+    def summary(self, position: Column) -> Column:
+        """The aggregate of a chunk's values, which come in any order."""
+        return self.aggregate(self.value)
 
-    def result(self, *earlier: Column) -> Column:
-        return sum((F.coalesce(part, F.lit(0)) for part in earlier), self.value)
+    @abstractmethod
+    def result(self, *passed: Column) -> Column:
+        """A row's result from the aggregates of the rows passed, the nearest first."""
 
 
-@dataclass(frozen=True)
-class Previous:
+class RunningSum(Scan):
+    """The sum of a non-null value over a key's rows up to and including this one."""
+
+    def aggregate(self, values: Column) -> Column:
+        return F.sum(values)
+
+    def result(self, *passed: Column) -> Column:
+        return sum((F.coalesce(part, F.lit(0)) for part in passed), self.value)
+
+
+class RemainingSum(RunningSum):
+    """The sum of a non-null value over a key's rows from this one on."""
+
+    direction = staticmethod(F.desc)
+
+
+class HighestEarlier(Scan):
+    """The highest value on an earlier row of the key."""
+
+    def aggregate(self, values: Column) -> Column:
+        return F.max(values)
+
+    def result(self, *passed: Column) -> Column:
+        return F.array_max(F.array(*passed))
+
+
+class Previous(Scan):
     """The nearest non-null value on an earlier row of the key."""
 
-    value: Column
-    direction = staticmethod(F.asc)
     nearest = staticmethod(F.max_by)
 
-    def of_chunk(self, position: Column) -> Column:
-        return self.nearest(self.value, F.when(self.value.isNotNull(), position))
+    def aggregate(self, values: Column) -> Column:
+        return F.last(values, ignorenulls=True)
 
-    def of_earlier(self, value: Column, window: WindowSpec) -> Column:
-        return F.last(value, ignorenulls=True).over(window)
+    def summary(self, position: Column) -> Column:
+        return self.nearest(self.value, F.when(self.value.isNotNull(), position))
 
-    def result(self, *earlier: Column) -> Column:
-        return F.coalesce(*earlier)
+    def result(self, *passed: Column) -> Column:
+        return F.coalesce(*passed)
 
 
 class Next(Previous):
@@ -60,9 +87,6 @@ class Next(Previous):
     nearest = staticmethod(F.min_by)
 
 
-Scan = RunningSum | Previous
-
-
 def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **scans: Scan) -> DataFrame:
     """Add one column per scan, computed along each key's rows in ascending ``order``.
 
@@ -71,20 +95,20 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **scans: Sc
     chunks = materialize(
         rows.repartitionByRange(*keys, *order).withColumn(_CHUNK, F.spark_partition_id())
     )
-    earlier = {
-        name: [step.of_earlier(step.value, _before([_CHUNK, *keys], order, step))]
+    passed = {
+        name: [step.aggregate(step.value).over(_rows_passed([_CHUNK, *keys], order, step))]
         for name, step in scans.items()
     }
     if _has_cuts(chunks):
         carried = _carried_over_cuts(chunks, keys, order, scans)
         chunks = chunks.join(F.broadcast(carried), [_CHUNK, *keys], "left")
         for name in scans:
-            earlier[name].append(F.col(f"_carried_{name}"))
-    results = (step.result(*earlier[name]).alias(name) for name, step in scans.items())
+            passed[name].append(F.col(f"_{name}"))
+    results = (step.result(*passed[name]).alias(name) for name, step in scans.items())
     return chunks.select(*rows.columns, *results)
 
 
-def _before(partition: Sequence[str], order: Sequence[str], step: Scan) -> WindowSpec:
+def _rows_passed(partition: Sequence[str], order: Sequence[str], step: Scan) -> WindowSpec:
     window = Window.partitionBy(*partition).orderBy(*map(step.direction, order))
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
@@ -103,10 +127,10 @@ def _carried_over_cuts(
         chunks.join(F.broadcast(ends), _CHUNK)
         .where((key == F.col("_first")) | (key == F.col("_last")))
         .groupBy(_CHUNK, *keys)
-        .agg(*(step.of_chunk(F.struct(*order)).alias(name) for name, step in scans.items()))
+        .agg(*(step.summary(F.struct(*order)).alias(name) for name, step in scans.items()))
     )
     carried = (
-        step.of_earlier(F.col(name), _before(keys, [_CHUNK], step)).alias(f"_carried_{name}")
+        step.aggregate(F.col(name)).over(_rows_passed(keys, [_CHUNK], step)).alias(f"_{name}")
         for name, step in scans.items()
     )
     return summaries.select(_CHUNK, *keys, *carried)

@@ -78,9 +78,9 @@ def explode_lines(payloads: DataFrame) -> DataFrame:
 def spread(responses: DataFrame) -> DataFrame:
     """Give every core a share of the bodies to parse, if they come from only a few files."""
     cores = responses.sparkSession.sparkContext.defaultParallelism
-    if responses.isStreaming or len(responses.inputFiles()) >= cores:
-        return responses
-    return responses.repartition(cores)
+    # A micro-batch does not tell its files.
+    parts = len(responses.inputFiles()) or responses.rdd.getNumPartitions()
+    return responses if parts >= cores else responses.repartition(cores)
 
 
 def is_well_formed() -> Column:

@@ -1,10 +1,38 @@
-"""The order numbers on the ERP's open-order report."""
+"""The ERP's open-order report: what goes on it, and reading the order numbers off it."""
+
+from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.text import fold
+from orderloom.functions.text import fold, matches
 from orderloom.operators.payloads import explode_lines
+from orderloom.schemas import CANCELLED, COMPLETE
+
+
+@dataclass(frozen=True)
+class ReportSelection:
+    """Which order lines the report lists. The defaults are those that a poll asks for."""
+
+    entered_from: date | None = None
+    entered_to: date | None = None
+    include_zero_lines: bool = False
+    include_completed: bool = False
+    include_cancelled: bool = False
+
+    def lines(self, orders: DataFrame) -> DataFrame:
+        """The selected lines of some order payloads."""
+        if self.entered_from is not None:
+            orders = orders.where(F.col("document_date") >= self.entered_from)
+        if self.entered_to is not None:
+            orders = orders.where(F.col("document_date") <= self.entered_to)
+        if not self.include_completed:
+            orders = orders.where(~matches("status", COMPLETE))
+        if not self.include_cancelled:
+            orders = orders.where(~matches("status", CANCELLED))
+        lines = explode_lines(orders)
+        return lines if self.include_zero_lines else lines.where("ordered != 0")
 
 
 def report_rows(reports: DataFrame) -> DataFrame:

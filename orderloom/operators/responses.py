@@ -4,10 +4,10 @@ A response is identified by ``seq``, and rows that share one are copies. Respons
 by ``fetched_at``, then ``seq``. ``call_key`` is the folded request key.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from orderloom.functions.rules import is_successful
+from orderloom.functions.rules import route
 from orderloom.functions.text import ColumnOrName, fold
 from orderloom.operators.joins import lookup
 
@@ -30,9 +30,16 @@ def latest(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
     Spark applies the limit of one row per key in every task before the shuffle, so a hot key
     sends one row per task, not all of its history.
     """
-    newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, RESPONSE_ORDER))
-    ranked = rows.withColumn("_rank", F.row_number().over(newest_first))
-    return ranked.where("_rank = 1").drop("_rank")
+    return _first(rows, Window.partitionBy(*keys).orderBy(*map(F.desc, RESPONSE_ORDER)))
+
+
+def earliest(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
+    """The earliest row of each key."""
+    return _first(rows, Window.partitionBy(*keys).orderBy(*RESPONSE_ORDER))
+
+
+def _first(rows: DataFrame, window: WindowSpec) -> DataFrame:
+    return rows.withColumn("_rank", F.row_number().over(window)).where("_rank = 1").drop("_rank")
 
 
 def of_latest(value: ColumnOrName, where: Column | None = None) -> Column:
@@ -41,11 +48,20 @@ def of_latest(value: ColumnOrName, where: Column | None = None) -> Column:
     return F.max_by(value, position if where is None else F.when(where, position))
 
 
+def newer_than(applied: DataFrame | None, rows: DataFrame, key: str) -> DataFrame:
+    """The rows that come after the response already ``applied`` for their key, if there is one."""
+    if applied is None:
+        return rows
+    position = F.struct(*RESPONSE_ORDER)
+    compared = lookup(rows, applied.select(key, position.alias("_applied")), key)
+    return compared.where(F.isnull("_applied") | (position > F.col("_applied"))).drop("_applied")
+
+
 def mark_current(successful: DataFrame) -> DataFrame:
     """Add ``is_current``: whether no later successful response has the same key."""
-    current = successful.groupBy("call_key").agg(of_latest("seq").alias("_current_seq"))
-    marked = lookup(successful, current, "call_key")
-    return marked.withColumn("is_current", F.equal_null("seq", "_current_seq")).drop("_current_seq")
+    current = successful.groupBy("call_key").agg(of_latest("seq").alias("seq"))
+    marks = current.select("seq", F.lit(True).alias("is_current"))
+    return successful.join(marks, "seq", "left").fillna(False, "is_current")
 
 
 def answers_for(keys: DataFrame, responses: DataFrame) -> DataFrame:
@@ -56,5 +72,4 @@ def answers_for(keys: DataFrame, responses: DataFrame) -> DataFrame:
     attempts = responses.groupBy("call_key").agg(F.count_distinct("seq").alias("attempts"))
     answers = latest(responses, "call_key").select("call_key", "seq", "http_status", "body")
     answered = lookup(lookup(keys, answers, "call_key"), attempts, "call_key")
-    route = F.when(is_successful(), "ok").otherwise("failed")
-    return answered.fillna(0, "attempts").withColumn("route", route)
+    return answered.fillna(0, "attempts").withColumn("route", route())

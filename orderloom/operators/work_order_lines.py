@@ -51,6 +51,12 @@ def work_order_components(jobs: DataFrame, resolved_lines: DataFrame) -> DataFra
     return components.select(*ITEM_KEY, "pos", "item_uom", "demand", "warehouse_code")
 
 
+def last_recipe_lines(components: DataFrame) -> DataFrame:
+    """What is ``needed`` of each item on a work order. Of repeated lines the last one counts."""
+    needed = F.max_by(F.struct("demand", "item_uom", "warehouse_code"), "pos").alias("needed")
+    return components.groupBy(ITEM_KEY).agg(needed)
+
+
 def update_component_lines(
     lines: DataFrame, components: DataFrame, settings: Settings
 ) -> DataFrame:
@@ -58,8 +64,7 @@ def update_component_lines(
 
     That includes worked lines, but a quantity is never cut below what was worked.
     """
-    needed = F.max_by(F.struct("demand", "item_uom", "warehouse_code"), "pos").alias("needed")
-    matched = lookup(lines, components.groupBy(ITEM_KEY).agg(needed), ITEM_KEY)
+    matched = lookup(lines, last_recipe_lines(components), ITEM_KEY)
     values = {
         "qty": guarded_quantity(F.col("needed.demand")),
         "uom": F.col("needed.item_uom"),
@@ -105,7 +110,8 @@ def number_components(components: DataFrame, stored: DataFrame) -> DataFrame:
     """
     place = F.row_number().over(Window.partitionBy("document_id").orderBy("item_id", "pos"))
     continued = lookup(components, highest_line_numbers(stored), "document_id")
-    return continued.withColumn("line_number", F.coalesce("last_line_no", F.lit(0)) + place)
+    last = F.coalesce("last_line_no", F.lit(0)).cast("bigint")
+    return continued.withColumn("line_number", last + place)
 
 
 def new_input_lines(stored: DataFrame, components: DataFrame, settings: Settings) -> DataFrame:

@@ -1,0 +1 @@
+SELECT document_id, item_id, pos, last_line_no, line_number FROM missing_components

@@ -49,6 +49,17 @@ def land_live_responses(
     return with_call_key(store.read_appended(resource.table, commit))
 
 
+def unrecorded_trail(
+    store: TableStore, log: Sequence[DataFrame], rejects: Sequence[DataFrame]
+) -> Tables:
+    """What to append to a store's payload log and rejects, so that no response is in them twice."""
+    return {
+        table: not_yet_recorded(union_all(parts), store.get(table))
+        for table, parts in ((PAYLOAD_LOG, log), (REJECTS, rejects))
+        if parts
+    }
+
+
 def run_id(job: str, settings: Settings, *options: object) -> str:
     """The name of a run. Starting a job with the same settings and options resumes that run."""
     digest = hashlib.sha256(repr((settings, options)).encode()).hexdigest()[:8]
@@ -82,18 +93,15 @@ class SyncRun:
         self._erp = erp
         earlier = self._earlier_commits()
         base = earlier[-1] if earlier else None
-        inherited = [table for table in tables if base and store.folders(table, base)]
-        self.before = {
-            table: store.read(table, base) if table in inherited else inputs.table(table)
-            for table in tables
-        }
+        self.before = {table: inputs.starting_table(table, store, base) for table in tables}
         self.tables = dict(self.before)
-        self._unpublished = set(tables) - set(inherited)
+        self._unpublished = {table for table in tables if not store.folders(table)}
         # A run overtaken before its first commit gets a new journal, as its phases are stale.
         self._journal = TableStore(store.spark, f"{store.root}/runs/{name}-{len(earlier)}")
         self._written: dict[str, list[DataFrame]] = {table: [] for table in tables}
         self._last_stored_ids: dict[str, int] = {}
-        self._trail: dict[str, list[DataFrame]] = {PAYLOAD_LOG: [], REJECTS: []}
+        self._log: list[DataFrame] = []
+        self._rejects: list[DataFrame] = []
 
     @classmethod
     def open(
@@ -137,7 +145,7 @@ class SyncRun:
 
     def call(self, resource: Resource, requests: DataFrame | None) -> DataFrame:
         """The responses to the requests, from the live ERP or the landed table, and log them."""
-        if self._erp is None:
+        if not self.calls_live(resource):
             responses = self.inputs.responses(resource)
             if requests is not None:
                 responses = present_in(responses, requests, "call_key")
@@ -156,18 +164,17 @@ class SyncRun:
         self.reject(rejected_payloads(parsed, resource))
         return parsed
 
-    @property
-    def is_live(self) -> bool:
-        """Whether the run calls the ERP itself instead of reading landed responses."""
-        return self._erp is not None
+    def calls_live(self, resource: Resource) -> bool:
+        """Whether the run calls the ERP for a resource instead of reading landed responses."""
+        return self._erp is not None and resource in self._erp.resources
 
     def log(self, entries: DataFrame) -> None:
         """Add payload log entries, to be written when the run finishes."""
-        self._trail[PAYLOAD_LOG].append(entries)
+        self._log.append(entries)
 
     def reject(self, rejects: DataFrame) -> None:
         """Add rejects, to be written when the run finishes."""
-        self._trail[REJECTS].append(rejects)
+        self._rejects.append(rejects)
 
     def last_stored_id(self, table: str) -> int:
         """The highest id in use before the run. Every id that the run hands out is above it."""
@@ -202,12 +209,7 @@ class SyncRun:
     def publish(self, **outputs: DataFrame) -> dict[str, DataFrame]:
         """Finish the run: commit the tables, the trail and ``outputs``, which are read back."""
         commit = f"{self.name}.{_DONE}"
-        trail = {
-            table: not_yet_recorded(union_all(parts), self.store.get(table))
-            for table, parts in self._trail.items()
-            if parts
-        }
-        self._publish(commit, outputs, trail)
+        self._publish(commit, outputs, unrecorded_trail(self.store, self._log, self._rejects))
         return {table: self.store.read(table, commit) for table in outputs}
 
     def _publish(self, commit: str, outputs: Tables, trail: Tables) -> None:

@@ -52,7 +52,7 @@ class SyncedJobs:
 
 def fetch_report(run: SyncRun) -> DataFrame:
     """The report's responses: one new call if the run is live, else every landed page."""
-    return run.call(REPORT, run.requests([""]) if run.is_live else None)
+    return run.call(REPORT, run.requests([""]) if run.calls_live(REPORT) else None)
 
 
 def discover(run: SyncRun, responses: DataFrame, *, only_new: bool = True) -> DataFrame:

@@ -14,6 +14,11 @@ REQUIRED_CONF = {
 SESSION_CONF = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Streams remember keys for good, which soon outgrows the default on-heap state store.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

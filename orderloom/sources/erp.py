@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.ordered import number_rows
 from orderloom.operators.requests import distinct_requests, request_path
-from orderloom.resources import Resource
+from orderloom.resources import RESOURCES, Resource
 from orderloom.schemas import RESPONSE_SCHEMA, conform
 from orderloom.sources.scratch import materialize
 
@@ -36,6 +36,7 @@ class LiveErp:
         connections: The number of tasks calling at once. Each gets an equal share of the limit.
         attempts: How often a call is tried if it times out or gets status 429 or 5xx.
         backoff_seconds: The wait before the first retry. It doubles for each further one.
+        resources: The resources that a sync calls. It reads the others from landed responses.
     """
 
     transport: Transport
@@ -43,6 +44,7 @@ class LiveErp:
     connections: int = 8
     attempts: int = 3
     backoff_seconds: float = 1.0
+    resources: tuple[Resource, ...] = RESOURCES
 
     def __post_init__(self):
         if self.calls_per_second <= 0 or self.connections < 1 or self.attempts < 1:

@@ -14,6 +14,15 @@ class Folder:
         self._path = self._new_path(path)
         self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, the same however its path was spelled."""
+        return self._fs.makeQualified(self._path).toString()
+
+    def is_file(self) -> bool:
+        """Whether the path names a single file instead of a folder."""
+        return self._fs.exists(self._path) and self._fs.getFileStatus(self._path).isFile()
+
     def names(self) -> list[str]:
         """The sorted names of its entries, without those that Spark treats as hidden."""
         if not self._fs.exists(self._path):

@@ -11,19 +11,40 @@ from orderloom.operators.responses import with_call_key
 from orderloom.resources import Resource
 from orderloom.schemas import HEADERS, ITEMS, LINES, RESPONSE_SCHEMA, TABLE_SCHEMAS, ddl
 from orderloom.session import configure
+from orderloom.sources.store import TableStore
 
 
 class Inputs:
-    """Reads ``<data_dir>/<table>.parquet``, a file or a folder, with the declared schema."""
+    """Reads the tables of an input folder with their declared schemas.
+
+    A table is ``<data_dir>/<table>.parquet``, a file or a folder, until a job publishes a version
+    of it into the same folder. From then on it is the latest published version.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = configure(spark)
-        self.data_dir = data_dir
+        self.store = TableStore(spark, data_dir)
 
     def table(self, name: str) -> DataFrame:
-        """A warehouse table or a response table, as stored."""
+        """The latest version of a warehouse table or a response table."""
+        if self.store.folders(name):
+            return self.store.read(name).select(*TABLE_SCHEMAS.get(name, RESPONSE_SCHEMA))
+        return self.delivered(name)
+
+    def delivered(self, name: str) -> DataFrame:
+        """A table as it was delivered to the folder, ignoring published versions."""
         schema = ddl(TABLE_SCHEMAS.get(name, RESPONSE_SCHEMA))
-        return self.spark.read.schema(schema).parquet(f"{self.data_dir}/{name}.parquet")
+        return self.spark.read.schema(schema).parquet(self.path(name))
+
+    def path(self, name: str) -> str:
+        """Where a table is delivered."""
+        return f"{self.store.root}/{name}.parquet"
+
+    def starting_table(self, name: str, store: TableStore, commit: str | None) -> DataFrame:
+        """A table as a job found it that began writing to ``store`` after ``commit``."""
+        if commit and store.folders(name, commit):
+            return store.read(name, commit)
+        return self.delivered(name) if store.root == self.store.root else self.table(name)
 
     @property
     def items(self) -> DataFrame:

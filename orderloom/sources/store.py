@@ -26,7 +26,7 @@ class TableStore:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = root or scratch_path(spark, "output")
+        self.root = Folder(spark, root).uri if root else scratch_path(spark, "output")
         self._commits = Folder(spark, f"{self.root}/commits")
         self._files = {
             file.removesuffix(".json").split("-", 1)[1]: file for file in self._commits.names()
@@ -102,13 +102,17 @@ class TableStore:
         return self._manifests[name]
 
 
-def write_tables(out_dir: str | None, **tables: DataFrame) -> TableStore:
+def write_tables(
+    out_dir: str | None, tables: Tables, partition_by: Mapping[str, Sequence[str]] | None = None
+) -> TableStore:
     """Publish a new version of each table in one commit, and return the store to read from."""
     store = TableStore(next(iter(tables.values())).sparkSession, out_dir)
-    store.commit(uuid4().hex, replace=tables)
+    store.commit(uuid4().hex, replace=tables, partition_by=partition_by)
     return store
 
 
-def write_table(out_dir: str | None, table: str, rows: DataFrame) -> DataFrame:
+def write_table(
+    out_dir: str | None, table: str, rows: DataFrame, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Publish a new version of one table, and return it as read back."""
-    return write_tables(out_dir, **{table: rows}).read(table)
+    return write_tables(out_dir, {table: rows}, {table: partition_by}).read(table)
