@@ -7,7 +7,6 @@ from orderloom.functions.rules import is_successful, job_quantity
 from orderloom.functions.text import cut, fold, job_number
 from orderloom.operators.documents import lines_of
 from orderloom.operators.items import manufactured_lines
-from orderloom.operators.joins import lookup
 from orderloom.operators.payloads import has_lines
 from orderloom.operators.responses import of_latest, without_copies
 from orderloom.settings import Settings

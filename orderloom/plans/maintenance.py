@@ -11,12 +11,20 @@ from orderloom.operators.documents import (
     with_number_key,
 )
 from orderloom.operators.ids import highest_id, with_fresh_ids
-from orderloom.operators.joins import lookup, present_in
+from orderloom.operators.joins import lookup, present_in, union_all
 from orderloom.operators.order_lines import flag_multiple_entries
 from orderloom.operators.payloads import has_lines
 from orderloom.plans.sync.run import SyncRun
 from orderloom.resources import JOB, ORDER
-from orderloom.schemas import HEADERS, ITEMS, LINE_SCHEMA, LINES, SALES_ORDER, WORK_ORDER
+from orderloom.schemas import (
+    HEADERS,
+    ITEMS,
+    LINE_SCHEMA,
+    LINES,
+    SALES_ORDER,
+    WAREHOUSE_TABLES,
+    WORK_ORDER,
+)
 from orderloom.settings import DEFAULTS, Settings
 from orderloom.sources.inputs import Inputs
 from orderloom.sources.scratch import materialize
@@ -25,11 +33,17 @@ from orderloom.sources.store import TableStore
 
 def publish_snapshot(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, settings: Settings = DEFAULTS
-) -> TableStore:
-    """Publish the input folder's items, headers and lines, unchanged, as one new version."""
+) -> DataFrame:
+    """Publish the input folder's items, headers and lines, unchanged, as one new version.
+
+    Returns each table's number of rows and range of ids, as read back.
+    """
     run = SyncRun.open(spark, data_dir, out_dir, "snapshot", settings, tables=[])
-    run.publish(**{table: run.inputs.table(table) for table in (ITEMS, HEADERS, LINES)})
-    return run.store
+    written = run.publish(**{table: run.inputs.table(table) for table in WAREHOUSE_TABLES})
+    measures = ("count(*) AS row_count", "min(id) AS first_id", "max(id) AS last_id")
+    return union_all(
+        rows.selectExpr(f"'{table}' AS table_name", *measures) for table, rows in written.items()
+    )
 
 
 def read_documents(store: TableStore, keys: DataFrame) -> DataFrame:

@@ -12,10 +12,8 @@ from orderloom.operators.reports import ReportSelection
 from orderloom.operators.requests import request_table, requests_for
 from orderloom.operators.responses import answers_for
 from orderloom.operators.trail import request_log_entries, response_log_entries
-from orderloom.plans.maintenance import publish_snapshot
 from orderloom.plans.previews.staged import Staged
 from orderloom.resources import ITEM, JOB_PUT, ORDER, REPORT, RESOURCES
-from orderloom.schemas import WAREHOUSE_TABLES
 from orderloom.settings import DEFAULTS
 from orderloom.sources.inputs import Inputs
 from orderloom.sources.store import write_table
@@ -75,13 +73,3 @@ def traffic_log(spark: SparkSession, data_dir: str) -> DataFrame:
     answers = [response_log_entries(inputs.responses(each), each) for each in RESOURCES]
     requests = request_log_entries(job_bodies(spark, data_dir), DEFAULTS)
     return write_table(None, "log", union_all([*answers, requests]))
-
-
-def snapshot_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish a snapshot to scratch, and report each table's rows and id range as read back."""
-    store = publish_snapshot(spark, data_dir)
-    measures = ("count(*) AS row_count", "min(id) AS first_id", "max(id) AS last_id")
-    return union_all(
-        store.read(table).selectExpr(f"'{table}' AS table_name", *measures)
-        for table in WAREHOUSE_TABLES
-    )

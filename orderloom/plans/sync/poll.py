@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderloom.functions.text import fold
 from orderloom.operators.joins import union_all
@@ -55,15 +54,14 @@ def sync_new_orders(
     run = SyncRun.open(spark, data_dir, out_dir, "poll", settings, resync_known, erp=erp)
     discovered = steps.discover(run, steps.fetch_report(run), only_new=not resync_known)
     orders = steps.sync_orders(run, requests_for(discovered, "reference"))
-    outcomes = order_outcomes(discovered, orders)
     if hold_jobs:
         run.publish_so_far("orders")
-        return outcomes
+        return order_outcomes(run, discovered, orders)
     jobs = steps.create_jobs(run, orders)
     accepted = steps.accepted_jobs(steps.send_jobs(run, jobs))
     work_orders = steps.sync_jobs(run, accepted)
     run.publish()
-    return poll_summary(run, outcomes, jobs, accepted, work_orders)
+    return poll_summary(run, order_outcomes(run, discovered, orders), jobs, accepted, work_orders)
 
 
 def sync_orders_to_work_orders(

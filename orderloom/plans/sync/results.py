@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.common import total
-from orderloom.operators.documents import lines_of
+from orderloom.operators.documents import lines_of, with_document_id
 from orderloom.operators.ids import stored_id
 from orderloom.operators.items import with_key_of_item
 from orderloom.operators.joins import lookup
@@ -12,7 +12,7 @@ from orderloom.operators.outbox import with_job_key
 from orderloom.operators.payloads import has_lines
 from orderloom.plans.sync.run import SyncRun
 from orderloom.plans.sync.steps import SyncedJobs, SyncedOrders
-from orderloom.schemas import INPUT, ITEMS, LINES, TABLE_SCHEMAS
+from orderloom.schemas import HEADERS, INPUT, ITEMS, LINES, TABLE_SCHEMAS
 
 ORDER_LINE_COLUMNS = (
     "stored_id",
@@ -40,16 +40,16 @@ def synced_lines(run: SyncRun, lines: DataFrame, documents: DataFrame, key: str)
     return described.select("*", stored_id(run.last_stored_id(LINES)))
 
 
-def order_outcomes(discovered: DataFrame, orders: SyncedOrders) -> DataFrame:
+def order_outcomes(run: SyncRun, discovered: DataFrame, orders: SyncedOrders) -> DataFrame:
     """What became of each discovered order, and how many lines it now has."""
     outcome = (
         F.when(F.isnotnull("reason"), "rejected").when(has_lines(), "created").otherwise("empty")
     )
-    line_counts = orders.lines.groupBy("document_id").agg(F.count("*").alias("order_lines"))
+    keys = discovered.select(F.col("order_key").alias("call_key"))
+    lines = lines_of(run.tables[LINES], with_document_id(keys, run.tables[HEADERS]), "call_key")
     return (
-        discovered.select(F.col("order_key").alias("call_key"))
-        .join(orders.fetched.select("call_key", outcome.alias("outcome")), "call_key", "left")
-        .join(lines_of(line_counts, orders.documents, "call_key"), "call_key", "left")
+        keys.join(orders.fetched.select("call_key", outcome.alias("outcome")), "call_key", "left")
+        .join(lines.groupBy("call_key").agg(F.count("*").alias("order_lines")), "call_key", "left")
         .select(F.col("call_key").alias("order_key"), "outcome", "order_lines")
         .fillna({"outcome": "unfetched", "order_lines": 0})
     )

@@ -85,6 +85,8 @@ class TableStore:
             earlier = manifest[table]["folders"] if table in append and table in manifest else []
             schema = tables[table].schema.jsonValue()
             manifest[table] = {"schema": schema, "folders": [*earlier, folder]}
+        if len(self._commits.names()) != len(self._files):
+            raise FileExistsError(f"Another writer has committed to {self.root}")
         file = f"{len(self._files):010d}-{name}.json"
         self._commits.create_text(file, json.dumps(manifest))
         self._files[name] = file

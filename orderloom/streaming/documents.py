@@ -78,8 +78,10 @@ class _DocumentStream:
 
     def _headers(self, winners: DataFrame, applied: DataFrame | None, settings: Settings) -> DataFrame:
         """All headers of the winners' numbers. One that this stream inserted keeps its id."""
-        original = self._original[HEADERS]
-        headers = self._kind.updated_headers(original, winners, settings)
+        keyed = with_number_key(self._original[HEADERS])
+        original = materialize(lookup(keyed, winners, "call_key", "semi").drop("call_key"))
+        updated = self._kind.updated_headers(original, winners, settings)
+        headers = replace_rows(original, updated, "id")
         new = self._kind.new_headers(original, winners, settings)
         if applied is not None:
             earlier_ids = applied.selectExpr("call_key", "document_id AS id")
