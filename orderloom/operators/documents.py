@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.rules import audit_stamp
 from orderloom.functions.text import fold, job_number, line_value, matches
+from orderloom.operators.ids import FreshIds
 from orderloom.operators.joins import absent_from, lookup, present_in
-from orderloom.schemas import SALES_ORDER
+from orderloom.schemas import LINE_SCHEMA, SALES_ORDER, conform
+from orderloom.settings import Settings
 
 
 def with_number_key(headers: DataFrame, key: str = "call_key") -> DataFrame:
@@ -64,3 +67,15 @@ def stored_order_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
 def with_line_no(lines: DataFrame) -> DataFrame:
     """Add ``line_no``, the stored line number as the int that payload lines are matched on."""
     return lines.withColumn("line_no", line_value("line_number"))
+
+
+def as_new_lines(rows: DataFrame, settings: Settings, *columns: str) -> DataFrame:
+    """Rows as stamped, unworked lines without ids, keeping their ``pos`` and ``columns``."""
+    unworked = {"action_qty": F.lit(0), "completed": F.lit(False), **audit_stamp(settings)}
+    return conform(rows.withColumns(unworked), LINE_SCHEMA, "pos", *columns)
+
+
+def with_line_ids(new_lines: DataFrame, ids: FreshIds) -> DataFrame:
+    """Number new lines by document, line number and payload position."""
+    order = ["document_id", F.col("line_number").cast("bigint"), "pos"]
+    return ids.assign(new_lines, "id", order).drop("pos")

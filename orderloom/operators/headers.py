@@ -1,102 +1,121 @@
 """Document headers as the ERP's orders and jobs leave them."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from abc import ABC, abstractmethod
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.common import local_time
 from orderloom.functions.rules import audit_stamp, job_status, order_status
-from orderloom.functions.text import fold
-from orderloom.operators.documents import unknown_documents, with_number_key
-from orderloom.operators.ids import with_fresh_ids
-from orderloom.operators.joins import overwritten
+from orderloom.operators.documents import document_index, with_number_key
+from orderloom.operators.ids import FreshIds
+from orderloom.operators.joins import lookup, update_matching
 from orderloom.operators.payloads import has_lines
 from orderloom.resources import JOB, ORDER, Resource
 from orderloom.schemas import HEADER_SCHEMA, SALES_ORDER, WORK_ORDER, conform
 from orderloom.settings import Settings
 
 
-def updated_order_headers(headers: DataFrame, orders: DataFrame, settings: Settings) -> DataFrame:
-    """Every stored header of an order with lines, with its customer, status and due date."""
-    return _updated(headers, orders.where(has_lines()), _order_values(settings))
-
-
-def new_order_headers(headers: DataFrame, orders: DataFrame, settings: Settings) -> DataFrame:
-    """A header, still without an id, for every order with lines that has none."""
-    values = _order_values(settings) | {
-        "doc_number": F.rtrim("request_key"),
-        "doc_type": F.lit(SALES_ORDER),
-        "erp_location": F.col("warehouse_code"),
-        "create_date": local_time(settings.run_time),
-    }
-    return _new(headers, orders.where(has_lines()), values)
+class HeaderUpsert(ABC):
+    """How valid payloads of one ``resource``, one per key, change the header table."""
 
+    resource: Resource
 
-def updated_work_headers(headers: DataFrame, jobs: DataFrame, settings: Settings) -> DataFrame:
-    """Every stored header of a job, with its delivery details and warehouse.
+    def __init__(self, settings: Settings):
+        self.settings = settings
 
-    The status stays: once a work order is stored, the warehouse decides when it is complete.
-    """
-    return _updated(headers, jobs, _job_values() | {"audit_date": local_time(settings.run_time)})
+    @abstractmethod
+    def applies(self) -> Column:
+        """Whether a payload writes a header at all."""
 
+    @abstractmethod
+    def updated_values(self) -> dict[str, Column]:
+        """What a payload sets on every stored header with its number."""
 
-def new_work_headers(headers: DataFrame, jobs: DataFrame, settings: Settings) -> DataFrame:
-    """A header, still without an id, for every job that has none, dated by the job's own times."""
-    values = _job_values() | {
-        "doc_number": F.col("job_no"),
-        "doc_type": F.lit(WORK_ORDER),
-        "description": F.col("job_description"),
-        "status": job_status(F.col("active")),
-        "create_date": F.col("date_created"),
-        "audit_date": F.col("date_last_modified"),
-        "audit_user": F.lit(settings.audit_user),
-    }
-    return _new(headers, jobs, values)
+    @abstractmethod
+    def inserted_values(self) -> dict[str, Column]:
+        """What else, or what instead, it sets on a new header."""
 
+    def resolve(self, payloads: DataFrame, headers: DataFrame) -> DataFrame:
+        """Add the stored header's ``document_id``, number and due date, and whether one ``is_new``."""
+        index = document_index(headers, "call_key", "doc_number", "due_date")
+        stored = index.toDF("call_key", "document_id", "stored_number", "stored_due_date")
+        is_new = F.isnull("document_id") & self.applies()
+        return lookup(payloads, stored, "call_key").withColumn("is_new", is_new)
 
-@dataclass(frozen=True)
-class DocumentKind:
-    """The resource that describes one kind of document, and how its headers are upserted."""
+    def identify(self, payloads: DataFrame, headers: DataFrame, ids: FreshIds) -> DataFrame:
+        """The payloads that have or will get a header, resolved, with new ones numbered by key."""
+        documents = self.resolve(payloads, headers).where("is_new OR document_id IS NOT NULL")
+        return ids.assign(documents, "document_id", ["call_key"])
 
-    resource: Resource
-    updated_headers: Callable[[DataFrame, DataFrame, Settings], DataFrame]
-    new_headers: Callable[[DataFrame, DataFrame, Settings], DataFrame]
+    def update(self, headers: DataFrame, payloads: DataFrame) -> DataFrame:
+        """All stored headers, of any type, those with a payload's number taking its values."""
+        incoming, keyed = payloads.where(self.applies()), with_number_key(headers)
+        return update_matching(keyed, incoming, "call_key", self.updated_values()).drop("call_key")
 
+    def new_headers(self, identified: DataFrame) -> DataFrame:
+        """A header for every payload that needs one."""
+        values = self.updated_values() | self.inserted_values() | {"id": F.col("document_id")}
+        return conform(identified.where("is_new").withColumns(values).select(*values), HEADER_SCHEMA)
 
-SALES_ORDERS = DocumentKind(ORDER, updated_order_headers, new_order_headers)
-WORK_ORDERS = DocumentKind(JOB, updated_work_headers, new_work_headers)
+    def upsert(self, headers: DataFrame, identified: DataFrame) -> DataFrame:
+        """The next header table."""
+        updated = self.update(headers, identified.where("NOT is_new"))
+        return updated.unionByName(self.new_headers(identified))
 
 
-def with_header_ids(new_headers: DataFrame, last_id: int) -> DataFrame:
-    """Give new headers the ids after ``last_id``, in the order of their folded numbers."""
-    return with_fresh_ids(new_headers, last_id, [fold("doc_number")])
+class OrderHeaders(HeaderUpsert):
+    """An order with lines sets its customer, status and due date. Its warehouse is set once."""
 
+    resource = ORDER
 
-def _order_values(settings: Settings) -> dict[str, Column]:
-    return {
-        "description": F.col("customer_account_code"),
-        "trading_partner_code": F.col("customer_account_code"),
-        "trading_partner_description": F.col("customer_name"),
-        "status": order_status("status"),
-        "due_date": F.col("due_date"),
-        **audit_stamp(settings),
-    }
+    def applies(self) -> Column:
+        return has_lines()
 
+    def updated_values(self) -> dict[str, Column]:
+        return {
+            "description": F.col("customer_account_code"),
+            "trading_partner_code": F.col("customer_account_code"),
+            "trading_partner_description": F.col("customer_name"),
+            "status": order_status("status"),
+            "due_date": F.col("due_date"),
+            **audit_stamp(self.settings),
+        }
 
-def _job_values() -> dict[str, Column]:
-    return {
-        "trading_partner_code": F.col("delivery_details"),
-        "erp_location": F.col("warehouse_code"),
-    }
+    def inserted_values(self) -> dict[str, Column]:
+        return {
+            "doc_number": F.rtrim("request_key"),
+            "doc_type": F.lit(SALES_ORDER),
+            "erp_location": F.col("warehouse_code"),
+            "create_date": local_time(self.settings.run_time),
+        }
 
 
-def _updated(headers: DataFrame, payloads: DataFrame, values: dict[str, Column]) -> DataFrame:
-    incoming = payloads.withColumns(values).select("call_key", *values)
-    return conform(overwritten(with_number_key(headers), incoming, "call_key"), HEADER_SCHEMA)
+class WorkOrderHeaders(HeaderUpsert):
+    """A job sets its delivery details and warehouse.
 
+    Its status is set once: from then on the warehouse decides when the work order is complete.
+    """
 
-def _new(headers: DataFrame, payloads: DataFrame, values: dict[str, Column]) -> DataFrame:
-    unknown = unknown_documents(payloads, headers, "call_key")
-    return conform(unknown.withColumns(values).select(*values), HEADER_SCHEMA)
+    resource = JOB
+
+    def applies(self) -> Column:
+        return F.lit(True)
+
+    def updated_values(self) -> dict[str, Column]:
+        return {
+            "trading_partner_code": F.col("delivery_details"),
+            "erp_location": F.col("warehouse_code"),
+            "audit_date": local_time(self.settings.run_time),
+        }
+
+    def inserted_values(self) -> dict[str, Column]:
+        return {
+            "doc_number": F.col("job_no"),
+            "doc_type": F.lit(WORK_ORDER),
+            "description": F.col("job_description"),
+            "status": job_status(F.col("active")),
+            "create_date": F.col("date_created"),
+            "audit_date": F.col("date_last_modified"),
+            "audit_user": F.lit(self.settings.audit_user),
+        }

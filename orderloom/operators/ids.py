@@ -1,12 +1,19 @@
 """Surrogate ids that are dense, repeatable and independent of partitioning."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import union_all
-from orderloom.operators.ordered import number_rows
+from orderloom.operators.joins import set_where, union_all
+from orderloom.operators.ordered import sorted_chunks, with_rank
+from orderloom.schemas import HEADERS, ITEMS, LINES
+from orderloom.sources.scratch import Save, materialize
+from orderloom.sources.store import Tables
+
+# The line columns that point at the other two tables.
+_POINTERS = {ITEMS: "item_id", HEADERS: "document_id"}
 
 
 def highest_id(*id_columns: DataFrame) -> int:
@@ -15,11 +22,41 @@ def highest_id(*id_columns: DataFrame) -> int:
     return ids.agg(F.max("id")).first()[0] or 0
 
 
-def with_fresh_ids(rows: DataFrame, last_id: int, order: Sequence[Column | str]) -> DataFrame:
-    """Set ``id`` to ``last_id`` plus the row's rank in ``order``."""
-    return number_rows(rows, order, "id").withColumn("id", F.col("id") + last_id)
+def last_used_ids(tables: Tables) -> dict[str, int]:
+    """Each table's highest id, counting those that lines point at; 0 if there is none.
+
+    A line may point at a row that does not exist, and a new row must not adopt that line.
+    """
+    used = []
+    for table, rows in tables.items():
+        columns = {table: "id"} | (_POINTERS if table == LINES else {})
+        used.append(rows.selectExpr(*(f"{columns.get(name, 'NULL')} AS {name}" for name in tables)))
+    highest = (F.coalesce(F.max(name), F.lit(0)).alias(name) for name in tables)
+    return union_all(used).agg(*highest).first().asDict()
 
 
 def stored_id(last_id: int) -> Column:
     """A row's id if it was stored when ``last_id`` was the highest, null if it is newer."""
     return F.when(F.col("id") <= last_id, F.col("id")).alias("stored_id")
+
+
+@dataclass(frozen=True)
+class FreshIds:
+    """The ids after ``last_id``, for one set of rows. Numbering writes the rows, with ``save``."""
+
+    last_id: int
+    save: Save = materialize
+    label: str = "numbered"
+
+    def assign(
+        self,
+        rows: DataFrame,
+        column: str,
+        order: Sequence[Column | str],
+        where: Column | None = None,
+    ) -> DataFrame:
+        """Fill an id column, in ``order``, on the rows that meet ``where``; by default its nulls."""
+        where = F.isnull(column) if where is None else where
+        chunks = self.save(sorted_chunks(rows, [~where, *order]), self.label)
+        fresh = {column: F.col("_rank") + self.last_id}
+        return set_where(with_rank(chunks, "_rank"), where, fresh).drop("_rank")

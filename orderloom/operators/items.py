@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.rules import audit_stamp, is_manufactured, item_is_active
 from orderloom.functions.text import fold
-from orderloom.operators.ids import with_fresh_ids
-from orderloom.operators.joins import absent_from, lookup, overwritten
+from orderloom.operators.ids import FreshIds
+from orderloom.operators.joins import lookup, update_matching
 from orderloom.operators.responses import latest
 from orderloom.schemas import ITEM_SCHEMA, conform
 from orderloom.settings import Settings
@@ -80,24 +80,24 @@ def incoming_items(payloads: DataFrame) -> DataFrame:
     return latest(item_values(payloads), "item_key")
 
 
-def updated_items(items: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Every stored item with an incoming code, as the sync leaves it. Audit columns stay."""
-    values = incoming.select("item_key", *SYNCED_COLUMNS)
-    return conform(overwritten(with_item_key(items), values, "item_key"), ITEM_SCHEMA)
+def identify_items(incoming: DataFrame, items: DataFrame, ids: FreshIds) -> DataFrame:
+    """Add ``is_new`` and ``item_id`` to incoming items. New ones are numbered in code order."""
+    resolved = lookup(incoming, item_catalog(items).select("item_key", "item_id"), "item_key")
+    return ids.assign(resolved.withColumn("is_new", F.isnull("item_id")), "item_id", ["item_key"])
 
 
-def inserted_items(
-    items: DataFrame, incoming: DataFrame, last_id: int, settings: Settings
-) -> DataFrame:
-    """A new item for every incoming code that is not stored, numbered in code order."""
-    unknown = absent_from(incoming, with_item_key(items), "item_key")
-    rows = unknown.withColumns({"formatted_code": F.col("code"), **audit_stamp(settings)})
-    return with_fresh_ids(conform(rows, ITEM_SCHEMA), last_id, [fold("code")])
+def update_items(items: DataFrame, incoming: DataFrame) -> DataFrame:
+    """All stored items, those with an incoming code taking its values. Audit columns stay."""
+    values = {name: F.col(name) for name in SYNCED_COLUMNS}
+    return update_matching(with_item_key(items), incoming, "item_key", values).drop("item_key")
 
 
-def upserted_items(
-    items: DataFrame, incoming: DataFrame, last_id: int, settings: Settings
-) -> DataFrame:
-    """All item rows that a sync writes."""
-    inserted = inserted_items(items, incoming, last_id, settings)
-    return updated_items(items, incoming).unionByName(inserted)
+def new_items(identified: DataFrame, settings: Settings) -> DataFrame:
+    """An item for every incoming code that is not stored."""
+    values = {"id": F.col("item_id"), "formatted_code": F.col("code"), **audit_stamp(settings)}
+    return conform(identified.where("is_new").withColumns(values), ITEM_SCHEMA)
+
+
+def upsert_items(items: DataFrame, identified: DataFrame, settings: Settings) -> DataFrame:
+    """The next item table."""
+    return update_items(items, identified).unionByName(new_items(identified, settings))

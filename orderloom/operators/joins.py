@@ -45,31 +45,17 @@ def mark_present(rows: DataFrame, other: DataFrame, on: Keys, name: str) -> Data
     return lookup(rows, keys, on).withColumn(name, F.isnotnull(name))
 
 
-def mark_surely_absent(rows: DataFrame, listed: DataFrame, scope: str, value: str) -> DataFrame:
-    """Add ``surely_absent``: whether a row's value cannot be among those listed in its scope.
+def surely_absent_from(rows: DataFrame, listed: DataFrame, scope: str, value: str) -> DataFrame:
+    """The rows whose value cannot be among those listed in their scope.
 
-    A null is an unknown value that could be any. So a value is surely absent if its scope
-    lists nothing, or if no entry equals it and neither it nor an entry is null. This is SQL's
+    A null is an unknown value that could be any. So a value is surely absent if its scope lists
+    nothing, or if no entry equals it and neither it nor an entry is null. This is SQL's
     ``NOT IN``, as two equi-joins instead of a comparison of all pairs in a scope.
     """
     scopes = listed.groupBy(scope).agg(F.bool_or(F.isnull(value)).alias("_lists_null"))
-    marked = mark_present(lookup(rows, scopes, scope), listed, [scope, value], "_listed")
-    in_doubt = F.col("_lists_null") | F.isnull(value) | F.col("_listed")
-    return marked.withColumn("surely_absent", F.isnull("_lists_null") | ~in_doubt).drop(
-        "_lists_null", "_listed"
-    )
-
-
-def surely_absent_from(rows: DataFrame, listed: DataFrame, scope: str, value: str) -> DataFrame:
-    """The rows that ``mark_surely_absent`` marks."""
-    marked = mark_surely_absent(rows, listed, scope, value)
-    return marked.where("surely_absent").drop("surely_absent")
-
-
-def overwritten(stored: DataFrame, incoming: DataFrame, on: str) -> DataFrame:
-    """The stored rows that have an incoming row, with its columns in place of their own."""
-    replaced = [column for column in incoming.columns if column != on]
-    return lookup(stored.drop(*replaced), incoming, on, "inner")
+    unlisted = lookup(absent_from(rows, listed, [scope, value]), scopes, scope)
+    sure = f"_lists_null IS NULL OR (NOT _lists_null AND {value} IS NOT NULL)"
+    return unlisted.where(sure).drop("_lists_null")
 
 
 def set_where(rows: DataFrame, condition: Column, values: dict[str, Column]) -> DataFrame:
@@ -79,6 +65,16 @@ def set_where(rows: DataFrame, condition: Column, values: dict[str, Column]) ->
     )
 
 
+def update_matching(
+    table: DataFrame, incoming: DataFrame, on: str, values: dict[str, Column]
+) -> DataFrame:
+    """The whole table, with ``values`` of the incoming row set on every row that has its key."""
+    new = F.struct(*(value.alias(name) for name, value in values.items())).alias("_new")
+    matched = lookup(table, incoming.select(on, new), on)
+    taken = {name: F.col(f"_new.{name}") for name in values}
+    return set_where(matched, F.isnotnull("_new"), taken).select(table.columns)
+
+
 def replace_rows(
     table: DataFrame | None, rows: DataFrame, on: str, keys: DataFrame | None = None
 ) -> DataFrame:

@@ -1,10 +1,11 @@
 """Reconciling stored sales order lines with the ERP's, without disturbing work already started.
 
-Throughout, ``stored`` holds the lines of exactly the documents being synced. A document with
-no incoming line is therefore one whose payload is empty.
+In effect four steps run in turn for each order: delete the lines that the ERP dropped, insert the
+missing ones, update those not yet worked, and flag repeated items. Throughout, ``orders`` are valid
+payloads with their ``document_id``, and ``incoming`` are their lines.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.rules import (
@@ -15,14 +16,14 @@ from orderloom.functions.rules import (
     picking_location,
 )
 from orderloom.functions.text import cut
-from orderloom.operators.documents import with_line_no
-from orderloom.operators.ids import with_fresh_ids
+from orderloom.operators.documents import as_new_lines, lines_of, with_line_ids, with_line_no
+from orderloom.operators.ids import FreshIds
 from orderloom.operators.items import resolve_items
-from orderloom.operators.joins import lookup, mark_surely_absent, set_where, surely_absent_from
-from orderloom.operators.payloads import explode_lines
-from orderloom.schemas import LINE_SCHEMA, QUANTITY, conform
+from orderloom.operators.joins import lookup, set_where, surely_absent_from
+from orderloom.operators.payloads import explode_lines, has_lines
+from orderloom.schemas import QUANTITY
 from orderloom.settings import Settings
-from orderloom.sources.scratch import materialize
+from orderloom.sources.scratch import Save, materialize
 
 COMMENT_WIDTH = 50
 LINE_KEY = ["document_id", "line_no"]
@@ -45,63 +46,52 @@ def payload_lines(orders: DataFrame, settings: Settings) -> DataFrame:
 def incoming_lines(
     orders: DataFrame, catalog: DataFrame, settings: Settings, *columns: str
 ) -> DataFrame:
-    """The lines of orders that carry a ``document_id``, with items resolved where possible.
-
-    ``columns`` names further columns of the orders to keep.
-    """
+    """The orders' lines, with items resolved where possible, keeping the orders' ``columns``."""
     resolved = resolve_items(payload_lines(orders, settings), catalog)
     source = ("call_key", "seq", "pos", "stock_code")
     return resolved.select(*LINE_KEY, *source, "ordered", *SYNCED_COLUMNS, *columns)
 
 
-def delete_dropped_lines(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The stored lines without the untouched ones that their payload surely no longer has."""
-    marked = mark_surely_absent(with_line_no(stored), incoming, *LINE_KEY)
-    return marked.where(~(is_deletable() & F.col("surely_absent"))).select(stored.columns)
-
-
-def new_order_lines(stored: DataFrame, incoming: DataFrame, settings: Settings) -> DataFrame:
-    """A line, still without an id, for each resolved payload line that is surely not stored."""
-    resolved = incoming.where("item_id IS NOT NULL")
-    return as_new_lines(surely_absent_from(resolved, with_line_no(stored), *LINE_KEY), settings)
-
+def is_fully_numbered() -> Column:
+    """Whether no line of an order lacks its number. One that does could be any stored line."""
+    return F.forall("lines.line_no", lambda number: number.isNotNull())
 
-def as_new_lines(incoming: DataFrame, settings: Settings, **columns: str) -> DataFrame:
-    """Payload lines as unworked stored lines, keeping ``pos`` and the typed ``columns``."""
-    values = {
-        "line_number": F.col("line_no"),
-        "qty": F.col("ordered"),
-        "action_qty": F.lit(0),
-        "completed": F.lit(False),
-        **audit_stamp(settings),
-    }
-    return conform(incoming.withColumns(values), LINE_SCHEMA | {"pos": "int"} | columns)
 
+def match_payload_lines(lines: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Add ``times_sent`` and ``sent``: the payload lines with a line's number, and the last resolved."""
+    resolved_pos = F.when(F.isnotnull("item_id"), F.col("pos"))
+    numbers = incoming.groupBy(LINE_KEY).agg(
+        F.count("*").alias("times_sent"),
+        F.max_by(F.struct("pos", "ordered", *SYNCED_COLUMNS), resolved_pos).alias("sent"),
+    )
+    return lookup(with_line_no(lines), numbers, LINE_KEY)
 
-def with_line_ids(new_lines: DataFrame, last_id: int) -> DataFrame:
-    """Give new lines the ids after ``last_id``, by document, line number and payload position."""
-    order = ["document_id", F.col("line_number").cast("bigint"), "pos"]
-    return with_fresh_ids(new_lines, last_id, order).drop("pos")
 
+def surviving_lines(lines: DataFrame, orders: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The orders' stored lines, matched, without the untouched ones that are surely dropped."""
+    shape = {"has_lines": has_lines(), "is_fully_numbered": is_fully_numbered()}
+    matched = match_payload_lines(lines_of(lines, orders.withColumns(shape), *shape), incoming)
+    omitted = F.col("is_fully_numbered") & F.isnotnull("line_no") & F.isnull("times_sent")
+    return matched.where(~(is_deletable() & (omitted | ~F.col("has_lines"))))
 
-def match_payload_lines(lines: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Add ``sent``: the last resolved payload line with the line's number, or null."""
-    sent = F.max_by(F.struct("pos", "ordered", *SYNCED_COLUMNS), "pos").alias("sent")
-    last_sent = incoming.where("item_id IS NOT NULL").groupBy(LINE_KEY).agg(sent)
-    return lookup(with_line_no(lines), last_sent, LINE_KEY)
 
-
-def apply_sent(matched: DataFrame, ordered: Column, settings: Settings) -> DataFrame:
-    """Write ``sent`` and the quantity ``ordered`` onto the matched lines that are not worked."""
+def update_unworked(matched: DataFrame, settings: Settings) -> DataFrame:
+    """Write ``sent`` onto the matched lines that are not worked."""
     values = {name: F.col(f"sent.{name}") for name in SYNCED_COLUMNS}
-    values |= {"qty": guarded_quantity(ordered), **audit_stamp(settings)}
+    values |= {"qty": guarded_quantity(F.col("sent.ordered")), **audit_stamp(settings)}
     return set_where(matched, F.isnotnull("sent") & is_updatable(), values)
 
 
-def update_unworked_lines(lines: DataFrame, incoming: DataFrame, settings: Settings) -> DataFrame:
-    """All the lines, with those not yet worked brought up to their payload line."""
-    matched = match_payload_lines(lines, incoming)
-    return apply_sent(matched, F.col("sent.ordered"), settings).select(lines.columns)
+def as_order_lines(incoming: DataFrame, settings: Settings, *columns: str) -> DataFrame:
+    """Payload lines as new stored lines, keeping their ``columns``."""
+    values = {"line_number": F.col("line_no"), "qty": F.col("ordered")}
+    return as_new_lines(incoming.withColumns(values), settings, *columns)
+
+
+def new_order_lines(stored: DataFrame, incoming: DataFrame, settings: Settings) -> DataFrame:
+    """A line, still without an id, for each resolved payload line that is surely not stored."""
+    resolved = incoming.where("item_id IS NOT NULL")
+    return as_order_lines(surely_absent_from(resolved, with_line_no(stored), *LINE_KEY), settings)
 
 
 def repeated_items(lines: DataFrame) -> DataFrame:
@@ -121,15 +111,27 @@ def flag_multiple_entries(lines: DataFrame) -> DataFrame:
 
 
 def reconcile_order_lines(
-    stored: DataFrame, incoming: DataFrame, last_id: int, settings: Settings
+    lines: DataFrame,
+    orders: DataFrame,
+    incoming: DataFrame,
+    ids: FreshIds,
+    settings: Settings,
+    save: Save = materialize,
 ) -> DataFrame:
-    """All lines of the synced documents after delete, insert, update and flag, in that order.
+    """The orders' lines after delete, insert and update, still to be flagged.
 
-    An update never changes a line number, so kept lines are updated before the inserts are
-    known, while they are still partitioned for the delete.
+    An update never changes a line number, so the kept lines are updated in the pass that deletes.
+    That pass is the only one over the whole line table.
     """
-    kept = delete_dropped_lines(stored, incoming)
-    kept = materialize(update_unworked_lines(kept, incoming, settings))
-    added = update_unworked_lines(new_order_lines(kept, incoming, settings), incoming, settings)
-    lines = kept.unionByName(with_line_ids(added, last_id))
-    return flag_multiple_entries(lines).drop("item_lines")
+    updated = update_unworked(surviving_lines(lines, orders, incoming), settings)
+    kept = save(updated.select(lines.columns), "kept_order_lines")
+    added = _update_repeats(new_order_lines(kept, incoming, settings), settings)
+    return kept.unionByName(with_line_ids(added, ids))
+
+
+def _update_repeats(new: DataFrame, settings: Settings) -> DataFrame:
+    """Update new lines from the last one of their number. A window holds part of one payload."""
+    last_first = Window.partitionBy("document_id", "line_number").orderBy(F.desc("pos"))
+    last = F.first(F.struct(F.col("qty").alias("ordered"), *SYNCED_COLUMNS)).over(last_first)
+    matched = with_line_no(new).withColumn("sent", F.when(F.isnotnull("line_no"), last))
+    return update_unworked(matched, settings).select(new.columns)

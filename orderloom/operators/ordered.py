@@ -8,13 +8,14 @@ a chunk, and a table of at most two rows per chunk carries values across the cut
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orderloom.sources.scratch import materialize
 
-_CHUNK = "_chunk"
+_CHUNK, _PLACE = "_chunk", "_place"
 # ``monotonically_increasing_id`` counts the rows of a partition in its lowest 33 bits.
 _IDS_PER_PARTITION = 1 << 33
 
@@ -136,21 +137,30 @@ def _carried_over_cuts(
     return summaries.select(_CHUNK, *keys, *carried)
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Add column ``name``: each row's rank from 1 in ``order``, without a one-task sort."""
-    in_chunk = F.monotonically_increasing_id() % _IDS_PER_PARTITION + 1
-    chunks = materialize(
+def sorted_chunks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Cut rows into sorted chunks. They must be written before ``with_rank`` reads them."""
+    place = F.monotonically_increasing_id() % _IDS_PER_PARTITION + 1
+    return (
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .withColumns({_CHUNK: F.spark_partition_id(), name: in_chunk})
+        .withColumns({_CHUNK: F.spark_partition_id(), _PLACE: place})
     )
+
+
+def with_rank(chunks: DataFrame, name: str) -> DataFrame:
+    """Add column ``name`` to written chunks: each row's rank, from 1, among all of them."""
+    rank = F.col(_PLACE)
     if _has_cuts(chunks):
-        earlier = Window.orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-        offset = F.coalesce(F.sum("count").over(earlier), F.lit(0))
-        offsets = chunks.groupBy(_CHUNK).count().select(_CHUNK, offset.alias("_offset"))
-        chunks = chunks.join(F.broadcast(offsets), _CHUNK)
-        chunks = chunks.withColumn(name, F.col(name) + F.col("_offset"))
-    return chunks.drop(_CHUNK, "_offset")
+        # One number per shuffle partition is collected.
+        sizes = dict(chunks.groupBy(_CHUNK).count().collect())
+        starts = accumulate((sizes.get(chunk, 0) for chunk in range(max(sizes))), initial=0)
+        rank += F.expr(f"array({', '.join(f'{start}L' for start in starts)})[{_CHUNK}]")
+    return chunks.withColumn(name, rank).drop(_CHUNK, _PLACE)
+
+
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add column ``name``: each row's rank from 1 in ``order``, without a one-task sort."""
+    return with_rank(materialize(sorted_chunks(rows, order)), name)
 
 
 def as_of_response(

@@ -26,17 +26,21 @@ JOB_COLUMNS = (
 
 
 def job_candidates(
-    lines: DataFrame, orders: DataFrame, headers: DataFrame, items: DataFrame, settings: Settings
+    lines: DataFrame, orders: DataFrame, items: DataFrame, settings: Settings
 ) -> DataFrame:
     """The manufactured lines of the synced orders, with what their jobs need to say.
 
     Every such line counts on every sync, even if it is worked or its order is cancelled; the
-    ERP treats a repeated job number as the same job. ``orders`` are payloads with a
-    ``document_id``. One without lines names no customer.
+    ERP treats a repeated job number as the same job. ``orders`` are identified payloads. One
+    without lines names no customer and leaves its header's due date as stored.
     """
     customer = (F.when(has_lines(), F.col(name)).alias(name) for name in CUSTOMER_FIELDS)
-    documents = orders.select("document_id", F.col("call_key").alias("order_key"), *customer).join(
-        headers.select(F.col("id").alias("document_id"), "doc_number", "due_date"), "document_id"
+    documents = orders.select(
+        "document_id",
+        F.col("call_key").alias("order_key"),
+        F.coalesce("stored_number", F.rtrim("request_key")).alias("doc_number"),
+        F.when(has_lines(), F.col("due_date")).otherwise(F.col("stored_due_date")).alias("due_date"),
+        *customer,
     )
     attributes = ("order_key", "doc_number", "due_date", *CUSTOMER_FIELDS)
     made = manufactured_lines(lines_of(lines, documents, *attributes), items, settings)

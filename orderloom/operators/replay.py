@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from orderloom.functions.rules import is_deletable, is_updatable
 from orderloom.functions.text import line_value
 from orderloom.operators import order_lines
-from orderloom.operators.documents import with_line_no
+from orderloom.operators.documents import with_line_ids, with_line_no
+from orderloom.operators.ids import FreshIds
 from orderloom.operators.joins import lookup, present_in, set_where, surely_absent_from
 from orderloom.operators.order_lines import LINE_KEY, SYNCED_COLUMNS
 from orderloom.operators.ordered import HighestEarlier, RunningSum, scan
@@ -31,14 +32,14 @@ from orderloom.sources.scratch import materialize
 
 
 def replay_order_lines(
-    stored: DataFrame, versions: DataFrame, catalog: DataFrame, last_id: int, settings: Settings
+    stored: DataFrame, versions: DataFrame, catalog: DataFrame, ids: FreshIds, settings: Settings
 ) -> DataFrame:
     """The final lines of the documents that ``versions``, valid order payloads, belong to.
 
     ``stored`` holds the lines of exactly those documents. The result has the line table's columns
-    and ``written_seq``, the response that last inserted or updated the line.
+    and ``written_seq``, the response that last inserted or updated the line. It is not flagged yet.
     """
-    is_sweep = F.forall("lines", lambda line: line["line_no"].isNotNull()).cast("int")
+    is_sweep = order_lines.is_fully_numbered().cast("int")
     counted = scan(
         versions.select("document_id", "call_key", *RESPONSE_ORDER, "lines"),
         ["document_id"],
@@ -60,14 +61,11 @@ def replay_order_lines(
 
     inserted = surely_absent_from(_lasting_inserts(incoming, lives, fates, totals), kept, *LINE_KEY)
     origin = {"born": F.col("version"), "written_seq": F.col("seq")}
-    new_lines = order_lines.as_new_lines(
-        inserted.withColumns(origin), settings, born="bigint", written_seq="bigint"
-    )
+    new_lines = order_lines.as_order_lines(inserted.withColumns(origin), settings, *origin)
     lines = kept.select(*LINE_SCHEMA, F.lit(0).alias("born")).unionByName(
-        order_lines.with_line_ids(new_lines, last_id), allowMissingColumns=True
+        with_line_ids(new_lines, ids), allowMissingColumns=True
     )
-    updated = materialize(_apply_last_updates(lines, lives, settings))
-    return order_lines.flag_multiple_entries(updated).drop("item_lines")
+    return _apply_last_updates(lines, lives, settings)
 
 
 def _is_readable() -> Column:
@@ -164,4 +162,5 @@ def _apply_last_updates(lines: DataFrame, lives: DataFrame, settings: Settings)
         {"written_seq": F.col("sent.seq")},
     )
     ordered = F.when(F.col("sized.version") >= F.col("born"), F.col("sized.ordered"))
-    return order_lines.apply_sent(matched, ordered, settings).select(*LINE_SCHEMA, "written_seq")
+    combined = matched.withColumn("sent", F.col("sent").withField("ordered", ordered))
+    return order_lines.update_unworked(combined, settings).select(*LINE_SCHEMA, "written_seq")

@@ -4,12 +4,14 @@ A response is identified by ``seq``, and rows that share one are copies. Respons
 by ``fetched_at``, then ``seq``. ``call_key`` is the folded request key.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.rules import route
 from orderloom.functions.text import ColumnOrName, fold
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import lookup, replace_rows
 
 RESPONSE_ORDER = ("fetched_at", "seq")
 
@@ -24,22 +26,21 @@ def without_copies(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(["seq"])
 
 
-def latest(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
-    """The latest row of each key.
+def first_of_each(
+    rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName]
+) -> DataFrame:
+    """Each key's first row in ``order``.
 
     Spark applies the limit of one row per key in every task before the shuffle, so a hot key
     sends one row per task, not all of its history.
     """
-    return _first(rows, Window.partitionBy(*keys).orderBy(*map(F.desc, RESPONSE_ORDER)))
-
-
-def earliest(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
-    """The earliest row of each key."""
-    return _first(rows, Window.partitionBy(*keys).orderBy(*RESPONSE_ORDER))
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
-def _first(rows: DataFrame, window: WindowSpec) -> DataFrame:
-    return rows.withColumn("_rank", F.row_number().over(window)).where("_rank = 1").drop("_rank")
+def latest(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
+    """The latest row of each key."""
+    return first_of_each(rows, keys, [F.desc(name) for name in RESPONSE_ORDER])
 
 
 def of_latest(value: ColumnOrName, where: Column | None = None) -> Column:
@@ -57,6 +58,11 @@ def newer_than(applied: DataFrame | None, rows: DataFrame, key: str) -> DataFram
     return compared.where(F.isnull("_applied") | (position > F.col("_applied"))).drop("_applied")
 
 
+def with_applied(applied: DataFrame | None, rows: DataFrame, key: str) -> DataFrame:
+    """The ``applied`` positions once some newer rows, one per key, are applied too."""
+    return replace_rows(applied, rows.select(key, *RESPONSE_ORDER), key)
+
+
 def mark_current(successful: DataFrame) -> DataFrame:
     """Add ``is_current``: whether no later successful response has the same key."""
     current = successful.groupBy("call_key").agg(of_latest("seq").alias("seq"))

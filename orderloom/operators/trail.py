@@ -1,15 +1,18 @@
 """The trail that a sync leaves: payload log entries and rejects."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.common import local_time
 from orderloom.functions.rules import is_successful
-from orderloom.operators.joins import absent_from
+from orderloom.operators.joins import absent_from, union_all
 from orderloom.operators.responses import without_copies
 from orderloom.resources import JOB_PUT, ORDER, Resource
-from orderloom.schemas import REJECT_SCHEMA, conform
+from orderloom.schemas import PAYLOAD_LOG, REJECT_SCHEMA, REJECTS, conform
 from orderloom.settings import Settings
+from orderloom.sources.store import Tables, TableStore
 
 JOB_REQUEST_LABEL = "job_request"
 UNRESOLVED_ITEM = "unresolved_item"
@@ -56,3 +59,14 @@ def rejected_lines(resolved: DataFrame, resource: Resource) -> DataFrame:
 def not_yet_recorded(entries: DataFrame, recorded: DataFrame | None) -> DataFrame:
     """The log entries or rejects about responses that ``recorded`` does not cover yet."""
     return entries if recorded is None else absent_from(entries, recorded, ["resource", "seq"])
+
+
+def unrecorded_trail(
+    store: TableStore, log: Sequence[DataFrame], rejects: Sequence[DataFrame]
+) -> Tables:
+    """What to append to a store's payload log and rejects, so that no response is in them twice."""
+    return {
+        table: not_yet_recorded(union_all(parts), store.get(table))
+        for table, parts in ((PAYLOAD_LOG, log), (REJECTS, rejects))
+        if parts
+    }

@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.rules import audit_stamp, component_demand, guarded_quantity
 from orderloom.functions.text import fold, line_value, matches
+from orderloom.operators.documents import as_new_lines, with_line_ids
+from orderloom.operators.ids import FreshIds
 from orderloom.operators.items import resolve_items
 from orderloom.operators.joins import lookup, set_where, surely_absent_from
-from orderloom.operators.order_lines import with_line_ids
 from orderloom.operators.payloads import explode_lines
-from orderloom.schemas import INPUT, LINE_SCHEMA, OUTPUT, conform
+from orderloom.schemas import INPUT, OUTPUT
 from orderloom.settings import Settings
-from orderloom.sources.scratch import materialize
+from orderloom.sources.scratch import Save, materialize
 
-OUTPUT_LINE_NUMBER = "0"
+OUTPUT_LINE_NO = 0
 ITEM_KEY = ["document_id", "item_id"]
 
 
@@ -48,7 +49,8 @@ def job_components(jobs: DataFrame, lines: DataFrame, *columns: Column | str) ->
 def work_order_components(jobs: DataFrame, resolved_lines: DataFrame) -> DataFrame:
     """What each work order consumes. Components that name no stored item are skipped."""
     components = job_components(jobs, resolved_lines.where("item_id IS NOT NULL"), "document_id")
-    return components.select(*ITEM_KEY, "pos", "item_uom", "demand", "warehouse_code")
+    is_product = (F.col("component_key") == F.col("product_key")).alias("is_product")
+    return components.select(*ITEM_KEY, "pos", "item_uom", "demand", "warehouse_code", is_product)
 
 
 def last_recipe_lines(components: DataFrame) -> DataFrame:
@@ -77,7 +79,7 @@ def update_component_lines(
 def relocate_outputs(lines: DataFrame, jobs: DataFrame) -> DataFrame:
     """All the lines, with each job's OUTPUT line delivered to the job's warehouse."""
     targets = jobs.select("document_id", F.struct("warehouse_code").alias("job"))
-    is_output = matches("line_type", OUTPUT) & matches("line_number", OUTPUT_LINE_NUMBER)
+    is_output = matches("line_type", OUTPUT) & matches("line_number", str(OUTPUT_LINE_NO))
     relocated = set_where(
         lookup(lines, targets, "document_id"),
         is_output & F.isnotnull("job"),
@@ -86,16 +88,18 @@ def relocate_outputs(lines: DataFrame, jobs: DataFrame) -> DataFrame:
     return relocated.select(lines.columns)
 
 
-def new_output_lines(stored: DataFrame, jobs: DataFrame, settings: Settings) -> DataFrame:
-    """An OUTPUT line, still without an id, for each finished good that is surely on no line."""
-    missing = surely_absent_from(jobs.where("item_id IS NOT NULL"), stored, *ITEM_KEY)
-    values = {
-        "line_number": F.lit(OUTPUT_LINE_NUMBER),
-        "line_type": F.lit(OUTPUT),
-        "qty": F.col("quantity"),
-        "to_location": F.col("warehouse_code"),
-    }
-    return _as_new_lines(missing, values, settings)
+def wanted_lines(jobs: DataFrame, components: DataFrame) -> DataFrame:
+    """The lines that work orders should have: one OUTPUT, and an INPUT for each recipe line.
+
+    A product that is its own component gets the OUTPUT line only.
+    """
+    outputs = jobs.where("item_id IS NOT NULL").selectExpr(
+        *ITEM_KEY, f"'{OUTPUT}' AS line_type", "quantity AS qty", "warehouse_code AS to_location"
+    )
+    inputs = components.where("NOT is_product").selectExpr(
+        *ITEM_KEY, f"'{INPUT}' AS line_type", "demand AS qty", "warehouse_code AS from_location", "pos"
+    )
+    return outputs.unionByName(inputs, allowMissingColumns=True)
 
 
 def highest_line_numbers(lines: DataFrame) -> DataFrame:
@@ -103,42 +107,40 @@ def highest_line_numbers(lines: DataFrame) -> DataFrame:
     return lines.groupBy("document_id").agg(F.max(line_value("line_number")).alias("last_line_no"))
 
 
-def number_components(components: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add a ``line_number`` that continues the document's, in the order of the item ids.
+def number_lines(missing: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add ``line_number``: 0 for an OUTPUT line, and then the next free ones by item id.
 
     A window holds the lines of one recipe, which arrived as a single row.
     """
-    place = F.row_number().over(Window.partitionBy("document_id").orderBy("item_id", "pos"))
-    continued = lookup(components, highest_line_numbers(stored), "document_id")
-    last = F.coalesce("last_line_no", F.lit(0)).cast("bigint")
-    return continued.withColumn("line_number", last + place)
+    is_input = F.col("line_type") == INPUT
+    so_far = Window.partitionBy("document_id").orderBy(is_input, "item_id", "pos")
+    output_number = F.max(F.when(~is_input, OUTPUT_LINE_NO)).over(so_far)
+    taken = F.coalesce(F.greatest("last_line_no", output_number), F.lit(0))
+    number = F.when(is_input, taken + F.count_if(is_input).over(so_far)).otherwise(OUTPUT_LINE_NO)
+    return lookup(missing, highest_line_numbers(stored), "document_id").withColumn("line_number", number)
 
 
-def new_input_lines(stored: DataFrame, components: DataFrame, settings: Settings) -> DataFrame:
-    """An INPUT line, still without an id, for each recipe line whose item is surely on no line.
+def new_work_order_lines(
+    stored: DataFrame, jobs: DataFrame, components: DataFrame, settings: Settings
+) -> DataFrame:
+    """The wanted lines whose item is surely on no stored line, still without ids.
 
-    It has no unit until the next sync updates it.
+    They have no unit until the next sync updates them.
     """
-    missing = surely_absent_from(components, stored, *ITEM_KEY)
-    values = {
-        "line_type": F.lit(INPUT),
-        "qty": F.col("demand"),
-        "from_location": F.col("warehouse_code"),
-    }
-    return _as_new_lines(number_components(missing, stored), values, settings)
-
-
-def _as_new_lines(rows: DataFrame, values: dict[str, Column], settings: Settings) -> DataFrame:
-    unworked = {"action_qty": F.lit(0), "completed": F.lit(False), **audit_stamp(settings)}
-    return conform(rows.withColumns(values | unworked), LINE_SCHEMA | {"pos": "int"})
+    missing = surely_absent_from(wanted_lines(jobs, components), stored, *ITEM_KEY)
+    return as_new_lines(number_lines(missing, stored), settings)
 
 
 def reconcile_work_order_lines(
-    stored: DataFrame, jobs: DataFrame, components: DataFrame, last_id: int, settings: Settings
+    stored: DataFrame,
+    jobs: DataFrame,
+    components: DataFrame,
+    ids: FreshIds,
+    settings: Settings,
+    save: Save = materialize,
 ) -> DataFrame:
-    """The ``stored`` lines after both updates, and the OUTPUT and INPUT lines that were missing."""
+    """The ``stored`` lines after both updates, and the lines that were missing."""
     updated = update_component_lines(relocate_outputs(stored, jobs), components, settings)
-    kept = materialize(updated)
-    outputs = materialize(new_output_lines(kept, jobs, settings))
-    inputs = new_input_lines(kept.unionByName(outputs.drop("pos")), components, settings)
-    return kept.unionByName(with_line_ids(outputs.unionByName(inputs), last_id))
+    kept = save(updated, "kept_job_lines")
+    added = new_work_order_lines(kept, jobs, components, settings)
+    return kept.unionByName(with_line_ids(added, ids))

@@ -65,7 +65,7 @@ def order_line_change_feed(
 
     before = side(lines_of(run.before[LINES], synced.documents), "old")
     compared = (*order_lines.SYNCED_COLUMNS, "id", "qty", "multiple_entries")
-    changed = before.join(side(synced.lines, "new"), ["id", "document_id"], "full").where(
+    changed = before.join(side(synced.flagged_lines, "new"), ["id", "document_id"], "full").where(
         any_of(differs(f"old_row.{name}", f"new_row.{name}") for name in compared)
     )
     change_type = (

@@ -14,7 +14,7 @@ from orderloom.operators.reports import reported_orders
 from orderloom.operators.requests import request_table, requests_for
 from orderloom.operators.responses import answers_for
 from orderloom.plans.sync.orders import deliver_job_outbox
-from orderloom.plans.sync.run import land_live_responses, run_id
+from orderloom.plans.sync.run import run_id
 from orderloom.plans.sync.steps import accepted_jobs
 from orderloom.resources import ITEM, JOB, JOB_PUT, ORDER, RECIPE, REPORT
 from orderloom.settings import DEFAULTS, Settings
@@ -76,7 +76,7 @@ def fetch_live_responses(
     """
     requests = new_order_requests(Inputs(spark, data_dir))
     store = TableStore(spark, out_dir)
-    landed = land_live_responses(erp, store, run_id("fetch_orders", settings), ORDER, requests)
+    landed = erp.land(ORDER, requests, store, run_id("fetch_orders", settings))
     answers = answers_for(landed.select("call_key").distinct(), landed)
     return answers.drop("seq").withColumnRenamed("call_key", "order_key")
 

@@ -10,8 +10,8 @@ from orderloom.operators.documents import (
     lines_of,
     with_number_key,
 )
-from orderloom.operators.ids import highest_id, with_fresh_ids
-from orderloom.operators.joins import lookup, present_in, union_all
+from orderloom.operators.ids import FreshIds, highest_id
+from orderloom.operators.joins import lookup, present_in, replace_rows, union_all
 from orderloom.operators.order_lines import flag_multiple_entries
 from orderloom.operators.payloads import has_lines
 from orderloom.plans.sync.run import SyncRun
@@ -27,22 +27,20 @@ from orderloom.schemas import (
 )
 from orderloom.settings import DEFAULTS, Settings
 from orderloom.sources.inputs import Inputs
-from orderloom.sources.scratch import materialize
-from orderloom.sources.store import TableStore
+from orderloom.sources.store import TableStore, write_tables
 
 
-def publish_snapshot(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, settings: Settings = DEFAULTS
-) -> DataFrame:
+def publish_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the input folder's items, headers and lines, unchanged, as one new version.
 
     Returns each table's number of rows and range of ids, as read back.
     """
-    run = SyncRun.open(spark, data_dir, out_dir, "snapshot", settings, tables=[])
-    written = run.publish(**{table: run.inputs.table(table) for table in WAREHOUSE_TABLES})
+    inputs = Inputs(spark, data_dir)
+    store = write_tables(out_dir, {table: inputs.table(table) for table in WAREHOUSE_TABLES})
     measures = ("count(*) AS row_count", "min(id) AS first_id", "max(id) AS last_id")
     return union_all(
-        rows.selectExpr(f"'{table}' AS table_name", *measures) for table, rows in written.items()
+        store.read(table).selectExpr(f"'{table}' AS table_name", *measures)
+        for table in WAREHOUSE_TABLES
     )
 
 
@@ -79,14 +77,11 @@ def assign_document_ids(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.when(F.bool_or("is_order"), SALES_ORDER).otherwise(WORK_ORDER).alias("doc_type"))
     )
     resolved = lookup(incoming, document_index(inputs.headers, "document_key"), "document_key")
-    documents = materialize(
-        resolved.selectExpr(
-            "document_key", "doc_type", "document_id IS NULL AS is_new", "document_id AS id"
-        )
+    documents = resolved.selectExpr(
+        "document_key", "doc_type", "document_id IS NULL AS is_new", "document_id AS id"
     )
-    last_id = highest_id(inputs.headers.select("id"))
-    new = with_fresh_ids(documents.where("is_new"), last_id, ["document_key"])
-    return documents.where("NOT is_new").unionByName(new)
+    ids = FreshIds(highest_id(inputs.headers.select("id")))
+    return ids.assign(documents, "id", ["document_key"])
 
 
 def refresh_multiple_entries(
@@ -97,15 +92,12 @@ def refresh_multiple_entries(
     Publishes the line table with nothing else changed, and returns each order line's flag.
     """
     run = SyncRun.open(spark, data_dir, out_dir, "multiple_entries", settings, tables=[LINES])
-
-    def flags() -> DataFrame:
-        orders = documents_of_type(run.store.get(HEADERS, run.inputs.headers), SALES_ORDER)
-        lines = lines_of(run.tables[LINES], orders).withColumn("was", F.col("multiple_entries"))
-        flagged = flag_multiple_entries(lines)
-        return flagged.withColumn("changed", differs("was", "multiple_entries"))
-
-    flagged = run.phase("flags", flags)
-    run.replace(LINES, flagged.where("changed").select(*LINE_SCHEMA))
+    orders = documents_of_type(run.store.get(HEADERS, run.inputs.headers), SALES_ORDER)
+    lines = lines_of(run.tables[LINES], orders).withColumn("was", F.col("multiple_entries"))
+    changed = differs("was", "multiple_entries")
+    flagged = run.save(flag_multiple_entries(lines).withColumn("changed", changed), "flagged_lines")
+    corrections = flagged.where("changed").select(*LINE_SCHEMA)
+    run.change(LINES, replace_rows(run.tables[LINES], corrections, "id"))
     run.publish()
     return flagged.select(
         "id", "document_id", "item_id", "item_lines", "multiple_entries", "changed"

@@ -8,9 +8,10 @@ from orderloom.operators.documents import (
     document_index,
     known_documents,
     unknown_documents,
+    with_line_ids,
     with_line_no,
 )
-from orderloom.operators.ids import highest_id
+from orderloom.operators.ids import FreshIds, highest_id
 from orderloom.operators.items import resolve_items
 from orderloom.operators.joins import lookup, surely_absent_from, union_all
 from orderloom.operators.payloads import explode_lines
@@ -74,7 +75,7 @@ def lines_absent_from_payload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_job_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored manufactured lines of current orders, with their header, item and customer."""
+    """The stored manufactured lines of current orders, with their item and updated header."""
     return Staged(spark, data_dir).job_candidates
 
 
@@ -98,17 +99,15 @@ def last_line_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     return work_order_lines.highest_line_numbers(Inputs(spark, data_dir).lines)
 
 
-def next_component_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The line numbers that the components missing from stored work orders would get."""
-    staged = Staged(spark, data_dir)
-    missing = surely_absent_from(staged.components, staged.job_lines, *work_order_lines.ITEM_KEY)
-    numbered = work_order_lines.number_components(missing, staged.job_lines)
-    return numbered.select("document_id", "item_id", "pos", "last_line_no", "line_number")
+def next_work_line_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbers that the lines missing from stored work orders would get."""
+    lines = Staged(spark, data_dir).new_job_lines
+    return lines.select("document_id", "line_type", "item_id", "pos", "line_number")
 
 
 def next_order_line_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that the lines missing from stored orders would get."""
     staged = Staged(spark, data_dir)
     new = order_lines.new_order_lines(staged.order_lines, staged.incoming_lines, DEFAULTS)
-    numbered = order_lines.with_line_ids(new, highest_id(staged.lines.select("id")))
+    numbered = with_line_ids(new, FreshIds(highest_id(staged.lines.select("id"))))
     return numbered.select("id", "document_id", "line_number", "item_id")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderloom.functions import rules
 from orderloom.functions.text import cut, job_number, line_value
 from orderloom.operators.documents import stored_order_lines
-from orderloom.operators.headers import updated_order_headers
+from orderloom.operators.headers import OrderHeaders
 from orderloom.operators.items import manufactured_items
 from orderloom.operators.joins import lookup
 from orderloom.operators.order_lines import payload_lines
@@ -87,9 +87,9 @@ def converted_line_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def header_stamps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The audit stamp that each stored header of a current order has, and the one it would get."""
+    """The audit stamp of each stored header, and the one that an order sync would leave on it."""
     inputs = Inputs(spark, data_dir)
-    stamped = updated_order_headers(inputs.headers, inputs.current(ORDER), DEFAULTS)
+    stamped = OrderHeaders(DEFAULTS).update(inputs.headers, inputs.current(ORDER))
     stored = inputs.headers.selectExpr("id", "audit_date AS old_date", "audit_user AS old_user")
     return stored.join(stamped.select("id", "audit_date", "audit_user"), "id")
 

@@ -1,3 +1,4 @@
+-- The stored items that a current payload describes, with its values.
 SELECT i.* REPLACE (p.stock_code AS code, p.stock_description AS description, p.measure AS uom,
                     p.is_active AS is_active, p.stock_category AS category,
                     p.product_group AS item_type)

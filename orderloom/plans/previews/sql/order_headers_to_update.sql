@@ -1,3 +1,4 @@
+-- The stored headers of current orders with lines, with the orders' values.
 SELECT h.* REPLACE (o.customer_account_code AS description,
                     o.customer_account_code AS trading_partner_code,
                     o.customer_name AS trading_partner_description,

@@ -1,5 +1,5 @@
 -- The current orders that have a stored header.
-SELECT o.*, d.id AS document_id, d.doc_number, d.due_date AS stored_due_date
+SELECT o.*, d.id AS document_id
 FROM order_payloads o
 JOIN document_index d ON d.number_key = o.call_key
 WHERE o.is_current

@@ -1,3 +1,4 @@
+-- The stored headers of current jobs, with the jobs' values.
 SELECT h.* REPLACE (j.delivery_details AS trading_partner_code, j.warehouse_code AS erp_location,
                     TIMESTAMP '2025-03-01' AS audit_date)
 FROM document_header h

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from orderloom.operators import order_lines, outbox, work_order_lines
 from orderloom.operators.documents import lines_of, with_document_id
+from orderloom.operators.headers import OrderHeaders
 from orderloom.operators.items import item_catalog, resolve_items
 from orderloom.resources import JOB, ORDER, RECIPE
 from orderloom.settings import DEFAULTS
@@ -24,7 +25,8 @@ class Staged(Inputs):
     @cached_property
     def orders(self) -> DataFrame:
         """The current orders that have a stored header."""
-        return materialize(with_document_id(self.current(ORDER), self.headers))
+        resolved = OrderHeaders(DEFAULTS).resolve(self.current(ORDER), self.headers)
+        return materialize(resolved.where("document_id IS NOT NULL"))
 
     @property
     def order_lines(self) -> DataFrame:
@@ -39,7 +41,7 @@ class Staged(Inputs):
     @property
     def job_candidates(self) -> DataFrame:
         """The manufactured ones among ``order_lines``."""
-        return outbox.job_candidates(self.lines, self.orders, self.headers, self.items, DEFAULTS)
+        return outbox.job_candidates(self.lines, self.orders, self.items, DEFAULTS)
 
     @cached_property
     def recipes(self) -> DataFrame:
@@ -62,3 +64,9 @@ class Staged(Inputs):
         """What ``jobs`` consume."""
         lines = resolve_items(work_order_lines.recipe_lines(self.recipes), self.catalog)
         return work_order_lines.work_order_components(self.jobs, lines)
+
+    @property
+    def new_job_lines(self) -> DataFrame:
+        """The lines that ``jobs`` lack."""
+        arguments = (self.job_lines, self.jobs, self.components, DEFAULTS)
+        return work_order_lines.new_work_order_lines(*arguments).drop("id")

@@ -1,69 +1,78 @@
 """Each insert, update and delete of the sync on its own.
 
-Previews of an insert return the new rows. Those of a line update or delete return all lines of the
+Previews of an insert return the new rows. The others return the table, or the lines of the
 documents concerned, as that one step leaves them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderloom.operators import headers, items, order_lines, work_order_lines
-from orderloom.operators.ids import highest_id
+from orderloom.operators import items, order_lines, work_order_lines
+from orderloom.operators.headers import HeaderUpsert, OrderHeaders, WorkOrderHeaders
+from orderloom.operators.ids import FreshIds, highest_id
 from orderloom.plans.previews.staged import Staged
-from orderloom.resources import ITEM
+from orderloom.resources import ITEM, JOB, ORDER
+from orderloom.schemas import INPUT, LINE_SCHEMA, OUTPUT
 from orderloom.settings import DEFAULTS
 from orderloom.sources.inputs import Inputs
 from orderloom.sources.scratch import materialize
 
 
-def items_to_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored items that a current payload describes, with its values."""
+def items_after_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored items, with the values of the current payloads that describe them."""
     inputs = Inputs(spark, data_dir)
-    return items.updated_items(inputs.items, items.incoming_items(inputs.current(ITEM)))
+    return items.update_items(inputs.items, items.incoming_items(inputs.current(ITEM)))
 
 
 def items_to_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items that a current payload describes and the warehouse lacks."""
     inputs = Inputs(spark, data_dir)
-    incoming, last_id = items.incoming_items(inputs.current(ITEM)), _last_id(inputs.items)
-    return items.inserted_items(inputs.items, incoming, last_id, DEFAULTS)
+    incoming = items.incoming_items(inputs.current(ITEM))
+    identified = items.identify_items(incoming, inputs.items, _ids_after(inputs.items))
+    return items.new_items(identified, DEFAULTS)
 
 
-def order_headers_to_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored headers of current orders, with the orders' values."""
-    return _updated_headers(Inputs(spark, data_dir), headers.SALES_ORDERS)
+def order_headers_after_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored headers, with the values of the current orders."""
+    inputs = Inputs(spark, data_dir)
+    return OrderHeaders(DEFAULTS).update(inputs.headers, inputs.current(ORDER))
 
 
 def order_headers_to_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headers of current orders that have none."""
-    return _new_headers(Inputs(spark, data_dir), headers.SALES_ORDERS)
+    return _new_headers(Inputs(spark, data_dir), OrderHeaders(DEFAULTS))
 
 
-def work_headers_to_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored headers of current jobs, with the jobs' values."""
-    return _updated_headers(Inputs(spark, data_dir), headers.WORK_ORDERS)
+def work_headers_after_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored headers, with the values of the current jobs."""
+    inputs = Inputs(spark, data_dir)
+    return WorkOrderHeaders(DEFAULTS).update(inputs.headers, inputs.current(JOB))
 
 
 def work_headers_to_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headers of current jobs that have none."""
-    return _new_headers(Inputs(spark, data_dir), headers.WORK_ORDERS)
+    return _new_headers(Inputs(spark, data_dir), WorkOrderHeaders(DEFAULTS))
 
 
 def order_lines_after_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored orders' lines without the untouched ones that the ERP has dropped."""
     staged = Staged(spark, data_dir)
-    return order_lines.delete_dropped_lines(staged.order_lines, staged.incoming_lines)
+    surviving = order_lines.surviving_lines(staged.lines, staged.orders, staged.incoming_lines)
+    return surviving.select(*LINE_SCHEMA)
 
 
 def order_lines_to_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that stored orders lack."""
     staged = Staged(spark, data_dir)
-    return order_lines.new_order_lines(staged.order_lines, staged.incoming_lines, DEFAULTS).drop("id")
+    new = order_lines.new_order_lines(staged.order_lines, staged.incoming_lines, DEFAULTS)
+    return new.drop("id")
 
 
 def order_lines_after_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored orders' lines, with the unworked ones brought up to the ERP's."""
     staged = Staged(spark, data_dir)
-    return order_lines.update_unworked_lines(staged.order_lines, staged.incoming_lines, DEFAULTS)
+    matched = order_lines.match_payload_lines(staged.order_lines, staged.incoming_lines)
+    return order_lines.update_unworked(matched, DEFAULTS).select(*LINE_SCHEMA)
 
 
 def order_lines_after_flagging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,25 +94,18 @@ def work_lines_after_relocation(spark: SparkSession, data_dir: str) -> DataFrame
 
 def output_lines_to_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The OUTPUT lines that stored work orders lack."""
-    staged = Staged(spark, data_dir)
-    new = work_order_lines.new_output_lines(staged.job_lines, staged.jobs, DEFAULTS)
-    return new.drop("id", "pos")
+    return Staged(spark, data_dir).new_job_lines.where(F.col("line_type") == OUTPUT).drop("pos")
 
 
 def input_lines_to_insert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The INPUT lines that stored work orders lack."""
-    staged = Staged(spark, data_dir)
-    return work_order_lines.new_input_lines(staged.job_lines, staged.components, DEFAULTS).drop("id")
-
-
-def _last_id(table: DataFrame) -> int:
-    return highest_id(table.select("id"))
+    """The INPUT lines that stored work orders lack once they have their OUTPUT line."""
+    return Staged(spark, data_dir).new_job_lines.where(F.col("line_type") == INPUT)
 
 
-def _updated_headers(inputs: Inputs, kind: headers.DocumentKind) -> DataFrame:
-    return kind.updated_headers(inputs.headers, inputs.current(kind.resource), DEFAULTS)
+def _ids_after(table: DataFrame) -> FreshIds:
+    return FreshIds(highest_id(table.select("id")))
 
 
-def _new_headers(inputs: Inputs, kind: headers.DocumentKind) -> DataFrame:
-    new = materialize(kind.new_headers(inputs.headers, inputs.current(kind.resource), DEFAULTS))
-    return headers.with_header_ids(new, _last_id(inputs.headers))
+def _new_headers(inputs: Inputs, kind: HeaderUpsert) -> DataFrame:
+    payloads = materialize(inputs.current(kind.resource))
+    return kind.new_headers(kind.identify(payloads, inputs.headers, _ids_after(inputs.headers)))

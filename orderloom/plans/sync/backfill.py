@@ -2,18 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.operators.documents import lines_of, with_document_id
-from orderloom.operators.headers import new_order_headers, updated_order_headers, with_header_ids
+from orderloom.operators.documents import lines_of
+from orderloom.operators.headers import OrderHeaders
 from orderloom.operators.joins import lookup
+from orderloom.operators.order_lines import flag_multiple_entries
 from orderloom.operators.payloads import has_lines, parse_all, valid
 from orderloom.operators.replay import replay_order_lines
-from orderloom.operators.responses import earliest, latest
+from orderloom.operators.responses import RESPONSE_ORDER, first_of_each, latest
 from orderloom.operators.trail import rejected_payloads
 from orderloom.plans.sync import steps
 from orderloom.plans.sync.results import ORDER_LINE_COLUMNS, synced_lines
 from orderloom.plans.sync.run import SyncRun
 from orderloom.resources import ORDER
-from orderloom.schemas import HEADERS, LINES
+from orderloom.schemas import HEADERS, LINE_SCHEMA, LINES
 from orderloom.settings import DEFAULTS, Settings
 
 
@@ -23,34 +24,28 @@ def replay_order_history(
     """Backfill the warehouse as if every valid version of every order had been synced in turn.
 
     Items are taken as stored. Returns the final lines of these orders, each with the response
-    that last wrote it. The work does not grow with the length of the longest history.
+    that last wrote it. The number of passes does not grow with the length of the histories.
     """
     run = SyncRun.open(spark, data_dir, out_dir, "replay", settings)
-    parsed = run.phase("versions", lambda: parse_all(run.inputs.responses(ORDER), ORDER))
+    parsed = run.save(parse_all(run.inputs.responses(ORDER), ORDER), "versions")
     run.reject(rejected_payloads(parsed, ORDER))
-    versions = valid(parsed)
-    run.replace(HEADERS, run.phase("headers", lambda: _replayed_headers(run, versions)))
-    keys = versions.select("call_key").distinct()
-    documents = run.phase("documents", lambda: with_document_id(keys, run.tables[HEADERS]))
-    lines = run.phase(
-        "lines",
-        lambda: replay_order_lines(
-            lines_of(run.tables[LINES], documents),
-            lookup(versions, documents, "call_key", "inner"),
-            steps.catalog(run),
-            run.last_id(LINES),
-            settings,
-        ),
+    versions, headers = valid(parsed), OrderHeaders(settings)
+
+    # An order's first version with lines makes its header, and its last one has the last word.
+    founding = first_of_each(versions, ["call_key"], [~has_lines(), *RESPONSE_ORDER])
+    documents = steps.sync_headers(run, founding, headers).select("call_key", "document_id")
+    final = latest(versions.where(has_lines()), "call_key")
+    run.change(HEADERS, headers.update(run.tables[HEADERS], final))
+
+    replayed = replay_order_lines(
+        lines_of(run.tables[LINES], documents),
+        lookup(versions, documents, "call_key", "inner"),
+        steps.catalog(run),
+        run.fresh_ids(LINES, "new_order_lines"),
+        settings,
     )
-    run.replace(LINES, lines.drop("written_seq"), documents)
+    lines = flag_multiple_entries(run.save(replayed, "replayed_lines"))
+    steps.replace_lines(run, documents, lines.select(*LINE_SCHEMA))
     run.publish()
     described = synced_lines(run, lines, documents, "order_key")
     return described.select("order_key", *ORDER_LINE_COLUMNS, "written_seq")
-
-
-def _replayed_headers(run: SyncRun, versions: DataFrame) -> DataFrame:
-    """An order's first version with lines makes its header, and its last one updates it."""
-    stored, with_lines = run.tables[HEADERS], versions.where(has_lines())
-    new = new_order_headers(stored, earliest(with_lines, "call_key"), run.settings)
-    headers = stored.unionByName(with_header_ids(new, run.last_id(HEADERS)))
-    return updated_order_headers(headers, latest(with_lines, "call_key"), run.settings)

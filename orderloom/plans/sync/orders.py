@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.operators import outbox
-from orderloom.operators.headers import SALES_ORDERS
+from orderloom.operators.headers import OrderHeaders
 from orderloom.operators.joins import lookup
 from orderloom.operators.payloads import valid
 from orderloom.plans.sync import steps
@@ -25,7 +25,7 @@ def sync_order_headers(
     Returns the whole next header table. ``stored_id`` is null on inserted headers.
     """
     run = SyncRun.open(spark, data_dir, out_dir, "order_headers", settings, tables=[HEADERS])
-    steps.sync_headers(run, valid(run.fetch(ORDER, None)), SALES_ORDERS)
+    steps.sync_headers(run, valid(run.fetch(ORDER, None)), OrderHeaders(settings))
     run.publish()
     return synced_table(run, HEADERS)
 
@@ -47,7 +47,7 @@ def sync_sales_orders(
     run = SyncRun.open(spark, data_dir, out_dir, "sales_orders", settings, keys, erp=erp)
     orders = steps.sync_orders(run, run.requests(keys))
     run.publish()
-    lines = synced_lines(run, orders.lines, orders.documents, "order_key")
+    lines = synced_lines(run, orders.flagged_lines, orders.documents, "order_key")
     return lines.select("order_key", *ORDER_LINE_COLUMNS, "audit_date", "audit_user")
 
 
@@ -87,7 +87,7 @@ def deliver_job_outbox(
     run = SyncRun.open(spark, data_dir, out_dir, "deliver_jobs", settings, keys, erp=erp)
     jobs = steps.create_jobs(run, steps.sync_orders(run, run.requests(keys)))
     acks = steps.send_jobs(run, jobs)
-    settled = run.phase("settlement", lambda: outbox.settle(jobs, acks))
+    settled = run.save(outbox.settle(jobs, acks), "settlement")
     acknowledged = settled.where("state = 'acknowledged'").select("job_key")
     unsent = lookup(outbox.with_job_key(jobs), acknowledged, "job_key", "left_anti")
     run.publish(acknowledged_jobs=acknowledged, jobs_to_resend=unsent.select("job_no", "body"))

@@ -30,14 +30,14 @@ ORDER_LINE_COLUMNS = (
 def synced_table(run: SyncRun, table: str) -> DataFrame:
     """A whole table after the run, with a ``stored_id`` that is null on inserted rows."""
     columns = [name for name in TABLE_SCHEMAS[table] if name != "id"]
-    return run.tables[table].select("id", stored_id(run.last_stored_id(table)), *columns)
+    return run.tables[table].select("id", stored_id(run.last_stored_id[table]), *columns)
 
 
 def synced_lines(run: SyncRun, lines: DataFrame, documents: DataFrame, key: str) -> DataFrame:
     """Add ``stored_id``, ``item_key`` and the document's folded number, as ``key``, to lines."""
     keyed = lines_of(lines, documents, "call_key").withColumnRenamed("call_key", key)
     described = with_key_of_item(keyed, run.tables[ITEMS])
-    return described.select("*", stored_id(run.last_stored_id(LINES)))
+    return described.select("*", stored_id(run.last_stored_id[LINES]))
 
 
 def order_outcomes(run: SyncRun, discovered: DataFrame, orders: SyncedOrders) -> DataFrame:
@@ -60,7 +60,7 @@ def poll_summary(
 ) -> DataFrame:
     """Add to each order's outcome how far its jobs came, and the INPUT lines made for them."""
     inserted_inputs = synced.lines.where(
-        (F.col("id") > run.last_stored_id(LINES)) & (F.col("line_type") == INPUT)
+        (F.col("id") > run.last_stored_id[LINES]) & (F.col("line_type") == INPUT)
     )
     inputs = (
         lines_of(inserted_inputs, synced.documents, "call_key")

@@ -1,65 +1,30 @@
 """A sync run that can stop at any point and be started again."""
 
 import hashlib
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.operators.ids import highest_id
-from orderloom.operators.joins import present_in, replace_rows, union_all
+from orderloom.operators.ids import FreshIds, highest_id, last_used_ids
+from orderloom.operators.joins import present_in
 from orderloom.operators.payloads import parse_latest
 from orderloom.operators.requests import requests_for
-from orderloom.operators.responses import with_call_key
-from orderloom.operators.trail import not_yet_recorded, rejected_payloads, response_log_entries
+from orderloom.operators.trail import rejected_payloads, response_log_entries, unrecorded_trail
 from orderloom.resources import Resource
-from orderloom.schemas import HEADERS, ITEMS, LINES, PAYLOAD_LOG, REJECTS, WAREHOUSE_TABLES
+from orderloom.schemas import WAREHOUSE_TABLES
 from orderloom.settings import Settings
 from orderloom.sources.erp import LiveErp
 from orderloom.sources.inputs import Inputs
 from orderloom.sources.store import Tables, TableStore
 
 _DONE = "done"
-# The line columns that point at the other two tables.
-_POINTERS = {ITEMS: "item_id", HEADERS: "document_id"}
 
 
 class UnfinishedRunError(RuntimeError):
     """An earlier run has published part of its work and must be finished first."""
 
 
-def last_used_id(tables: Tables, table: str) -> int:
-    """The highest id of a table, or that a line points at.
-
-    A line may point at a row that does not exist, and a new row must not adopt that line.
-    """
-    used = [tables[table].select("id")]
-    if table in _POINTERS and LINES in tables:
-        used.append(tables[LINES].select(_POINTERS[table]))
-    return highest_id(*used)
-
-
-def land_live_responses(
-    erp: LiveErp, store: TableStore, commit: str, resource: Resource, requests: DataFrame
-) -> DataFrame:
-    """Call the ERP unless ``commit`` already did, and return the answers as stored."""
-    if commit not in store.commits:
-        landed = store.get(resource.table)
-        last_seq = 0 if landed is None else highest_id(landed.select("seq"))
-        store.commit(commit, append={resource.table: erp.call(resource, requests, last_seq)})
-    return with_call_key(store.read_appended(resource.table, commit))
-
-
-def unrecorded_trail(
-    store: TableStore, log: Sequence[DataFrame], rejects: Sequence[DataFrame]
-) -> Tables:
-    """What to append to a store's payload log and rejects, so that no response is in them twice."""
-    return {
-        table: not_yet_recorded(union_all(parts), store.get(table))
-        for table, parts in ((PAYLOAD_LOG, log), (REJECTS, rejects))
-        if parts
-    }
-
-
 def run_id(job: str, settings: Settings, *options: object) -> str:
     """The name of a run. Starting a job with the same settings and options resumes that run."""
     digest = hashlib.sha256(repr((settings, options)).encode()).hexdigest()[:8]
@@ -90,16 +55,15 @@ class SyncRun:
         erp: LiveErp | None = None,
     ):
         self.inputs, self.store, self.name, self.settings = inputs, store, name, settings
-        self._erp = erp
+        self.spark, self._erp = inputs.spark, erp
         earlier = self._earlier_commits()
         base = earlier[-1] if earlier else None
         self.before = {table: inputs.starting_table(table, store, base) for table in tables}
         self.tables = dict(self.before)
         self._unpublished = {table for table in tables if not store.folders(table)}
         # A run overtaken before its first commit gets a new journal, as its phases are stale.
-        self._journal = TableStore(store.spark, f"{store.root}/runs/{name}-{len(earlier)}")
-        self._written: dict[str, list[DataFrame]] = {table: [] for table in tables}
-        self._last_stored_ids: dict[str, int] = {}
+        self._journal = TableStore(self.spark, f"{store.root}/runs/{name}-{len(earlier)}")
+        self._ids_taken: dict[str, list[DataFrame]] = {table: [] for table in tables}
         self._log: list[DataFrame] = []
         self._rejects: list[DataFrame] = []
 
@@ -130,17 +94,16 @@ class SyncRun:
             raise UnfinishedRunError(f"Start {min(unfinished)} again, with its run time, first")
         return commits
 
-    def phase(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """The stored result of a phase, which is built only if no earlier attempt finished it."""
-        if name not in self._journal.commits:
-            self._journal.commit(name, replace={name: build()})
-        return self._journal.read(name)
+    def save(self, rows: DataFrame, phase: str) -> DataFrame:
+        """The rows as stored in the journal. They are computed only if no attempt stored them yet."""
+        self._journal.commit(phase, replace={phase: rows})
+        return self._journal.read(phase)
 
     def requests(self, keys: Sequence[str] | None) -> DataFrame | None:
         """Requests for some named keys. ``None`` stands for every key that has landed."""
         if keys is None:
             return None
-        named = self.store.spark.createDataFrame([(key,) for key in keys], "key string")
+        named = self.spark.createDataFrame([(key,) for key in keys], "key string")
         return requests_for(named, "key")
 
     def call(self, resource: Resource, requests: DataFrame | None) -> DataFrame:
@@ -153,14 +116,14 @@ class SyncRun:
             raise ValueError(f"A live ERP must be told which {resource.name} keys to fetch")
         else:
             commit = f"{self.name}.{resource.table}"
-            responses = land_live_responses(self._erp, self.store, commit, resource, requests)
+            responses = self._erp.land(resource, requests, self.store, commit)
         self.log(response_log_entries(responses, resource))
         return responses
 
     def fetch(self, resource: Resource, requests: DataFrame | None) -> DataFrame:
         """The latest successful response to each request, parsed, and reject the invalid ones."""
         responses = self.call(resource, requests)
-        parsed = self.phase(f"{resource.name}_payloads", lambda: parse_latest(responses, resource))
+        parsed = self.save(parse_latest(responses, resource), f"{resource.name}_payloads")
         self.reject(rejected_payloads(parsed, resource))
         return parsed
 
@@ -176,30 +139,29 @@ class SyncRun:
         """Add rejects, to be written when the run finishes."""
         self._rejects.append(rejects)
 
-    def last_stored_id(self, table: str) -> int:
-        """The highest id in use before the run. Every id that the run hands out is above it."""
-        if table not in self._last_stored_ids:
-            self._last_stored_ids[table] = last_used_id(self.before, table)
-        return self._last_stored_ids[table]
-
-    def last_id(self, table: str) -> int:
-        """The highest id handed out so far, counting rows that the run has deleted."""
-        written = [rows.select("id") for rows in self._written[table]]
-        stored = self.last_stored_id(table)
-        return max(stored, highest_id(*written)) if written else stored
-
-    def replace(self, table: str, rows: DataFrame, documents: DataFrame | None = None) -> None:
-        """Put rows in place of those with their ids, or of all lines of the ``documents``."""
-        on = "id" if documents is None else "document_id"
-        self.tables[table] = replace_rows(self.tables[table], rows, on, documents)
-        self._written[table].append(rows)
+    @cached_property
+    def last_stored_id(self) -> dict[str, int]:
+        """Each table's highest id before the run. All ids that the run hands out are above it."""
+        return last_used_ids(self.before)
+
+    def fresh_ids(self, table: str, phase: str) -> FreshIds:
+        """The next ids of a table, for rows that are journaled as ``phase`` when they get them."""
+        last_id = self.last_stored_id[table]
+        if taken := self._ids_taken[table]:
+            last_id = max(last_id, highest_id(*taken))
+        return FreshIds(last_id, self.save, phase)
+
+    def change(self, table: str, next_table: DataFrame, ids_taken: DataFrame | None = None) -> None:
+        """Note a table's next version, and a column that holds the ids handed out for it."""
+        self.tables[table] = next_table
         self._unpublished.add(table)
+        if ids_taken is not None:
+            self._ids_taken[table].append(ids_taken)
 
-    def append_now(self, table: str, build: Callable[[], DataFrame]) -> DataFrame:
+    def append_now(self, table: str, rows: DataFrame) -> DataFrame:
         """Append to a table of the store at once, and only once, and return the stored rows."""
         commit = f"{self.name}.{table}"
-        if commit not in self.store.commits:
-            self.store.commit(commit, append={table: build()})
+        self.store.commit(commit, append={table: rows})
         return self.store.read_appended(table, commit)
 
     def publish_so_far(self, step: str) -> None:

@@ -1,3 +1,2 @@
-SELECT id AS stored_id, * FROM master_item WHERE id NOT IN (SELECT id FROM items_to_update)
-UNION ALL SELECT id, * FROM items_to_update
+SELECT id AS stored_id, * FROM items_after_update
 UNION ALL SELECT NULL, * FROM items_to_insert

@@ -1,3 +1,2 @@
-SELECT id AS stored_id, * FROM document_header WHERE id NOT IN (SELECT id FROM order_headers_to_update)
-UNION ALL SELECT id, * FROM order_headers_to_update
+SELECT id AS stored_id, * FROM order_headers_after_update
 UNION ALL SELECT NULL, * FROM order_headers_to_insert

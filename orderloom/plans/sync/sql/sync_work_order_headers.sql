@@ -1,3 +1,2 @@
-SELECT id AS stored_id, * FROM document_header WHERE id NOT IN (SELECT id FROM work_headers_to_update)
-UNION ALL SELECT id, * FROM work_headers_to_update
+SELECT id AS stored_id, * FROM work_headers_after_update
 UNION ALL SELECT NULL, * FROM work_headers_to_insert

@@ -4,11 +4,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from orderloom.concurrency import concurrently
 from orderloom.functions.rules import is_successful
-from orderloom.operators import headers as header_ops
+from orderloom.operators import items as item_ops
 from orderloom.operators import order_lines, outbox, work_order_lines
-from orderloom.operators.documents import lines_of, unknown_documents, with_document_id
-from orderloom.operators.items import incoming_items, item_catalog, resolve_items, upserted_items
+from orderloom.operators.documents import lines_of, unknown_documents
+from orderloom.operators.headers import HeaderUpsert, OrderHeaders, WorkOrderHeaders
+from orderloom.operators.joins import replace_rows
 from orderloom.operators.payloads import explode_lines, parse_all, valid
 from orderloom.operators.reports import reported_orders
 from orderloom.operators.requests import requests_for
@@ -25,21 +27,26 @@ class SyncedOrders:
     Attributes:
         fetched: The latest successful response of each order, valid or not.
         documents: The valid ones that have a header, with its ``document_id``.
-        lines: All lines of those documents afterwards.
+        lines: All lines of those documents afterwards, but for the repeated-item flag.
     """
 
     fetched: DataFrame
     documents: DataFrame
     lines: DataFrame
 
+    @property
+    def flagged_lines(self) -> DataFrame:
+        """The lines as they are published."""
+        return order_lines.flag_multiple_entries(self.lines).drop("item_lines")
+
 
 @dataclass(frozen=True)
 class SyncedJobs:
     """What a work-order sync did.
 
     Attributes:
-        jobs: The valid job payloads. Each has a header afterwards.
-        documents: Those that have a recipe too, with their ``document_id``.
+        jobs: The valid job payloads, each with the ``document_id`` of its header.
+        documents: Those that have a recipe too.
         components: What each of those work orders consumes.
         lines: All lines of those documents afterwards.
     """
@@ -56,82 +63,76 @@ def fetch_report(run: SyncRun) -> DataFrame:
 
 
 def discover(run: SyncRun, responses: DataFrame, *, only_new: bool = True) -> DataFrame:
-    """The orders to sync. They are journaled, as a restart would find their headers stored."""
-    reports = run.phase("report_payloads", lambda: parse_all(responses, REPORT))
+    """The reported orders to sync. A restart takes the same ones, whatever has landed since."""
+    reports = run.save(parse_all(responses, REPORT), "report_payloads")
     run.reject(rejected_payloads(reports, REPORT))
-
-    def orders() -> DataFrame:
-        reported = reported_orders(valid(reports))
-        if only_new:
-            return unknown_documents(reported, run.tables[HEADERS], "order_key")
-        return reported
-
-    return run.phase("orders_to_sync", orders)
+    orders = reported_orders(valid(reports))
+    if only_new:
+        orders = unknown_documents(orders, run.tables[HEADERS], "order_key")
+    return run.save(orders, "orders_to_sync")
 
 
 def sync_items(run: SyncRun, requests: DataFrame | None) -> None:
     """Fetch the requested items and upsert them."""
-    incoming = incoming_items(valid(run.fetch(ITEM, requests)))
-    written = run.phase(
-        "items",
-        lambda: upserted_items(run.tables[ITEMS], incoming, run.last_id(ITEMS), run.settings),
-    )
-    run.replace(ITEMS, written)
+    items, incoming = run.tables[ITEMS], item_ops.incoming_items(valid(run.fetch(ITEM, requests)))
+    identified = item_ops.identify_items(incoming, items, run.fresh_ids(ITEMS, "items"))
+    next_items = item_ops.upsert_items(items, identified, run.settings)
+    run.change(ITEMS, next_items, identified.select("item_id"))
 
 
 def catalog(run: SyncRun) -> DataFrame:
     """The run's item catalog. Items must be synced before it is first asked for."""
-    return run.phase("catalog", lambda: item_catalog(run.tables[ITEMS]))
+    return run.save(item_ops.item_catalog(run.tables[ITEMS]), "catalog")
 
 
-def sync_headers(run: SyncRun, payloads: DataFrame, kind: header_ops.DocumentKind) -> None:
-    """Upsert the headers of valid order or job payloads."""
+def sync_headers(run: SyncRun, payloads: DataFrame, kind: HeaderUpsert) -> DataFrame:
+    """Upsert the headers of valid payloads, and return those that have one with its id."""
+    headers = run.tables[HEADERS]
+    ids = run.fresh_ids(HEADERS, f"{kind.resource.name}_documents")
+    documents = kind.identify(payloads, headers, ids)
+    run.change(HEADERS, kind.upsert(headers, documents), documents.select("document_id"))
+    return documents
 
-    def written() -> DataFrame:
-        headers = run.tables[HEADERS]
-        new = kind.new_headers(headers, payloads, run.settings)
-        inserted = header_ops.with_header_ids(new, run.last_id(HEADERS))
-        return kind.updated_headers(headers, payloads, run.settings).unionByName(inserted)
 
-    run.replace(HEADERS, run.phase(f"{kind.resource.name}_headers", written))
+def replace_lines(run: SyncRun, documents: DataFrame, lines: DataFrame) -> None:
+    """Make ``lines`` all the lines that the documents have."""
+    next_lines = replace_rows(run.tables[LINES], lines, "document_id", documents)
+    run.change(LINES, next_lines, lines.select("id"))
 
 
 def sync_orders(
     run: SyncRun, requests: DataFrame | None, *, with_items: bool = True
 ) -> SyncedOrders:
-    """Fetch the requested orders, and sync their items, then their headers, then their lines."""
+    """Fetch the requested orders, and sync their items and headers, and then their lines."""
     fetched = run.fetch(ORDER, requests)
     orders = valid(fetched)
-    if with_items:
-        sync_items(run, requests_for(explode_lines(orders), "stock_code"))
-    sync_headers(run, orders, header_ops.SALES_ORDERS)
-    documents = run.phase("order_documents", lambda: with_document_id(orders, run.tables[HEADERS]))
-    incoming = run.phase(
-        "incoming_lines", lambda: order_lines.incoming_lines(documents, catalog(run), run.settings)
+
+    def synced_catalog() -> DataFrame:
+        if with_items:
+            sync_items(run, requests_for(explode_lines(orders), "stock_code"))
+        return catalog(run)
+
+    items, documents = concurrently(
+        run.spark, synced_catalog, lambda: sync_headers(run, orders, OrderHeaders(run.settings))
     )
+    incoming = run.save(order_lines.incoming_lines(documents, items, run.settings), "incoming_lines")
     run.reject(rejected_lines(incoming, ORDER))
-    lines = run.phase(
-        "order_lines",
-        lambda: order_lines.reconcile_order_lines(
-            lines_of(run.tables[LINES], documents), incoming, run.last_id(LINES), run.settings
-        ),
+    ids = run.fresh_ids(LINES, "new_order_lines")
+    lines = order_lines.reconcile_order_lines(
+        run.tables[LINES], documents, incoming, ids, run.settings, run.save
     )
-    run.replace(LINES, lines, documents)
-    return SyncedOrders(fetched, documents, lines)
+    synced = SyncedOrders(fetched, documents, lines)
+    replace_lines(run, documents, synced.flagged_lines)
+    return synced
 
 
 def create_jobs(run: SyncRun, orders: SyncedOrders) -> DataFrame:
     """Commit a job for each manufactured line to the outbox, before anything is sent."""
-
-    def build() -> DataFrame:
-        candidates = outbox.job_candidates(
-            orders.lines, orders.documents, run.tables[HEADERS], run.tables[ITEMS], run.settings
-        )
-        return outbox.with_job(candidates, run.settings).select("order_key", *outbox.JOB_COLUMNS)
-
-    jobs = run.append_now(OUTBOX, build)
-    run.log(request_log_entries(jobs, run.settings))
-    return jobs
+    made = outbox.job_candidates(orders.lines, orders.documents, run.tables[ITEMS], run.settings)
+    jobs = outbox.with_job(made, run.settings).select("order_key", *outbox.JOB_COLUMNS)
+    stored = run.append_now(OUTBOX, jobs)
+    run.log(request_log_entries(stored, run.settings))
+    return stored
 
 
 def send_jobs(run: SyncRun, jobs: DataFrame) -> DataFrame:
@@ -149,29 +150,24 @@ def sync_jobs(run: SyncRun, requests: DataFrame | None) -> SyncedJobs:
 
     A job without a usable recipe gets its header only. Components are never fetched as items.
     """
-    jobs = valid(run.fetch(JOB, requests))
-    sync_headers(run, jobs, header_ops.WORK_ORDERS)
-    recipes = valid(run.fetch(RECIPE, requests_for(jobs, "stock_code")))
-    items = catalog(run)
-    documents = run.phase(
-        "job_documents",
-        lambda: work_order_lines.buildable_jobs(
-            with_document_id(jobs, run.tables[HEADERS]), recipes, items
-        ),
+    fetched = valid(run.fetch(JOB, requests))
+    jobs, recipes, items = concurrently(
+        run.spark,
+        lambda: sync_headers(run, fetched, WorkOrderHeaders(run.settings)),
+        lambda: valid(run.fetch(RECIPE, requests_for(fetched, "stock_code"))),
+        lambda: catalog(run),
+    )
+    recipe_lines = item_ops.resolve_items(work_order_lines.recipe_lines(recipes), items)
+    documents, components = concurrently(
+        run.spark,
+        lambda: run.save(work_order_lines.buildable_jobs(jobs, recipes, items), "buildable_jobs"),
+        lambda: run.save(work_order_lines.work_order_components(jobs, recipe_lines), "components"),
     )
-    recipe_lines = resolve_items(work_order_lines.recipe_lines(recipes), items)
     run.reject(rejected_lines(documents, JOB))
     run.reject(rejected_lines(recipe_lines, RECIPE))
-    components = run.phase(
-        "components", lambda: work_order_lines.work_order_components(documents, recipe_lines)
+    stored, ids = lines_of(run.tables[LINES], documents), run.fresh_ids(LINES, "new_job_lines")
+    lines = work_order_lines.reconcile_work_order_lines(
+        stored, documents, components, ids, run.settings, run.save
     )
-
-    def reconcile() -> DataFrame:
-        stored = lines_of(run.tables[LINES], documents)
-        return work_order_lines.reconcile_work_order_lines(
-            stored, documents, components, run.last_id(LINES), run.settings
-        )
-
-    lines = run.phase("job_lines", reconcile)
-    run.replace(LINES, lines, documents)
+    replace_lines(run, documents, lines)
     return SyncedJobs(jobs, documents, components, lines)

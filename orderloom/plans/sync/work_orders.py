@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.text import differs
-from orderloom.operators.headers import WORK_ORDERS, updated_work_headers
+from orderloom.operators.headers import WorkOrderHeaders
+from orderloom.operators.joins import replace_rows
 from orderloom.operators.payloads import valid
 from orderloom.operators.work_order_lines import update_component_lines
 from orderloom.plans.sync import steps
@@ -28,7 +29,7 @@ def sync_work_order_headers(
     Returns the whole next header table. ``stored_id`` is null on inserted headers.
     """
     run = SyncRun.open(spark, data_dir, out_dir, "work_order_headers", settings, tables=[HEADERS])
-    steps.sync_headers(run, valid(run.fetch(JOB, None)), WORK_ORDERS)
+    steps.sync_headers(run, valid(run.fetch(JOB, None)), WorkOrderHeaders(settings))
     run.publish()
     return synced_table(run, HEADERS)
 
@@ -69,19 +70,13 @@ def settle_work_orders(
     run = SyncRun.open(spark, data_dir, out_dir, "settle_work_orders", settings)
     first = steps.sync_jobs(run, None)
     values = ("qty", "uom", "from_location", "to_location")
-
-    def second_pass() -> DataFrame:
-        remembered = first.lines.withColumn("first_values", F.struct(*values))
-        updated = update_component_lines(remembered, first.components, settings)
-        changed = differs("first_values", F.struct(*values))
-        return updated.withColumn("changed_later", changed).drop("first_values")
-
-    settled = run.phase("settled_lines", second_pass)
-    run.replace(LINES, settled.drop("changed_later"), first.documents)
-    headers = run.phase(
-        "settled_headers", lambda: updated_work_headers(run.tables[HEADERS], first.jobs, settings)
-    )
-    run.replace(HEADERS, headers)
+    remembered = first.lines.withColumn("first_values", F.struct(*values))
+    second = update_component_lines(remembered, first.components, settings)
+    changed = differs("first_values", F.struct(*values)).alias("changed_later")
+    settled = run.save(second.select(*first.lines.columns, changed), "settled_lines")
+    final_lines = settled.drop("changed_later")
+    run.change(LINES, replace_rows(run.before[LINES], final_lines, "document_id", first.documents))
+    run.change(HEADERS, WorkOrderHeaders(settings).update(run.tables[HEADERS], first.jobs))
     run.publish()
     lines = synced_lines(run, settled, first.documents, "job_key")
     return lines.select(*_LINE_IDENTITY, *values, "changed_later")

@@ -101,12 +101,11 @@ def ddl(schema: Schema) -> str:
     return ", ".join(f"`{name}` {data_type}" for name, data_type in schema.items())
 
 
-def conform(rows: DataFrame, schema: Schema) -> DataFrame:
-    """Exactly the schema's columns, in order and type. Those the rows lack are null."""
+def conform(rows: DataFrame, schema: Schema, *extra: str) -> DataFrame:
+    """The schema's columns, in order and type, then the ``extra`` ones. Missing ones are null."""
     present = set(rows.columns)
-    return rows.selectExpr(
-        *(
-            f"CAST({name if name in present else 'NULL'} AS {data_type}) AS {name}"
-            for name, data_type in schema.items()
-        )
+    declared = (
+        f"CAST({name if name in present else 'NULL'} AS {data_type}) AS {name}"
+        for name, data_type in schema.items()
     )
+    return rows.selectExpr(*declared, *extra)

@@ -9,11 +9,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.operators.ids import highest_id
 from orderloom.operators.ordered import number_rows
 from orderloom.operators.requests import distinct_requests, request_path
+from orderloom.operators.responses import with_call_key
 from orderloom.resources import RESOURCES, Resource
 from orderloom.schemas import RESPONSE_SCHEMA, conform
 from orderloom.sources.scratch import materialize
+from orderloom.sources.store import TableStore
 
 Answer = tuple[int | None, str | None, str | None]
 Transport = Callable[[str, str, str | None], Answer]
@@ -50,6 +53,16 @@ class LiveErp:
         if self.calls_per_second <= 0 or self.connections < 1 or self.attempts < 1:
             raise ValueError("calls_per_second, connections and attempts must be positive")
 
+    def land(
+        self, resource: Resource, requests: DataFrame, store: TableStore, commit: str
+    ) -> DataFrame:
+        """Append the answers to the resource's table, unless ``commit`` did, and read them back."""
+        if commit not in store.commits:
+            landed = store.get(resource.table)
+            last_seq = 0 if landed is None else highest_id(landed.select("seq"))
+            store.commit(commit, append={resource.table: self.call(resource, requests, last_seq)})
+        return with_call_key(store.read_appended(resource.table, commit))
+
     def call(self, resource: Resource, requests: DataFrame, last_seq: int) -> DataFrame:
         """Make each distinct request now, and return all attempts as responses after ``last_seq``.
 

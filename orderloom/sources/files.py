@@ -31,6 +31,14 @@ class Folder:
         names = (entries[index].getPath().getName() for index in range(len(entries)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def remove(self) -> None:
+        """Remove the folder with all that it holds. Only for one that the caller has made."""
+        self._fs.delete(self._path, True)
+
+    def has(self, name: str) -> bool:
+        """Whether the folder has an entry whose name matches a glob pattern."""
+        return bool(self._fs.globStatus(self._new_path(self._path, name)))
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._fs.open(self._new_path(self._path, name))

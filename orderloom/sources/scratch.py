@@ -5,17 +5,27 @@ stages get column pruning and a measured size to choose their joins by.
 """
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.sources.files import Folder
+
+# Writes rows under a label and returns them as read back: ``materialize``, or a run's journal.
+Save = Callable[[DataFrame, str], DataFrame]
+
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that nothing has used, inside this application's checkpoint folder."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or _local_dir(spark))
-    return f"{context.getCheckpointDir()}/{label}-{uuid4().hex}"
+    return f"{_temporary_folder.get() or context.getCheckpointDir()}/{label}-{uuid4().hex}"
 
 
 def _local_dir(spark: SparkSession) -> str:
@@ -25,9 +35,21 @@ def _local_dir(spark: SparkSession) -> str:
     return tempfile.mkdtemp(prefix="orderloom-")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     """Compute the rows once, and return them as a scan of the written table."""
     spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
+    path = scratch_path(spark, label)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Put the block's intermediate tables in a new folder, and remove that folder afterwards."""
+    made_here = scratch_path(spark, "temporary")
+    outer = _temporary_folder.set(made_here)
+    try:
+        yield
+    finally:
+        _temporary_folder.reset(outer)
+        Folder(spark, made_here).remove()

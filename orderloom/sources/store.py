@@ -3,6 +3,7 @@
 import json
 from collections.abc import Mapping, Sequence
 from functools import partial
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -31,7 +32,8 @@ class TableStore:
         self._files = {
             file.removesuffix(".json").split("-", 1)[1]: file for file in self._commits.names()
         }
-        self._manifests: dict[str, dict] = {}
+        self._last_manifest: tuple[str | None, dict] = None, {}
+        self._committing = Lock()
 
     @property
     def commits(self) -> list[str]:
@@ -80,28 +82,33 @@ class TableStore:
             partial(self.stage, table, rows, partition_by.get(table, ()))
             for table, rows in tables.items()
         )
-        manifest = dict(self._manifest())
-        for table, folder in zip(tables, concurrently(self.spark, *writes)):
-            earlier = manifest[table]["folders"] if table in append and table in manifest else []
-            schema = tables[table].schema.jsonValue()
-            manifest[table] = {"schema": schema, "folders": [*earlier, folder]}
-        if len(self._commits.names()) != len(self._files):
+        folders = concurrently(self.spark, *writes)
+        with self._committing:
+            manifest = dict(self._manifest())
+            for (table, rows), folder in zip(tables.items(), folders):
+                kept = manifest[table]["folders"] if table in append and table in manifest else []
+                manifest[table] = {"schema": rows.schema.jsonValue(), "folders": [*kept, folder]}
+            self._record(name, manifest)
+
+    def _record(self, name: str, manifest: dict) -> None:
+        number = f"{len(self._files):010d}"
+        if self._commits.has(f"{number}-*"):
             raise FileExistsError(f"Another writer has committed to {self.root}")
-        file = f"{len(self._files):010d}-{name}.json"
+        file = f"{number}-{name}.json"
         self._commits.create_text(file, json.dumps(manifest))
-        self._files[name] = file
-        self._manifests = {name: manifest}
+        self._files = self._files | {name: file}
+        self._last_manifest = name, manifest
 
     def _reader(self, table: str, commit: str | None) -> DataFrameReader:
         return self.spark.read.schema(StructType.fromJson(self._manifest(commit)[table]["schema"]))
 
     def _manifest(self, commit: str | None = None) -> dict:
         name = commit or next(reversed(self._files), None)
-        if name is None:
-            return {}
-        if name not in self._manifests:
-            self._manifests[name] = json.loads(self._commits.read_text(self._files[name]))
-        return self._manifests[name]
+        cached_name, manifest = self._last_manifest
+        if name != cached_name:
+            manifest = json.loads(self._commits.read_text(self._files[name]))
+            self._last_manifest = name, manifest
+        return manifest
 
 
 def write_tables(

@@ -13,37 +13,35 @@ from pyspark.sql import functions as F
 from orderloom.functions.common import total
 from orderloom.functions.text import matches
 from orderloom.operators import order_lines, work_order_lines
-from orderloom.operators.documents import document_index, lines_of, with_number_key
-from orderloom.operators.headers import SALES_ORDERS, WORK_ORDERS, DocumentKind, with_header_ids
-from orderloom.operators.ids import highest_id, stored_id
+from orderloom.operators.documents import lines_of, with_document_id, with_number_key
+from orderloom.operators.headers import HeaderUpsert, OrderHeaders, WorkOrderHeaders
+from orderloom.operators.ids import FreshIds, last_used_ids, stored_id
 from orderloom.operators.items import item_catalog, resolve_items, with_key_of_item
-from orderloom.operators.joins import lookup, replace_rows
+from orderloom.operators.joins import lookup, mark_present, replace_rows
 from orderloom.operators.payloads import parse_all, valid
-from orderloom.operators.responses import RESPONSE_ORDER, latest, newer_than
-from orderloom.operators.trail import rejected_payloads, response_log_entries
+from orderloom.operators.responses import latest, newer_than, with_applied
 from orderloom.plans.sync.results import ORDER_LINE_COLUMNS
-from orderloom.plans.sync.run import last_used_id, unrecorded_trail
 from orderloom.resources import RECIPE
-from orderloom.schemas import HEADER_SCHEMA, HEADERS, INPUT, ITEMS, LINES, OUTPUT
+from orderloom.schemas import HEADERS, INPUT, ITEMS, LINES, OUTPUT
 from orderloom.settings import DEFAULTS, Settings
 from orderloom.sources.scratch import materialize
-from orderloom.streaming.runner import DRAIN, Pace, StreamJob
+from orderloom.streaming.runner import DRAIN, Pace, StreamJob, batch_trail
 
-# Takes documents' original lines, their payloads, the last line id and the batch's settings.
-Reconcile = Callable[[DataFrame, DataFrame, int, Settings], DataFrame]
+# Gives all lines of some documents, from the original line table and the documents' payloads.
+Reconcile = Callable[[DataFrame, DataFrame, FreshIds, Settings], DataFrame]
 
 
 class _DocumentStream:
     """Applies a stream of one kind of document to the header and line tables.
 
-    Its state is one table that holds, per key, the response applied and the document's id.
+    Its state is one table that holds the position of the response applied for each key.
     """
 
-    def __init__(self, job: StreamJob, kind: DocumentKind, reconcile: Reconcile):
+    def __init__(self, job: StreamJob, kind: type[HeaderUpsert], reconcile: Reconcile):
         self._job, self._kind, self._reconcile = job, kind, reconcile
-        self._applied = f"applied_{kind.resource.name}s"
+        self._state = f"applied_{kind.resource.name}s"
         self._original = {table: job.original(table) for table in (HEADERS, LINES)}
-        self.last_original_id = {table: last_used_id(self._original, table) for table in self._original}
+        self.last_original_id = last_used_ids(self._original)
 
     def run(self, pace: Pace, settings: Settings) -> DataFrame:
         """Run the stream, and return each key's ``applied_seq`` and ``document_id``."""
@@ -51,50 +49,36 @@ class _DocumentStream:
             self._job.responses(self._kind.resource),
             lambda batch, commit: self._apply(batch, commit, pace.settings_for_batch(settings)),
         )
-        return self._job.store.read(self._applied).withColumnRenamed("seq", "applied_seq")
+        applied = self._job.store.read(self._state).selectExpr("call_key", "seq AS applied_seq")
+        return with_document_id(applied, self._job.store.read(HEADERS))
 
     def _apply(self, batch: DataFrame, commit: str, settings: Settings) -> None:
-        store, resource = self._job.store, self._kind.resource
-        applied = store.get(self._applied)
-        parsed = materialize(parse_all(batch, resource))
-        winners = materialize(newer_than(applied, latest(valid(parsed), "call_key"), "call_key"))
-        headers = materialize(self._headers(winners, applied, settings))
-        resolved = materialize(lookup(winners, document_index(headers, "call_key"), "call_key"))
-        documents = resolved.where("document_id IS NOT NULL")
-        original_lines = lines_of(self._original[LINES], documents)
-        lines = self._reconcile(original_lines, documents, self._last_id(LINES), settings)
-
-        state = resolved.select("call_key", *RESPONSE_ORDER, "document_id")
-        # An order that comes back without lines loses the header that an earlier payload gave it.
-        stale = state if applied is None else state.union(lookup(applied, state, "call_key", "semi"))
-        keyed_headers = with_number_key(self._published(HEADERS))
+        store, kind = self._job.store, self._kind(settings)
+        published = {table: store.get(table, rows) for table, rows in self._original.items()}
+        ids = {
+            table: FreshIds(max(last_id, self.last_original_id[table]))
+            for table, last_id in last_used_ids(published).items()
+        }
+        applied = store.get(self._state)
+        parsed = materialize(parse_all(batch, kind.resource))
+        arrived = newer_than(applied, latest(valid(parsed), "call_key"), "call_key")
+        original_headers = with_number_key(self._original[HEADERS])
+        resolved = kind.resolve(arrived, published[HEADERS])
+        marked = mark_present(resolved, original_headers, "call_key", "is_original")
+        # A header that an earlier batch inserted is made again, under the id it already has.
+        winners = ids[HEADERS].assign(marked, "document_id", ["call_key"], F.col("is_new"))
+        documents = winners.where(F.col("is_original") | kind.applies())
+        rewound = lookup(original_headers, winners, "call_key", "left_semi").drop("call_key")
+        headers = kind.upsert(rewound, documents.withColumn("is_new", ~F.col("is_original")))
+        lines = self._reconcile(self._original[LINES], documents, ids[LINES], settings)
+
+        untouched = lookup(with_number_key(published[HEADERS]), winners, "call_key", "left_anti")
         tables = {
-            HEADERS: lookup(keyed_headers, state, "call_key", "anti").drop("call_key").union(headers),
-            LINES: replace_rows(self._published(LINES), lines, "document_id", stale),
-            self._applied: replace_rows(applied, state, "call_key"),
+            HEADERS: untouched.drop("call_key").unionByName(headers),
+            LINES: replace_rows(published[LINES], lines, "document_id", winners),
+            self._state: with_applied(applied, winners, "call_key"),
         }
-        trail = [response_log_entries(batch, resource)], [rejected_payloads(parsed, resource)]
-        store.commit(commit, replace=tables, append=unrecorded_trail(store, *trail))
-
-    def _headers(self, winners: DataFrame, applied: DataFrame | None, settings: Settings) -> DataFrame:
-        """All headers of the winners' numbers. One that this stream inserted keeps its id."""
-        keyed = with_number_key(self._original[HEADERS])
-        original = materialize(lookup(keyed, winners, "call_key", "semi").drop("call_key"))
-        updated = self._kind.updated_headers(original, winners, settings)
-        headers = replace_rows(original, updated, "id")
-        new = self._kind.new_headers(original, winners, settings)
-        if applied is not None:
-            earlier_ids = applied.selectExpr("call_key", "document_id AS id")
-            new = lookup(with_number_key(new.drop("id")), earlier_ids, "call_key")
-            headers = headers.unionByName(new.where("id IS NOT NULL").select(*HEADER_SCHEMA))
-            new = new.where("id IS NULL").select(*HEADER_SCHEMA)
-        return headers.unionByName(with_header_ids(new, self._last_id(HEADERS)))
-
-    def _published(self, table: str) -> DataFrame:
-        return self._job.store.get(table, self._original[table])
-
-    def _last_id(self, table: str) -> int:
-        return max(self.last_original_id[table], highest_id(self._published(table).select("id")))
+        store.commit(commit, replace=tables, append=batch_trail(store, kind.resource, batch, parsed))
 
 
 def stream_order_sync(
@@ -113,11 +97,12 @@ def stream_order_sync(
     items = job.original(ITEMS)
     catalog = materialize(item_catalog(items))
 
-    def reconcile(stored: DataFrame, orders: DataFrame, last_id: int, now: Settings) -> DataFrame:
+    def reconcile(lines: DataFrame, orders: DataFrame, ids: FreshIds, now: Settings) -> DataFrame:
         incoming = materialize(order_lines.incoming_lines(orders, catalog, now))
-        return order_lines.reconcile_order_lines(stored, incoming, last_id, now)
+        reconciled = order_lines.reconcile_order_lines(lines, orders, incoming, ids, now)
+        return order_lines.flag_multiple_entries(reconciled).drop("item_lines")
 
-    stream = _DocumentStream(job, SALES_ORDERS, reconcile)
+    stream = _DocumentStream(job, OrderHeaders, reconcile)
     applied = stream.run(pace, settings).withColumnRenamed("call_key", "order_key")
     lines = lines_of(job.store.read(LINES), applied, "order_key", "applied_seq")
     described = with_key_of_item(lines, items).select("*", stored_id(stream.last_original_id[LINES]))
@@ -139,14 +124,15 @@ def stream_work_order_sync(
     job = StreamJob(spark, data_dir, out_dir, "work_order_sync", pace)
     catalog = materialize(item_catalog(job.original(ITEMS)))
     recipes = materialize(job.inputs.current(RECIPE))
-    recipe_lines = resolve_items(work_order_lines.recipe_lines(recipes), catalog)
+    recipe_lines = materialize(resolve_items(work_order_lines.recipe_lines(recipes), catalog))
 
-    def reconcile(stored: DataFrame, jobs: DataFrame, last_id: int, now: Settings) -> DataFrame:
-        buildable = materialize(work_order_lines.buildable_jobs(jobs, recipes, catalog))
-        needed = materialize(work_order_lines.work_order_components(buildable, recipe_lines))
-        return work_order_lines.reconcile_work_order_lines(stored, buildable, needed, last_id, now)
+    def reconcile(lines: DataFrame, jobs: DataFrame, ids: FreshIds, now: Settings) -> DataFrame:
+        buildable = work_order_lines.buildable_jobs(jobs, recipes, catalog)
+        needed = work_order_lines.work_order_components(jobs, recipe_lines)
+        stored = lines_of(lines, jobs)
+        return work_order_lines.reconcile_work_order_lines(stored, buildable, needed, ids, now)
 
-    applied = _DocumentStream(job, WORK_ORDERS, reconcile).run(pace, settings)
+    applied = _DocumentStream(job, WorkOrderHeaders, reconcile).run(pace, settings)
     is_input = matches("line_type", INPUT)
     sums = (
         job.store.read(LINES)

@@ -2,18 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.operators.ids import highest_id, stored_id
-from orderloom.operators.items import SYNCED_COLUMNS, incoming_items, upserted_items, with_item_key
-from orderloom.operators.joins import lookup, replace_rows
+from orderloom.operators import items as item_ops
+from orderloom.operators.ids import FreshIds, highest_id, stored_id
+from orderloom.operators.joins import lookup
 from orderloom.operators.payloads import parse_all, valid
-from orderloom.operators.responses import RESPONSE_ORDER, newer_than
-from orderloom.operators.trail import rejected_payloads, response_log_entries
-from orderloom.plans.sync.run import unrecorded_trail
+from orderloom.operators.responses import newer_than, with_applied
 from orderloom.resources import ITEM
 from orderloom.schemas import ITEMS
 from orderloom.settings import DEFAULTS, Settings
 from orderloom.sources.scratch import materialize
-from orderloom.streaming.runner import DRAIN, Pace, StreamJob
+from orderloom.streaming.runner import DRAIN, Pace, StreamJob, batch_trail
 
 _APPLIED = "applied_items"
 
@@ -36,17 +34,16 @@ def stream_item_sync(
     def apply(batch: DataFrame, commit: str) -> None:
         items, applied = store.get(ITEMS, original), store.get(_APPLIED)
         parsed = materialize(parse_all(batch, ITEM))
-        winners = materialize(newer_than(applied, incoming_items(valid(parsed)), "item_key"))
-        last_id = highest_id(items.select("id"))
-        written = upserted_items(items, winners, last_id, pace.settings_for_batch(settings))
+        arrived = newer_than(applied, item_ops.incoming_items(valid(parsed)), "item_key")
+        winners = item_ops.identify_items(arrived, items, FreshIds(highest_id(items.select("id"))))
         tables = {
-            ITEMS: replace_rows(items, written, "id"),
-            _APPLIED: replace_rows(applied, winners.select("item_key", *RESPONSE_ORDER), "item_key"),
+            ITEMS: item_ops.upsert_items(items, winners, pace.settings_for_batch(settings)),
+            _APPLIED: with_applied(applied, winners, "item_key"),
         }
-        trail = [response_log_entries(batch, ITEM)], [rejected_payloads(parsed, ITEM)]
-        store.commit(commit, replace=tables, append=unrecorded_trail(store, *trail))
+        store.commit(commit, replace=tables, append=batch_trail(store, ITEM, batch, parsed))
 
     job.for_each_batch(job.responses(ITEM), apply)
     applied = store.read(_APPLIED).selectExpr("item_key", "seq AS applied_seq")
-    items = lookup(with_item_key(store.read(ITEMS)), applied, "item_key")
-    return items.select(stored_id(highest_id(original.select("id"))), *SYNCED_COLUMNS, "applied_seq")
+    items = lookup(item_ops.with_item_key(store.read(ITEMS)), applied, "item_key")
+    original_id = stored_id(highest_id(original.select("id")))
+    return items.select(original_id, *item_ops.SYNCED_COLUMNS, "applied_seq")

@@ -10,7 +10,7 @@ from orderloom.operators.joins import lookup, present_in, replace_rows, union_al
 from orderloom.operators.order_lines import payload_lines
 from orderloom.operators.ordered import as_of_response
 from orderloom.operators.payloads import parse_all, valid
-from orderloom.operators.responses import RESPONSE_ORDER, latest, newer_than
+from orderloom.operators.responses import RESPONSE_ORDER, latest, newer_than, with_applied
 from orderloom.operators.trail import not_yet_recorded
 from orderloom.resources import JOB, JOB_PUT, KEYED_RESOURCES, ORDER
 from orderloom.schemas import RELEASED
@@ -123,9 +123,8 @@ def stream_open_demand(
             parts += [withdrawn, store.read("demand_by_due_date")]
         sums = (F.sum(name).alias(name) for name in ("qty", "lines", "orders"))
         by_date = materialize(union_all(parts).groupBy(_DEMAND_KEY).agg(*sums).where("orders > 0"))
-        positions = winners.select("call_key", *RESPONSE_ORDER)
         tables = {
-            "counted_orders": replace_rows(applied, positions, "call_key"),
+            "counted_orders": with_applied(applied, winners, "call_key"),
             "demand_by_order": replace_rows(old_shares, shares, "call_key", winners),
             "demand_by_due_date": by_date,
             "open_demand": by_date.groupBy("item_key", "warehouse_key").agg(

@@ -43,7 +43,7 @@ def stream_poll_sync(
         run.publish()
 
     job.for_each_batch(job.responses(REPORT), apply)
-    inserted = job.store.read(HEADERS).where(F.col("id") > item_run.last_stored_id(HEADERS))
+    inserted = job.store.read(HEADERS).where(F.col("id") > item_run.last_stored_id[HEADERS])
     sums = (
         job.store.read(LINES)
         .groupBy(F.col("document_id").alias("id"))

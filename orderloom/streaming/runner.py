@@ -15,12 +15,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from orderloom.operators.joins import union_all
 from orderloom.operators.responses import with_call_key
+from orderloom.operators.trail import rejected_payloads, response_log_entries, unrecorded_trail
 from orderloom.resources import Resource
 from orderloom.schemas import RESPONSE_SCHEMA, ddl
 from orderloom.settings import Settings
 from orderloom.sources.files import Folder
 from orderloom.sources.inputs import Inputs
-from orderloom.sources.store import TableStore
+from orderloom.sources.scratch import temporary_scratch
+from orderloom.sources.store import Tables, TableStore
 
 BACKLOG_BATCHES = 3
 
@@ -47,6 +49,14 @@ class Pace:
 DRAIN = Pace()
 
 
+def batch_trail(
+    store: TableStore, resource: Resource, responses: DataFrame, parsed: DataFrame
+) -> Tables:
+    """The log entries and rejects that a batch of responses adds to the store."""
+    log, rejects = response_log_entries(responses, resource), rejected_payloads(parsed, resource)
+    return unrecorded_trail(store, [log], [rejects])
+
+
 class StreamJob:
     """One named stream that reads an input folder and writes, and checkpoints, to a store.
 
@@ -111,7 +121,8 @@ class StreamJob:
                 # Stateful operators save their state only if the batch is read.
                 batch.write.format("noop").mode("append").save()
             else:
-                apply(batch, commit)
+                with temporary_scratch(self._spark):
+                    apply(batch, commit)
 
         self._run(rows.writeStream.outputMode(mode).foreachBatch(apply_once))
         if not any(commit.startswith(f"{self.name}-batch-") for commit in self.store.commits):

@@ -4,7 +4,7 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import lookup, mark_surely_absent
+from orderloom.operators.joins import lookup, surely_absent_from
 from orderloom.operators.responses import latest
 from tests.support.rows import assert_same_rows, rows_of, session_conf
 
@@ -26,9 +26,7 @@ def test_surely_absent_is_not_in(spark):
         rows=rows,
         listed=listed,
     )
-    marked = mark_surely_absent(rows, listed, "scope", "value")
-    assert marked.count() == rows.count()
-    assert_same_rows(not_in, rows_of(marked.where("surely_absent")))
+    assert_same_rows(not_in, rows_of(surely_absent_from(rows, listed, "scope", "value")))
 
 
 def test_lookup_in_a_grouped_table_splits_the_hot_key(spark, as_on_a_cluster, capsys):

@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from orderloom.operators import ordered
-from orderloom.operators.ids import highest_id, with_fresh_ids
+from orderloom.operators.ids import FreshIds, highest_id
 from tests.support.rows import assert_same_rows, rows_of, values
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
@@ -58,13 +58,14 @@ def test_a_hot_key_is_spread_over_chunks_of_even_size(spark, rows):
 @pytest.mark.parametrize("partitions", [1, 5])
 def test_fresh_ids_are_dense_and_in_code_point_order(spark, partitions):
     keys = sorted(f"{letter}{number}" for letter in " aZé～🛏" for number in range(100))
-    frame = spark.createDataFrame([(key,) for key in reversed(keys)], "key string")
-    numbered = with_fresh_ids(frame.repartition(partitions), 40, ["key"])
-    assert values(numbered, "id", "key") == list(enumerate(keys, 41))
+    rows = [(7, "stored"), *((None, key) for key in reversed(keys))]
+    frame = spark.createDataFrame(rows, "id bigint, key string").repartition(partitions)
+    numbered = FreshIds(40).assign(frame, "id", ["key"])
+    assert values(numbered, "id", "key") == [(7, "stored"), *enumerate(keys, 41)]
 
 
 def test_no_rows(spark, rows):
     nothing = rows.where("id < 0")
     assert ordered.scan(nothing, ["key"], ["id"], last=ordered.Previous(F.col("id"))).isEmpty()
-    assert with_fresh_ids(nothing, 0, ["key"]).isEmpty()
+    assert FreshIds(0).assign(nothing, "id", ["key"]).isEmpty()
     assert highest_id(nothing.select("id")) == 0

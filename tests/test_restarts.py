@@ -35,7 +35,7 @@ def uninterrupted(spark, odd_dir, tmp_path_factory):
 
 
 def test_a_poll_that_keeps_crashing_ends_the_same(spark, odd_dir, uninterrupted, tmp_path):
-    for commit in ("order_headers", "order_lines", "job_outbox", "job_lines", ".done"):
+    for commit in ("order_documents", "new_order_lines", "job_outbox", "kept_job_lines", ".done"):
         with crash_at_commit(commit):
             sync_new_orders(spark, odd_dir, str(tmp_path))
     summary, expected = uninterrupted
