@@ -46,6 +46,14 @@ def known_documents(rows: DataFrame, headers: DataFrame, key: str) -> DataFrame:
     return present_in(rows, with_number_key(headers, key), key)
 
 
+def headers_of(headers: DataFrame, keys: DataFrame) -> DataFrame:
+    """All headers of some numbers, given one row per ``call_key``.
+
+    Cutting the headers down before indexing them spares them a shuffle when the keys are few.
+    """
+    return lookup(with_number_key(headers), keys, "call_key", "left_semi").drop("call_key")
+
+
 def lines_of(lines: DataFrame, documents: DataFrame, *columns: str) -> DataFrame:
     """The lines of some documents, given one row per ``document_id``, with their ``columns``."""
     return lookup(lines, documents.select("document_id", *columns), "document_id", "inner")

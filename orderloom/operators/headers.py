@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.common import local_time
 from orderloom.functions.rules import audit_stamp, job_status, order_status
-from orderloom.operators.documents import document_index, with_number_key
+from orderloom.operators.documents import document_index, headers_of, with_number_key
 from orderloom.operators.ids import FreshIds
 from orderloom.operators.joins import lookup, update_matching
 from orderloom.operators.payloads import has_lines
@@ -37,8 +37,8 @@ class HeaderUpsert(ABC):
         """What else, or what instead, it sets on a new header."""
 
     def resolve(self, payloads: DataFrame, headers: DataFrame) -> DataFrame:
-        """Add the stored header's ``document_id``, number and due date, and whether one ``is_new``."""
-        index = document_index(headers, "call_key", "doc_number", "due_date")
+        """Add ``is_new`` and the stored header's id, number and due date to written payloads."""
+        index = document_index(headers_of(headers, payloads), "call_key", "doc_number", "due_date")
         stored = index.toDF("call_key", "document_id", "stored_number", "stored_due_date")
         is_new = F.isnull("document_id") & self.applies()
         return lookup(payloads, stored, "call_key").withColumn("is_new", is_new)
@@ -56,7 +56,8 @@ class HeaderUpsert(ABC):
     def new_headers(self, identified: DataFrame) -> DataFrame:
         """A header for every payload that needs one."""
         values = self.updated_values() | self.inserted_values() | {"id": F.col("document_id")}
-        return conform(identified.where("is_new").withColumns(values).select(*values), HEADER_SCHEMA)
+        new = identified.where("is_new").withColumns(values)
+        return conform(new.select(*values), HEADER_SCHEMA)
 
     def upsert(self, headers: DataFrame, identified: DataFrame) -> DataFrame:
         """The next header table."""

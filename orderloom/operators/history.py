@@ -68,7 +68,9 @@ def revised_lines(versions: DataFrame, *fields: str) -> DataFrame:
 
 def _tagged(lines: str, is_new: bool) -> Column:
     side = F.lit(is_new).alias("is_new")
-    return F.transform(lines, lambda line, pos: F.struct(side, pos.alias("pos"), line.alias("line")))
+    return F.transform(
+        lines, lambda line, pos: F.struct(side, pos.alias("pos"), line.alias("line"))
+    )
 
 
 def change_type(old: str, new: str) -> Column:

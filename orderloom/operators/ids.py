@@ -55,7 +55,7 @@ class FreshIds:
         order: Sequence[Column | str],
         where: Column | None = None,
     ) -> DataFrame:
-        """Fill an id column, in ``order``, on the rows that meet ``where``; by default its nulls."""
+        """Fill an id column, in ``order``, where it is null or else on the rows ``where`` picks."""
         where = F.isnull(column) if where is None else where
         chunks = self.save(sorted_chunks(rows, [~where, *order]), self.label)
         fresh = {column: F.col("_rank") + self.last_id}

@@ -19,14 +19,18 @@ def _as_list(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
+def unpartitioned(rows: DataFrame) -> DataFrame:
+    """The same rows in the same tasks, with Spark made to forget which key they are split by."""
+    return rows.coalesce(_MORE_THAN_ANY_PARTITION_COUNT)
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left") -> DataFrame:
     """Join rows, whose keys may be skewed, to a table with few rows per key.
 
     Adaptive execution splits a hot partition only if both sides come straight from a shuffle.
-    A table just grouped by the join key would skip its shuffle and so rule that out. The
-    ``coalesce`` moves no data; it only makes Spark forget how the table is partitioned.
+    A table just grouped by the join key would skip its shuffle and so rule that out.
     """
-    return rows.join(table.coalesce(_MORE_THAN_ANY_PARTITION_COUNT), _as_list(on), how)
+    return rows.join(unpartitioned(table), _as_list(on), how)
 
 
 def present_in(rows: DataFrame, other: DataFrame, on: Keys) -> DataFrame:
@@ -39,6 +43,16 @@ def absent_from(rows: DataFrame, other: DataFrame, on: Keys) -> DataFrame:
     return lookup(rows, other.select(_as_list(on)).distinct(), on, "left_anti")
 
 
+def not_yet_in(batch: DataFrame, history: DataFrame | None, on: Keys) -> DataFrame:
+    """The rows of a batch whose key a much longer history lacks. The batch is read twice.
+
+    The history is first cut down to the batch's keys, so a small batch never makes it shuffle.
+    """
+    if history is None:
+        return batch
+    return absent_from(batch, present_in(history, batch, on), on)
+
+
 def mark_present(rows: DataFrame, other: DataFrame, on: Keys, name: str) -> DataFrame:
     """Add column ``name``: whether the row's key occurs in ``other``."""
     keys = other.select(_as_list(on)).distinct().withColumn(name, F.lit(True))

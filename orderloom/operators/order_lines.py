@@ -58,7 +58,7 @@ def is_fully_numbered() -> Column:
 
 
 def match_payload_lines(lines: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Add ``times_sent`` and ``sent``: the payload lines with a line's number, and the last resolved."""
+    """Add ``times_sent`` for a line's number, and the last resolved payload line as ``sent``."""
     resolved_pos = F.when(F.isnotnull("item_id"), F.col("pos"))
     numbers = incoming.groupBy(LINE_KEY).agg(
         F.count("*").alias("times_sent"),

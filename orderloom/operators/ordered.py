@@ -2,7 +2,7 @@
 
 A plain window sorts all rows of a key in one task. Here the rows are first cut into *chunks*:
 ranges of (key, order) of about equal size, so a hot key spans many of them. Windows run inside
-a chunk, and a table of at most two rows per chunk carries values across the cuts.
+a chunk. Where a key is cut, one extra row at the head of its window stands for the other chunks.
 """
 
 from abc import ABC, abstractmethod
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from orderloom.sources.scratch import materialize
 
-_CHUNK, _PLACE = "_chunk", "_place"
+_CHUNK, _PLACE, _IS_ROW = "_chunk", "_place", "_is_row"
 # ``monotonically_increasing_id`` counts the rows of a partition in its lowest 33 bits.
 _IDS_PER_PARTITION = 1 << 33
 
@@ -35,9 +35,9 @@ class Scan(ABC):
         """The aggregate of a chunk's values, which come in any order."""
         return self.aggregate(self.value)
 
-    @abstractmethod
-    def result(self, *passed: Column) -> Column:
-        """A row's result from the aggregates of the rows passed, the nearest first."""
+    def result(self, passed: Column) -> Column:
+        """A row's result from the aggregate of the rows passed before it."""
+        return passed
 
 
 class RunningSum(Scan):
@@ -46,8 +46,8 @@ class RunningSum(Scan):
     def aggregate(self, values: Column) -> Column:
         return F.sum(values)
 
-    def result(self, *passed: Column) -> Column:
-        return sum((F.coalesce(part, F.lit(0)) for part in passed), self.value)
+    def result(self, passed: Column) -> Column:
+        return F.coalesce(passed, F.lit(0)) + self.value
 
 
 class RemainingSum(RunningSum):
@@ -62,9 +62,6 @@ class HighestEarlier(Scan):
     def aggregate(self, values: Column) -> Column:
         return F.max(values)
 
-    def result(self, *passed: Column) -> Column:
-        return F.array_max(F.array(*passed))
-
 
 class Previous(Scan):
     """The nearest non-null value on an earlier row of the key."""
@@ -77,9 +74,6 @@ class Previous(Scan):
     def summary(self, position: Column) -> Column:
         return self.nearest(self.value, F.when(self.value.isNotNull(), position))
 
-    def result(self, *passed: Column) -> Column:
-        return F.coalesce(*passed)
-
 
 class Next(Previous):
     """The nearest non-null value on a later row of the key."""
@@ -96,22 +90,24 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **scans: Sc
     chunks = materialize(
         rows.repartitionByRange(*keys, *order).withColumn(_CHUNK, F.spark_partition_id())
     )
-    passed = {
-        name: [step.aggregate(step.value).over(_rows_passed([_CHUNK, *keys], order, step))]
-        for name, step in scans.items()
-    }
+    inputs = {f"_{name}": step.value for name, step in scans.items()}
+    scanned = chunks.withColumns(inputs | {_IS_ROW: F.lit(True)})
     if _has_cuts(chunks):
-        carried = _carried_over_cuts(chunks, keys, order, scans)
-        chunks = chunks.join(F.broadcast(carried), [_CHUNK, *keys], "left")
-        for name in scans:
-            passed[name].append(F.col(f"_{name}"))
-    results = (step.result(*passed[name]).alias(name) for name, step in scans.items())
-    return chunks.select(*rows.columns, *results)
+        carried = _carried_over_cuts(chunks, keys, order, scans).withColumn(_IS_ROW, F.lit(False))
+        scanned = scanned.unionByName(carried, allowMissingColumns=True).repartitionById(
+            len(chunks.inputFiles()), _CHUNK
+        )
 
+    def result(name: str, step: Scan) -> Column:
+        in_chunk = _rows_passed([_CHUNK, *keys], [_IS_ROW, *map(step.direction, order)])
+        return step.result(step.aggregate(F.col(f"_{name}")).over(in_chunk)).alias(name)
 
-def _rows_passed(partition: Sequence[str], order: Sequence[str], step: Scan) -> WindowSpec:
-    window = Window.partitionBy(*partition).orderBy(*map(step.direction, order))
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+    results = (result(name, step) for name, step in scans.items())
+    return scanned.select(*rows.columns, *results, _IS_ROW).where(_IS_ROW).drop(_IS_ROW)
+
+
+def _rows_passed(partition: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
+    return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _has_cuts(chunks: DataFrame) -> bool:
@@ -130,11 +126,11 @@ def _carried_over_cuts(
         .groupBy(_CHUNK, *keys)
         .agg(*(step.summary(F.struct(*order)).alias(name) for name, step in scans.items()))
     )
-    carried = (
-        step.aggregate(F.col(name)).over(_rows_passed(keys, [_CHUNK], step)).alias(f"_{name}")
+    carried = {
+        f"_{name}": step.aggregate(F.col(name)).over(_rows_passed(keys, [step.direction(_CHUNK)]))
         for name, step in scans.items()
-    )
-    return summaries.select(_CHUNK, *keys, *carried)
+    }
+    return summaries.withColumns(carried).drop(*scans)
 
 
 def sorted_chunks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

@@ -35,11 +35,12 @@ def job_candidates(
     without lines names no customer and leaves its header's due date as stored.
     """
     customer = (F.when(has_lines(), F.col(name)).alias(name) for name in CUSTOMER_FIELDS)
+    due_date = F.when(has_lines(), F.col("due_date")).otherwise(F.col("stored_due_date"))
     documents = orders.select(
         "document_id",
         F.col("call_key").alias("order_key"),
         F.coalesce("stored_number", F.rtrim("request_key")).alias("doc_number"),
-        F.when(has_lines(), F.col("due_date")).otherwise(F.col("stored_due_date")).alias("due_date"),
+        due_date.alias("due_date"),
         *customer,
     )
     attributes = ("order_key", "doc_number", "due_date", *CUSTOMER_FIELDS)

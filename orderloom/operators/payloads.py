@@ -76,11 +76,9 @@ def explode_lines(payloads: DataFrame) -> DataFrame:
 
 
 def spread(responses: DataFrame) -> DataFrame:
-    """Give every core a share of the bodies to parse, if they come from only a few files."""
+    """Give every core a share of the bodies to parse, if they are scanned by fewer tasks."""
     cores = responses.sparkSession.sparkContext.defaultParallelism
-    # A micro-batch does not tell its files.
-    parts = len(responses.inputFiles()) or responses.rdd.getNumPartitions()
-    return responses if parts >= cores else responses.repartition(cores)
+    return responses if responses.rdd.getNumPartitions() >= cores else responses.repartition(cores)
 
 
 def is_well_formed() -> Column:
@@ -97,7 +95,8 @@ def _envelope(body_type: str) -> Column:
 
 def _is_whole(envelope: Column) -> Column:
     one_value = F.array_size(envelope["values"]) == 1
-    return F.coalesce(envelope["_unparsed"].isNull() & envelope[_END_MARK] & one_value, F.lit(False))
+    whole = envelope["_unparsed"].isNull() & envelope[_END_MARK] & one_value
+    return F.coalesce(whole, F.lit(False))
 
 
 def _body_type(resource: Resource, leaf_type: str | None = None) -> str:

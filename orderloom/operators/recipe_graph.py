@@ -29,7 +29,7 @@ def recipe_links(recipes: DataFrame) -> DataFrame:
 
 
 def layers(links: DataFrame, near: str, far: str) -> Layers:
-    """Peel off, again and again, the links whose ``near`` end is the ``far`` end of no link left."""
+    """Repeatedly peel off the links whose ``near`` end is the ``far`` end of no link left."""
     ordered = []
     while True:
         awaited = links.select(F.col(far).alias(near), F.lit(False).alias("ready")).distinct()
@@ -102,7 +102,8 @@ def dependents(links: DataFrame, components: DataFrame) -> DataFrame:
         found.append(reached)
         if reached.isEmpty():
             return union_all(found)
-        step = lookup(reached.select(COMPONENT, F.col(PRODUCT).alias("via")), upward, "via", "inner")
+        starts = reached.select(COMPONENT, F.col(PRODUCT).alias("via"))
+        step = lookup(starts, upward, "via", "inner")
         pairs = step.select(COMPONENT, PRODUCT).distinct()
         frontier = pairs.join(union_all(found), [COMPONENT, PRODUCT], "left_anti")
 
@@ -119,7 +120,8 @@ def loop_groups(links: DataFrame) -> DataFrame:
         smallest = _smallest_above_and_below(links)
         groups.append(smallest.where("above = below").selectExpr("item_key", "above AS group_key"))
         open_codes = smallest.where("above != below")
-        labelled = lookup(links, open_codes.withColumnRenamed("item_key", PRODUCT), PRODUCT, "inner")
+        starts = open_codes.withColumnRenamed("item_key", PRODUCT)
+        labelled = lookup(links, starts, PRODUCT, "inner")
         ends = open_codes.withColumnRenamed("item_key", COMPONENT)
         links = present_in(labelled, ends, [COMPONENT, "above", "below"]).select(PRODUCT, COMPONENT)
         links = materialize(links)

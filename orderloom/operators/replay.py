@@ -116,10 +116,11 @@ def _blocks(resolved: DataFrame, lives: DataFrame, fates: DataFrame) -> DataFram
     threats = resolved.where(~_is_readable()).select(
         "document_id", "version", "sweeps", F.isnotnull("line_no").alias("always")
     )
+    stored_tenancies = fates.groupBy("document_id").agg(F.max("last_sweep").alias("last_sweep"))
     tenancies = (
         lives.where("born IS NOT NULL")
         .select("document_id", F.col("born").alias("version"), "last_sweep")
-        .unionByName(fates.select("document_id", F.lit(0).alias("version"), "last_sweep"))
+        .unionByName(stored_tenancies.withColumn("version", F.lit(0)))
     )
     events = (
         present_in(tenancies, threats, "document_id")
@@ -132,7 +133,9 @@ def _blocks(resolved: DataFrame, lives: DataFrame, fates: DataFrame) -> DataFram
     return (
         timeline.where(F.col("always") | was_empty)
         .groupBy("document_id")
-        .agg(F.min("version").alias("blocked_at"), F.min_by(was_empty, "version").alias("was_empty"))
+        .agg(
+            F.min("version").alias("blocked_at"), F.min_by(was_empty, "version").alias("was_empty")
+        )
     )
 
 

@@ -39,7 +39,12 @@ def report_rows(reports: DataFrame) -> DataFrame:
     """One row per report line that names an order, with the folded number as ``order_key``."""
     named = explode_lines(reports).where("reference IS NOT NULL")
     return named.select(
-        "seq", "pos", "fetched_at", "wrapper_name", "reference", fold("reference").alias("order_key")
+        "seq",
+        "pos",
+        "fetched_at",
+        "wrapper_name",
+        "reference",
+        fold("reference").alias("order_key"),
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.rules import route
 from orderloom.functions.text import ColumnOrName, fold
-from orderloom.operators.joins import lookup, replace_rows
+from orderloom.operators.joins import lookup, replace_rows, unpartitioned
 
 RESPONSE_ORDER = ("fetched_at", "seq")
 
@@ -32,10 +32,11 @@ def first_of_each(
     """Each key's first row in ``order``.
 
     Spark applies the limit of one row per key in every task before the shuffle, so a hot key
-    sends one row per task, not all of its history.
+    sends one row per task, not all of its history. It would skip that step for rows that come
+    from a join on the key, even if the join is later split for skew.
     """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+    return unpartitioned(rows).withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
 def latest(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.common import local_time
 from orderloom.functions.rules import is_successful
-from orderloom.operators.joins import absent_from, union_all
+from orderloom.operators.joins import not_yet_in, union_all
 from orderloom.operators.responses import without_copies
 from orderloom.resources import JOB_PUT, ORDER, Resource
 from orderloom.schemas import PAYLOAD_LOG, REJECT_SCHEMA, REJECTS, conform
@@ -58,7 +58,7 @@ def rejected_lines(resolved: DataFrame, resource: Resource) -> DataFrame:
 
 def not_yet_recorded(entries: DataFrame, recorded: DataFrame | None) -> DataFrame:
     """The log entries or rejects about responses that ``recorded`` does not cover yet."""
-    return entries if recorded is None else absent_from(entries, recorded, ["resource", "seq"])
+    return not_yet_in(entries, recorded, ["resource", "seq"])
 
 
 def unrecorded_trail(

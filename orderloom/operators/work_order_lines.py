@@ -97,7 +97,11 @@ def wanted_lines(jobs: DataFrame, components: DataFrame) -> DataFrame:
         *ITEM_KEY, f"'{OUTPUT}' AS line_type", "quantity AS qty", "warehouse_code AS to_location"
     )
     inputs = components.where("NOT is_product").selectExpr(
-        *ITEM_KEY, f"'{INPUT}' AS line_type", "demand AS qty", "warehouse_code AS from_location", "pos"
+        *ITEM_KEY,
+        f"'{INPUT}' AS line_type",
+        "demand AS qty",
+        "warehouse_code AS from_location",
+        "pos",
     )
     return outputs.unionByName(inputs, allowMissingColumns=True)
 
@@ -117,7 +121,8 @@ def number_lines(missing: DataFrame, stored: DataFrame) -> DataFrame:
     output_number = F.max(F.when(~is_input, OUTPUT_LINE_NO)).over(so_far)
     taken = F.coalesce(F.greatest("last_line_no", output_number), F.lit(0))
     number = F.when(is_input, taken + F.count_if(is_input).over(so_far)).otherwise(OUTPUT_LINE_NO)
-    return lookup(missing, highest_line_numbers(stored), "document_id").withColumn("line_number", number)
+    continued = lookup(missing, highest_line_numbers(stored), "document_id")
+    return continued.withColumn("line_number", number)
 
 
 def new_work_order_lines(

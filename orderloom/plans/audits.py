@@ -95,7 +95,8 @@ def missing_work_orders(
         .agg(F.bool_or(is_successful()).alias("accepted"))
     )
     products = inputs.current(RECIPE).selectExpr("call_key AS product_key")
-    jobs = mark_present(with_product_key(inputs.current(JOB)), products, "product_key", "has_recipe")
+    jobs = with_product_key(inputs.current(JOB))
+    jobs = mark_present(jobs, products, "product_key", "has_recipe")
     read_back = jobs.selectExpr("call_key AS job_key", "has_recipe")
     cause = first_true(
         no_ack=F.isnull("accepted"),

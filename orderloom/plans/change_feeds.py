@@ -12,7 +12,7 @@ from orderloom.operators.joins import absent_from, lookup, replace_rows
 from orderloom.plans.sync import steps
 from orderloom.plans.sync.run import SyncRun
 from orderloom.resources import ITEM
-from orderloom.schemas import ITEMS, LINE_SCHEMA, LINES
+from orderloom.schemas import LINE_SCHEMA
 from orderloom.settings import DEFAULTS, Settings
 from orderloom.sources.inputs import Inputs
 from orderloom.sources.store import write_table
@@ -56,20 +56,22 @@ def order_line_change_feed(
     synced = steps.sync_orders(run, None)
 
     def side(lines: DataFrame, name: str) -> DataFrame:
-        return item_ops.with_key_of_item(lines, run.tables[ITEMS]).select(
+        return item_ops.with_key_of_item(lines, run.items.rows).select(
             "id",
             "document_id",
             F.struct(*LINE_SCHEMA).alias(f"{name}_row"),
             F.col("item_key").alias(f"{name}_item_key"),
         )
 
-    before = side(lines_of(run.before[LINES], synced.documents), "old")
+    before = side(lines_of(run.lines.before, synced.documents), "old")
     compared = (*order_lines.SYNCED_COLUMNS, "id", "qty", "multiple_entries")
     changed = before.join(side(synced.flagged_lines, "new"), ["id", "document_id"], "full").where(
         any_of(differs(f"old_row.{name}", f"new_row.{name}") for name in compared)
     )
     change_type = (
-        F.when(F.isnull("old_row"), "insert").when(F.isnull("new_row"), "delete").otherwise("update")
+        F.when(F.isnull("old_row"), "insert")
+        .when(F.isnull("new_row"), "delete")
+        .otherwise("update")
     )
     feed = lines_of(changed, synced.documents, "call_key").select(
         F.col("call_key").alias("order_key"),

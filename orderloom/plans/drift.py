@@ -102,7 +102,8 @@ def work_order_recipe_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs = materialize(work_order_lines.buildable_jobs(stored_jobs, recipes, catalog))
     recipe_lines = resolve_items(work_order_lines.recipe_lines(recipes), catalog)
     needed = work_order_lines.work_order_components(jobs, recipe_lines)
-    stored = lines_of(inputs.lines.where(matches("line_type", INPUT) & F.isnotnull("item_id")), jobs)
+    components = inputs.lines.where(matches("line_type", INPUT) & F.isnotnull("item_id"))
+    stored = lines_of(components, jobs)
     compared = (
         needed.unionByName(stored, allowMissingColumns=True)
         .groupBy(work_order_lines.ITEM_KEY)

@@ -28,7 +28,8 @@ def item_history(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each order's status and due date over time, with slipped dates and reopenings."""
     versions = Inputs(spark, data_dir).versions(ORDER)
-    mapped = versions.withColumns({"order_key": F.col("call_key"), "status": order_status("status")})
+    keyed = versions.withColumnRenamed("call_key", "order_key")
+    mapped = keyed.withColumn("status", order_status("status"))
     reopened = (F.col("status") == RELEASED) & (F.col("previous.status") != RELEASED)
     movement = {
         "slip_days": F.datediff("due_date", "previous.due_date"),

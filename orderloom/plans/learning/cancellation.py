@@ -82,7 +82,8 @@ def _with_record(orders: DataFrame, key: str, rate: float) -> DataFrame:
 
     records = orders.groupBy(key).agg(F.array(*map(odds_without, range(FOLDS + 1))).alias("odds"))
     left_out = F.when(F.isnull("label"), FOLDS).otherwise(F.col("fold"))
-    return lookup(orders, records, key).withColumn(f"{key}_odds", F.get("odds", left_out)).drop("odds")
+    joined = lookup(orders, records, key)
+    return joined.withColumn(f"{key}_odds", F.get("odds", left_out)).drop("odds")
 
 
 def _with_risk(orders: DataFrame, rate: float) -> DataFrame:

@@ -55,7 +55,8 @@ def forecast_manufactured_demand(
         "sum(forecast_qty) AS forecast_total",
         "double(sum(actual_qty)) AS actual_total",
     )
-    return write_tables(out_dir, {"forecasts": forecasts, "forecast_error": error}).read("forecasts")
+    tables = {"forecasts": forecasts, "forecast_error": error}
+    return write_tables(out_dir, tables).read("forecasts")
 
 
 def _weekly_demand(inputs: Inputs, first_week: date, weeks: int, settings: Settings) -> DataFrame:

@@ -93,11 +93,11 @@ def refresh_multiple_entries(
     """
     run = SyncRun.open(spark, data_dir, out_dir, "multiple_entries", settings, tables=[LINES])
     orders = documents_of_type(run.store.get(HEADERS, run.inputs.headers), SALES_ORDER)
-    lines = lines_of(run.tables[LINES], orders).withColumn("was", F.col("multiple_entries"))
+    lines = lines_of(run.lines.rows, orders).withColumn("was", F.col("multiple_entries"))
     changed = differs("was", "multiple_entries")
     flagged = run.save(flag_multiple_entries(lines).withColumn("changed", changed), "flagged_lines")
     corrections = flagged.where("changed").select(*LINE_SCHEMA)
-    run.change(LINES, replace_rows(run.tables[LINES], corrections, "id"))
+    run.lines.rewrite(replace_rows(run.lines.rows, corrections, "id"))
     run.publish()
     return flagged.select(
         "id", "document_id", "item_id", "item_lines", "multiple_entries", "changed"

@@ -42,7 +42,9 @@ def append_payload_log(
     return store.read(PAYLOAD_LOG).select(*LOG_SCHEMA)
 
 
-def compact_payload_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def compact_payload_log(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Store each distinct payload once, and the log's entries by day with the payload's hash.
 
     Fails unless the two written tables give back the log. Returns one row per label and payload

@@ -74,7 +74,7 @@ def job_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def converted_line_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored order line's number as an int, and its quantity and due date as sent in a job."""
+    """Every stored order line's number as an int, and its quantity and due date as a job's."""
     inputs = Inputs(spark, data_dir)
     return stored_order_lines(inputs.headers, inputs.lines).select(
         "line_id",

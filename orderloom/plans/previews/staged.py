@@ -25,7 +25,7 @@ class Staged(Inputs):
     @cached_property
     def orders(self) -> DataFrame:
         """The current orders that have a stored header."""
-        resolved = OrderHeaders(DEFAULTS).resolve(self.current(ORDER), self.headers)
+        resolved = OrderHeaders(DEFAULTS).resolve(materialize(self.current(ORDER)), self.headers)
         return materialize(resolved.where("document_id IS NOT NULL"))
 
     @property

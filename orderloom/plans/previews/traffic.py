@@ -31,7 +31,8 @@ def landed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     return union_all(
         request_table(
-            requests_for(inputs.responses(each), F.lit("") if each is REPORT else "request_key"), each
+            requests_for(inputs.responses(each), F.lit("") if each is REPORT else "request_key"),
+            each,
         )
         for each in RESOURCES
     )

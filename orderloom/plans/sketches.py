@@ -122,7 +122,7 @@ def approx_hot_request_keys(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr(f"approx_top_k(call_key, {most_keys}, {HOT_KEYS_TRACKED})").alias("frequent"),
             F.count("*").alias("total_calls"),
         )
-        .select("resource", F.inline("frequent").alias("call_key", "estimated_calls"), "total_calls")
+        .selectExpr("resource", "inline(frequent) AS (call_key, estimated_calls)", "total_calls")
         .where(F.col("estimated_calls") >= F.col("total_calls") * HOT_KEY_SHARE)
     )
 

@@ -14,7 +14,7 @@ from orderloom.plans.sync import steps
 from orderloom.plans.sync.results import ORDER_LINE_COLUMNS, synced_lines
 from orderloom.plans.sync.run import SyncRun
 from orderloom.resources import ORDER
-from orderloom.schemas import HEADERS, LINE_SCHEMA, LINES
+from orderloom.schemas import LINE_SCHEMA
 from orderloom.settings import DEFAULTS, Settings
 
 
@@ -33,15 +33,15 @@ def replay_order_history(
 
     # An order's first version with lines makes its header, and its last one has the last word.
     founding = first_of_each(versions, ["call_key"], [~has_lines(), *RESPONSE_ORDER])
-    documents = steps.sync_headers(run, founding, headers).select("call_key", "document_id")
+    documents = steps.sync_headers(run, founding, headers)
     final = latest(versions.where(has_lines()), "call_key")
-    run.change(HEADERS, headers.update(run.tables[HEADERS], final))
+    run.headers.rewrite(headers.update(run.headers.rows, final))
 
     replayed = replay_order_lines(
-        lines_of(run.tables[LINES], documents),
-        lookup(versions, documents, "call_key", "inner"),
+        lines_of(run.lines.rows, documents),
+        lookup(versions, documents.select("call_key", "document_id"), "call_key", "inner"),
         steps.catalog(run),
-        run.fresh_ids(LINES, "new_order_lines"),
+        run.fresh_ids(run.lines, "new_order_lines"),
         settings,
     )
     lines = flag_multiple_entries(run.save(replayed, "replayed_lines"))

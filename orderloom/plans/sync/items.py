@@ -28,4 +28,4 @@ def sync_items(
     run = SyncRun.open(spark, data_dir, out_dir, "items", settings, keys, tables=[ITEMS], erp=erp)
     steps.sync_items(run, run.requests(keys))
     run.publish()
-    return synced_table(run, ITEMS)
+    return synced_table(run, run.items)

@@ -27,7 +27,7 @@ def sync_order_headers(
     run = SyncRun.open(spark, data_dir, out_dir, "order_headers", settings, tables=[HEADERS])
     steps.sync_headers(run, valid(run.fetch(ORDER, None)), OrderHeaders(settings))
     run.publish()
-    return synced_table(run, HEADERS)
+    return synced_table(run, run.headers)
 
 
 def sync_sales_orders(

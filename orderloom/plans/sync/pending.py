@@ -1,0 +1,43 @@
+"""A warehouse table while a run is changing it."""
+
+from pyspark.sql import DataFrame
+
+from orderloom.operators.ids import highest_id
+
+
+class PendingTable:
+    """The next version of a table, kept as a plan over the old one until it is published.
+
+    Attributes:
+        name: The table's name.
+        before: The table as the run found it.
+        rows: The table with the changes made so far.
+        written: The rows that each upsert wrote. All that got fresh ids are among them.
+    """
+
+    def __init__(self, name: str, before: DataFrame):
+        self.name, self.before, self.rows = name, before, before
+        self.written: list[DataFrame] = []
+        self._subjects: list[DataFrame] = []
+        self._rewritten = False
+
+    def upsert(self, rows: DataFrame, written: DataFrame, subjects: DataFrame) -> None:
+        """Take ``rows`` as the next version, after syncing the items or documents ``subjects``."""
+        self.rows = rows
+        self.written.append(written)
+        self._subjects.append(subjects)
+
+    def rewrite(self, rows: DataFrame) -> None:
+        """Take ``rows``, in which any row may have changed but none is new, as the next version."""
+        self.rows, self._rewritten = rows, True
+
+    def last_id(self, last_stored_id: int) -> int:
+        """The highest id handed out so far, counting rows that have been deleted since."""
+        if not self.written:
+            return last_stored_id
+        return max(last_stored_id, highest_id(*(rows.select("id") for rows in self.written)))
+
+    def has_only_grown(self) -> bool:
+        """Whether the table is just ``before`` and ``written``, as every subject was new."""
+        revisited = (subjects.where("NOT is_new") for subjects in self._subjects)
+        return not self._rewritten and all(stored.isEmpty() for stored in revisited)

@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.common import total
-from orderloom.operators.documents import lines_of, with_document_id
+from orderloom.operators.documents import document_index, headers_of, lines_of
 from orderloom.operators.ids import stored_id
 from orderloom.operators.items import with_key_of_item
 from orderloom.operators.joins import lookup
 from orderloom.operators.outbox import with_job_key
 from orderloom.operators.payloads import has_lines
+from orderloom.plans.sync.pending import PendingTable
 from orderloom.plans.sync.run import SyncRun
 from orderloom.plans.sync.steps import SyncedJobs, SyncedOrders
-from orderloom.schemas import HEADERS, INPUT, ITEMS, LINES, TABLE_SCHEMAS
+from orderloom.schemas import INPUT, LINES
 
 ORDER_LINE_COLUMNS = (
     "stored_id",
@@ -27,16 +28,16 @@ ORDER_LINE_COLUMNS = (
 )
 
 
-def synced_table(run: SyncRun, table: str) -> DataFrame:
+def synced_table(run: SyncRun, table: PendingTable) -> DataFrame:
     """A whole table after the run, with a ``stored_id`` that is null on inserted rows."""
-    columns = [name for name in TABLE_SCHEMAS[table] if name != "id"]
-    return run.tables[table].select("id", stored_id(run.last_stored_id[table]), *columns)
+    columns = [name for name in table.rows.columns if name != "id"]
+    return table.rows.select("id", stored_id(run.last_stored_id[table.name]), *columns)
 
 
 def synced_lines(run: SyncRun, lines: DataFrame, documents: DataFrame, key: str) -> DataFrame:
     """Add ``stored_id``, ``item_key`` and the document's folded number, as ``key``, to lines."""
     keyed = lines_of(lines, documents, "call_key").withColumnRenamed("call_key", key)
-    described = with_key_of_item(keyed, run.tables[ITEMS])
+    described = with_key_of_item(keyed, run.items.rows)
     return described.select("*", stored_id(run.last_stored_id[LINES]))
 
 
@@ -46,7 +47,8 @@ def order_outcomes(run: SyncRun, discovered: DataFrame, orders: SyncedOrders) ->
         F.when(F.isnotnull("reason"), "rejected").when(has_lines(), "created").otherwise("empty")
     )
     keys = discovered.select(F.col("order_key").alias("call_key"))
-    lines = lines_of(run.tables[LINES], with_document_id(keys, run.tables[HEADERS]), "call_key")
+    documents = document_index(headers_of(run.headers.rows, keys), "call_key")
+    lines = lines_of(run.lines.rows, documents, "call_key")
     return (
         keys.join(orders.fetched.select("call_key", outcome.alias("outcome")), "call_key", "left")
         .join(lines.groupBy("call_key").agg(F.count("*").alias("order_lines")), "call_key", "left")

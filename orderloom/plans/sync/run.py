@@ -6,11 +6,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.operators.ids import FreshIds, highest_id, last_used_ids
-from orderloom.operators.joins import present_in
+from orderloom.operators.ids import FreshIds, last_used_ids
+from orderloom.operators.joins import present_in, union_all
 from orderloom.operators.payloads import parse_latest
 from orderloom.operators.requests import requests_for
 from orderloom.operators.trail import rejected_payloads, response_log_entries, unrecorded_trail
+from orderloom.plans.sync.pending import PendingTable
 from orderloom.resources import Resource
 from orderloom.schemas import WAREHOUSE_TABLES
 from orderloom.settings import Settings
@@ -18,6 +19,8 @@ from orderloom.sources.erp import LiveErp
 from orderloom.sources.inputs import Inputs
 from orderloom.sources.store import Tables, TableStore
 
+# A table is rewritten whole, which compacts it, once this many runs have appended to it.
+MAX_FOLDERS_PER_TABLE = 200
 _DONE = "done"
 
 
@@ -37,11 +40,11 @@ class SyncRun:
     A run starts from the tables last published to its store, or from the input folder if there
     are none. Each phase writes only the rows it touches to the run's journal, and a restart reads
     finished phases back instead of redoing them. ``publish`` merges those rows into the whole
-    tables, so the large tables are rewritten once however many phases change them.
+    tables, once however many phases changed them. A table that only gained rows, as in a usual
+    poll, keeps its published files and is appended to.
 
     Attributes:
-        before: The warehouse tables that the run covers, as it found them.
-        tables: The same tables with the changes made so far.
+        items, headers, lines: The warehouse tables, or None for those the run does not cover.
     """
 
     def __init__(
@@ -57,13 +60,14 @@ class SyncRun:
         self.inputs, self.store, self.name, self.settings = inputs, store, name, settings
         self.spark, self._erp = inputs.spark, erp
         earlier = self._earlier_commits()
-        base = earlier[-1] if earlier else None
-        self.before = {table: inputs.starting_table(table, store, base) for table in tables}
-        self.tables = dict(self.before)
-        self._unpublished = {table for table in tables if not store.folders(table)}
+        self._base = earlier[-1] if earlier else None
+        self._tables = {
+            table: PendingTable(table, inputs.starting_table(table, store, self._base))
+            for table in tables
+        }
+        self.items, self.headers, self.lines = map(self._tables.get, WAREHOUSE_TABLES)
         # A run overtaken before its first commit gets a new journal, as its phases are stale.
         self._journal = TableStore(self.spark, f"{store.root}/runs/{name}-{len(earlier)}")
-        self._ids_taken: dict[str, list[DataFrame]] = {table: [] for table in tables}
         self._log: list[DataFrame] = []
         self._rejects: list[DataFrame] = []
 
@@ -95,7 +99,7 @@ class SyncRun:
         return commits
 
     def save(self, rows: DataFrame, phase: str) -> DataFrame:
-        """The rows as stored in the journal. They are computed only if no attempt stored them yet."""
+        """The rows as stored in the journal. They are computed only if not stored yet."""
         self._journal.commit(phase, replace={phase: rows})
         return self._journal.read(phase)
 
@@ -142,21 +146,11 @@ class SyncRun:
     @cached_property
     def last_stored_id(self) -> dict[str, int]:
         """Each table's highest id before the run. All ids that the run hands out are above it."""
-        return last_used_ids(self.before)
+        return last_used_ids({name: table.before for name, table in self._tables.items()})
 
-    def fresh_ids(self, table: str, phase: str) -> FreshIds:
+    def fresh_ids(self, table: PendingTable, phase: str) -> FreshIds:
         """The next ids of a table, for rows that are journaled as ``phase`` when they get them."""
-        last_id = self.last_stored_id[table]
-        if taken := self._ids_taken[table]:
-            last_id = max(last_id, highest_id(*taken))
-        return FreshIds(last_id, self.save, phase)
-
-    def change(self, table: str, next_table: DataFrame, ids_taken: DataFrame | None = None) -> None:
-        """Note a table's next version, and a column that holds the ids handed out for it."""
-        self.tables[table] = next_table
-        self._unpublished.add(table)
-        if ids_taken is not None:
-            self._ids_taken[table].append(ids_taken)
+        return FreshIds(table.last_id(self.last_stored_id[table.name]), self.save, phase)
 
     def append_now(self, table: str, rows: DataFrame) -> DataFrame:
         """Append to a table of the store at once, and only once, and return the stored rows."""
@@ -175,7 +169,17 @@ class SyncRun:
         return {table: self.store.read(table, commit) for table in outputs}
 
     def _publish(self, commit: str, outputs: Tables, trail: Tables) -> None:
-        changed = {table: self.tables[table] for table in sorted(self._unpublished)}
-        self.store.commit(commit, replace={**changed, **outputs}, append=trail)
-        self.tables = {table: self.store.read(table, commit) for table in self.tables}
-        self._unpublished.clear()
+        replace, append = dict(outputs), dict(trail)
+        for name, table in self._tables.items():
+            if not (self._can_append_to(name) and table.has_only_grown()):
+                replace[name] = table.rows
+            elif table.written:
+                append[name] = union_all(table.written)
+        self.store.commit(commit, replace, append)
+        for name, table in self._tables.items():
+            table.rows = self.store.read(name, commit)
+
+    def _can_append_to(self, table: str) -> bool:
+        """Whether the store holds the table just as the run found it, in few enough folders."""
+        found = self.store.folders(table, self._base) if self._base else []
+        return 0 < len(found) < MAX_FOLDERS_PER_TABLE and found == self.store.folders(table)

@@ -8,16 +8,16 @@ from orderloom.concurrency import concurrently
 from orderloom.functions.rules import is_successful
 from orderloom.operators import items as item_ops
 from orderloom.operators import order_lines, outbox, work_order_lines
-from orderloom.operators.documents import lines_of, unknown_documents
+from orderloom.operators.documents import lines_of, with_number_key
 from orderloom.operators.headers import HeaderUpsert, OrderHeaders, WorkOrderHeaders
-from orderloom.operators.joins import replace_rows
+from orderloom.operators.joins import not_yet_in, replace_rows
 from orderloom.operators.payloads import explode_lines, parse_all, valid
 from orderloom.operators.reports import reported_orders
 from orderloom.operators.requests import requests_for
 from orderloom.operators.trail import rejected_lines, rejected_payloads, request_log_entries
 from orderloom.plans.sync.run import SyncRun
 from orderloom.resources import ITEM, JOB, JOB_PUT, ORDER, RECIPE, REPORT
-from orderloom.schemas import HEADERS, ITEMS, LINES, OUTBOX
+from orderloom.schemas import OUTBOX
 
 
 @dataclass(frozen=True)
@@ -68,36 +68,36 @@ def discover(run: SyncRun, responses: DataFrame, *, only_new: bool = True) -> Da
     run.reject(rejected_payloads(reports, REPORT))
     orders = reported_orders(valid(reports))
     if only_new:
-        orders = unknown_documents(orders, run.tables[HEADERS], "order_key")
+        orders = not_yet_in(orders, with_number_key(run.headers.rows, "order_key"), "order_key")
     return run.save(orders, "orders_to_sync")
 
 
 def sync_items(run: SyncRun, requests: DataFrame | None) -> None:
     """Fetch the requested items and upsert them."""
-    items, incoming = run.tables[ITEMS], item_ops.incoming_items(valid(run.fetch(ITEM, requests)))
-    identified = item_ops.identify_items(incoming, items, run.fresh_ids(ITEMS, "items"))
+    items, incoming = run.items.rows, item_ops.incoming_items(valid(run.fetch(ITEM, requests)))
+    identified = item_ops.identify_items(incoming, items, run.fresh_ids(run.items, "items"))
     next_items = item_ops.upsert_items(items, identified, run.settings)
-    run.change(ITEMS, next_items, identified.select("item_id"))
+    run.items.upsert(next_items, item_ops.new_items(identified, run.settings), identified)
 
 
 def catalog(run: SyncRun) -> DataFrame:
     """The run's item catalog. Items must be synced before it is first asked for."""
-    return run.save(item_ops.item_catalog(run.tables[ITEMS]), "catalog")
+    return run.save(item_ops.item_catalog(run.items.rows), "catalog")
 
 
 def sync_headers(run: SyncRun, payloads: DataFrame, kind: HeaderUpsert) -> DataFrame:
     """Upsert the headers of valid payloads, and return those that have one with its id."""
-    headers = run.tables[HEADERS]
-    ids = run.fresh_ids(HEADERS, f"{kind.resource.name}_documents")
+    headers = run.headers.rows
+    ids = run.fresh_ids(run.headers, f"{kind.resource.name}_documents")
     documents = kind.identify(payloads, headers, ids)
-    run.change(HEADERS, kind.upsert(headers, documents), documents.select("document_id"))
+    run.headers.upsert(kind.upsert(headers, documents), kind.new_headers(documents), documents)
     return documents
 
 
 def replace_lines(run: SyncRun, documents: DataFrame, lines: DataFrame) -> None:
     """Make ``lines`` all the lines that the documents have."""
-    next_lines = replace_rows(run.tables[LINES], lines, "document_id", documents)
-    run.change(LINES, next_lines, lines.select("id"))
+    next_lines = replace_rows(run.lines.rows, lines, "document_id", documents)
+    run.lines.upsert(next_lines, lines, documents)
 
 
 def sync_orders(
@@ -115,11 +115,12 @@ def sync_orders(
     items, documents = concurrently(
         run.spark, synced_catalog, lambda: sync_headers(run, orders, OrderHeaders(run.settings))
     )
-    incoming = run.save(order_lines.incoming_lines(documents, items, run.settings), "incoming_lines")
+    incoming = order_lines.incoming_lines(documents, items, run.settings)
+    incoming = run.save(incoming, "incoming_lines")
     run.reject(rejected_lines(incoming, ORDER))
-    ids = run.fresh_ids(LINES, "new_order_lines")
+    ids = run.fresh_ids(run.lines, "new_order_lines")
     lines = order_lines.reconcile_order_lines(
-        run.tables[LINES], documents, incoming, ids, run.settings, run.save
+        run.lines.rows, documents, incoming, ids, run.settings, run.save
     )
     synced = SyncedOrders(fetched, documents, lines)
     replace_lines(run, documents, synced.flagged_lines)
@@ -128,7 +129,7 @@ def sync_orders(
 
 def create_jobs(run: SyncRun, orders: SyncedOrders) -> DataFrame:
     """Commit a job for each manufactured line to the outbox, before anything is sent."""
-    made = outbox.job_candidates(orders.lines, orders.documents, run.tables[ITEMS], run.settings)
+    made = outbox.job_candidates(orders.lines, orders.documents, run.items.rows, run.settings)
     jobs = outbox.with_job(made, run.settings).select("order_key", *outbox.JOB_COLUMNS)
     stored = run.append_now(OUTBOX, jobs)
     run.log(request_log_entries(stored, run.settings))
@@ -165,7 +166,7 @@ def sync_jobs(run: SyncRun, requests: DataFrame | None) -> SyncedJobs:
     )
     run.reject(rejected_lines(documents, JOB))
     run.reject(rejected_lines(recipe_lines, RECIPE))
-    stored, ids = lines_of(run.tables[LINES], documents), run.fresh_ids(LINES, "new_job_lines")
+    stored, ids = lines_of(run.lines.rows, documents), run.fresh_ids(run.lines, "new_job_lines")
     lines = work_order_lines.reconcile_work_order_lines(
         stored, documents, components, ids, run.settings, run.save
     )

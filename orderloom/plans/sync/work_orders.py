@@ -14,7 +14,7 @@ from orderloom.plans.sync import steps
 from orderloom.plans.sync.results import synced_lines, synced_table
 from orderloom.plans.sync.run import SyncRun
 from orderloom.resources import JOB
-from orderloom.schemas import HEADERS, LINES
+from orderloom.schemas import HEADERS
 from orderloom.settings import DEFAULTS, Settings
 from orderloom.sources.erp import LiveErp
 
@@ -31,7 +31,7 @@ def sync_work_order_headers(
     run = SyncRun.open(spark, data_dir, out_dir, "work_order_headers", settings, tables=[HEADERS])
     steps.sync_headers(run, valid(run.fetch(JOB, None)), WorkOrderHeaders(settings))
     run.publish()
-    return synced_table(run, HEADERS)
+    return synced_table(run, run.headers)
 
 
 def sync_work_orders(
@@ -75,8 +75,8 @@ def settle_work_orders(
     changed = differs("first_values", F.struct(*values)).alias("changed_later")
     settled = run.save(second.select(*first.lines.columns, changed), "settled_lines")
     final_lines = settled.drop("changed_later")
-    run.change(LINES, replace_rows(run.before[LINES], final_lines, "document_id", first.documents))
-    run.change(HEADERS, WorkOrderHeaders(settings).update(run.tables[HEADERS], first.jobs))
+    run.lines.rewrite(replace_rows(run.lines.before, final_lines, "document_id", first.documents))
+    run.headers.rewrite(WorkOrderHeaders(settings).update(run.headers.rows, first.jobs))
     run.publish()
     lines = synced_lines(run, settled, first.documents, "job_key")
     return lines.select(*_LINE_IDENTITY, *values, "changed_later")

@@ -17,6 +17,7 @@ _LANDED: Schema = RESPONSE_SCHEMA | {"resource": "string"}
 _STORED: Schema = _LANDED | {"fetch_date": "date"}
 _UNREADABLE: Schema = {"file": "string", "line": "string"}
 _PARTITIONS = ["resource", "fetch_date"]
+_IDENTITY = [*_PARTITIONS, "seq"]
 
 
 def load_response_files(spark: SparkSession, landing_dir: str, store_dir: str) -> DataFrame:
@@ -30,8 +31,8 @@ def load_response_files(spark: SparkSession, landing_dir: str, store_dir: str) -
     """
     landed = materialize(_read_lines(spark, landing_dir))
     readable = landed.where("line IS NULL")
-    responses = readable.select(*_STORED).dropDuplicates([*_PARTITIONS, "seq"])
-    _append_missing(responses, f"{store_dir}/responses", _STORED, [*_PARTITIONS, "seq"], _PARTITIONS)
+    responses = readable.select(*_STORED).dropDuplicates(_IDENTITY)
+    _append_missing(responses, f"{store_dir}/responses", _STORED, _IDENTITY, _PARTITIONS)
     unreadable = landed.where("line IS NOT NULL").select(*_UNREADABLE)
     _append_missing(unreadable, f"{store_dir}/unreadable", _UNREADABLE, list(_UNREADABLE), [])
 

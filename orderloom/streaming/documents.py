@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.common import total
 from orderloom.functions.text import matches
 from orderloom.operators import order_lines, work_order_lines
-from orderloom.operators.documents import lines_of, with_document_id, with_number_key
+from orderloom.operators.documents import headers_of, lines_of, with_document_id, with_number_key
 from orderloom.operators.headers import HeaderUpsert, OrderHeaders, WorkOrderHeaders
 from orderloom.operators.ids import FreshIds, last_used_ids, stored_id
 from orderloom.operators.items import item_catalog, resolve_items, with_key_of_item
@@ -53,32 +53,38 @@ class _DocumentStream:
         return with_document_id(applied, self._job.store.read(HEADERS))
 
     def _apply(self, batch: DataFrame, commit: str, settings: Settings) -> None:
-        store, kind = self._job.store, self._kind(settings)
-        published = {table: store.get(table, rows) for table, rows in self._original.items()}
+        store, resource = self._job.store, self._kind.resource
+        applied = store.get(self._state)
+        parsed = materialize(parse_all(batch, resource))
+        winners = materialize(newer_than(applied, latest(valid(parsed), "call_key"), "call_key"))
+        tables = self._rebuilt_tables(winners, settings)
+        tables[self._state] = with_applied(applied, winners, "call_key")
+        store.commit(commit, replace=tables, append=batch_trail(store, resource, batch, parsed))
+
+    def _rebuilt_tables(self, winners: DataFrame, settings: Settings) -> dict[str, DataFrame]:
+        """The published tables, with the winners' documents made anew from the original rows."""
+        kind, original = self._kind(settings), self._original
+        published = {table: self._job.store.get(table, rows) for table, rows in original.items()}
         ids = {
             table: FreshIds(max(last_id, self.last_original_id[table]))
             for table, last_id in last_used_ids(published).items()
         }
-        applied = store.get(self._state)
-        parsed = materialize(parse_all(batch, kind.resource))
-        arrived = newer_than(applied, latest(valid(parsed), "call_key"), "call_key")
-        original_headers = with_number_key(self._original[HEADERS])
-        resolved = kind.resolve(arrived, published[HEADERS])
-        marked = mark_present(resolved, original_headers, "call_key", "is_original")
-        # A header that an earlier batch inserted is made again, under the id it already has.
-        winners = ids[HEADERS].assign(marked, "document_id", ["call_key"], F.col("is_new"))
-        documents = winners.where(F.col("is_original") | kind.applies())
-        rewound = lookup(original_headers, winners, "call_key", "left_semi").drop("call_key")
+        rewound = headers_of(original[HEADERS], winners)
+
+        # A header that an earlier batch inserted keeps its id, but is made again as if it were new.
+        # If the winner is an order without lines, it is not made at all.
+        resolved = kind.resolve(winners, published[HEADERS])
+        marked = mark_present(resolved, with_number_key(rewound), "call_key", "is_original")
+        numbered = ids[HEADERS].assign(marked, "document_id", ["call_key"], F.col("is_new"))
+        documents = numbered.where(F.col("is_original") | kind.applies())
         headers = kind.upsert(rewound, documents.withColumn("is_new", ~F.col("is_original")))
-        lines = self._reconcile(self._original[LINES], documents, ids[LINES], settings)
+        lines = self._reconcile(original[LINES], documents, ids[LINES], settings)
 
         untouched = lookup(with_number_key(published[HEADERS]), winners, "call_key", "left_anti")
-        tables = {
+        return {
             HEADERS: untouched.drop("call_key").unionByName(headers),
-            LINES: replace_rows(published[LINES], lines, "document_id", winners),
-            self._state: with_applied(applied, winners, "call_key"),
+            LINES: replace_rows(published[LINES], lines, "document_id", numbered),
         }
-        store.commit(commit, replace=tables, append=batch_trail(store, kind.resource, batch, parsed))
 
 
 def stream_order_sync(
@@ -105,7 +111,8 @@ def stream_order_sync(
     stream = _DocumentStream(job, OrderHeaders, reconcile)
     applied = stream.run(pace, settings).withColumnRenamed("call_key", "order_key")
     lines = lines_of(job.store.read(LINES), applied, "order_key", "applied_seq")
-    described = with_key_of_item(lines, items).select("*", stored_id(stream.last_original_id[LINES]))
+    original_id = stored_id(stream.last_original_id[LINES])
+    described = with_key_of_item(lines, items).select("*", original_id)
     return described.select("order_key", "applied_seq", *ORDER_LINE_COLUMNS)
 
 

@@ -1,25 +1,55 @@
-"""Streams that emit each thing once, using Spark's state store to remember what they emitted."""
+"""Streams that emit each thing once. Their only memory is the table that they append to.
+
+A streaming ``dropDuplicates`` would send all rows of a hot key to one task, and would turn off the
+adaptive execution that splits hot joins.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.rules import is_manufactured, is_successful
+from orderloom.functions.rules import is_manufactured
 from orderloom.functions.text import fold, job_number
-from orderloom.operators.items import item_catalog
+from orderloom.operators.documents import unknown_documents
+from orderloom.operators.items import item_catalog, resolve_items
+from orderloom.operators.joins import not_yet_in
 from orderloom.operators.order_lines import payload_lines
 from orderloom.operators.outbox import with_job
-from orderloom.operators.payloads import parse, valid
+from orderloom.operators.payloads import parse_all, valid
 from orderloom.operators.reports import report_rows
+from orderloom.operators.responses import RESPONSE_ORDER, first_of_each
 from orderloom.resources import ORDER, REPORT, Resource
 from orderloom.settings import DEFAULTS, Settings
 from orderloom.sources.scratch import materialize
 from orderloom.streaming.runner import DRAIN, Pace, StreamJob
 
-_JOB_IDENTITY = ["job_key", "item_id", "quantity", "warehouse_key", "due_date", "customer_key"]
+_JOB_IDENTITY = ("job_key", "item_id", "quantity", "warehouse_key", "due_date", "customer_key")
+
+
+def _emit_once(
+    job: StreamJob,
+    resource: Resource,
+    propose: Callable[[DataFrame], DataFrame],
+    identity: Sequence[str],
+) -> DataFrame:
+    """Append the first row that valid payloads propose for each identity to the job's table."""
 
+    def keyed(rows: DataFrame) -> DataFrame:
+        # Inside a struct, nulls are equal.
+        return rows.withColumn("identity", F.struct(*identity))
 
-def _valid_payloads(job: StreamJob, resource: Resource) -> DataFrame:
-    return valid(parse(job.responses(resource).where(is_successful()), resource)).drop("body")
+    def apply(batch: DataFrame, commit: str) -> None:
+        proposed = propose(valid(parse_all(batch, resource)))
+        fresh = first_of_each(proposed, identity, [*RESPONSE_ORDER, "pos"]).drop("pos")
+        emitted = job.store.get(job.name)
+        if emitted is not None:
+            unseen = not_yet_in(keyed(materialize(fresh)), keyed(emitted), "identity")
+            fresh = unseen.drop("identity")
+        job.store.commit(commit, append={job.name: fresh})
+
+    job.for_each_batch(job.responses(resource), apply)
+    return job.store.read(job.name)
 
 
 def stream_new_orders(
@@ -27,10 +57,12 @@ def stream_new_orders(
 ) -> DataFrame:
     """Append each reported order number that has no header to ``new_orders``, exactly once."""
     job = StreamJob(spark, data_dir, out_dir, "new_orders", pace)
-    stored = materialize(job.inputs.headers.select(fold("doc_number").alias("order_key")).distinct())
-    reported = report_rows(_valid_payloads(job, REPORT)).select("order_key", "reference", "seq")
-    unseen = reported.join(stored, "order_key", "left_anti").dropDuplicates(["order_key"])
-    return job.append_to(unseen, "new_orders")
+    headers = job.inputs.headers
+
+    def unseen(reports: DataFrame) -> DataFrame:
+        return unknown_documents(report_rows(reports).drop("wrapper_name"), headers, "order_key")
+
+    return _emit_once(job, REPORT, unseen, ["order_key"]).select("order_key", "reference", "seq")
 
 
 def stream_job_outbox(
@@ -43,24 +75,28 @@ def stream_job_outbox(
 ) -> DataFrame:
     """Append a job for each manufactured line of the arriving orders to ``streamed_jobs``.
 
-    A job goes out again only if its item, quantity, warehouse, due date or customer is one it has
-    not had before. The written rows also hold the JSON body and the time the order was fetched.
+    A job goes out again only with a combination of item, quantity, warehouse, due date and customer
+    that it has not had before. The written rows also hold the JSON body and the fetch time.
     """
-    job = StreamJob(spark, data_dir, out_dir, "job_outbox", pace)
+    job = StreamJob(spark, data_dir, out_dir, "streamed_jobs", pace)
     made = item_catalog(job.inputs.items).where(is_manufactured("item_category", settings))
-    products = materialize(made.selectExpr("item_key", "item_id", "item_code AS code"))
-    lines = payload_lines(_valid_payloads(job, ORDER), settings).withColumns(
-        {
-            "item_key": fold("stock_code"),
-            "job_key": job_number("call_key", "line_no"),
-            "warehouse_key": fold("from_location"),
-            "customer_key": fold("customer_account_code"),
+    products = materialize(made)
+
+    def jobs(orders: DataFrame) -> DataFrame:
+        resolved = resolve_items(payload_lines(orders, settings), products)
+        lines = resolved.where("item_id IS NOT NULL")
+        as_if_stored = {
             "doc_number": F.rtrim("request_key"),
             "line_number": F.col("line_no"),
+            "code": F.col("item_code"),
             "qty": F.col("ordered"),
         }
-    )
-    proposed = with_job(lines.join(products, "item_key"), settings)
-    jobs = proposed.select(*_JOB_IDENTITY, "seq", "fetched_at", "job_no", "body")
-    written = job.append_to(jobs.dropDuplicates(_JOB_IDENTITY), "streamed_jobs")
-    return written.select(*_JOB_IDENTITY, "seq")
+        keys = {
+            "job_key": job_number("call_key", "line_no"),
+            "warehouse_key": fold("from_location"),
+            "customer_key": fold("customer_account_code"),
+        }
+        proposed = with_job(lines.withColumns(as_if_stored | keys), settings)
+        return proposed.select(*_JOB_IDENTITY, *RESPONSE_ORDER, "pos", "job_no", "body")
+
+    return _emit_once(job, ORDER, jobs, _JOB_IDENTITY).select(*_JOB_IDENTITY, "seq")

@@ -74,7 +74,8 @@ def stream_job_confirmations(
         judged = replace_rows(store.get("job_confirmations"), _confirm(events), "job_key", touched)
         store.commit(commit, replace={"job_confirmations": judged}, append={"job_events": news})
 
-    successes = job.pooled_responses([JOB_PUT, JOB]).where(is_successful() & F.isnotnull("call_key"))
+    responses = job.pooled_responses([JOB_PUT, JOB])
+    successes = responses.where(is_successful() & F.isnotnull("call_key"))
     job.for_each_batch(successes.select("resource", "seq", "fetched_at", "call_key"), apply)
     return store.read("job_confirmations")
 

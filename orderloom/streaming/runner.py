@@ -11,7 +11,6 @@ from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from orderloom.operators.joins import union_all
 from orderloom.operators.responses import with_call_key
@@ -124,18 +123,14 @@ class StreamJob:
                 with temporary_scratch(self._spark):
                     apply(batch, commit)
 
-        self._run(rows.writeStream.outputMode(mode).foreachBatch(apply_once))
+        every = self._pace.every
+        query = (
+            rows.writeStream.outputMode(mode)
+            .foreachBatch(apply_once)
+            .trigger(**{"processingTime": every} if every else {"availableNow": True})
+            .option("checkpointLocation", f"{self.store.root}/checkpoints/{self.name}")
+            .start()
+        )
+        query.awaitTermination()
         if not any(commit.startswith(f"{self.name}-batch-") for commit in self.store.commits):
             apply(self._spark.createDataFrame([], rows.schema), f"{self.name}-batch-none")
-
-    def append_to(self, rows: DataFrame, table: str) -> DataFrame:
-        """Run a stream into Spark's exactly-once file sink, and return all that it has written."""
-        path = f"{self.store.root}/{table}"
-        self._run(rows.writeStream.format("parquet").option("path", path))
-        return self._spark.read.schema(rows.schema).parquet(path)
-
-    def _run(self, writer: DataStreamWriter) -> None:
-        every = self._pace.every
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        checkpoint = f"{self.store.root}/checkpoints/{self.name}"
-        writer.trigger(**trigger).option("checkpointLocation", checkpoint).start().awaitTermination()

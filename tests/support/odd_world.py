@@ -53,7 +53,10 @@ class _OddWorld(World):
         categories = ["MATT", "base ", "MATT", "RAW", None]
         for code in [*CODES, "BED", None]:
             spelling = None if code is None else self.spelled(code)
-            columns = {"uom": self.pick("EA", "KG", None), "is_active": self.pick(True, False, None)}
+            columns = {
+                "uom": self.pick("EA", "KG", None),
+                "is_active": self.pick(True, False, None),
+            }
             self.item_ids.append(self.item(spelling, self.pick(*categories), **columns))
         for code in CODES[:5] + UNSTORED_CODES[:2]:
             for _ in self.times(1, 3, 6):
@@ -69,7 +72,8 @@ class _OddWorld(World):
     def add_recipes(self):
         for code in CODES[:7] + UNSTORED_CODES[:3]:
             for _ in self.times(1, 2, 4):
-                needed = [(self.code(), self.pick(*QUANTITIES, "0.0015")) for _ in self.times(0, 2, 5)]
+                amounts = [*QUANTITIES, "0.0015"]
+                needed = [(self.code(), self.pick(*amounts)) for _ in self.times(0, 2, 5)]
                 self.recipe(code, *needed, recipe_yield=self.pick(1, 1, 3, 3, "7", -2, 0, None))
 
     def add_stored_document(self, number, doc_type, line_numbers, line_types):
@@ -99,13 +103,14 @@ class _OddWorld(World):
             self.add_stored_document(number, "ORDER", LINE_NUMBERS, [None])
         lines = []
         for _ in self.times(0, 1, 1, 2, 4, 9):
-            lines = self.pick(lines, *[[self.payload_line() for _ in self.times(0, 1, 2, 3, 4)]] * 5)
+            revised = [self.payload_line() for _ in self.times(0, 1, 2, 3, 4)]
+            lines = self.pick(lines, *[revised] * 5)
             self.order(
                 number,
                 *lines,
                 customer_account_code=self.pick("C1", "C1", "c1", None),
                 customer_name=self.pick("Nap & Co", 'The "寝具" Shop ' * 5, None),
-                status=self.pick("Open", "Open", "Open", "cancelled ", "Complete", "Completed", None),
+                status=self.pick(*["Open"] * 3, "cancelled ", "Complete", "Completed", None),
                 warehouse_code=self.pick(*WAREHOUSES),
                 due_date=self.pick("2025-02-01", "2025-02-01", "2024-09-08T10:00:00", "", None),
             )
@@ -125,7 +130,8 @@ class _OddWorld(World):
     def add_job(self, number):
         for _ in self.times(0, 0, 0, 0, 1, 1, 2):
             numbers = [*LINE_NUMBERS, *["0", "0 ", "00"] * 5]
-            self.add_stored_document(number, "WORKORDER", numbers, ["INPUT", "input ", "Output", None])
+            line_types = ["INPUT", "input ", "Output", None]
+            self.add_stored_document(number, "WORKORDER", numbers, line_types)
         for _ in self.times(0, 1, 1, 3):
             self.ack(number)
         for _ in self.times(0, 1, 1, 3):

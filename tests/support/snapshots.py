@@ -20,7 +20,8 @@ def published_tables(spark, data_dir, out_dir):
 def _by_name(data_dir, tables):
     """Count the rows, with each fresh id replaced by the code or number it stands for."""
     names = []
-    for table, rows, natural in zip(WAREHOUSE_TABLES, tables, ("code", "doc_number", "line_number")):
+    natural_keys = ("code", "doc_number", "line_number")
+    for table, rows, natural in zip(WAREHOUSE_TABLES, tables, natural_keys):
         ids, stored = [row["id"] for row in rows], {row["id"] for row in read_rows(data_dir, table)}
         assert len(set(ids)) == len(ids), f"{table} repeats an id"
         assert min(set(ids) - stored, default=2**63) > max(stored, default=0)
@@ -29,7 +30,8 @@ def _by_name(data_dir, tables):
     for table, rows, own in zip(WAREHOUSE_TABLES, tables, names):
         renames = {"id": own, "item_id": names[0], "document_id": names[1]}
         for row in rows:
-            cells = (renames.get(name, {}).get(row[name], row[name]) for name in TABLE_SCHEMAS[table])
+            columns = TABLE_SCHEMAS[table]
+            cells = (renames.get(name, {}).get(row[name], row[name]) for name in columns)
             counted[(table, *cells)] += 1
     return counted
 

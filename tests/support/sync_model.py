@@ -73,6 +73,10 @@ class SyncModel:
     def current(self, resource):
         return payload_model.current(resource, self.responses(resource))
 
+    def requested(self, resource, keys):
+        """The current payloads of some keys, or of all."""
+        return [each for key, each in self.current(resource).items() if keys is None or key in keys]
+
     def versions(self, resource):
         return payload_model.versions(resource, self.responses(resource))
 
@@ -90,27 +94,32 @@ class SyncModel:
         return [
             {"written_seq": None}
             | line
-            | {key_name: key, "item_key": fold(self.item_by_id.get(line["item_id"], {}).get("code"))}
+            | {key_name: key}
+            | {"item_key": fold(self.item_by_id.get(line["item_id"], {}).get("code"))}
             for key in keys
             for line in self.lines_of(key)
         ]
 
     def _new(self, table, values):
         self._last_id += 1
-        return dict.fromkeys(TABLE_SCHEMAS[table]) | {"id": self._last_id, "stored_id": None} | values
+        blank = dict.fromkeys([*TABLE_SCHEMAS[table], "stored_id"])
+        return blank | {"id": self._last_id} | values
 
     def _new_line(self, values):
         unworked = {"action_qty": Decimal(0), "completed": False}
         return self._new("document_detail", unworked | STAMP | values)
 
     def sync_items(self, keys=None):
-        payloads = [item for key, item in self.current("item").items() if keys is None or key in keys]
+        payloads = self.requested("item", keys)
         payloads.sort(key=lambda payload: (payload["fetched_at"], payload["seq"]))
         winners = {fold(payload["stock_code"]): payload for payload in payloads}
         for key in sorted(set(winners) - {None}):
             payload = winners[key]
             if not self.items[key]:
-                origin = {"formatted_code": payload["stock_code"], "erp_identification": payload["id"]}
+                origin = {
+                    "formatted_code": payload["stock_code"],
+                    "erp_identification": payload["id"],
+                }
                 self.items[key].append(self._new("master_item", origin | STAMP))
                 self.item_by_id[self._last_id] = self.items[key][0]
             for item in self.items[key]:
@@ -181,7 +190,7 @@ class SyncModel:
 
     def sync_orders(self, keys=None, with_items=True):
         """Sync the current orders, or some of them, and return them."""
-        orders = [each for key, each in self.current("order").items() if keys is None or key in keys]
+        orders = self.requested("order", keys)
         if with_items:
             self.sync_items({fold(line["stock_code"]) for each in orders for line in each["lines"]})
         for order in orders:
@@ -254,13 +263,18 @@ class SyncModel:
         product = self.item(job["stock_code"])
         if product and surely_absent(product["id"], {line["item_id"] for line in lines}):
             output = {"line_number": "0", "line_type": "OUTPUT", "to_location": warehouse}
-            lines.append(self._new_line(output | {"item_id": product["id"], "qty": job["quantity"]}))
+            made = {"item_id": product["id"], "qty": job["quantity"]}
+            lines.append(self._new_line(output | made))
         present = {line["item_id"] for line in lines}
         number = max({line_value(line) for line in lines} - {None}, default=0)
         for item, qty in sorted(needed, key=lambda need: need[0]["id"]):
             if surely_absent(item["id"], present):
                 number += 1
-                placed = {"line_number": str(number), "line_type": "INPUT", "from_location": warehouse}
+                placed = {
+                    "line_number": str(number),
+                    "line_type": "INPUT",
+                    "from_location": warehouse,
+                }
                 lines.append(self._new_line(placed | {"item_id": item["id"], "qty": qty}))
 
     def sync_jobs(self, jobs):

@@ -62,7 +62,8 @@ class World:
 
     def line(self, document_id, line_number, item_id, qty=1, action_qty=0, **columns):
         row = {"document_id": document_id, "line_number": line_number, "item_id": item_id}
-        return self._store("document_detail", row | {"qty": qty, "action_qty": action_qty} | columns)
+        quantities = {"qty": qty, "action_qty": action_qty}
+        return self._store("document_detail", row | quantities | columns)
 
     def response(self, table, key, body, http_status=200, at=None):
         """Land a response, by default a minute after the table's last. Returns its row."""

@@ -2,9 +2,10 @@
 
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import lookup, surely_absent_from
+from orderloom.operators.joins import lookup, present_in, surely_absent_from
 from orderloom.operators.responses import latest
 from tests.support.rows import assert_same_rows, rows_of, session_conf
 
@@ -15,34 +16,53 @@ def final_plan(frame, capsys):
     return capsys.readouterr().out.split("Initial Plan")[0]
 
 
+def stage_of_split_join(plan):
+    """The operators between a join that was split for skew and the shuffle after it."""
+    above, _ = plan.split("skew=true")
+    return above.split("Exchange")[-1]
+
+
 def test_surely_absent_is_not_in(spark):
     options = [1, 2, None]
     lists = [subset for size in range(4) for subset in combinations(options, size)]
     schema = "scope int, value int"
-    listed = spark.createDataFrame([(i, v) for i, each in enumerate(lists) for v in each * 2], schema)
+    entries = [(scope, value) for scope, each in enumerate(lists) for value in each * 2]
+    listed = spark.createDataFrame(entries, schema)
     rows = spark.createDataFrame([(i, v) for i in range(len(lists)) for v in options], schema)
     not_in = spark.sql(
-        "SELECT * FROM {rows} r WHERE value NOT IN (SELECT value FROM {listed} WHERE scope = r.scope)",
+        "SELECT * FROM {rows} r"
+        " WHERE value NOT IN (SELECT value FROM {listed} WHERE scope = r.scope)",
         rows=rows,
         listed=listed,
     )
     assert_same_rows(not_in, rows_of(surely_absent_from(rows, listed, "scope", "value")))
 
 
-def test_lookup_in_a_grouped_table_splits_the_hot_key(spark, as_on_a_cluster, capsys):
-    rows = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 2 = 0, 7, id) AS key", "uuid() AS text")
-    table = spark.range(2000).groupBy((F.col("id") % 1000).alias("key")).count()
-    tiny_limits = {
+@pytest.fixture
+def tiny_skew_limits(spark, as_on_a_cluster):
+    limits = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10KB",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10KB",
     }
-    with session_conf(spark, tiny_limits):
-        regrouped = lookup(rows, table, "key").groupBy("key").agg(F.max("text"), F.max("count"))
-        assert "skew=true" in final_plan(regrouped, capsys)
-        assert "skew=true" not in final_plan(rows.join(table, "key", "left"), capsys)
+    with session_conf(spark, limits):
+        yield
+
+
+@pytest.fixture
+def hot_rows(spark, tiny_skew_limits):
+    """Half of the rows have one key."""
+    columns = ("if(id % 2 = 0, 7, id) AS key", "sha(string(id)) AS fetched_at", "id AS seq")
+    return spark.range(0, 60_000, 1, 8).selectExpr(*columns)
+
+
+def test_lookup_in_a_grouped_table_splits_the_hot_key(spark, hot_rows, capsys):
+    table = spark.range(2000).groupBy((F.col("id") % 1000).alias("key")).count()
+    joined = lookup(hot_rows, table, "key")
+    regrouped = joined.groupBy("key").agg(F.max("fetched_at"), F.max("count"))
+    assert "partial_max" in stage_of_split_join(final_plan(regrouped, capsys))
+    assert "skew=true" not in final_plan(hot_rows.join(table, "key", "left"), capsys)
 
 
-def test_latest_keeps_one_row_per_task_before_the_shuffle(spark, capsys):
-    rows = spark.range(100).selectExpr("id % 3 AS call_key", "id AS seq", "id % 7 AS fetched_at")
-    before_shuffle = final_plan(latest(rows, "call_key"), capsys).split("Exchange")[-1]
-    assert "WindowGroupLimit" in before_shuffle
+def test_latest_does_not_gather_a_key_that_a_join_has_split(spark, hot_rows, capsys):
+    wanted = present_in(hot_rows, spark.range(1000).toDF("key"), "key")
+    assert "WindowGroupLimit" in stage_of_split_join(final_plan(latest(wanted, "key"), capsys))

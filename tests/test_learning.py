@@ -43,7 +43,8 @@ def test_held_out_categories_do_not_reach_the_model(spark, tmp_path):
         world.item(None, category if index % 5 else "SECRET", id=index, description=word)
     world.item(None, " ", id=50, description="MATTRESS")
     result = predict_item_category(spark, world.write(tmp_path))
-    assert set(values(result, "split", "category_key", "predicted_key", "predicted_manufactured")) == {
+    shown = ("split", "category_key", "predicted_key", "predicted_manufactured")
+    assert set(values(result, *shown)) == {
         ("train", "matt", "matt", True),
         ("train", "acc", "acc", False),
         ("test", "secret", "matt", True),

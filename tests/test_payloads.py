@@ -90,7 +90,8 @@ ORDER_BODIES = {
 @pytest.mark.parametrize("reason", ORDER_BODIES)
 def test_order_reasons(spark, reason):
     rows = parsed(spark, ORDER, [("SO1", body) for body in ORDER_BODIES[reason]])
-    assert {row["body"]: row["reason"] for row in rows} == dict.fromkeys(ORDER_BODIES[reason], reason)
+    found = {row["body"]: row["reason"] for row in rows}
+    assert found == dict.fromkeys(ORDER_BODIES[reason], reason)
 
 
 @pytest.mark.parametrize(
@@ -141,7 +142,8 @@ def random_body(chance, resource):
         payload[array] = chance.choice([lines] * 8 + [[chance.choice(anything)], *anything[:3]])
     text = json.dumps({root: payload} if root else {"wrapper": payload[array]})
     at = chance.randrange(len(text))
-    damaged = [text[:at], text[:at] + text[at + 1 :], text[:at] + chance.choice('{}[],:"') + text[at:]]
+    stray = chance.choice('{}[],:"')
+    damaged = [text[:at], text[:at] + text[at + 1 :], text[:at] + stray + text[at:]]
     return chance.choice([text] * 9 + damaged)
 
 

@@ -22,7 +22,8 @@ def tangled_dir(tmp_path_factory):
         for index, code in enumerate(codes[:7]):
             allowed = codes if graph % 2 else codes[index + 1 :]
             picked = chance.choices([*allowed, None], k=chance.randrange(4))
-            lines = [(name and name.lower(), chance.choice([1, 2, 0.25, 0, None])) for name in picked]
+            amounts = [1, 2, 0.25, 0, None]
+            lines = [(name and name.lower(), chance.choice(amounts)) for name in picked]
             world.recipe(code, *lines, recipe_yield=chance.choice([1, 1, 3, None]))
             world.item(code, is_active=chance.choice([True, False, None]))
             world.job(f"J{code}", code, chance.choice([2.5, None]), active=chance.random() < 0.7)
@@ -103,6 +104,7 @@ def test_impact_equals_a_search_from_each_product(spark, graph_dir):
         while frontier:
             frontier = {code for above in frontier for code in links.get(above, ())} - seen
             seen, depth = seen | frontier, depth + 1
-            inactive = [code for code in frontier if (model.item(code) or {}).get("is_active") is False]
+            items = {code: model.item(code) or {} for code in frontier}
+            inactive = [code for code, item in items.items() if item.get("is_active") is False]
             expected += [load | {"component_key": code, "depth": depth} for code in inactive]
     assert_same_rows(recipes.inactive_component_impact(spark, graph_dir), expected)

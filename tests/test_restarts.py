@@ -6,6 +6,7 @@ from datetime import datetime
 import pytest
 
 from orderloom import TableStore
+from orderloom.plans.maintenance import publish_snapshot
 from orderloom.plans.production import order_fulfilment_progress
 from orderloom.plans.sync.items import sync_items
 from orderloom.plans.sync.orders import sync_order_headers
@@ -16,6 +17,7 @@ from orderloom.settings import DEFAULTS
 from tests.support.crashes import crash_at_commit
 from tests.support.payload_model import fold
 from tests.support.rows import assert_same_rows, rows_of, values
+from tests.support.snapshots import assert_published
 from tests.support.sync_model import SyncModel
 from tests.support.world import World, order_line
 
@@ -98,3 +100,22 @@ def test_jobs_read_what_was_published_into_their_input_folder(spark, tmp_path):
     for _ in range(2):
         assert values(sync_order_headers(spark, folder, folder), "id", "stored_id") == [(1, None)]
     assert values(order_fulfilment_progress(spark, folder), "doc_number") == [("SO1",)]
+
+
+def test_a_poll_that_only_adds_documents_keeps_the_published_files(spark, tmp_path):
+    world = World()
+    world.line(world.header("SO1"), "1", world.item("BED", "MATT"))
+    world.report("SO1", "SO2")
+    world.order("SO2", order_line(1, "BED"), order_line(2, "BED"))
+    world.ack("SO2_1")
+    world.job("SO2_1", "BED")
+    world.recipe("BED")
+    data_dir, out_dir = world.write(tmp_path / "in"), str(tmp_path / "out")
+    publish_snapshot(spark, data_dir, out_dir)
+    before = TableStore(spark, out_dir)
+    sync_new_orders(spark, data_dir, out_dir)
+    for table in WAREHOUSE_TABLES:
+        assert TableStore(spark, out_dir).folders(table)[:-1] == before.folders(table)
+    model = SyncModel(data_dir)
+    model.sync_acknowledged(model.jobs_for(model.sync_orders(model.discover())))
+    assert_published(spark, data_dir, out_dir, model.tables())

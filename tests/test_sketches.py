@@ -55,7 +55,8 @@ def assert_quantiles_hold(spark, data_dir):
     assert values(result, "item_id", "line_kind") == sorted(groups)
     for row in rows_of(result):
         found = [line["qty"] for line in groups[row["item_id"], row["line_kind"]]]
-        assert (row["line_count"], row["min_qty"], row["max_qty"]) == (len(found), min(found), max(found))
+        assert row["line_count"] == len(found)
+        assert (row["min_qty"], row["max_qty"]) == (min(found), max(found))
         for name, share in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99)):
             assert row[name] in found
             assert sum(qty < row[name] for qty in found) <= (share + 0.005) * len(found)
@@ -79,7 +80,8 @@ def test_quantiles_of_every_group_size_and_of_huge_quantities(spark, tmp_path):
 def assert_hot_keys_hold(spark, data_dir):
     found = grouped(rows_of(sketches.approx_hot_request_keys(spark, data_dir)), "resource")
     for resource in ("item", "recipe"):
-        keys = {row["seq"]: row["request_key"] for row in read_rows(data_dir, f"{resource}_responses")}
+        responses = read_rows(data_dir, f"{resource}_responses")
+        keys = {row["seq"]: row["request_key"] for row in responses}
         calls = Counter(fold(key) for key in keys.values() if key is not None)
         hot = {key for key, count in calls.items() if count * 100 >= calls.total()}
         assert hot <= {row["call_key"] for row in found[resource]}

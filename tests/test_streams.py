@@ -26,7 +26,8 @@ class Landing:
     """An input folder in which some of a world's tables arrive file by file, in random order."""
 
     def __init__(self, world, folder, tables, files=3):
-        self.data_dir, self.out_dir = world.write(folder / "in", without=tables), str(folder / "out")
+        self.data_dir = world.write(folder / "in", without=tables)
+        self.out_dir = str(folder / "out")
         self._parts = [{} for _ in range(files)]
         for table in tables:
             Path(f"{self.data_dir}/{table}.parquet").mkdir()
@@ -57,12 +58,6 @@ class Landing:
         self.land(2)
         return self.run(spark, job)
 
-    def run_with_restarts(self, spark, job):
-        for index in range(len(self._parts)):
-            self.land(index)
-            self.run(spark, job)
-        return self.run(spark, job)
-
 
 @pytest.fixture
 def landing(tmp_path):
@@ -90,14 +85,14 @@ def test_crashes_lose_and_double_nothing(spark, odd_dir, landing, job, tables):
 
 
 def test_each_new_order_is_emitted_once(spark, landing, model):
-    result = landing("report_responses").run_with_restarts(spark, emitters.stream_new_orders)
+    result = landing("report_responses").run_with_crashes(spark, emitters.stream_new_orders)
     assert values(result, "order_key") == sorted((key,) for key in model.discover())
     pages = {page["seq"]: page["lines"] for page in model.versions("report")}
     assert all({"reference": row["reference"]} in pages[row["seq"]] for row in rows_of(result))
 
 
 def test_each_distinct_job_is_emitted_once(spark, landing, model):
-    result = landing("order_responses").run_with_restarts(spark, emitters.stream_job_outbox)
+    result = landing("order_responses").run_with_crashes(spark, emitters.stream_job_outbox)
     proposals = {
         (
             f"{order['key']}_{'' if line['line_no'] is None else line['line_no']}",

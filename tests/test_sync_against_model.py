@@ -99,7 +99,8 @@ def polled(model, keys):
     order_lines = {key: len(model.lines_of(key)) for key in keys}
     model.sync_acknowledged(jobs)
     accepted, read_back = model.acknowledged(jobs), set(model.current("job"))
-    fetched = {each["key"]: each for each in payload_model.successful("order", model.responses("order"))}
+    responses = payload_model.successful("order", model.responses("order"))
+    fetched = {response["key"]: response for response in responses}
     by_order = grouped(jobs, "order_key")
     for key in keys:
         if key not in fetched:

@@ -16,7 +16,8 @@ from tests.support.world import World, order_line
 @pytest.fixture
 def run(spark, odd_dir, tmp_path):
     """Runs a job on the odd tables, and returns its rows and its store."""
-    return lambda job: (rows_of(job(spark, odd_dir, str(tmp_path))), TableStore(spark, str(tmp_path)))
+    out_dir = str(tmp_path)
+    return lambda job: (rows_of(job(spark, odd_dir, out_dir)), TableStore(spark, out_dir))
 
 
 def test_every_successful_response_is_either_valid_or_quarantined(run, odd_dir):
@@ -55,7 +56,8 @@ def test_routes_are_written_apart(spark, run, tmp_path):
 
 def test_retry_lists(run):
     episodes, store = run(monitoring.fetch_retry_episodes)
-    assert_same_rows(store.read("keys_to_retry"), [row for row in episodes if not row["recovered_at"]])
+    failing = [episode for episode in episodes if not episode["recovered_at"]]
+    assert_same_rows(store.read("keys_to_retry"), failing)
     missing, store = run(audits.missing_work_orders)
     assert_same_rows(store.read("jobs_to_retry"), {row["job_key"]: row for row in missing}.values())
 
