@@ -4,6 +4,7 @@ The ERP quotes numbers and flags as it pleases, so a value is first taken as tex
 converted. A conversion that fails gives null, never an error.
 """
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -15,23 +16,19 @@ _DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = _DATE + r"T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
 
 
-class Field:
+class Field(ABC):
     """A field type. ``raw_type`` is what the JSON parser is asked to deliver."""
 
     raw_type = "string"
 
+    @abstractmethod
     def read(self, raw: Column) -> Column:
         """The typed value, or null."""
-        raise NotImplementedError
 
     def is_given(self, raw: Column) -> Column:
-        """Whether the payload holds a value at all."""
+        """Whether the payload holds a value at all. One that then reads as null is unreadable."""
         return raw.isNotNull()
 
-    def is_unreadable(self, raw: Column) -> Column:
-        """Whether the payload holds a value that is not of this type."""
-        return self.is_given(raw) & self.read(raw).isNull()
-
 
 @dataclass(frozen=True)
 class Text(Field):

@@ -4,11 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.rules import is_successful, job_quantity
-from orderloom.functions.text import cut, fold, job_number
-from orderloom.operators.documents import lines_of
+from orderloom.functions.text import cut, fold, job_number, matches
+from orderloom.operators.documents import document_index, lines_of, stored_order_lines
 from orderloom.operators.items import manufactured_lines
+from orderloom.operators.joins import absent_from, lookup
 from orderloom.operators.payloads import has_lines
 from orderloom.operators.responses import of_latest, without_copies
+from orderloom.schemas import RELEASED
 from orderloom.settings import Settings
 
 # The widths of a job's text fields in the ERP.
@@ -77,6 +79,20 @@ def _job_body(settings: Settings) -> Column:
     return F.to_json(F.struct(job.alias("job")), {"ignoreNullFields": "true"})
 
 
+def lines_without_work_order(
+    headers: DataFrame, lines: DataFrame, items: DataFrame, settings: Settings
+) -> DataFrame:
+    """The released manufactured order lines whose job has no document, or one without lines.
+
+    Each has its ``job_key``, and the ``work_order_id`` of that empty document if there is one.
+    """
+    released = stored_order_lines(headers.where(matches("status", RELEASED)), lines)
+    made = manufactured_lines(released, items, settings).drop("document_id")
+    traced = lookup(made, document_index(headers, "job_key"), "job_key")
+    missing = absent_from(traced, lines, "document_id")
+    return missing.withColumnRenamed("document_id", "work_order_id")
+
+
 def with_job_key(outbox: DataFrame) -> DataFrame:
     """Add ``job_key``, the folded job number."""
     return outbox.withColumn("job_key", fold("job_no"))

@@ -11,7 +11,6 @@ that is null if it is valid. The reason is the first of these that applies:
 * the name of a rule of the resource.
 """
 
-from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.common import any_of, first_true
 from orderloom.functions.fields import Field, Text
 from orderloom.functions.rules import is_successful
+from orderloom.functions.text import cut
 from orderloom.operators.responses import latest, without_copies
 from orderloom.resources import Resource
 
@@ -33,14 +33,11 @@ _END_MARK = "_orderloom_end_of_body"
 
 def parse(responses: DataFrame, resource: Resource) -> DataFrame:
     """Add the typed payload and its ``reason`` to every response. No body can fail the job."""
-    envelope, root, payload, checked = _parse_steps(resource)
-    staged = (
-        responses.withColumn("_envelope", envelope)
-        .withColumn("_root", root)
-        .withColumn("_payload", payload)
-    )
+    staged = responses
+    for name, column in _parse_steps(resource).items():
+        staged = staged.withColumn(name, column)
     # No filter is pushed through a generator, so later filters cannot repeat the parse.
-    return staged.select(*responses.columns, F.inline(F.array(checked)))
+    return staged.select(*responses.columns, F.inline(F.array("_checked")))
 
 
 def parse_all(responses: DataFrame, resource: Resource) -> DataFrame:
@@ -135,80 +132,82 @@ def _typed(resource: Resource, root: Column) -> Column:
     return F.struct(*columns)
 
 
-def _any_field(
-    resource: Resource,
-    root: Column,
-    applies: Callable[[Field], bool],
-    test: Callable[[Field, Column], Column],
-) -> Column:
-    """Whether ``test`` holds for a field that it applies to, in the root or on any line."""
+def _texts(fields: dict[str, Field]) -> dict[str, Text]:
+    return {name: field for name, field in fields.items() if isinstance(field, Text)}
 
-    def tests(fields: dict[str, Field], raw: Column) -> Column:
-        return any_of(test(field, raw[name]) for name, field in fields.items() if applies(field))
 
-    found = tests(resource.fields, root)
-    if any(map(applies, resource.line_fields.values())):
-        found |= F.exists(root[resource.array], lambda line: tests(resource.line_fields, line))
-    return found
+def _faults(resource: Resource, root: Column, payload: Column) -> Column:
+    """An array of fault flags: one struct for the root object, and one for each line."""
 
+    def flags(fields: dict[str, Field], raw: Column, typed: Column) -> Column:
+        texts = _texts(fields)
+        converted = [name for name in fields if name not in texts]
+        unreadable = (fields[name].is_given(raw[name]) & typed[name].isNull() for name in converted)
+        too_long = (text.is_too_long(raw[name]) for name, text in texts.items() if text.must_fit)
+        return F.struct(
+            raw.isNull().alias("no_object"),
+            any_of(unreadable).alias("unreadable"),
+            any_of(cut(raw[name], 1).isin("{", "[") for name in texts).alias("bracketed"),
+            any_of(too_long).alias("too_long"),
+        )
 
-def _is_text(field: Field) -> bool:
-    return isinstance(field, Text)
+    of_root = F.array(flags(resource.fields, root, payload))
+    if not resource.array:
+        return of_root
+    of_lines = F.zip_with(
+        root[resource.array],
+        payload["lines"],
+        lambda raw, typed: flags(resource.line_fields, raw, typed),
+    )
+    return F.concat(of_root, F.coalesce(of_lines, F.array()))
 
 
-def _has_nested_text(resource: Resource, root: Column) -> Column:
-    """Whether a text field holds an object or array.
+def _has_nested_text(resource: Resource) -> Column:
+    """Whether a text field holds an object or array, found by parsing ``body`` again with types.
 
-    Spark hands those over as their JSON text, so the rare body with text that opens with a
-    bracket is parsed again, keeping the JSON types.
+    The first parse hands those over as their JSON text, so this is asked only of the rare body
+    with text that opens with a bracket.
     """
-    suspect = _any_field(
-        resource, root, _is_text, lambda _, raw: raw.startswith("{") | raw.startswith("[")
-    )
 
-    def is_nested(_: Field, value: Column) -> Column:
-        return F.schema_of_variant(value).rlike("^(OBJECT|ARRAY)")
+    def nested(fields: dict[str, Field], raw: Column) -> Column:
+        types = (F.schema_of_variant(raw[name]) for name in _texts(fields))
+        return any_of(json_type.rlike("^(OBJECT|ARRAY)") for json_type in types)
 
-    with_types = F.array(_envelope(_body_type(resource, "variant")))
-    confirmed = F.exists(
-        with_types, lambda body: _any_field(resource, _root(resource, body), _is_text, is_nested)
-    )
-    return F.when(suspect, confirmed)
+    def anywhere(envelope: Column) -> Column:
+        root = _root(resource, envelope)
+        found = nested(resource.fields, root)
+        if resource.array:
+            found |= F.exists(root[resource.array], lambda line: nested(resource.line_fields, line))
+        return found
 
+    return F.exists(F.array(_envelope(_body_type(resource, "variant"))), anywhere)
 
-def _reason(resource: Resource, envelope: Column, root: Column, payload: Column) -> Column:
-    unparsed = ~_is_whole(envelope)
-    bad_shape = unparsed | root.isNull()
-    if resource.array:
-        bad_shape |= F.exists(root[resource.array], lambda line: line.isNull())
-    unreadable = _any_field(
-        resource,
-        root,
-        lambda field: not _is_text(field),
-        lambda field, raw: field.is_unreadable(raw),
-    )
-    too_long = _any_field(
-        resource, root, lambda field: _is_text(field) and field.must_fit, Text.is_too_long
-    )
+
+def _reason(resource: Resource, envelope: Column, payload: Column, faults: Column) -> Column:
+    def flagged(name: str) -> Column:
+        return F.array_contains(faults[name], True)
+
+    unparsed, too_long = ~_is_whole(envelope), flagged("too_long")
     if resource.key_width:
         too_long |= Text(resource.key_width).is_too_long(F.col("request_key"))
     return first_true(
         no_key=F.isnull("request_key") if resource.root else F.lit(False),
         malformed=F.when(unparsed, ~is_well_formed()),
-        bad_shape=bad_shape,
-        bad_value=unreadable | _has_nested_text(resource, root),
+        bad_shape=unparsed | flagged("no_object"),
+        bad_value=flagged("unreadable") | F.when(flagged("bracketed"), _has_nested_text(resource)),
         too_long=too_long,
         **{name: is_broken(payload) for name, is_broken in resource.rules.items()},
     )
 
 
 @cache
-def _parse_steps(resource: Resource) -> tuple[Column, Column, Column, Column]:
-    """The expressions of ``parse``, each reading the columns made by those before it."""
-    envelope, root, payload = F.col("_envelope"), F.col("_root"), F.col("_payload")
-    return (
-        _envelope(_body_type(resource)),
-        _root(resource, envelope),
-        _typed(resource, root),
-        payload.withField("reason", _reason(resource, envelope, root, payload)),
-    )
+def _parse_steps(resource: Resource) -> dict[str, Column]:
+    """The columns that ``parse`` adds in turn, each computed from those before it."""
+    envelope, root, payload, faults = map(F.col, ("_envelope", "_root", "_payload", "_faults"))
+    return {
+        "_envelope": _envelope(_body_type(resource)),
+        "_root": _root(resource, envelope),
+        "_payload": _typed(resource, root),
+        "_faults": _faults(resource, root, payload),
+        "_checked": payload.withField("reason", _reason(resource, envelope, payload, faults)),
+    }

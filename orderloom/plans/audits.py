@@ -7,16 +7,16 @@ from orderloom.functions.common import all_true, first_true
 from orderloom.functions.rules import is_manufactured, is_successful
 from orderloom.functions.text import fold, matches
 from orderloom.operators.documents import (
-    document_index,
     documents_of_type,
     stored_order_lines,
     with_line_no,
     with_number_key,
 )
-from orderloom.operators.items import item_catalog, item_values, manufactured_lines, with_item_key
+from orderloom.operators.items import item_catalog, item_values, with_item_key
 from orderloom.operators.joins import absent_from, lookup, mark_present, union_all
 from orderloom.operators.near_codes import one_edit_neighbours
 from orderloom.operators.order_lines import LINE_KEY
+from orderloom.operators.outbox import lines_without_work_order
 from orderloom.operators.payloads import explode_lines
 from orderloom.operators.work_order_lines import with_product_key
 from orderloom.resources import ITEM, JOB, JOB_PUT, ORDER, RECIPE
@@ -83,12 +83,7 @@ def missing_work_orders(
     Their job numbers are written to ``jobs_to_retry``.
     """
     inputs = Inputs(spark, data_dir)
-    headers, lines = inputs.headers, inputs.lines
-    released = stored_order_lines(headers.where(matches("status", RELEASED)), lines)
-    made = manufactured_lines(released, inputs.items, settings).drop("document_id")
-    traced = lookup(made, document_index(headers, "job_key"), "job_key")
-    missing = absent_from(traced, lines, "document_id")
-
+    missing = lines_without_work_order(inputs.headers, inputs.lines, inputs.items, settings)
     acks = (
         inputs.responses(JOB_PUT)
         .groupBy(F.col("call_key").alias("job_key"))
@@ -110,7 +105,7 @@ def missing_work_orders(
             "line_id",
             "doc_number",
             "job_key",
-            F.col("document_id").alias("work_order_id"),
+            "work_order_id",
             "item_id",
             "qty",
             cause.alias("cause"),

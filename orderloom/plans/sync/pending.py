@@ -37,6 +37,11 @@ class PendingTable:
             return last_stored_id
         return max(last_stored_id, highest_id(*(rows.select("id") for rows in self.written)))
 
+    @property
+    def has_changed(self) -> bool:
+        """Whether the run has done anything to the table."""
+        return self._rewritten or bool(self.written)
+
     def has_only_grown(self) -> bool:
         """Whether the table is just ``before`` and ``written``, as every subject was new."""
         revisited = (subjects.where("NOT is_new") for subjects in self._subjects)

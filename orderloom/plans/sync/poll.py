@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.functions.text import fold
-from orderloom.operators.joins import union_all
+from orderloom.operators.joins import mark_present, union_all
+from orderloom.operators.outbox import lines_without_work_order
 from orderloom.operators.requests import requests_for
 from orderloom.plans.sync import steps
 from orderloom.plans.sync.results import order_outcomes, poll_summary, synced_lines
@@ -79,14 +80,37 @@ def sync_orders_to_work_orders(
     line of the work orders reached; ``stored_id`` is null on inserted lines.
     """
     run = SyncRun.open(spark, data_dir, out_dir, "cascade", settings, keys, erp=erp)
-    jobs = steps.create_jobs(run, steps.sync_orders(run, run.requests(keys)))
-    synced = steps.sync_jobs(run, steps.accepted_jobs(steps.send_jobs(run, jobs)))
+    synced = steps.sync_jobs_of(run, steps.sync_orders(run, run.requests(keys)))
     run.publish()
     identity = ("job_key", "stored_id", "line_number", "line_type", "item_key")
     lines = synced_lines(run, synced.lines, synced.documents, "job_key")
     return lines.select(*identity, "qty", "action_qty", "uom", "from_location", "to_location")
 
 
+def repair_missing_work_orders(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    erp: LiveErp | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Take the released orders that lack a work order through the cascade again.
+
+    A poll never revisits a stored order, so this is what retries a job that the ERP refused or that
+    could not be read back. Returns the lines that lacked one, and whether they still do.
+    """
+    run = SyncRun.open(spark, data_dir, out_dir, "repair", settings, erp=erp)
+
+    def missing_now() -> DataFrame:
+        return lines_without_work_order(run.headers.rows, run.lines.rows, run.items.rows, settings)
+
+    missing = run.save(missing_now().select("line_id", "doc_number", "job_key"), "lines_to_repair")
+    steps.sync_jobs_of(run, steps.sync_orders(run, requests_for(missing, "doc_number")))
+    run.publish()
+    return mark_present(missing, missing_now(), "line_id", "still_missing")
+
+
 def resume_stopped_sync(
     spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -170,13 +170,15 @@ class SyncRun:
 
     def _publish(self, commit: str, outputs: Tables, trail: Tables) -> None:
         replace, append = dict(outputs), dict(trail)
-        for name, table in self._tables.items():
+        # A snapshot holds all of the run's tables, but a run that only reads them makes none.
+        snapshot = self._tables if any(each.has_changed for each in self._tables.values()) else {}
+        for name, table in snapshot.items():
             if not (self._can_append_to(name) and table.has_only_grown()):
                 replace[name] = table.rows
             elif table.written:
                 append[name] = union_all(table.written)
         self.store.commit(commit, replace, append)
-        for name, table in self._tables.items():
+        for name, table in snapshot.items():
             table.rows = self.store.read(name, commit)
 
     def _can_append_to(self, table: str) -> bool:

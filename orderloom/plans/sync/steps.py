@@ -172,3 +172,8 @@ def sync_jobs(run: SyncRun, requests: DataFrame | None) -> SyncedJobs:
     )
     replace_lines(run, documents, lines)
     return SyncedJobs(jobs, documents, components, lines)
+
+
+def sync_jobs_of(run: SyncRun, orders: SyncedOrders) -> SyncedJobs:
+    """Create and send the orders' jobs, and sync the work orders of those the ERP accepts."""
+    return sync_jobs(run, accepted_jobs(send_jobs(run, create_jobs(run, orders))))

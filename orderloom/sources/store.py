@@ -57,6 +57,19 @@ class TableStore:
         """A table's latest version, or ``default`` if it was never committed."""
         return self.read(table) if self.folders(table) else default
 
+    def unused_folders(self, keep_commits: int = 2) -> list[str]:
+        """The table folders that none of the last commits lists, for a retention job to remove.
+
+        Ask only while nothing is writing: a folder being written is not listed by a commit yet.
+        """
+        recent = self.commits[-max(1, keep_commits) :]
+        unused = []
+        for table in self._manifest():
+            used = {folder for commit in recent for folder in self.folders(table, commit)}
+            names = Folder(self.spark, f"{self.root}/{table}").names()
+            unused += sorted({f"{self.root}/{table}/{name}" for name in names} - used)
+        return unused
+
     def stage(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write rows to a new folder, which stays invisible unless a commit lists it."""
         folder = f"{table}/{uuid4().hex}"

@@ -38,8 +38,7 @@ def stream_poll_sync(
         run = SyncRun(job.inputs, job.store, commit, pace.settings_for_batch(settings))
         run.log(response_log_entries(batch, REPORT))
         requests = requests_for(steps.discover(run, batch), "reference")
-        jobs = steps.create_jobs(run, steps.sync_orders(run, requests, with_items=False))
-        steps.sync_jobs(run, steps.accepted_jobs(steps.send_jobs(run, jobs)))
+        steps.sync_jobs_of(run, steps.sync_orders(run, requests, with_items=False))
         run.publish()
 
     job.for_each_batch(job.responses(REPORT), apply)

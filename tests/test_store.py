@@ -1,14 +1,17 @@
 """Commits are all or nothing, and never touch what is already written."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from orderloom import TableStore
+from orderloom.concurrency import concurrently
 from orderloom.plans.maintenance import publish_snapshot, read_documents
-from orderloom.sources.scratch import materialize, scratch_path
+from orderloom.sources.scratch import materialize, scratch_path, temporary_scratch
 from tests.support.rows import values
 from tests.support.world import World
 
@@ -30,6 +33,8 @@ def test_replace_append_and_earlier_versions(spark, tmp_path):
     assert ids(reopened.read("log")) == [0, 5]
     assert ids(reopened.read_appended("log", "two")) == [5]
     assert ids(reopened.read("state", "one")) == ids(being_read) == [0]
+    assert reopened.unused_folders(keep_commits=2) == []
+    assert reopened.unused_folders(keep_commits=1) == reopened.folders("state", "one")
 
 
 def test_a_commit_that_fails_halfway_changes_nothing(spark, tmp_path):
@@ -69,6 +74,19 @@ def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
     assert spark.sparkContext.getCheckpointDir().removeprefix("file:") in file
 
 
+def test_temporary_scratch_removes_only_what_was_made_inside(spark):
+    def written():
+        (file,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
+        return Path(urlparse(file).path)
+
+    before = written()
+    with temporary_scratch(spark):
+        inside = concurrently(spark, written, written)
+        assert all(file.exists() for file in inside)
+    assert not any(file.exists() for file in inside)
+    assert before.exists() and written().exists()
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

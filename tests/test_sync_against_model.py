@@ -14,7 +14,7 @@ from tests.support.odd_world import odd_world
 from tests.support.payload_model import fold
 from tests.support.rows import assert_same_rows, grouped, read_rows, rows_of, values
 from tests.support.snapshots import assert_published
-from tests.support.sync_model import SyncModel
+from tests.support.sync_model import SyncModel, is_made
 
 
 @pytest.fixture
@@ -141,6 +141,27 @@ def test_poll_of_known_orders_too_without_broadcasts(spark, odd_dir, tmp_path):
     assert_published(spark, odd_dir, tmp_path, model.tables())
 
 
+def test_repair_of_missing_work_orders(spark, data_dir, model, tmp_path):
+    def missing():
+        return {
+            line["id"]: {"line_id": line["id"], "doc_number": header["doc_number"], "job_key": key}
+            for header in model.tables()[1]
+            if (fold(header["doc_type"]), fold(header["status"])) == ("order", "released")
+            for line in model.lines[header["id"]]
+            for key in [fold(f"{header['doc_number'] or ''}_{line['line_number'] or ''}")]
+            if is_made(model.item_by_id.get(line["item_id"])) and not model.lines_of(key)
+        }
+
+    result = poll.repair_missing_work_orders(spark, data_dir, str(tmp_path))
+    before = missing()
+    numbers = {fold(line["doc_number"]) for line in before.values()}
+    model.sync_acknowledged(model.jobs_for(model.sync_orders(numbers)))
+    after = missing()
+    assert set(before) - set(after)
+    assert_same_rows(result, [row | {"still_missing": at in after} for at, row in before.items()])
+    assert_published(spark, data_dir, tmp_path, model.tables())
+
+
 def assert_replay_matches(spark, data_dir, out_dir):
     result = backfill.replay_order_history(spark, data_dir, str(out_dir))
     model = SyncModel(data_dir)
