@@ -4,6 +4,7 @@ Every loop here runs until nothing changes, with no limit on depth. Each pass is
 shared storage, so plans do not grow and a lost executor costs one pass at most.
 """
 
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -94,18 +95,15 @@ def dependents(links: DataFrame, components: DataFrame) -> DataFrame:
     ``depth`` is the number of links on the shortest chain.
     """
     upward = links.select(F.col(COMPONENT).alias("via"), PRODUCT)
-    frontier = present_in(links, components, COMPONENT).select(COMPONENT, PRODUCT)
-    found = []
-    while True:
-        others = frontier.where(F.col(COMPONENT) != F.col(PRODUCT))
-        reached = materialize(others.withColumn("depth", F.lit(len(found) + 1)))
-        found.append(reached)
-        if reached.isEmpty():
-            return union_all(found)
-        starts = reached.select(COMPONENT, F.col(PRODUCT).alias("via"))
-        step = lookup(starts, upward, "via", "inner")
-        pairs = step.select(COMPONENT, PRODUCT).distinct()
-        frontier = pairs.join(union_all(found), [COMPONENT, PRODUCT], "left_anti")
+    reached = present_in(links, components, COMPONENT).withColumn("depth", F.lit(1))
+    for depth in count(1):
+        others = reached.where(F.col(COMPONENT) != F.col(PRODUCT))
+        found = materialize(others.groupBy(COMPONENT, PRODUCT).agg(F.min("depth").alias("depth")))
+        frontier = found.where(F.col("depth") == depth).withColumnRenamed(PRODUCT, "via")
+        if frontier.isEmpty():
+            return found
+        step = lookup(frontier, upward, "via", "inner").withColumn("depth", F.col("depth") + 1)
+        reached = found.unionByName(step.drop("via"))
 
 
 def loop_groups(links: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.rules import route
 from orderloom.functions.text import ColumnOrName, fold
-from orderloom.operators.joins import lookup, replace_rows, unpartitioned
+from orderloom.operators.joins import lookup, present_in, unpartitioned
 
 RESPONSE_ORDER = ("fetched_at", "seq")
 
@@ -50,18 +50,22 @@ def of_latest(value: ColumnOrName, where: Column | None = None) -> Column:
     return F.max_by(value, position if where is None else F.when(where, position))
 
 
-def newer_than(applied: DataFrame | None, rows: DataFrame, key: str) -> DataFrame:
-    """The rows that come after the response already ``applied`` for their key, if there is one."""
-    if applied is None:
-        return rows
-    position = F.struct(*RESPONSE_ORDER)
-    compared = lookup(rows, applied.select(key, position.alias("_applied")), key)
-    return compared.where(F.isnull("_applied") | (position > F.col("_applied"))).drop("_applied")
+def positions(rows: DataFrame, key: str) -> DataFrame:
+    """Just the key of each row and its place in response order."""
+    return rows.select(key, *RESPONSE_ORDER)
+
 
+def latest_unless_overtaken(rows: DataFrame, applied: DataFrame | None, key: str) -> DataFrame:
+    """Each key's latest row, unless that or a later one is among the ``applied`` positions.
 
-def with_applied(applied: DataFrame | None, rows: DataFrame, key: str) -> DataFrame:
-    """The ``applied`` positions once some newer rows, one per key, are applied too."""
-    return replace_rows(applied, rows.select(key, *RESPONSE_ORDER), key)
+    The rows are read twice, so that only the positions of their keys are shuffled.
+    """
+    if applied is None:
+        return latest(rows, key)
+    rivals = positions(present_in(applied, rows, key), key).withColumn("_applied", F.lit(True))
+    order = [F.desc(name) for name in (*RESPONSE_ORDER, "_applied")]
+    winners = first_of_each(rows.unionByName(rivals, allowMissingColumns=True), [key], order)
+    return winners.where("_applied IS NULL").drop("_applied")
 
 
 def mark_current(successful: DataFrame) -> DataFrame:

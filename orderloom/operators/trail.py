@@ -12,7 +12,7 @@ from orderloom.operators.responses import without_copies
 from orderloom.resources import JOB_PUT, ORDER, Resource
 from orderloom.schemas import PAYLOAD_LOG, REJECT_SCHEMA, REJECTS, conform
 from orderloom.settings import Settings
-from orderloom.sources.store import Tables, TableStore
+from orderloom.sources.store import TableStore
 
 JOB_REQUEST_LABEL = "job_request"
 UNRESOLVED_ITEM = "unresolved_item"
@@ -63,7 +63,7 @@ def not_yet_recorded(entries: DataFrame, recorded: DataFrame | None) -> DataFram
 
 def unrecorded_trail(
     store: TableStore, log: Sequence[DataFrame], rejects: Sequence[DataFrame]
-) -> Tables:
+) -> dict[str, DataFrame]:
     """What to append to a store's payload log and rejects, so that no response is in them twice."""
     return {
         table: not_yet_recorded(union_all(parts), store.get(table))

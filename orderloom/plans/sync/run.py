@@ -19,8 +19,6 @@ from orderloom.sources.erp import LiveErp
 from orderloom.sources.inputs import Inputs
 from orderloom.sources.store import Tables, TableStore
 
-# A table is rewritten whole, which compacts it, once this many runs have appended to it.
-MAX_FOLDERS_PER_TABLE = 200
 _DONE = "done"
 
 
@@ -28,6 +26,14 @@ class UnfinishedRunError(RuntimeError):
     """An earlier run has published part of its work and must be finished first."""
 
 
+def require_no_unfinished_run(store: TableStore) -> None:
+    """Refuse a store in which a run has commits, named ``<run>.<step>``, but not its last one."""
+    steps = [commit.rsplit(".", 1) for commit in store.commits if "." in commit]
+    unfinished = {run for run, _ in steps} - {run for run, step in steps if step == _DONE}
+    if unfinished:
+        raise UnfinishedRunError(f"Start {min(unfinished)} again, with its run time, first")
+
+
 def run_id(job: str, settings: Settings, *options: object) -> str:
     """The name of a run. Starting a job with the same settings and options resumes that run."""
     digest = hashlib.sha256(repr((settings, options)).encode()).hexdigest()[:8]
@@ -88,14 +94,12 @@ class SyncRun:
         return cls(inputs, store, run_id(job, settings, *options), settings, tables=tables, erp=erp)
 
     def _earlier_commits(self) -> list[str]:
-        """The store's commits from before this run. A run names its own ``<run>.<step>``."""
+        """The store's commits from before this run."""
         commits = self.store.commits
         runs = [commit.rpartition(".")[0] for commit in commits]
         if self.name in runs:
             return commits[: runs.index(self.name)]
-        finished = {run for run, commit in zip(runs, commits) if commit.endswith(f".{_DONE}")}
-        if unfinished := set(runs) - finished - {""}:
-            raise UnfinishedRunError(f"Start {min(unfinished)} again, with its run time, first")
+        require_no_unfinished_run(self.store)
         return commits
 
     def save(self, rows: DataFrame, phase: str) -> DataFrame:
@@ -159,8 +163,9 @@ class SyncRun:
         return self.store.read_appended(table, commit)
 
     def publish_so_far(self, step: str) -> None:
-        """Publish the warehouse tables as they stand, leaving the run unfinished."""
-        self._publish(f"{self.name}.{step}", {}, {})
+        """Publish the warehouse tables as they stand, unless the run has already finished."""
+        if f"{self.name}.{_DONE}" not in self.store.commits:
+            self._publish(f"{self.name}.{step}", {}, {})
 
     def publish(self, **outputs: DataFrame) -> dict[str, DataFrame]:
         """Finish the run: commit the tables, the trail and ``outputs``, which are read back."""
@@ -173,7 +178,7 @@ class SyncRun:
         # A snapshot holds all of the run's tables, but a run that only reads them makes none.
         snapshot = self._tables if any(each.has_changed for each in self._tables.values()) else {}
         for name, table in snapshot.items():
-            if not (self._can_append_to(name) and table.has_only_grown()):
+            if not (self._is_stored_as_found(name) and table.has_only_grown()):
                 replace[name] = table.rows
             elif table.written:
                 append[name] = union_all(table.written)
@@ -181,7 +186,6 @@ class SyncRun:
         for name, table in snapshot.items():
             table.rows = self.store.read(name, commit)
 
-    def _can_append_to(self, table: str) -> bool:
-        """Whether the store holds the table just as the run found it, in few enough folders."""
+    def _is_stored_as_found(self, table: str) -> bool:
         found = self.store.folders(table, self._base) if self._base else []
-        return 0 < len(found) < MAX_FOLDERS_PER_TABLE and found == self.store.folders(table)
+        return bool(found) and found == self.store.folders(table)

@@ -4,10 +4,12 @@ import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from orderloom.operators.ids import highest_id
 from orderloom.operators.ordered import number_rows
@@ -21,10 +23,18 @@ from orderloom.sources.store import TableStore
 Answer = tuple[int | None, str | None, str | None]
 Transport = Callable[[str, str, str | None], Answer]
 
-_ATTEMPT_SCHEMA = (
-    "request_key string, attempt int, http_status int, status_text string, body string,"
-    " fetched_at timestamp_ntz"
+_ATTEMPT_SCHEMA = pa.schema(
+    {
+        "request_key": pa.string(),
+        "attempt": pa.int32(),
+        "http_status": pa.int32(),
+        "status_text": pa.string(),
+        "body": pa.string(),
+        "fetched_at": pa.timestamp("us"),
+    }
 )
+# Bodies can be large, so a task hands its answers over in small batches.
+_ANSWERS_PER_BATCH = 200
 
 
 @dataclass(frozen=True)
@@ -76,18 +86,16 @@ class LiveErp:
         calls = calls.select("request_key", request_path(resource).alias("path"), "body")
         attempts = materialize(
             calls.repartition(self.connections, "path", "body").mapInArrow(
-                self._caller(resource.http_method), _ATTEMPT_SCHEMA
+                self._caller(resource.http_method), from_arrow_schema(_ATTEMPT_SCHEMA)
             )
         )
         numbered = number_rows(attempts, ["fetched_at", "request_key", "attempt"], "seq")
         return conform(numbered.withColumn("seq", F.col("seq") + last_seq), RESPONSE_SCHEMA)
 
     def _caller(self, method: str) -> Callable:
-        """The function that a task runs. It is a closure, so executors need not import us."""
+        """The function that a task runs: a closure, so executors need not import this package."""
         transport, attempts, backoff = self.transport, self.attempts, self.backoff_seconds
         interval = self.connections / self.calls_per_second
-        types = [pa.string(), pa.int32(), pa.int32(), pa.string(), pa.string(), pa.timestamp("us")]
-        names = [column.split()[0] for column in _ATTEMPT_SCHEMA.split(",")]
 
         def paced_call(path: str, body: str | None) -> Answer:
             free_at = time.monotonic() + interval
@@ -110,9 +118,9 @@ class LiveErp:
                     return
 
         def call_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                rows = [row for request in batch.to_pylist() for row in tries(**request)]
-                if rows:
-                    yield pa.record_batch(list(map(pa.array, zip(*rows), types)), names=names)
+            requests = (request for batch in batches for request in batch.to_pylist())
+            answers = (row for request in requests for row in tries(**request))
+            while rows := list(islice(answers, _ANSWERS_PER_BATCH)):
+                yield pa.record_batch(list(map(list, zip(*rows))), schema=_ATTEMPT_SCHEMA)
 
         return call_all

@@ -19,13 +19,17 @@ class Folder:
         """The folder's full address, the same however its path was spelled."""
         return self._fs.makeQualified(self._path).toString()
 
+    def exists(self) -> bool:
+        """Whether there is anything at the path."""
+        return self._fs.exists(self._path)
+
     def is_file(self) -> bool:
         """Whether the path names a single file instead of a folder."""
-        return self._fs.exists(self._path) and self._fs.getFileStatus(self._path).isFile()
+        return self.exists() and self._fs.getFileStatus(self._path).isFile()
 
     def names(self) -> list[str]:
         """The sorted names of its entries, without those that Spark treats as hidden."""
-        if not self._fs.exists(self._path):
+        if not self.exists():
             return []
         entries = self._fs.listStatus(self._path)
         names = (entries[index].getPath().getName() for index in range(len(entries)))

@@ -9,16 +9,26 @@ from orderloom.operators.joins import union_all
 from orderloom.operators.payloads import parse_all, parse_latest, valid
 from orderloom.operators.responses import with_call_key
 from orderloom.resources import Resource
-from orderloom.schemas import HEADERS, ITEMS, LINES, RESPONSE_SCHEMA, TABLE_SCHEMAS, ddl
+from orderloom.schemas import (
+    HEADERS,
+    ITEMS,
+    LINES,
+    PAYLOAD_LOG,
+    RESPONSE_SCHEMA,
+    TABLE_SCHEMAS,
+    WAREHOUSE_TABLES,
+    ddl,
+)
 from orderloom.session import configure
+from orderloom.sources.files import Folder
 from orderloom.sources.store import TableStore
 
 
 class Inputs:
     """Reads the tables of an input folder with their declared schemas.
 
-    A table is ``<data_dir>/<table>.parquet``, a file or a folder, until a job publishes a version
-    of it into the same folder. From then on it is the latest published version.
+    A table is ``<data_dir>/<table>.parquet``, a file or a folder. Jobs may publish into the same
+    folder. What they publish replaces a warehouse table, and adds to the log or to responses.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
@@ -26,10 +36,16 @@ class Inputs:
         self.store = TableStore(spark, data_dir)
 
     def table(self, name: str) -> DataFrame:
-        """The latest version of a warehouse table or a response table."""
-        if self.store.folders(name):
-            return self.store.read(name).select(*TABLE_SCHEMAS.get(name, RESPONSE_SCHEMA))
-        return self.delivered(name)
+        """The latest version of a table."""
+        published = self.store.get(name)
+        if published is None:
+            return self.delivered(name)
+        columns = list(TABLE_SCHEMAS.get(name, RESPONSE_SCHEMA))
+        if name in WAREHOUSE_TABLES or not Folder(self.spark, self.path(name)).exists():
+            return published.select(columns)
+        # Log entries that name no resource are copies of the delivered ones.
+        added = published.where("resource IS NOT NULL") if name == PAYLOAD_LOG else published
+        return self.delivered(name).unionByName(added.select(columns))
 
     def delivered(self, name: str) -> DataFrame:
         """A table as it was delivered to the folder, ignoring published versions."""

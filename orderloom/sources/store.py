@@ -15,6 +15,8 @@ from orderloom.sources.scratch import scratch_path
 
 Tables = Mapping[str, DataFrame]
 
+MAX_FOLDERS_PER_TABLE = 200
+
 
 class TableStore:
     """Parquet tables under one folder, published in named commits.
@@ -91,6 +93,7 @@ class TableStore:
             return
         replace, append, partition_by = replace or {}, append or {}, partition_by or {}
         tables = {**replace, **append}
+        kept = {table: self._compacted_folders(table) for table in append}
         writes = (
             partial(self.stage, table, rows, partition_by.get(table, ()))
             for table, rows in tables.items()
@@ -99,10 +102,18 @@ class TableStore:
         with self._committing:
             manifest = dict(self._manifest())
             for (table, rows), folder in zip(tables.items(), folders):
-                kept = manifest[table]["folders"] if table in append and table in manifest else []
-                manifest[table] = {"schema": rows.schema.jsonValue(), "folders": [*kept, folder]}
+                listed = [*kept.get(table, []), folder]
+                manifest[table] = {"schema": rows.schema.jsonValue(), "folders": listed}
             self._record(name, manifest)
 
+    def _compacted_folders(self, table: str) -> list[str]:
+        """A table's folders, after copying all but the first into one if there are too many."""
+        folders = self._manifest().get(table, {"folders": []})["folders"]
+        if len(folders) < MAX_FOLDERS_PER_TABLE:
+            return folders
+        appended = self._reader(table, None).parquet(*self.folders(table)[1:])
+        return [folders[0], self.stage(table, appended)]
+
     def _record(self, name: str, manifest: dict) -> None:
         number = f"{len(self._files):010d}"
         if self._commits.has(f"{number}-*"):

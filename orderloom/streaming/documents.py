@@ -19,7 +19,7 @@ from orderloom.operators.ids import FreshIds, last_used_ids, stored_id
 from orderloom.operators.items import item_catalog, resolve_items, with_key_of_item
 from orderloom.operators.joins import lookup, mark_present, replace_rows
 from orderloom.operators.payloads import parse_all, valid
-from orderloom.operators.responses import latest, newer_than, with_applied
+from orderloom.operators.responses import latest, latest_unless_overtaken, positions
 from orderloom.plans.sync.results import ORDER_LINE_COLUMNS
 from orderloom.resources import RECIPE
 from orderloom.schemas import HEADERS, INPUT, ITEMS, LINES, OUTPUT
@@ -34,7 +34,7 @@ Reconcile = Callable[[DataFrame, DataFrame, FreshIds, Settings], DataFrame]
 class _DocumentStream:
     """Applies a stream of one kind of document to the header and line tables.
 
-    Its state is one table that holds the position of the response applied for each key.
+    Its state is one table, to which each batch appends the positions of the responses it applied.
     """
 
     def __init__(self, job: StreamJob, kind: type[HeaderUpsert], reconcile: Reconcile):
@@ -49,17 +49,18 @@ class _DocumentStream:
             self._job.responses(self._kind.resource),
             lambda batch, commit: self._apply(batch, commit, pace.settings_for_batch(settings)),
         )
-        applied = self._job.store.read(self._state).selectExpr("call_key", "seq AS applied_seq")
-        return with_document_id(applied, self._job.store.read(HEADERS))
+        applied = latest(self._job.store.read(self._state), "call_key")
+        keys = applied.selectExpr("call_key", "seq AS applied_seq")
+        return with_document_id(keys, self._job.store.read(HEADERS))
 
     def _apply(self, batch: DataFrame, commit: str, settings: Settings) -> None:
         store, resource = self._job.store, self._kind.resource
         applied = store.get(self._state)
         parsed = materialize(parse_all(batch, resource))
-        winners = materialize(newer_than(applied, latest(valid(parsed), "call_key"), "call_key"))
-        tables = self._rebuilt_tables(winners, settings)
-        tables[self._state] = with_applied(applied, winners, "call_key")
-        store.commit(commit, replace=tables, append=batch_trail(store, resource, batch, parsed))
+        winners = materialize(latest_unless_overtaken(valid(parsed), applied, "call_key"))
+        added = batch_trail(store, resource, batch, parsed)
+        added[self._state] = positions(winners, "call_key")
+        store.commit(commit, replace=self._rebuilt_tables(winners, settings), append=added)
 
     def _rebuilt_tables(self, winners: DataFrame, settings: Settings) -> dict[str, DataFrame]:
         """The published tables, with the winners' documents made anew from the original rows."""

@@ -6,7 +6,7 @@ from orderloom.operators import items as item_ops
 from orderloom.operators.ids import FreshIds, highest_id, stored_id
 from orderloom.operators.joins import lookup
 from orderloom.operators.payloads import parse_all, valid
-from orderloom.operators.responses import newer_than, with_applied
+from orderloom.operators.responses import latest, latest_unless_overtaken, positions
 from orderloom.resources import ITEM
 from orderloom.schemas import ITEMS
 from orderloom.settings import DEFAULTS, Settings
@@ -34,16 +34,14 @@ def stream_item_sync(
     def apply(batch: DataFrame, commit: str) -> None:
         items, applied = store.get(ITEMS, original), store.get(_APPLIED)
         parsed = materialize(parse_all(batch, ITEM))
-        arrived = newer_than(applied, item_ops.incoming_items(valid(parsed)), "item_key")
+        arrived = latest_unless_overtaken(item_ops.item_values(valid(parsed)), applied, "item_key")
         winners = item_ops.identify_items(arrived, items, FreshIds(highest_id(items.select("id"))))
-        tables = {
-            ITEMS: item_ops.upsert_items(items, winners, pace.settings_for_batch(settings)),
-            _APPLIED: with_applied(applied, winners, "item_key"),
-        }
-        store.commit(commit, replace=tables, append=batch_trail(store, ITEM, batch, parsed))
+        next_items = item_ops.upsert_items(items, winners, pace.settings_for_batch(settings))
+        added = batch_trail(store, ITEM, batch, parsed) | {_APPLIED: positions(winners, "item_key")}
+        store.commit(commit, replace={ITEMS: next_items}, append=added)
 
     job.for_each_batch(job.responses(ITEM), apply)
-    applied = store.read(_APPLIED).selectExpr("item_key", "seq AS applied_seq")
+    applied = latest(store.read(_APPLIED), "item_key").selectExpr("item_key", "seq AS applied_seq")
     items = lookup(item_ops.with_item_key(store.read(ITEMS)), applied, "item_key")
     original_id = stored_id(highest_id(original.select("id")))
     return items.select(original_id, *item_ops.SYNCED_COLUMNS, "applied_seq")

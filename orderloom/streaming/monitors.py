@@ -1,16 +1,15 @@
 """Streams that keep a live view of the ERP's behaviour and of open demand."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.common import total
-from orderloom.functions.rules import is_successful, order_status
+from orderloom.functions.rules import is_successful, order_status, picking_location
 from orderloom.functions.text import fold, fold_or_empty
 from orderloom.operators.joins import lookup, present_in, replace_rows, union_all
-from orderloom.operators.order_lines import payload_lines
 from orderloom.operators.ordered import as_of_response
-from orderloom.operators.payloads import parse_all, valid
-from orderloom.operators.responses import RESPONSE_ORDER, latest, newer_than, with_applied
+from orderloom.operators.payloads import explode_lines, parse_all, valid
+from orderloom.operators.responses import RESPONSE_ORDER, latest, latest_unless_overtaken
 from orderloom.operators.trail import not_yet_recorded
 from orderloom.resources import JOB, JOB_PUT, KEYED_RESOURCES, ORDER
 from orderloom.schemas import RELEASED
@@ -112,43 +111,51 @@ def stream_open_demand(
     store = job.store
 
     def apply(batch: DataFrame, commit: str) -> None:
-        applied, old_shares = store.get("counted_orders"), store.get("demand_by_order")
-        arrived = latest(valid(parse_all(batch, ORDER)), "call_key")
-        winners = materialize(newer_than(applied, arrived, "call_key"))
-        shares = _order_shares(winners, settings)
-        parts = [shares.drop("call_key")]
-        if old_shares is not None:
-            withdrawn = lookup(old_shares, winners, "call_key", "left_semi").selectExpr(
-                *_DEMAND_KEY, "-qty AS qty", "-lines AS lines", "-orders AS orders"
-            )
-            parts += [withdrawn, store.read("demand_by_due_date")]
+        counted = store.get("counted_orders")
+        arrived = materialize(_open_lines(valid(parse_all(batch, ORDER)), settings))
+        winners = materialize(latest_unless_overtaken(arrived, counted, "call_key"))
+        parts = [_shares(winners, sign=1)]
+        if counted is not None:
+            superseded = latest(lookup(counted, winners, "call_key", "left_semi"), "call_key")
+            parts += [_shares(superseded, sign=-1), store.read("demand_by_due_date")]
         sums = (F.sum(name).alias(name) for name in ("qty", "lines", "orders"))
         by_date = materialize(union_all(parts).groupBy(_DEMAND_KEY).agg(*sums).where("orders > 0"))
-        tables = {
-            "counted_orders": with_applied(applied, winners, "call_key"),
-            "demand_by_order": replace_rows(old_shares, shares, "call_key", winners),
-            "demand_by_due_date": by_date,
-            "open_demand": by_date.groupBy("item_key", "warehouse_key").agg(
-                total("qty").alias("open_qty"),
-                F.sum("lines").alias("open_lines"),
-                F.sum("orders").alias("open_orders"),
-                F.min("due_date").alias("next_due"),
-            ),
-        }
-        store.commit(commit, replace=tables)
+        totals = by_date.groupBy("item_key", "warehouse_key").agg(
+            total("qty").alias("open_qty"),
+            F.sum("lines").alias("open_lines"),
+            F.sum("orders").alias("open_orders"),
+            F.min("due_date").alias("next_due"),
+        )
+        tables = {"demand_by_due_date": by_date, "open_demand": totals}
+        store.commit(commit, replace=tables, append={"counted_orders": winners})
 
     job.for_each_batch(job.responses(ORDER), apply)
     return store.read("open_demand")
 
 
-def _order_shares(orders: DataFrame, settings: Settings) -> DataFrame:
-    """What each open order adds to the demand for an item in a warehouse."""
-    lines = payload_lines(orders.where(order_status("status") == RELEASED), settings)
-    keys = {"item_key": fold("stock_code"), "warehouse_key": fold_or_empty("from_location")}
+def _open_lines(orders: DataFrame, settings: Settings) -> DataFrame:
+    """Each order with just the ``lines`` that count as demand; a closed order has none."""
+
+    def counts(line: Column) -> Column:
+        return line["stock_code"].isNotNull() & (line["ordered"] > 0)
+
+    def as_demand(line: Column) -> Column:
+        return F.struct(
+            fold(line["stock_code"]).alias("item_key"),
+            fold_or_empty(picking_location(line["warehouse"], settings)).alias("warehouse_key"),
+            line["ordered"].alias("ordered"),
+        )
+
+    demand = F.transform(F.filter("lines", counts), as_demand)
+    lines = F.when(order_status("status") == RELEASED, demand).alias("lines")
+    return orders.select("call_key", *RESPONSE_ORDER, "due_date", lines)
+
+
+def _shares(orders: DataFrame, sign: int) -> DataFrame:
+    """What each order adds to the running sums, or with a ``sign`` of -1 takes back from them."""
     return (
-        lines.where("stock_code IS NOT NULL AND ordered > 0")
-        .withColumns(keys)
+        explode_lines(orders)
         .groupBy("call_key", *_DEMAND_KEY)
-        .agg(total("ordered").alias("qty"), F.count("*").alias("lines"))
-        .withColumn("orders", F.lit(1).cast("bigint"))
+        .agg(total(F.col("ordered") * sign).alias("qty"), (F.count("*") * sign).alias("lines"))
+        .select(*_DEMAND_KEY, "qty", "lines", F.lit(sign).alias("orders"))
     )

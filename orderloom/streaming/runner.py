@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from orderloom.operators.joins import union_all
 from orderloom.operators.responses import with_call_key
 from orderloom.operators.trail import rejected_payloads, response_log_entries, unrecorded_trail
+from orderloom.plans.sync.run import require_no_unfinished_run
 from orderloom.resources import Resource
 from orderloom.schemas import RESPONSE_SCHEMA, ddl
 from orderloom.settings import Settings
 from orderloom.sources.files import Folder
 from orderloom.sources.inputs import Inputs
 from orderloom.sources.scratch import temporary_scratch
-from orderloom.sources.store import Tables, TableStore
+from orderloom.sources.store import TableStore
 
 BACKLOG_BATCHES = 3
 
@@ -50,7 +51,7 @@ DRAIN = Pace()
 
 def batch_trail(
     store: TableStore, resource: Resource, responses: DataFrame, parsed: DataFrame
-) -> Tables:
+) -> dict[str, DataFrame]:
     """The log entries and rejects that a batch of responses adds to the store."""
     log, rejects = response_log_entries(responses, resource), rejected_payloads(parsed, resource)
     return unrecorded_trail(store, [log], [rejects])
@@ -98,7 +99,8 @@ class StreamJob:
         return self.store.folders(table)[0]
 
     def original(self, table: str) -> DataFrame:
-        """A warehouse table as it was when this stream first started."""
+        """A warehouse table as it was when this stream first started, for the stream to change."""
+        require_no_unfinished_run(self.store)
         earlier = list(takewhile(lambda commit: not self._owns(commit), self.store.commits))
         return self.inputs.starting_table(table, self.store, earlier[-1] if earlier else None)
 

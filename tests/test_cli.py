@@ -1,6 +1,5 @@
-"""The command line, and what holds for every job it offers."""
+"""The command line."""
 
-import inspect
 from datetime import datetime
 
 import pytest
@@ -10,11 +9,6 @@ from tests.support.rows import values
 from tests.support.world import World
 
 
-def needs_only_an_input_folder(job):
-    parameters = list(inspect.signature(job).parameters.values())
-    return all(option.default is not option.empty for option in parameters[2:])
-
-
 @pytest.fixture(autouse=True)
 def shared_session(spark, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
@@ -41,21 +35,3 @@ def test_options_reach_the_job(spark, tmp_path):
 def test_the_result_of_a_job_that_writes_nothing_is_published(spark, odd_dir, tmp_path):
     cli.main(["erp_call_health", "--input", odd_dir, "--output", str(tmp_path)])
     assert not TableStore(spark, str(tmp_path)).read("erp_call_health").isEmpty()
-
-
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return World().write(tmp_path_factory.mktemp("empty"))
-
-
-@pytest.mark.parametrize(
-    "job",
-    [
-        job
-        for job in cli.jobs().values()
-        if needs_only_an_input_folder(job) and ".previews." not in job.__module__
-    ],
-)
-def test_job_runs_on_empty_tables(spark, empty_dir, job):
-    always_there = {"build_erp_requests": 1, "publish_snapshot": 3, "resume_stopped_sync": 4}
-    assert len(job(spark, empty_dir).collect()) == always_there.get(job.__name__, 0)

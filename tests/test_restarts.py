@@ -7,6 +7,7 @@ import pytest
 
 from orderloom import TableStore
 from orderloom.plans.maintenance import publish_snapshot
+from orderloom.plans.payload_log import append_payload_log
 from orderloom.plans.production import order_fulfilment_progress
 from orderloom.plans.sync.items import sync_items
 from orderloom.plans.sync.orders import sync_order_headers
@@ -14,6 +15,8 @@ from orderloom.plans.sync.poll import resume_stopped_sync, sync_new_orders
 from orderloom.plans.sync.run import UnfinishedRunError
 from orderloom.schemas import WAREHOUSE_TABLES
 from orderloom.settings import DEFAULTS
+from orderloom.sources.inputs import Inputs
+from orderloom.streaming.documents import stream_order_sync
 from tests.support.crashes import crash_at_commit
 from tests.support.payload_model import fold
 from tests.support.rows import assert_same_rows, rows_of, values
@@ -49,6 +52,7 @@ def test_a_poll_that_keeps_crashing_ends_the_same(spark, odd_dir, uninterrupted,
 
     written = data_files(tmp_path)
     assert_same_rows(sync_new_orders(spark, odd_dir, str(tmp_path)), summary)
+    sync_new_orders(spark, odd_dir, str(tmp_path), hold_jobs=True)
     assert data_files(tmp_path) == written
 
 
@@ -66,6 +70,8 @@ def test_no_other_run_may_start_while_jobs_are_held(spark, odd_dir, tmp_path):
     assert not TableStore(spark, str(tmp_path)).folders("job_outbox")
     with pytest.raises(UnfinishedRunError, match="poll-20250301T000000"):
         sync_new_orders(spark, odd_dir, str(tmp_path), settings=NEXT_DAY)
+    with pytest.raises(UnfinishedRunError):
+        stream_order_sync(spark, odd_dir, str(tmp_path))
 
 
 def test_a_run_overtaken_before_it_published_starts_afresh(spark, tmp_path):
@@ -96,10 +102,14 @@ def test_rehearsal_counts(spark, odd_dir):
 def test_jobs_read_what_was_published_into_their_input_folder(spark, tmp_path):
     world = World()
     world.order("SO1", order_line(1, "BED"))
+    world.tables["payload_log"].append({"log_label": "delivered"})
     folder = world.write(tmp_path)
     for _ in range(2):
         assert values(sync_order_headers(spark, folder, folder), "id", "stored_id") == [(1, None)]
     assert values(order_fulfilment_progress(spark, folder), "doc_number") == [("SO1",)]
+    append_payload_log(spark, folder, folder)
+    log = Inputs(spark, folder).table("payload_log")
+    assert values(log, "log_label") == [("delivered",), ("order SO1",)]
 
 
 def test_a_poll_that_only_adds_documents_keeps_the_published_files(spark, tmp_path):

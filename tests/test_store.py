@@ -37,6 +37,16 @@ def test_replace_append_and_earlier_versions(spark, tmp_path):
     assert reopened.unused_folders(keep_commits=1) == reopened.folders("state", "one")
 
 
+def test_many_appends_are_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("orderloom.sources.store.MAX_FOLDERS_PER_TABLE", 4)
+    store = TableStore(spark, str(tmp_path))
+    for number in range(7):
+        store.commit(str(number), append={"log": spark.range(number, number + 1)})
+        assert len(store.folders("log")) <= 4
+    assert ids(store.read("log")) == list(range(7))
+    assert ids(store.read_appended("log", "4")) == [4]
+
+
 def test_a_commit_that_fails_halfway_changes_nothing(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     store.commit("one", replace={"a": spark.range(1), "b": spark.range(1)})
