@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.common import total, week_start
 from orderloom.operators.documents import documents_of_type, lines_of
 from orderloom.operators.items import manufactured_lines
+from orderloom.operators.joins import lookup
 from orderloom.schemas import SALES_ORDER
 from orderloom.settings import DEFAULTS, Settings
 from orderloom.sources.inputs import Inputs
@@ -16,6 +17,8 @@ from orderloom.sources.store import write_tables
 
 # The share of the usual total volume that the forecasts must add up to.
 MIN_VOLUME_SHARE = 0.9
+# A week counts for at most this many usual ones, so a one-off bulk order is not expected again.
+MAX_WEEK_VOLUME = 1.25
 
 
 def forecast_manufactured_demand(
@@ -70,19 +73,23 @@ def _weekly_demand(inputs: Inputs, first_week: date, weeks: int, settings: Setti
 
 
 def _item_levels(weekly: DataFrame, weeks: int) -> DataFrame:
-    """Each item's mean and median week of history, empty weeks included, and what followed."""
+    """Each item's mean and median over the weeks of history with any orders, and what followed."""
 
     def quantity_in(week: int) -> Column:
         return total(F.when(F.col("week") == week, F.col("qty")))
 
-    history_weeks = max(1, -(weekly.agg(F.min("week")).first()[0] or 0))
-    # The list holds at most one number per calendar week.
-    history = F.collect_list(F.when(F.col("week") < 0, F.col("qty").cast("double")))
-    median = F.get(F.sort_array(history, asc=False), history_weeks // 2)
+    volume = F.sum("qty").cast("double").alias("volume")
+    volumes = weekly.where("week < 0").groupBy("week").agg(volume)
+    history_weeks, usual_volume = volumes.agg(F.count("*"), F.median("volume")).fillna(0).first()
+    damping = F.least(F.lit(1.0), MAX_WEEK_VOLUME * usual_volume / F.col("volume"))
+    learned = F.when(F.col("week") < 0, F.col("qty") * damping)
+    # The list holds at most one number per calendar week. The weeks it lacks are zeros.
+    median = F.get(F.sort_array(F.collect_list(learned), asc=False), history_weeks // 2)
     return (
-        weekly.groupBy("item_id")
+        lookup(weekly, volumes, "week")
+        .groupBy("item_id")
         .agg(
-            (F.sum(F.when(F.col("week") < 0, F.col("qty"))) / float(history_weeks)).alias("mean"),
+            F.try_divide(F.sum(learned), F.lit(history_weeks)).alias("mean"),
             F.coalesce(median, F.lit(0.0)).alias("median"),
             quantity_in(-1).alias("last_week_qty"),
             F.array(*map(quantity_in, range(weeks))).alias("actuals"),

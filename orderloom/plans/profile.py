@@ -35,24 +35,44 @@ def _profile(responses: DataFrame, resource: Resource) -> DataFrame:
     declared = [*resource.fields, *(f"{resource.array}.{name}" for name in resource.line_fields)]
     if resource.array:
         declared.append(resource.array)
-    root = F.try_variant_get(F.try_parse_json("body"), f"$.{resource.root}", _OBJECT)
-    fields = (
-        without_copies(responses.where(is_successful()))
-        .select("seq", "fetched_at", F.explode(F.when(is_well_formed(), root)))
-        .select("seq", "fetched_at", F.inline(_field_and_line_fields(resource)))
-    )
-    # Rows are still partitioned by ``seq``, so counting per response needs no shuffle.
+    shape = ("shape", "responses", "first_seen", "last_seen")
     return (
-        fields.groupBy("seq", "fetched_at", "field_path", _json_type("value").alias("json_type"))
+        _shapes(responses, resource)
+        .select(*shape, F.explode(F.try_variant_get("example", "$", _OBJECT)))
+        .select(*shape, F.inline(_field_and_line_fields(resource)))
+        .groupBy(*shape, "field_path", _json_type("value").alias("json_type"))
         .count()
         .groupBy(F.lit(resource.name).alias("resource"), "field_path", "json_type")
         .agg(
-            F.sum("count").alias("occurrences"),
+            F.sum(F.col("count") * F.col("responses")).alias("occurrences"),
+            F.sum("responses").alias("responses"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
+        .withColumn("declared", F.col("field_path").isin(declared))
+    )
+
+
+def _shapes(responses: DataFrame, resource: Resource) -> DataFrame:
+    """Count the responses whose fields and types are the same, line by line, keeping one example.
+
+    There are far fewer shapes than responses, and only the examples need to be taken apart.
+    """
+    body = F.when(is_well_formed(), F.try_parse_json("body"))
+    types = [F.schema_of_variant("root")]
+    if resource.array:
+        lines = F.try_variant_get("root", f"$.{resource.array}", "array<variant>")
+        types.append(F.transform(lines, lambda line: F.schema_of_variant(line)))
+    return (
+        without_copies(responses.where(is_successful()))
+        .withColumn("root", F.try_variant_get(body, f"$.{resource.root}", "variant"))
+        .groupBy(F.sha2(F.concat_ws("\n", *types), 256).alias("shape"))
+        .agg(
+            F.first("root").alias("example"),
             F.count("*").alias("responses"),
             F.min("fetched_at").alias("first_seen"),
             F.max("fetched_at").alias("last_seen"),
         )
-        .withColumn("declared", F.col("field_path").isin(declared))
     )
 
 

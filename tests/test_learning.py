@@ -119,3 +119,13 @@ def test_forecast_learns_from_history_only(spark, tmp_path):
         (bed, date(2024, 12, 30) + timedelta(weeks=week), actual, 4, 4.0)
         for week, actual in enumerate([1000, 0, 0, 7])
     ]
+
+
+def test_a_bulk_order_or_a_stray_date_hardly_moves_the_forecast(spark, tmp_path):
+    world = World()
+    bed = world.item("BED", "MATT")
+    steady = [(datetime(2024, 12, 23) - timedelta(weeks=week), 10) for week in range(16)]
+    for created, qty in [*steady, (datetime(2024, 11, 5), 10**9), (datetime(1900, 1, 1), 10)]:
+        world.line(world.header(None, create_date=created), "1", bed, qty)
+    result = forecast_manufactured_demand(spark, world.write(tmp_path))
+    assert values(result, "forecast_qty") == [(pytest.approx(10, rel=0.05),)] * 4

@@ -12,3 +12,21 @@ JOBS = {name: job for name, job in jobs().items() if plain_sql.has_statement(nam
 @pytest.mark.parametrize("name", JOBS)
 def test_job_equals_its_sql(spark, data_dir, name):
     assert_equals_sql(JOBS[name](spark, data_dir), data_dir, plain_sql.statement(name))
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize(
+    "name",
+    [
+        "assign_document_ids",
+        "fetch_retry_episodes",
+        "item_history",
+        "job_demand_at_creation",
+        "order_revision_diffs",
+        "outstanding_component_picks",
+        "stream_job_confirmations",
+        "sync_items",
+    ],
+)
+def test_ordered_job_equals_its_sql_when_keys_are_cut_into_chunks(spark, odd_dir, name):
+    assert_equals_sql(JOBS[name](spark, odd_dir), odd_dir, plain_sql.statement(name))

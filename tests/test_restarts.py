@@ -18,6 +18,7 @@ from orderloom.settings import DEFAULTS
 from orderloom.sources.inputs import Inputs
 from orderloom.streaming.documents import stream_order_sync
 from tests.support.crashes import crash_at_commit
+from tests.support.odd_world import odd_world
 from tests.support.payload_model import fold
 from tests.support.rows import assert_same_rows, rows_of, values
 from tests.support.snapshots import assert_published
@@ -129,3 +130,11 @@ def test_a_poll_that_only_adds_documents_keeps_the_published_files(spark, tmp_pa
     model = SyncModel(data_dir)
     model.sync_acknowledged(model.jobs_for(model.sync_orders(model.discover())))
     assert_published(spark, data_dir, out_dir, model.tables())
+
+
+@pytest.mark.parametrize("job", [sync_items, sync_order_headers])
+def test_an_upsert_run_again_on_its_own_output_changes_nothing(spark, tmp_path, job):
+    folder = odd_world(seed=3).write(tmp_path)
+    first = rows_of(job(spark, folder, folder))
+    second = job(spark, folder)
+    assert_same_rows(second, [row | {"stored_id": row["id"]} for row in first])
