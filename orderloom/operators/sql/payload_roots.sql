@@ -11,7 +11,9 @@ SELECT resource, seq, request_key, call_key, fetched_at,
            WHEN 'recipe' THEN json_extract(doc, '$.stock_recipe')
        END AS root,
        CASE resource
-           WHEN 'report' THEN 'rows' WHEN 'order' THEN 'order_lines' WHEN 'recipe' THEN 'recipe_lines'
+           WHEN 'report' THEN 'rows'
+           WHEN 'order' THEN 'order_lines'
+           WHEN 'recipe' THEN 'recipe_lines'
        END AS array_name,
        json_extract(root, '$.' || array_name) AS lines
 FROM responses

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderloom.concurrency import concurrently
 from orderloom.functions.rules import order_status
 from orderloom.operators.documents import document_index, with_line_no
-from orderloom.operators.joins import absent_from, lookup, union_all
+from orderloom.operators.joins import lookup, not_yet_in, union_all
 from orderloom.operators.order_lines import LINE_KEY
 from orderloom.operators.ordered import number_rows
 from orderloom.operators.payloads import parse, spread
@@ -109,7 +109,7 @@ def recover_orders_from_log(
 
     numbers = F.explode(F.array_distinct(F.array_compact("line_numbers"))).alias("line_no")
     sent = orders.select("order_key", "document_id", numbers)
-    missing = absent_from(sent, with_line_no(inputs.lines), LINE_KEY).groupBy("order_key").count()
+    missing = not_yet_in(sent, with_line_no(inputs.lines), LINE_KEY).groupBy("order_key").count()
     return orders.join(missing, "order_key", "left").select(
         "order_key",
         "entries",

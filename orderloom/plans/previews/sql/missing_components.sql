@@ -1,4 +1,4 @@
--- The components in hand that are surely on no line, counting a new OUTPUT line, with their numbers.
+-- The components in hand that are surely on no line, even a new OUTPUT line, with their numbers.
 WITH present AS (
     SELECT document_id, item_id, line_no FROM keyed_lines
     UNION ALL SELECT document_id, item_id, 0 FROM output_lines_to_insert

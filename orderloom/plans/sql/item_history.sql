@@ -1,11 +1,14 @@
 WITH marked AS (
-    SELECT *, [stock_description, measure, stock_category, product_group, is_active::VARCHAR] AS tracked,
-           tracked IS DISTINCT FROM lag(tracked) OVER (PARTITION BY item_key ORDER BY fetched_at, seq)
+    SELECT *,
+           [stock_description, measure, stock_category, product_group, is_active::TEXT] AS tracked,
+           tracked IS DISTINCT FROM
+               lag(tracked) OVER (PARTITION BY item_key ORDER BY fetched_at, seq)
                AS starts
     FROM item_payloads
     WHERE item_key IS NOT NULL
 ), numbered AS (
-    SELECT *, sum(starts::INT) OVER (PARTITION BY item_key ORDER BY fetched_at, seq)::INT AS version_no
+    SELECT *,
+           sum(starts::INT) OVER (PARTITION BY item_key ORDER BY fetched_at, seq)::INT AS version_no
     FROM marked
 ), versions AS (
     SELECT item_key, version_no, stock_description AS description, measure AS uom,
@@ -14,4 +17,5 @@ WITH marked AS (
     FROM numbered
     GROUP BY ALL
 )
-SELECT *, lead(valid_from) OVER (PARTITION BY item_key ORDER BY version_no) AS valid_to FROM versions
+SELECT *, lead(valid_from) OVER (PARTITION BY item_key ORDER BY version_no) AS valid_to
+FROM versions

@@ -1,7 +1,8 @@
 SELECT * FROM (
     SELECT unnest([
                if(code IS NULL, 'null_code', NULL),
-               if(count(code) OVER (PARTITION BY lower(rtrim(code, ' '))) > 1, 'repeated_code', NULL)
+               if(count(code) OVER (PARTITION BY lower(rtrim(code, ' '))) > 1,
+                  'repeated_code', NULL)
            ]) AS rule_name, id AS row_id, 'master_item' AS table_name
     FROM master_item
     UNION ALL
@@ -21,7 +22,8 @@ SELECT * FROM (
                if(document_id IN (SELECT id FROM document_header), NULL, 'no_header'),
                if(item_id IN (SELECT id FROM master_item), NULL, 'no_item'),
                if(line_no IS NULL, 'bad_line_number', NULL),
-               if(document_id IS NOT NULL AND count(line_no) OVER (PARTITION BY document_id, line_no) > 1,
+               if(document_id IS NOT NULL
+                      AND count(line_no) OVER (PARTITION BY document_id, line_no) > 1,
                   'repeated_line', NULL),
                if(action_qty > 0 AND action_qty > qty, 'over_worked', NULL)
            ]), id, 'document_detail'

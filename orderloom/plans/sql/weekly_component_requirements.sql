@@ -2,7 +2,8 @@ WITH contributions AS (
     SELECT component_key, coalesce(lower(rtrim(from_location, ' ')), '') AS warehouse_key,
            date_trunc('week', due_date)::DATE AS due_week, call_key,
            per_unit * (trunc(ordered) * 100000)::HUGEINT AS exact,
-           sign(exact) * (((abs(exact) + 500000000000000000) // 1000000000000000000 + 5) // 10) AS units
+           sign(exact) * (((abs(exact) + 500000000000000000) // 1000000000000000000 + 5) // 10)
+               AS units
     FROM order_payload_lines o
     JOIN item_catalog USING (item_key)
     JOIN recipe_payload_lines r ON r.product_key = item_key AND r.is_current

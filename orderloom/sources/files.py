@@ -1,5 +1,7 @@
 """The few file operations that commits need, on any file system Spark can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -35,13 +37,19 @@ class Folder:
         names = (entries[index].getPath().getName() for index in range(len(entries)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def remove(self) -> None:
-        """Remove the folder with all that it holds. Only for one that the caller has made."""
-        self._fs.delete(self._path, True)
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """Make a new subfolder for the length of the block. It is all that is ever removed."""
+        made_here = self._new_path(self._path, f"temporary-{uuid4().hex}")
+        self._fs.mkdirs(made_here)
+        try:
+            yield made_here.toString()
+        finally:
+            self._fs.delete(made_here, True)
 
-    def has(self, name: str) -> bool:
+    def has(self, pattern: str) -> bool:
         """Whether the folder has an entry whose name matches a glob pattern."""
-        return bool(self._fs.globStatus(self._new_path(self._path, name)))
+        return bool(self._fs.globStatus(self._new_path(self._path, pattern)))
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""

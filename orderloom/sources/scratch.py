@@ -20,12 +20,12 @@ Save = Callable[[DataFrame, str], DataFrame]
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path that nothing has used, inside this application's checkpoint folder."""
+def checkpoint_dir(spark: SparkSession) -> str:
+    """This application's folder under ``spark.checkpoint.dir``. Only local mode may lack that."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or _local_dir(spark))
-    return f"{_temporary_folder.get() or context.getCheckpointDir()}/{label}-{uuid4().hex}"
+    return context.getCheckpointDir()
 
 
 def _local_dir(spark: SparkSession) -> str:
@@ -35,6 +35,11 @@ def _local_dir(spark: SparkSession) -> str:
     return tempfile.mkdtemp(prefix="orderloom-")
 
 
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A path that nothing has used, inside the checkpoint folder."""
+    return f"{_temporary_folder.get() or checkpoint_dir(spark)}/{label}-{uuid4().hex}"
+
+
 def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     """Compute the rows once, and return them as a scan of the written table."""
     spark = rows.sparkSession
@@ -46,10 +51,9 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
 @contextmanager
 def temporary_scratch(spark: SparkSession) -> Iterator[None]:
     """Put the block's intermediate tables in a new folder, and remove that folder afterwards."""
-    made_here = scratch_path(spark, "temporary")
-    outer = _temporary_folder.set(made_here)
-    try:
-        yield
-    finally:
-        _temporary_folder.reset(outer)
-        Folder(spark, made_here).remove()
+    with Folder(spark, checkpoint_dir(spark)).temporary_subfolder() as folder:
+        outer = _temporary_folder.set(folder)
+        try:
+            yield
+        finally:
+            _temporary_folder.reset(outer)
