@@ -16,6 +16,13 @@ from orderloom.schemas import HEADER_SCHEMA, SALES_ORDER, WORK_ORDER, conform
 from orderloom.settings import Settings
 
 
+def with_stored_header(payloads: DataFrame, headers: DataFrame) -> DataFrame:
+    """The written payloads whose number is stored, with that header's id, number and due date."""
+    index = document_index(headers_of(headers, payloads), "call_key", "doc_number", "due_date")
+    stored = index.toDF("call_key", "document_id", "stored_number", "stored_due_date")
+    return lookup(payloads, stored, "call_key", "inner")
+
+
 class HeaderUpsert(ABC):
     """How valid payloads of one ``resource``, one per key, change the header table."""
 
@@ -36,17 +43,27 @@ class HeaderUpsert(ABC):
     def inserted_values(self) -> dict[str, Column]:
         """What else, or what instead, it sets on a new header."""
 
-    def resolve(self, payloads: DataFrame, headers: DataFrame) -> DataFrame:
-        """Add ``is_new`` and the stored header's id, number and due date to written payloads."""
-        index = document_index(headers_of(headers, payloads), "call_key", "doc_number", "due_date")
-        stored = index.toDF("call_key", "document_id", "stored_number", "stored_due_date")
-        is_new = F.isnull("document_id") & self.applies()
-        return lookup(payloads, stored, "call_key").withColumn("is_new", is_new)
-
-    def identify(self, payloads: DataFrame, headers: DataFrame, ids: FreshIds) -> DataFrame:
-        """The payloads that have or will get a header, resolved, with new ones numbered by key."""
-        documents = self.resolve(payloads, headers).where("is_new OR document_id IS NOT NULL")
-        return ids.assign(documents, "document_id", ["call_key"])
+    def identify(
+        self,
+        payloads: DataFrame,
+        headers: DataFrame,
+        ids: FreshIds,
+        reserved: DataFrame | None = None,
+    ) -> DataFrame:
+        """The written payloads that have or will get a header, with ``document_id`` and ``is_new``.
+
+        A new header gets the ``document_id`` that is ``reserved`` for its key, else a fresh one.
+        Stored and new documents are saved apart. Only the stored ones are later joined to the large
+        tables, and so Spark knows how few they are before it plans those joins.
+        """
+        stored = ids.save(with_stored_header(payloads, headers), f"stored_{ids.label}")
+        unknown = lookup(payloads.where(self.applies()), stored, "call_key", "left_anti")
+        if reserved is None:
+            unknown = unknown.withColumn("document_id", F.lit(None).cast("bigint"))
+        else:
+            unknown = lookup(unknown, reserved, "call_key")
+        new = ids.assign(unknown, "document_id", ["call_key"]).withColumn("is_new", F.lit(True))
+        return stored.withColumn("is_new", F.lit(False)).unionByName(new, allowMissingColumns=True)
 
     def update(self, headers: DataFrame, payloads: DataFrame) -> DataFrame:
         """All stored headers, of any type, those with a payload's number taking its values."""

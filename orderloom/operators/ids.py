@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import set_where, union_all
+from orderloom.operators.joins import union_all
 from orderloom.operators.ordered import sorted_chunks, with_rank
 from orderloom.schemas import HEADERS, ITEMS, LINES
 from orderloom.sources.scratch import Save, materialize
@@ -48,15 +48,8 @@ class FreshIds:
     save: Save = materialize
     label: str = "numbered"
 
-    def assign(
-        self,
-        rows: DataFrame,
-        column: str,
-        order: Sequence[Column | str],
-        where: Column | None = None,
-    ) -> DataFrame:
-        """Fill an id column, in ``order``, where it is null or else on the rows ``where`` picks."""
-        where = F.isnull(column) if where is None else where
-        chunks = self.save(sorted_chunks(rows, [~where, *order]), self.label)
-        fresh = {column: F.col("_rank") + self.last_id}
-        return set_where(with_rank(chunks, "_rank"), where, fresh).drop("_rank")
+    def assign(self, rows: DataFrame, column: str, order: Sequence[Column | str]) -> DataFrame:
+        """Fill the nulls of an id column, in ``order``."""
+        chunks = self.save(sorted_chunks(rows, [F.isnotnull(column), *order]), self.label)
+        filled = F.coalesce(column, F.col("_rank") + self.last_id)
+        return with_rank(chunks, "_rank").withColumn(column, filled).drop("_rank")

@@ -2,7 +2,7 @@
 
 In effect four steps run in turn for each order: delete the lines that the ERP dropped, insert the
 missing ones, update those not yet worked, and flag repeated items. Throughout, ``orders`` are valid
-payloads with their ``document_id``, and ``incoming`` are their lines.
+payloads as ``headers`` identifies them, and ``incoming`` are their lines.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -123,7 +123,8 @@ def reconcile_order_lines(
     An update never changes a line number, so the kept lines are updated in the pass that deletes.
     That pass is the only one over the whole line table.
     """
-    updated = update_unworked(surviving_lines(lines, orders, incoming), settings)
+    surviving = surviving_lines(lines, orders.where("NOT is_new"), incoming)
+    updated = update_unworked(surviving, settings)
     kept = save(updated.select(lines.columns), "kept_order_lines")
     added = _update_repeats(new_order_lines(kept, incoming, settings), settings)
     return kept.unionByName(with_line_ids(added, ids))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from orderloom.operators import order_lines, outbox, work_order_lines
 from orderloom.operators.documents import lines_of, with_document_id
-from orderloom.operators.headers import OrderHeaders
+from orderloom.operators.headers import with_stored_header
 from orderloom.operators.items import item_catalog, resolve_items
 from orderloom.resources import JOB, ORDER, RECIPE
 from orderloom.settings import DEFAULTS
@@ -25,8 +25,7 @@ class Staged(Inputs):
     @cached_property
     def orders(self) -> DataFrame:
         """The current orders that have a stored header."""
-        resolved = OrderHeaders(DEFAULTS).resolve(materialize(self.current(ORDER)), self.headers)
-        return materialize(resolved.where("document_id IS NOT NULL"))
+        return materialize(with_stored_header(materialize(self.current(ORDER)), self.headers))
 
     @property
     def order_lines(self) -> DataFrame:

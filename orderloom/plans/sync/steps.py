@@ -48,7 +48,7 @@ class SyncedJobs:
         jobs: The valid job payloads, each with the ``document_id`` of its header.
         documents: Those that have a recipe too.
         components: What each of those work orders consumes.
-        lines: All lines of those documents afterwards.
+        lines: All lines of the jobs afterwards.
     """
 
     jobs: DataFrame
@@ -96,7 +96,7 @@ def sync_headers(run: SyncRun, payloads: DataFrame, kind: HeaderUpsert) -> DataF
 
 def replace_lines(run: SyncRun, documents: DataFrame, lines: DataFrame) -> None:
     """Make ``lines`` all the lines that the documents have."""
-    next_lines = replace_rows(run.lines.rows, lines, "document_id", documents)
+    next_lines = replace_rows(run.lines.rows, lines, "document_id", documents.where("NOT is_new"))
     run.lines.upsert(next_lines, lines, documents)
 
 
@@ -166,11 +166,12 @@ def sync_jobs(run: SyncRun, requests: DataFrame | None) -> SyncedJobs:
     )
     run.reject(rejected_lines(documents, JOB))
     run.reject(rejected_lines(recipe_lines, RECIPE))
-    stored, ids = lines_of(run.lines.rows, documents), run.fresh_ids(run.lines, "new_job_lines")
+    stored = lines_of(run.lines.rows, jobs.where("NOT is_new"))
+    ids = run.fresh_ids(run.lines, "new_job_lines")
     lines = work_order_lines.reconcile_work_order_lines(
         stored, documents, components, ids, run.settings, run.save
     )
-    replace_lines(run, documents, lines)
+    replace_lines(run, jobs, lines)
     return SyncedJobs(jobs, documents, components, lines)
 
 

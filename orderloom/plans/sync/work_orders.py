@@ -74,8 +74,8 @@ def settle_work_orders(
     second = update_component_lines(remembered, first.components, settings)
     changed = differs("first_values", F.struct(*values)).alias("changed_later")
     settled = run.save(second.select(*first.lines.columns, changed), "settled_lines")
-    final_lines = settled.drop("changed_later")
-    run.lines.rewrite(replace_rows(run.lines.before, final_lines, "document_id", first.documents))
+    final_lines, stored_jobs = settled.drop("changed_later"), first.jobs.where("NOT is_new")
+    run.lines.rewrite(replace_rows(run.lines.before, final_lines, "document_id", stored_jobs))
     run.headers.rewrite(WorkOrderHeaders(settings).update(run.headers.rows, first.jobs))
     run.publish()
     lines = synced_lines(run, settled, first.documents, "job_key")

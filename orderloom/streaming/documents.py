@@ -13,11 +13,17 @@ from pyspark.sql import functions as F
 from orderloom.functions.common import total
 from orderloom.functions.text import matches
 from orderloom.operators import order_lines, work_order_lines
-from orderloom.operators.documents import headers_of, lines_of, with_document_id, with_number_key
+from orderloom.operators.documents import (
+    document_index,
+    headers_of,
+    lines_of,
+    with_document_id,
+    with_number_key,
+)
 from orderloom.operators.headers import HeaderUpsert, OrderHeaders, WorkOrderHeaders
 from orderloom.operators.ids import FreshIds, last_used_ids, stored_id
 from orderloom.operators.items import item_catalog, resolve_items, with_key_of_item
-from orderloom.operators.joins import lookup, mark_present, replace_rows
+from orderloom.operators.joins import lookup, replace_rows
 from orderloom.operators.payloads import parse_all, valid
 from orderloom.operators.responses import latest, latest_unless_overtaken, positions
 from orderloom.plans.sync.results import ORDER_LINE_COLUMNS
@@ -70,21 +76,16 @@ class _DocumentStream:
             table: FreshIds(max(last_id, self.last_original_id[table]))
             for table, last_id in last_used_ids(published).items()
         }
-        rewound = headers_of(original[HEADERS], winners)
-
-        # A header that an earlier batch inserted keeps its id, but is made again as if it were new.
-        # If the winner is an order without lines, it is not made at all.
-        resolved = kind.resolve(winners, published[HEADERS])
-        marked = mark_present(resolved, with_number_key(rewound), "call_key", "is_original")
-        numbered = ids[HEADERS].assign(marked, "document_id", ["call_key"], F.col("is_new"))
-        documents = numbered.where(F.col("is_original") | kind.applies())
-        headers = kind.upsert(rewound, documents.withColumn("is_new", ~F.col("is_original")))
+        # A header that an earlier batch inserted is made again, under the id it already has. If the
+        # winner is an order without lines, it is not made at all.
+        revisited = document_index(headers_of(published[HEADERS], winners), "call_key")
+        documents = kind.identify(winners, original[HEADERS], ids[HEADERS], reserved=revisited)
+        headers = kind.upsert(headers_of(original[HEADERS], winners), documents)
         lines = self._reconcile(original[LINES], documents, ids[LINES], settings)
-
         untouched = lookup(with_number_key(published[HEADERS]), winners, "call_key", "left_anti")
         return {
             HEADERS: untouched.drop("call_key").unionByName(headers),
-            LINES: replace_rows(published[LINES], lines, "document_id", numbered),
+            LINES: replace_rows(published[LINES], lines, "document_id", revisited),
         }
 
 
@@ -137,7 +138,7 @@ def stream_work_order_sync(
     def reconcile(lines: DataFrame, jobs: DataFrame, ids: FreshIds, now: Settings) -> DataFrame:
         buildable = work_order_lines.buildable_jobs(jobs, recipes, catalog)
         needed = work_order_lines.work_order_components(jobs, recipe_lines)
-        stored = lines_of(lines, jobs)
+        stored = lines_of(lines, jobs.where("NOT is_new"))
         return work_order_lines.reconcile_work_order_lines(stored, buildable, needed, ids, now)
 
     applied = _DocumentStream(job, WorkOrderHeaders, reconcile).run(pace, settings)
