@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.text import cut
 
-_DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
+# The exponent is kept short because rounding a number like 1e-999999999 takes minutes.
+_NUMBER = r" *[-+]?[0-9.]+([eE][-+]?[0-9]{1,3})? *"
+_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = _DATE + r"T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
 
 
@@ -65,7 +67,8 @@ class Number(Field):
     raw_type = "variant"
 
     def read(self, raw: Column) -> Column:
-        return raw.cast("string").try_cast(f"decimal({self.precision},{self.scale})")
+        digits = F.regexp_extract(raw.cast("string"), rf"\A{_NUMBER}\z", 0)
+        return digits.try_cast(f"decimal({self.precision},{self.scale})")
 
     def is_given(self, raw: Column) -> Column:
         return raw.isNotNull() & ~F.is_variant_null(raw)

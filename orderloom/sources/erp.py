@@ -84,18 +84,16 @@ class LiveErp:
         else:
             calls = requests.select("request_key", "body").distinct()
         calls = calls.select("request_key", request_path(resource).alias("path"), "body")
-        attempts = materialize(
-            calls.repartition(self.connections, "path", "body").mapInArrow(
-                self._caller(resource.http_method), from_arrow_schema(_ATTEMPT_SCHEMA)
-            )
-        )
+        schema = from_arrow_schema(_ATTEMPT_SCHEMA, prefer_timestamp_ntz=True)
+        per_connection = calls.repartition(self.connections, "path", "body")
+        attempts = materialize(per_connection.mapInArrow(self._caller(resource), schema))
         numbered = number_rows(attempts, ["fetched_at", "request_key", "attempt"], "seq")
         return conform(numbered.withColumn("seq", F.col("seq") + last_seq), RESPONSE_SCHEMA)
 
-    def _caller(self, method: str) -> Callable:
+    def _caller(self, resource: Resource) -> Callable:
         """The function that a task runs: a closure, so executors need not import this package."""
         transport, attempts, backoff = self.transport, self.attempts, self.backoff_seconds
-        interval = self.connections / self.calls_per_second
+        method, interval = resource.http_method, self.connections / self.calls_per_second
 
         def paced_call(path: str, body: str | None) -> Answer:
             free_at = time.monotonic() + interval

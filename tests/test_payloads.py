@@ -68,6 +68,7 @@ ORDER_BODIES = {
     "bad_value": [
         '{"order": {"due_date": "2025-02-30"}}',
         '{"order": {"due_date": "2025-3-1"}}',
+        '{"order": {"due_date": "0000-01-01"}}',
         '{"order": {"document_date": 20250301, "warehouse_code": "TOO LONG"}}',
         '{"order": {"customer_name": {"first": "A"}}}',
         with_line('"stock_code": []'),
@@ -79,6 +80,7 @@ ORDER_BODIES = {
         with_line('"ordered": "1,000"'),
         with_line('"ordered": 9999999999999.999995'),
         with_line('"ordered": 1e999'),
+        with_line('"ordered": "1e-999999999"'),
     ],
     "too_long": [
         '{"order": {"warehouse_code": " CPTM"}}',
