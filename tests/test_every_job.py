@@ -1,11 +1,15 @@
 """Every job runs on empty tables, and none plans an operator that cannot scale."""
 
 import inspect
+from contextlib import redirect_stdout
+from io import StringIO
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from orderloom.cli import jobs
+from tests.support.parallel import run_selected_cases
 from tests.support.world import World
 
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "GlobalLimit")
@@ -17,33 +21,42 @@ def needs_only_an_input_folder(job):
     return all(option.default is not option.empty for option in parameters[2:])
 
 
-JOBS = [
-    job
-    for job in jobs().values()
+JOBS = {
+    name: job
+    for name, job in jobs().items()
     if needs_only_an_input_folder(job) and ".previews." not in job.__module__
-]
+}
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return World().write(tmp_path_factory.mktemp("empty"))
-
-
-@pytest.fixture(autouse=True)
-def explain_every_write(monkeypatch):
+def runs(request, spark, tmp_path_factory):
+    """The rows that each job returns, and the plans of all that the jobs write and return."""
+    empty_dir = World().write(tmp_path_factory.mktemp("empty"))
     start_writing = DataFrameWriter.__init__
 
-    def explained(writer, rows):
+    def explain_and_write(writer, rows):
         rows.explain()
         start_writing(writer, rows)
 
-    monkeypatch.setattr(DataFrameWriter, "__init__", explained)
+    def run(name):
+        result = JOBS[name](spark, empty_dir)
+        result.explain()
+        return result.collect()
+
+    plans = StringIO()
+    with patch.object(DataFrameWriter, "__init__", explain_and_write), redirect_stdout(plans):
+        results = run_selected_cases(request, test_job_runs_on_empty_tables, run)
+    return results, plans.getvalue()
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_job_runs_on_empty_tables(runs, name):
+    results, _ = runs
+    assert len(results[name].result()) == ROWS_WITHOUT_INPUT.get(name, 0)
 
 
-@pytest.mark.parametrize("job", JOBS)
-def test_job(spark, empty_dir, job, capsys):
-    result = job(spark, empty_dir)
-    result.explain()
-    assert len(result.collect()) == ROWS_WITHOUT_INPUT.get(job.__name__, 0)
-    plans = capsys.readouterr().out
-    assert [operator for operator in UNSCALABLE if operator in plans] == []
+@pytest.mark.parametrize("operator", UNSCALABLE)
+def test_no_job_plans(runs, operator):
+    _, plans = runs
+    assert "Physical Plan" in plans
+    assert [line for line in plans.splitlines() if operator in line] == []

@@ -1,19 +1,31 @@
 """Every job that has plain SQL gives the same names, types and rows as that SQL."""
 
+from functools import partial
+
 import pytest
 
 from orderloom import plain_sql
 from orderloom.cli import jobs
+from tests.support.parallel import run_selected_cases
 from tests.support.rows import assert_equals_sql
 
 JOBS = {name: job for name, job in jobs().items() if plain_sql.has_statement(name)}
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job_equals_its_sql(spark, data_dir, name):
+def compare(spark, data_dir, name):
     assert_equals_sql(JOBS[name](spark, data_dir), data_dir, plain_sql.statement(name))
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    return run_selected_cases(request, test_job_equals_its_sql, partial(compare, spark, data_dir))
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_job_equals_its_sql(comparisons, name):
+    comparisons[name].result()
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 @pytest.mark.parametrize(
     "name",
@@ -29,4 +41,4 @@ def test_job_equals_its_sql(spark, data_dir, name):
     ],
 )
 def test_ordered_job_equals_its_sql_when_keys_are_cut_into_chunks(spark, odd_dir, name):
-    assert_equals_sql(JOBS[name](spark, odd_dir), odd_dir, plain_sql.statement(name))
+    compare(spark, odd_dir, name)

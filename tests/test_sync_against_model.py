@@ -11,26 +11,47 @@ from orderloom.plans.sync import backfill, orders, poll, work_orders
 from orderloom.sources.inputs import Inputs
 from tests.support import payload_model
 from tests.support.odd_world import odd_world
+from tests.support.parallel import side_by_side
 from tests.support.payload_model import fold
 from tests.support.rows import assert_same_rows, grouped, read_rows, rows_of, values
 from tests.support.snapshots import assert_published
 from tests.support.sync_model import SyncModel, is_made
 
+JOBS = (
+    orders.sync_sales_orders,
+    orders.create_jobs,
+    orders.deliver_job_outbox,
+    work_orders.sync_work_orders,
+    work_orders.settle_work_orders,
+    poll.sync_orders_to_work_orders,
+    poll.sync_new_orders,
+    poll.repair_missing_work_orders,
+    change_feeds.order_line_change_feed,
+)
+
+
+@pytest.fixture(scope="module")
+def run(spark, data_dir, tmp_path_factory):
+    """Gives the result and the output folder of one of the jobs."""
+    folders = {job: str(tmp_path_factory.mktemp("synced")) for job in JOBS}
+    results = side_by_side(lambda job: job(spark, data_dir, folders[job]), JOBS)
+    return lambda job: (results[job].result(), folders[job])
+
 
 @pytest.fixture
 def model(data_dir):
     return SyncModel(data_dir)
 
 
-def test_sales_orders(spark, data_dir, model, tmp_path):
-    result = orders.sync_sales_orders(spark, data_dir, str(tmp_path))
+def test_sales_orders(spark, data_dir, model, run):
+    result, out_dir = run(orders.sync_sales_orders)
     keys = [order["key"] for order in model.sync_orders()]
     assert_same_rows(result, model.described_lines(keys, "order_key"))
-    assert_published(spark, data_dir, tmp_path, model.tables())
+    assert_published(spark, data_dir, out_dir, model.tables())
 
 
-def test_jobs_and_their_bodies(spark, data_dir, model):
-    result = orders.create_jobs(spark, data_dir)
+def test_jobs_and_their_bodies(model, run):
+    result, _ = run(orders.create_jobs)
     assert_same_rows(result, model.jobs_for(model.sync_orders()), ignore=["body"])
     constants = {"job_category": "MAN", "invoice_method": "Manufacture", "active": True}
     for job in rows_of(result):
@@ -39,8 +60,8 @@ def test_jobs_and_their_bodies(spark, data_dir, model):
         assert body == {"job": {name: value for name, value in fields.items() if value is not None}}
 
 
-def test_outbox_settlement(spark, data_dir, model, tmp_path):
-    result = orders.deliver_job_outbox(spark, data_dir, str(tmp_path))
+def test_outbox_settlement(spark, data_dir, model, run):
+    result, out_dir = run(orders.deliver_job_outbox)
     once = {ack["seq"]: ack for ack in read_rows(data_dir, "job_acks")}.values()
     in_order = sorted(once, key=lambda ack: (ack["fetched_at"], ack["seq"]))
     acks = grouped(in_order, lambda ack: fold(ack["request_key"]))
@@ -59,21 +80,21 @@ def test_outbox_settlement(spark, data_dir, model, tmp_path):
             }
         )
     assert_same_rows(result, expected)
-    store, done = TableStore(spark, str(tmp_path)), model.acknowledged(jobs)
+    store, done = TableStore(spark, out_dir), model.acknowledged(jobs)
     assert_same_rows(store.read("acknowledged_jobs"), [{"job_key": key} for key in done])
     unsent = [job for job in jobs if fold(job["job_no"]) not in done]
     assert_same_rows(store.read("jobs_to_resend"), unsent, ignore=["body"])
 
 
-def test_work_orders(spark, data_dir, model, tmp_path):
-    result = work_orders.sync_work_orders(spark, data_dir, str(tmp_path))
+def test_work_orders(spark, data_dir, model, run):
+    result, out_dir = run(work_orders.sync_work_orders)
     keys = model.sync_jobs(model.current("job").values())
     assert_same_rows(result, model.described_lines(keys, "job_key"))
-    assert_published(spark, data_dir, tmp_path, model.tables())
+    assert_published(spark, data_dir, out_dir, model.tables())
 
 
-def test_settling_equals_syncing_until_nothing_changes(spark, data_dir, model, tmp_path):
-    result = work_orders.settle_work_orders(spark, data_dir, str(tmp_path))
+def test_settling_equals_syncing_until_nothing_changes(spark, data_dir, model, run):
+    result, out_dir = run(work_orders.settle_work_orders)
     jobs = model.current("job").values()
     passes = [model.described_lines(model.sync_jobs(jobs), "job_key")]
     while len(passes) < 2 or passes[-1] != passes[-2]:
@@ -83,14 +104,14 @@ def test_settling_equals_syncing_until_nothing_changes(spark, data_dir, model, t
         watched = ("qty", "uom", "from_location", "to_location")
         line["changed_later"] = any(line[name] != first[line["id"]][name] for name in watched)
     assert_same_rows(result, passes[-1])
-    assert_published(spark, data_dir, tmp_path, model.tables())
+    assert_published(spark, data_dir, out_dir, model.tables())
 
 
-def test_whole_cascade(spark, data_dir, model, tmp_path):
-    result = poll.sync_orders_to_work_orders(spark, data_dir, str(tmp_path))
+def test_whole_cascade(spark, data_dir, model, run):
+    result, out_dir = run(poll.sync_orders_to_work_orders)
     keys = model.sync_acknowledged(model.jobs_for(model.sync_orders()))
     assert_same_rows(result, model.described_lines(keys, "job_key"))
-    assert_published(spark, data_dir, tmp_path, model.tables())
+    assert_published(spark, data_dir, out_dir, model.tables())
 
 
 def polled(model, keys):
@@ -127,10 +148,10 @@ def polled(model, keys):
         }
 
 
-def test_poll(spark, data_dir, model, tmp_path):
-    result = poll.sync_new_orders(spark, data_dir, str(tmp_path))
+def test_poll(spark, data_dir, model, run):
+    result, out_dir = run(poll.sync_new_orders)
     assert_same_rows(result, list(polled(model, model.discover())))
-    assert_published(spark, data_dir, tmp_path, model.tables())
+    assert_published(spark, data_dir, out_dir, model.tables())
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
@@ -141,7 +162,7 @@ def test_poll_of_known_orders_too_without_broadcasts(spark, odd_dir, tmp_path):
     assert_published(spark, odd_dir, tmp_path, model.tables())
 
 
-def test_repair_of_missing_work_orders(spark, data_dir, model, tmp_path):
+def test_repair_of_missing_work_orders(spark, data_dir, model, run):
     def missing():
         return {
             line["id"]: {"line_id": line["id"], "doc_number": header["doc_number"], "job_key": key}
@@ -152,14 +173,14 @@ def test_repair_of_missing_work_orders(spark, data_dir, model, tmp_path):
             if is_made(model.item_by_id.get(line["item_id"])) and not model.lines_of(key)
         }
 
-    result = poll.repair_missing_work_orders(spark, data_dir, str(tmp_path))
+    result, out_dir = run(poll.repair_missing_work_orders)
     before = missing()
     numbers = {fold(line["doc_number"]) for line in before.values()}
     model.sync_acknowledged(model.jobs_for(model.sync_orders(numbers)))
     after = missing()
     assert set(before) - set(after)
     assert_same_rows(result, [row | {"still_missing": at in after} for at, row in before.items()])
-    assert_published(spark, data_dir, tmp_path, model.tables())
+    assert_published(spark, data_dir, out_dir, model.tables())
 
 
 def assert_replay_matches(spark, data_dir, out_dir):
@@ -181,8 +202,8 @@ def test_replay_of_thousands_of_odd_histories(spark, tmp_path):
     assert_replay_matches(spark, data_dir, tmp_path / "out")
 
 
-def test_line_change_feed(spark, data_dir, model):
-    result = change_feeds.order_line_change_feed(spark, data_dir)
+def test_line_change_feed(model, run):
+    result, _ = run(change_feeds.order_line_change_feed)
     keys = list(model.current("order"))
     old = {line["id"]: line for line in deepcopy(model.described_lines(keys, "order_key"))}
     model.sync_orders()
