@@ -1,8 +1,4 @@
-"""Streams that emit each thing once. Their only memory is the table that they append to.
-
-A streaming ``dropDuplicates`` would send all rows of a hot key to one task, and would turn off the
-adaptive execution that splits hot joins.
-"""
+"""Streams that emit each thing once. Their only memory is the table that they append to."""
 
 from collections.abc import Callable, Sequence
 

@@ -29,30 +29,38 @@ def stream_failure_alerts(
 ) -> DataFrame:
     """Keep ``failure_alerts``: the sliding hours in which half or more of a resource's calls fail.
 
-    A late response can withdraw an alert, so each batch publishes all alerts. Their number depends
-    on the time covered, not on the number of calls.
+    Each batch adds the responses not counted before to the totals of their windows. A late one can
+    withdraw an alert, so all windows are kept; their number depends only on the time covered.
     """
     job = StreamJob(spark, data_dir, out_dir, "failure_alerts", pace)
-    alerts = (
-        job.pooled_responses(KEYED_RESOURCES)
-        .select("resource", *RESPONSE_ORDER, "http_status")
-        .dropDuplicates(["resource", "seq"])
-        .groupBy("resource", F.window("fetched_at", ALERT_WINDOW, ALERT_SLIDE))
+    store = job.store
+
+    def apply(batch: DataFrame, commit: str) -> None:
+        news = materialize(not_yet_recorded(batch.distinct(), store.get("counted_calls")))
+        added = _window_counts(news)
+        counts = added.unionByName(store.get("call_windows", added.limit(0)))
+        sums = (F.sum(name).alias(name) for name in ("calls", "failures", "timeouts"))
+        windows = counts.groupBy("resource", "window_start").agg(*sums)
+        alerts = windows.where(f"failures >= {ALERT_MIN_FAILURES} AND failures * 2 >= calls")
+        tables = {"call_windows": windows, "failure_alerts": alerts}
+        store.commit(commit, replace=tables, append={"counted_calls": news})
+
+    responses = job.pooled_responses(KEYED_RESOURCES)
+    job.for_each_batch(responses.select("resource", *RESPONSE_ORDER, "http_status"), apply)
+    return store.read("failure_alerts")
+
+
+def _window_counts(responses: DataFrame) -> DataFrame:
+    return (
+        responses.groupBy("resource", F.window("fetched_at", ALERT_WINDOW, ALERT_SLIDE))
         .agg(
             F.count("*").alias("calls"),
             F.count_if(~is_successful()).alias("failures"),
             F.count_if(F.isnull("http_status")).alias("timeouts"),
         )
-        .where(f"failures >= {ALERT_MIN_FAILURES} AND failures * 2 >= calls")
         .selectExpr("resource", "window.start AS window_start", "calls", "failures", "timeouts")
     )
 
-    def publish(batch: DataFrame, commit: str) -> None:
-        job.store.commit(commit, replace={"failure_alerts": batch})
-
-    job.for_each_batch(alerts, publish, mode="complete")
-    return job.store.read("failure_alerts")
-
 
 def stream_job_confirmations(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = DRAIN

@@ -1,17 +1,22 @@
 """Reading landed responses as streams, and running a stream with restart safety.
 
-Responses can arrive any number of days late, so no stream uses a watermark: none would be safe.
+Responses can arrive any number of days late, so no watermark would be safe and no state could ever
+expire. The streams therefore keep their state in tables of the store, committed together with their
+output. That also keeps hot keys in check: a streaming ``dropDuplicates`` would send all rows of a
+key to one task, and turn off the adaptive execution that splits hot joins.
 """
 
 import math
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import partial
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.concurrency import concurrently
 from orderloom.operators.joins import union_all
 from orderloom.operators.responses import with_call_key
 from orderloom.operators.trail import rejected_payloads, response_log_entries, unrecorded_trail
@@ -85,10 +90,12 @@ class StreamJob:
 
     def pooled_responses(self, resources: Iterable[Resource]) -> DataFrame:
         """The streams of several resources as one, told apart by a ``resource`` column."""
-        return union_all(
-            self.responses(resource).withColumn("resource", F.lit(resource.name))
-            for resource in resources
-        )
+
+        def labelled(resource: Resource) -> DataFrame:
+            return self.responses(resource).withColumn("resource", F.lit(resource.name))
+
+        openings = (partial(labelled, resource) for resource in resources)
+        return union_all(concurrently(self._spark, *openings))
 
     def _split_into_folder(self, resource: Resource) -> str:
         """Cut a table delivered as one file into parts, once, as only folders can be streamed."""
@@ -107,9 +114,7 @@ class StreamJob:
     def _owns(self, commit: str) -> bool:
         return commit.startswith(f"{self.name}-")
 
-    def for_each_batch(
-        self, rows: DataFrame, apply: Callable[[DataFrame, str], None], mode: str = "append"
-    ) -> None:
+    def for_each_batch(self, rows: DataFrame, apply: Callable[[DataFrame, str], None]) -> None:
         """Run ``apply(batch, commit)``, which must commit under that name, on each batch.
 
         Spark offers a batch again if it stopped before noting it as done. One whose commit exists
@@ -118,17 +123,13 @@ class StreamJob:
 
         def apply_once(batch: DataFrame, batch_id: int) -> None:
             commit = f"{self.name}-batch-{batch_id}"
-            if commit in self.store.commits:
-                # Stateful operators save their state only if the batch is read.
-                batch.write.format("noop").mode("append").save()
-            else:
+            if commit not in self.store.commits:
                 with temporary_scratch(self._spark):
                     apply(batch, commit)
 
         every = self._pace.every
         query = (
-            rows.writeStream.outputMode(mode)
-            .foreachBatch(apply_once)
+            rows.writeStream.foreachBatch(apply_once)
             .trigger(**{"processingTime": every} if every else {"availableNow": True})
             .option("checkpointLocation", f"{self.store.root}/checkpoints/{self.name}")
             .start()
