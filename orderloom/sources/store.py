@@ -87,7 +87,7 @@ class TableStore:
     ) -> None:
         """Replace some tables and append to others. Repeating a commit's name does nothing.
 
-        ``partition_by`` names the partition columns of replaced tables.
+        Appending keeps a table's schema. ``partition_by`` is for replaced tables only.
         """
         if name in self._files:
             return
@@ -102,8 +102,9 @@ class TableStore:
         with self._committing:
             manifest = dict(self._manifest())
             for (table, rows), folder in zip(tables.items(), folders):
-                listed = [*kept.get(table, []), folder]
-                manifest[table] = {"schema": rows.schema.jsonValue(), "folders": listed}
+                earlier = kept.get(table, [])
+                schema = manifest[table]["schema"] if earlier else rows.schema.jsonValue()
+                manifest[table] = {"schema": schema, "folders": [*earlier, folder]}
             self._record(name, manifest)
 
     def _compacted_folders(self, table: str) -> list[str]:

@@ -62,30 +62,42 @@ class _DocumentStream:
     def _apply(self, batch: DataFrame, commit: str, settings: Settings) -> None:
         store, resource = self._job.store, self._kind.resource
         applied = store.get(self._state)
+        published = {table: store.get(table, rows) for table, rows in self._original.items()}
         parsed = materialize(parse_all(batch, resource))
         winners = materialize(latest_unless_overtaken(valid(parsed), applied, "call_key"))
+        revisited = materialize(document_index(headers_of(published[HEADERS], winners), "call_key"))
+        rebuilt = self._rebuild(winners, revisited, last_used_ids(published), settings)
+
         added = batch_trail(store, resource, batch, parsed)
         added[self._state] = positions(winners, "call_key")
-        store.commit(commit, replace=self._rebuilt_tables(winners, settings), append=added)
+        if applied is not None and revisited.isEmpty():
+            store.commit(commit, append=added | rebuilt)
+            return
+        untouched = lookup(with_number_key(published[HEADERS]), revisited, "call_key", "left_anti")
+        tables = {
+            HEADERS: untouched.drop("call_key").unionByName(rebuilt[HEADERS]),
+            LINES: replace_rows(published[LINES], rebuilt[LINES], "document_id", revisited),
+        }
+        store.commit(commit, replace=tables, append=added)
+
+    def _rebuild(
+        self, winners: DataFrame, revisited: DataFrame, last_ids: dict[str, int], settings: Settings
+    ) -> dict[str, DataFrame]:
+        """The headers and lines of the winners' documents, made anew from the original rows.
 
-    def _rebuilt_tables(self, winners: DataFrame, settings: Settings) -> dict[str, DataFrame]:
-        """The published tables, with the winners' documents made anew from the original rows."""
+        A header that an earlier batch inserted is made again, under the id it already has. If the
+        winner is an order without lines, it is not made at all.
+        """
         kind, original = self._kind(settings), self._original
-        published = {table: self._job.store.get(table, rows) for table, rows in original.items()}
         ids = {
             table: FreshIds(max(last_id, self.last_original_id[table]))
-            for table, last_id in last_used_ids(published).items()
+            for table, last_id in last_ids.items()
         }
-        # A header that an earlier batch inserted is made again, under the id it already has. If the
-        # winner is an order without lines, it is not made at all.
-        revisited = document_index(headers_of(published[HEADERS], winners), "call_key")
         documents = kind.identify(winners, original[HEADERS], ids[HEADERS], reserved=revisited)
-        headers = kind.upsert(headers_of(original[HEADERS], winners), documents)
-        lines = self._reconcile(original[LINES], documents, ids[LINES], settings)
-        untouched = lookup(with_number_key(published[HEADERS]), winners, "call_key", "left_anti")
+        stored_headers = headers_of(original[HEADERS], documents.where("NOT is_new"))
         return {
-            HEADERS: untouched.drop("call_key").unionByName(headers),
-            LINES: replace_rows(published[LINES], lines, "document_id", revisited),
+            HEADERS: kind.upsert(stored_headers, documents),
+            LINES: self._reconcile(original[LINES], documents, ids[LINES], settings),
         }
 
 

@@ -9,6 +9,7 @@ import pytest
 
 from orderloom import TableStore, plain_sql
 from orderloom.resources import KEYED_RESOURCES
+from orderloom.schemas import LINE_SCHEMA
 from orderloom.streaming import documents, emitters, item_master, monitors, polling
 from orderloom.streaming.runner import Pace
 from tests.support.crashes import crash_at_commit
@@ -17,7 +18,7 @@ from tests.support.payload_model import fold, successful
 from tests.support.rows import assert_equals_sql, assert_same_rows, rows_of, values
 from tests.support.snapshots import assert_published
 from tests.support.sync_model import SyncModel, is_made, job_quantity, location
-from tests.support.world import World, order_line, write_rows
+from tests.support.world import START, World, order_line, write_rows
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 
@@ -177,6 +178,7 @@ def test_an_inserted_header_keeps_its_id_until_its_order_is_emptied(spark, tmp_p
         ([world.order("SO2", line)], [(1, "SO2")]),
         ([world.order("SO1", line), world.order("so2", line)], [(1, "so2"), (2, "SO1")]),
         ([world.order("SO2")], [(2, "SO1")]),
+        ([world.order("SO3", line), world.order("SO1", at=START)], [(2, "SO1"), (3, "SO3")]),
     ]
     for index, (responses, headers) in enumerate(arrivals):
         folder.land_rows("order_responses", index, responses)
@@ -184,6 +186,9 @@ def test_an_inserted_header_keeps_its_id_until_its_order_is_emptied(spark, tmp_p
         store = TableStore(spark, folder.out_dir)
         assert values(store.read("document_header"), "id", "doc_number") == headers
         assert values(store.read("document_detail"), "document_id") == [row[:1] for row in headers]
+    # The last batch changed no stored document, so it was appended.
+    assert len(store.folders("document_detail")) == 2
+    assert store.read("document_detail").columns == list(LINE_SCHEMA)
 
 
 def test_a_continuous_stream_publishes_as_files_land(spark, tmp_path):
