@@ -119,6 +119,7 @@ def _carried_over_cuts(
 ) -> DataFrame:
     """What other chunks pass on to each chunk's first and last key; no other key is cut."""
     key = F.struct(*keys)
+    # One row per shuffle partition, so its size does not depend on the data.
     ends = chunks.groupBy(_CHUNK).agg(F.min(key).alias("_first"), F.max(key).alias("_last"))
     summaries = (
         chunks.join(F.broadcast(ends), _CHUNK)

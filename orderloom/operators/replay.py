@@ -147,14 +147,14 @@ def _lasting_inserts(
         "version > emptied_at"
     )
     births = lives.select(*LINE_KEY, F.col("born").alias("version"), "last_sweep")
-    judged = lookup(
+    candidates = lookup(
         lookup(resolved, births, [*LINE_KEY, "version"]),
         _blocks(resolved, lives, fates),
         "document_id",
     )
     numbered = F.expr("last_sweep = all_sweeps AND (blocked_at IS NULL OR version <= blocked_at)")
     blocking = F.expr("version = blocked_at AND (line_no IS NOT NULL OR was_empty)")
-    return judged.where(F.when(_is_readable(), numbered).otherwise(blocking))
+    return candidates.where(F.when(_is_readable(), numbered).otherwise(blocking))
 
 
 def _apply_last_updates(lines: DataFrame, lives: DataFrame, settings: Settings) -> DataFrame:

@@ -72,7 +72,7 @@ def _orders_at_entry(inputs: Inputs, train_before: datetime) -> DataFrame:
 def _with_record(orders: DataFrame, key: str, rate: float) -> DataFrame:
     """Add ``<key>_odds``: the log odds of cancellation among the key's training orders.
 
-    A training order is judged without its own fold, or the model would learn its label back.
+    A training order gets the odds without its own fold, or the model would learn its label back.
     """
 
     def odds_without(fold: int) -> Column:

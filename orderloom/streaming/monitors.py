@@ -67,8 +67,8 @@ def stream_job_confirmations(
 ) -> DataFrame:
     """Keep ``job_confirmations``: whether each accepted job was read back within ten minutes.
 
-    Either side may come first or late, so all events are kept, and each batch judges anew the
-    acknowledgements of the job numbers it brings news of.
+    Either side may come first or late, so all events are kept, and each batch rechecks the
+    acknowledgements of the job numbers that occur in it.
     """
     job = StreamJob(spark, data_dir, out_dir, "job_confirmations", pace)
     store = job.store
@@ -78,8 +78,8 @@ def stream_job_confirmations(
         news = materialize(not_yet_recorded(batch.distinct(), seen))
         events = news if seen is None else news.unionByName(present_in(seen, news, "call_key"))
         touched = news.selectExpr("call_key AS job_key").distinct()
-        judged = replace_rows(store.get("job_confirmations"), _confirm(events), "job_key", touched)
-        store.commit(commit, replace={"job_confirmations": judged}, append={"job_events": news})
+        table = replace_rows(store.get("job_confirmations"), _confirm(events), "job_key", touched)
+        store.commit(commit, replace={"job_confirmations": table}, append={"job_events": news})
 
     responses = job.pooled_responses([JOB_PUT, JOB])
     successes = responses.where(is_successful() & F.isnotnull("call_key"))

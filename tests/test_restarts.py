@@ -23,7 +23,7 @@ from tests.support.payload_model import fold
 from tests.support.rows import assert_same_rows, rows_of, values
 from tests.support.snapshots import assert_published
 from tests.support.sync_model import SyncModel
-from tests.support.world import World, order_line
+from tests.support.world import World, order_line, write_rows
 
 WRITTEN = [*WAREHOUSE_TABLES, "job_outbox", "payload_log", "rejects"]
 NEXT_DAY = replace(DEFAULTS, run_time=datetime(2025, 3, 2))
@@ -57,6 +57,18 @@ def test_a_poll_that_keeps_crashing_ends_the_same(spark, odd_dir, uninterrupted,
     assert data_files(tmp_path) == written
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_row_order_and_partitioning_change_nothing_not_even_ids(spark, uninterrupted, tmp_path):
+    for table, rows in odd_world(seed=1).tables.items():
+        for part in range(3):
+            write_rows(tmp_path / f"in/{table}.parquet/{part}.parquet", table, rows[::-1][part::3])
+    summary, expected = uninterrupted
+    assert_same_rows(sync_new_orders(spark, str(tmp_path / "in"), str(tmp_path / "out")), summary)
+    store = TableStore(spark, str(tmp_path / "out"))
+    for table in WRITTEN:
+        assert_same_rows(store.read(table), rows_of(expected.read(table)))
+
+
 def test_the_next_poll_adds_nothing(spark, odd_dir, uninterrupted):
     _, first = uninterrupted
     summary = sync_new_orders(spark, odd_dir, first.root, settings=NEXT_DAY)
