@@ -73,6 +73,13 @@ def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) ->
         )
         command.add_argument("--audit-user", default=DEFAULTS.audit_user)
         command.add_argument("--manufactured", nargs="+", default=DEFAULTS.manufactured_categories)
+        command.add_argument(
+            "--warehouse-alias",
+            nargs=2,
+            action="append",
+            metavar=("ERP_NAME", "PICKED_BY"),
+            help="replaces the default aliases; may be repeated",
+        )
     elif option.name == "erp":
         command.add_argument(
             "--transport",
@@ -92,7 +99,8 @@ def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) ->
 
 def _option_value(name: str, args: argparse.Namespace) -> object:
     if name == "settings":
-        return Settings(args.run_time, args.audit_user, tuple(args.manufactured))
+        aliases = tuple(map(tuple, args.warehouse_alias or DEFAULTS.warehouse_aliases))
+        return Settings(args.run_time, args.audit_user, tuple(args.manufactured), aliases)
     if name == "erp":
         return args.transport and LiveErp(args.transport, args.calls_per_second, args.connections)
     if name == "pace":

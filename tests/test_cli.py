@@ -6,7 +6,7 @@ import pytest
 
 from orderloom import TableStore, cli
 from tests.support.rows import values
-from tests.support.world import World
+from tests.support.world import World, order_line
 
 
 @pytest.fixture(autouse=True)
@@ -32,6 +32,15 @@ def test_options_reach_the_job(spark, tmp_path):
     ]
 
 
+def test_warehouse_aliases_replace_the_default_ones(spark, tmp_path):
+    world = World()
+    world.order("SO1", order_line(1, "BED", warehouse="a"), order_line(2, "BED", warehouse="CPTM"))
+    folders = ["--input", world.write(tmp_path / "in"), "--output", str(tmp_path / "out")]
+    cli.main(["stage_order_lines", *folders, "--warehouse-alias", "A", "B"])
+    staged = TableStore(spark, str(tmp_path / "out")).read("staged_orders")
+    assert values(staged, "line_no", "from_location") == [(1, "B"), (2, "CPTM")]
+
+
 def test_the_result_of_a_job_that_writes_nothing_is_published(spark, odd_dir, tmp_path):
     cli.main(["erp_call_health", "--input", odd_dir, "--output", str(tmp_path)])
     assert not TableStore(spark, str(tmp_path)).read("erp_call_health").isEmpty()
