@@ -12,9 +12,9 @@ from typing import NamedTuple
 _TOKEN = re.compile(
     r"""
       <(?P<tag>[A-Za-z_][\w.-]*+)>(?P<element>[^<\n]++)(?=</)
-    | (?<!\w)[bfruBFRU]{0,2}(?:"(?P<double>(?:[^"\\]|\\.)*+)"
-                             | '(?P<single>(?:[^'\\]|\\.)*+)'
-                             | `(?P<back>[^`]*+)`)
+    | (?<![\w\\])[bfruBFRU]{0,2}(?:"(?P<double>(?:[^"\\]|\\.)*+)"
+                                 | '(?P<single>(?:[^'\\]|\\.)*+)'
+                                 | `(?P<back>[^`]*+)`)
     | \$\{?(?P<variable>[A-Za-z_]\w*+)\}?
     | (?P<other>[=!<>]=++|::|://)
     | (?P<assign>:=|=>|=|:)
