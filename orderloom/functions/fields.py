@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.text import cut
 
-# The exponent is kept short because rounding a number like 1e-999999999 takes minutes.
-_NUMBER = r" *[-+]?[0-9.]+([eE][-+]?[0-9]{1,3})? *"
+_MANTISSA = r" *[-+]?[0-9.]+"
+_SCIENTIFIC = rf"\A({_MANTISSA})[eE]([-+]?[0-9]+) *\z"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = _DATE + r"T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
 
@@ -67,9 +67,22 @@ class Number(Field):
     raw_type = "variant"
 
     def read(self, raw: Column) -> Column:
-        digits = F.regexp_extract(raw.cast("string"), rf"\A{_NUMBER}\z", 0)
+        text = raw.cast("string")
+        plain = F.when(text.rlike(rf"\A{_MANTISSA} *\z"), text)
+        digits = plain.otherwise(self._with_modest_exponent(text))
         return digits.try_cast(f"decimal({self.precision},{self.scale})")
 
+    def _with_modest_exponent(self, text: Column) -> Column:
+        """A number that rounds, or overflows, just as this one does.
+
+        Rounding 1e-99999999 as it stands takes minutes. Once the point has moved past all digits
+        of both the number and the type, moving it further changes nothing.
+        """
+        mantissa, exponent = (F.regexp_extract(text, _SCIENTIFIC, group) for group in (1, 2))
+        far = F.when(mantissa.rlike("[1-9]"), F.length(mantissa) + self.precision).otherwise(0)
+        modest = F.greatest(-far, F.least(far, exponent.try_cast("double"))).cast("int")
+        return F.concat(mantissa, F.lit("e"), modest.cast("string"))
+
     def is_given(self, raw: Column) -> Column:
         return raw.isNotNull() & ~F.is_variant_null(raw)
 

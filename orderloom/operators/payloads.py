@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from orderloom.functions.common import any_of, first_true
 from orderloom.functions.fields import Field, Text
 from orderloom.functions.rules import is_successful
-from orderloom.functions.text import cut
 from orderloom.operators.responses import latest, without_copies
 from orderloom.resources import Resource
 
@@ -28,7 +27,13 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_unparsed",
 }
-_END_MARK = "_orderloom_end_of_body"
+_MARK = "_orderloom_mark"
+# How a hash is written as JSON that reads as each kind of body.
+_AROUND_HASH = {"struct": (f'{{"{_MARK}":"', '"}'), "map": ('{"', '":null}'), "string": ('"', '"')}
+# A bare number that the JSON parser would pass through a double, or refuse for its length.
+_INEXACT_NUMBER = r"[:,\[]\s*+-?+(?:[0-9.]{38}|[0-9.]++[eE])"
+# What the parser makes of an object, an array or a bare fraction where it expects text.
+_MAY_NOT_BE_TEXT = r'\A(?:[{\[]|-?[0-9]++[.eE][-+0-9eE]++\z)'
 
 
 def parse(responses: DataFrame, resource: Resource) -> DataFrame:
@@ -56,6 +61,21 @@ def parse_latest(responses: DataFrame, resource: Resource) -> DataFrame:
     return parse(standing, resource).drop("body", "http_status", "status_text")
 
 
+def parse_and_keep(responses: DataFrame, resource: Resource) -> DataFrame:
+    """What a sync needs of some responses, from one pass over their bodies.
+
+    Rows with ``for_log`` are the responses to log, once each, with their ``logged_body``. The
+    others are those of ``parse_latest``, or for the report, whose pages all count, ``parse_all``.
+    """
+    is_logged = F.lit(resource.always_logged) | ~is_successful()
+    uses = F.array_compact(F.array(F.when(is_successful(), False), F.when(is_logged, True)))
+    for_log, body = F.col("for_log"), F.col("body")
+    alone = F.when(for_log | F.isnull("call_key") | F.lit(resource.root is None), F.col("seq"))
+    standing = latest(responses.withColumn("for_log", F.explode(uses)), "call_key", for_log, alone)
+    bodies = {"logged_body": F.when(for_log, body), "body": F.when(~for_log, body)}
+    return parse(standing.withColumns(bodies), resource).drop("body", "http_status", "status_text")
+
+
 def valid(parsed: DataFrame) -> DataFrame:
     """The parsed responses without a fault."""
     return parsed.where("reason IS NULL").drop("reason")
@@ -80,20 +100,48 @@ def spread(responses: DataFrame) -> DataFrame:
 
 def is_well_formed() -> Column:
     """Whether ``body`` is exactly one JSON value."""
-    return F.exists(F.array(_envelope("string")), _is_whole)
+    return F.exists(F.array(_envelope("string")), lambda envelope: _is_whole(envelope, "string"))
+
+
+def _envelope(body_type: str, body: Column | None = None) -> Column:
+    """Parse the body between two marks, since Spark ignores whatever follows a JSON value.
+
+    The marks hold the body's hash, so no body can close the envelope and supply them itself.
+    """
+    body = F.col("body") if body is None else body
+    quoted = _replace_numbers(body, '"$2"', kept_digits="{1,37}")
+    exact = F.when(body.rlike(_INEXACT_NUMBER), quoted).otherwise(body)
+    before, after = _AROUND_HASH[_kind(body_type)]
+    mark = F.concat(F.lit(before), _body_hash(), F.lit(after))
+    wrapped = F.concat(F.lit('{"values":['), mark, F.lit(","), exact, F.lit(","), mark, F.lit("]}"))
+    return F.from_json(wrapped, f"values array<{body_type}>, _unparsed string", _STRICT_JSON)
+
+
+def _is_whole(envelope: Column, body_type: str) -> Column:
+    def is_mark(index: int) -> Column:
+        value, kind = F.get(envelope["values"], index), _kind(body_type)
+        if kind == "map":
+            return F.map_contains_key(value, _body_hash())
+        return (value[_MARK] if kind == "struct" else value) == _body_hash()
+
+    enclosed = (F.array_size(envelope["values"]) == 3) & is_mark(0) & is_mark(2)
+    return F.coalesce(envelope["_unparsed"].isNull() & enclosed, F.lit(False))
+
+
+def _kind(data_type: str) -> str:
+    return data_type.partition("<")[0]
 
 
-def _envelope(body_type: str) -> Column:
-    """Parse ``body`` inside an envelope, since Spark ignores whatever follows a JSON value."""
-    wrapped = F.concat(F.lit('{"values":['), "body", F.lit(f'],"{_END_MARK}":true}}'))
-    schema = f"values array<{body_type}>, {_END_MARK} boolean, _unparsed string"
-    return F.from_json(wrapped, schema, _STRICT_JSON)
+def _body_hash() -> Column:
+    return F.xxhash64("body").cast("string")
 
 
-def _is_whole(envelope: Column) -> Column:
-    one_value = F.array_size(envelope["values"]) == 1
-    whole = envelope["_unparsed"].isNull() & envelope[_END_MARK] & one_value
-    return F.coalesce(whole, F.lit(False))
+def _replace_numbers(body: Column, replacement: str, kept_digits: str) -> Column:
+    """Replace each bare number, ``$2``, but for integers of so many digits. Strings are skipped."""
+    skipped = rf'[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|-?[0-9]{kept_digits}+(?![0-9.eE])'
+    number = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+"
+    pattern = rf"\G((?:{skipped})*+)({number})(?=\s*+[,}}\]])"
+    return F.regexp_replace(body, pattern, f"$1{replacement}")
 
 
 def _body_type(resource: Resource, leaf_type: str | None = None) -> str:
@@ -104,12 +152,12 @@ def _body_type(resource: Resource, leaf_type: str | None = None) -> str:
     if resource.root is None:
         return f"map<string, {lines}>"
     root = members(resource.fields) + ([f"`{resource.array}`: {lines}"] if resource.array else [])
-    return f"struct<`{resource.root}`: struct<{', '.join(root)}>>"
+    return f"struct<`{resource.root}`: struct<{', '.join(root)}>, {_MARK}: string>"
 
 
 def _root(resource: Resource, envelope: Column) -> Column:
     """The raw root object. A report's is made from its only field, and null if it has others."""
-    body = F.get(envelope["values"], 0)
+    body = F.get(envelope["values"], 1)
     if resource.root is not None:
         return body[resource.root]
     name, rows = F.get(F.map_keys(body), 0), F.get(F.map_values(body), 0)
@@ -147,7 +195,7 @@ def _faults(resource: Resource, root: Column, payload: Column) -> Column:
         return F.struct(
             raw.isNull().alias("no_object"),
             any_of(unreadable).alias("unreadable"),
-            any_of(cut(raw[name], 1).isin("{", "[") for name in texts).alias("bracketed"),
+            any_of(raw[name].rlike(_MAY_NOT_BE_TEXT) for name in texts).alias("doubtful"),
             any_of(too_long).alias("too_long"),
         )
 
@@ -162,11 +210,11 @@ def _faults(resource: Resource, root: Column, payload: Column) -> Column:
     return F.concat(of_root, F.coalesce(of_lines, F.array()))
 
 
-def _has_nested_text(resource: Resource) -> Column:
-    """Whether a text field holds an object or array, found by parsing ``body`` again with types.
+def _has_other_than_text(resource: Resource) -> Column:
+    """Whether a text field holds an object, array or bare fraction, by parsing ``body`` with types.
 
     The first parse hands those over as their JSON text, so this is asked only of the rare body
-    with text that opens with a bracket.
+    with text that looks like one of them.
     """
 
     def nested(fields: dict[str, Field], raw: Column) -> Column:
@@ -180,21 +228,24 @@ def _has_nested_text(resource: Resource) -> Column:
             found |= F.exists(root[resource.array], lambda line: nested(resource.line_fields, line))
         return found
 
-    return F.exists(F.array(_envelope(_body_type(resource, "variant"))), anywhere)
+    fractions_as_arrays = _replace_numbers(F.col("body"), "[]", kept_digits="+")
+    typed = _envelope(_body_type(resource, "variant"), fractions_as_arrays)
+    return F.exists(F.array(typed), anywhere)
 
 
 def _reason(resource: Resource, envelope: Column, payload: Column, faults: Column) -> Column:
     def flagged(name: str) -> Column:
         return F.array_contains(faults[name], True)
 
-    unparsed, too_long = ~_is_whole(envelope), flagged("too_long")
+    unparsed, too_long = ~_is_whole(envelope, _body_type(resource)), flagged("too_long")
+    not_text = F.when(flagged("doubtful"), _has_other_than_text(resource))
     if resource.key_width:
         too_long |= Text(resource.key_width).is_too_long(F.col("request_key"))
     return first_true(
         no_key=F.isnull("request_key") if resource.root else F.lit(False),
         malformed=F.when(unparsed, ~is_well_formed()),
         bad_shape=unparsed | flagged("no_object"),
-        bad_value=flagged("unreadable") | F.when(flagged("bracketed"), _has_nested_text(resource)),
+        bad_value=flagged("unreadable") | not_text,
         too_long=too_long,
         **{name: is_broken(payload) for name, is_broken in resource.rules.items()},
     )

@@ -78,10 +78,14 @@ def to_places(number, places):
     return EXACT.quantize(number, Decimal(1).scaleb(-places))
 
 
+class _BareFraction(str):
+    """A number written with a point or an exponent, and without quotes."""
+
+
 def _read_field(kind, raw, faults):
     if raw is None:
         return None
-    if isinstance(raw, list | dict):
+    if isinstance(raw, list | dict) or isinstance(raw, _BareFraction) and isinstance(kind, int):
         raise ValueError(raw)
     text = json.dumps(raw) if isinstance(raw, bool) else raw
     if isinstance(kind, int):
@@ -118,7 +122,9 @@ def parse(resource, request_key, body):
     if request_key is None and resource != "report":
         return "no_key", None
     try:
-        document = json.loads(body, parse_int=str, parse_float=str, parse_constant=_refuse)
+        document = json.loads(
+            body, parse_int=str, parse_float=_BareFraction, parse_constant=_refuse
+        )
     except (TypeError, ValueError):
         return "malformed", None
     if not isinstance(document, dict):

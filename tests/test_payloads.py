@@ -34,6 +34,8 @@ ORDER_BODIES = {
         '{"order": {"customer_name": "[Closed] {Ltd}", "warehouse_code": "CPTM   "}}',
         '{"order": {"customer_name": "{}"}, "_unparsed": "x"}',
         with_line(f'"description": "{"🛏" * 60}"'),
+        with_line('"stock_code": "12E3", "description": 12345678901234567890123, "other": 1.5'),
+        with_line(f'"unlisted": [{"9" * 2000}, 0.{"9" * 2000}]'),
     ],
     "malformed": [
         None,
@@ -45,6 +47,12 @@ ORDER_BODIES = {
         '{"order": {}}{"order": {}}',
         '{"order": {}}, {"order": {}}',
         '{"order": {}}]}',
+        '{"order":{}}],"x":[1',
+        '{"order": {}}, {}]}',
+        '{}], "values": [{}, {"order": {}}',
+        '{"order": {"a": 1e5, 2e5: 1}}',
+        with_line('"ordered": 01.5e1'),
+        with_line('"ordered": 1.e1'),
         "{'order': {}}",
         '{"order": {"unlisted": NaN}}',
         '{"order": {"status": "Open",}}',
@@ -80,7 +88,10 @@ ORDER_BODIES = {
         with_line('"ordered": "1,000"'),
         with_line('"ordered": 9999999999999.999995'),
         with_line('"ordered": 1e999'),
-        with_line('"ordered": "1e-999999999"'),
+        with_line('"ordered": "1e999999999999999999999"'),
+        with_line('"stock_code": 12E3'),
+        with_line('"stock_code": 12.0'),
+        with_line('"description": "1.5", "stock_code": -0.0000001'),
     ],
     "too_long": [
         '{"order": {"warehouse_code": " CPTM"}}',
@@ -112,6 +123,7 @@ def test_order_reasons(spark, reason):
         (REPORT, "page", '{"rows": [], "warnings": []}', "bad_shape"),
         (REPORT, "page", '{"rows": null}', "bad_shape"),
         (REPORT, "page", "{}", "bad_shape"),
+        (REPORT, "page", '{"rows": []}],"x":[1', "malformed"),
     ],
 )
 def test_resource_rules(spark, resource, key, body, reason):
@@ -130,10 +142,30 @@ def test_values_are_typed_without_losing_digits(spark):
     assert line["ordered"] == Decimal("1234567890123.12346")
 
 
+def test_numbers_are_rounded_from_all_their_digits_whatever_their_exponent(spark):
+    numbers = {
+        "1234567890123.123455e0": "1234567890123.12346",
+        "0.000004" + "9" * 37: "0",
+        '"1e0002"': "100",
+        '"1e-1000"': "0",
+        '"1e-999999999"': "0",
+        "1e-99999999": "0",
+        "0e999999": "0",
+        "-5E-6": "-0.00001",
+        f"0.{'0' * 1500}25e1501": "2.5",
+    }
+    quoting = '"description": "a \\": 1e5, b", "ordered": '
+    for row in parsed(spark, ORDER, [("SO1", with_line(quoting + text)) for text in numbers]):
+        text, line = row["body"].rpartition(" ")[2].rstrip("}]"), row["lines"][1]
+        assert (row["reason"], line["ordered"]) == (None, Decimal(numbers[text]))
+        assert line["description"] == 'a ": 1e5, b'
+
+
 def random_body(chance, resource):
     root, fields, array, line_fields = payload_model.SHAPES[resource.name]
     anything = [None, "K", "k ", "", "[x]", "x" * 61, 0, 1, -7, "12", "2.5", True, [], {"a": 1}]
     anything += ["2025-01-31", "2025-01-31T10:00:00", "2025-01-31T10:00:00.25", "2025-13-01", 2**31]
+    anything += [2.5, 1e-7, 1e22]
 
     def some(names):
         return {name: chance.choice(anything) for name in names if chance.random() < 0.25}
