@@ -20,7 +20,6 @@ from orderloom.sources.store import write_tables
 FOLDS = 5
 # A customer's or warehouse's own record outweighs the overall rate from this many orders on.
 PRIOR_ORDERS = 8
-LONGEST_LEAD_DAYS = 90
 
 
 def predict_order_cancellation(
@@ -90,7 +89,7 @@ def _with_risk(orders: DataFrame, rate: float) -> DataFrame:
     features = [
         F.col("customer_odds"),
         F.col("warehouse_odds"),
-        F.least(F.greatest("lead_days", F.lit(0)), F.lit(LONGEST_LEAD_DAYS)),
+        F.log1p(F.greatest("lead_days", F.lit(0))),
         F.isnull("lead_days").cast("int"),
         F.log1p(F.coalesce("line_count", F.lit(0))),
         F.log1p(F.coalesce("total_qty", F.lit(0))),

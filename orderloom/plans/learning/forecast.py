@@ -17,8 +17,6 @@ from orderloom.sources.store import write_tables
 
 # The share of the usual total volume that the forecasts must add up to.
 MIN_VOLUME_SHARE = 0.9
-# A week counts for at most this many usual ones, so a one-off bulk order is not expected again.
-MAX_WEEK_VOLUME = 1.25
 
 
 def forecast_manufactured_demand(
@@ -28,6 +26,7 @@ def forecast_manufactured_demand(
     *,
     first_week: date = date(2024, 12, 30),
     weeks: int = 4,
+    max_week_volume: float = 1.25,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Forecast each manufactured item's ordered quantity for ``weeks`` from Monday ``first_week``.
@@ -36,11 +35,14 @@ def forecast_manufactured_demand(
     error but adds up to far too little, while its mean week adds up right. The forecast leans
     toward the median as far as the total allows. Its error is written to ``forecast_error``, beside
     that of repeating the last week.
+
+    A week of history counts for at most ``max_week_volume`` usual ones, so that a one-off bulk
+    order is not expected again. Infinity takes every week as it was.
     """
     if first_week.weekday() != 0:
         raise ValueError(f"{first_week} is not a Monday")
     weekly = _weekly_demand(Inputs(spark, data_dir), first_week, weeks, settings)
-    items = materialize(_item_levels(weekly, weeks))
+    items = materialize(_item_levels(weekly, weeks, max_week_volume))
     mean_volume, median_volume = items.agg(F.sum("mean"), F.sum("median")).fillna(0).first()
     allowed_loss, loss = (1 - MIN_VOLUME_SHARE) * mean_volume, mean_volume - median_volume
     lean = 1.0 if loss <= allowed_loss else allowed_loss / loss
@@ -72,7 +74,7 @@ def _weekly_demand(inputs: Inputs, first_week: date, weeks: int, settings: Setti
     return materialize(made.groupBy("item_id", week).agg(total("qty").alias("qty")))
 
 
-def _item_levels(weekly: DataFrame, weeks: int) -> DataFrame:
+def _item_levels(weekly: DataFrame, weeks: int, max_week_volume: float) -> DataFrame:
     """Each item's mean and median over the weeks of history with any orders, and what followed."""
 
     def quantity_in(week: int) -> Column:
@@ -81,7 +83,7 @@ def _item_levels(weekly: DataFrame, weeks: int) -> DataFrame:
     volume = F.sum("qty").cast("double").alias("volume")
     volumes = weekly.where("week < 0").groupBy("week").agg(volume)
     history_weeks, usual_volume = volumes.agg(F.count("*"), F.median("volume")).fillna(0).first()
-    damping = F.least(F.lit(1.0), MAX_WEEK_VOLUME * usual_volume / F.col("volume"))
+    damping = F.least(F.lit(1.0), max_week_volume * usual_volume / F.col("volume"))
     learned = F.when(F.col("week") < 0, F.col("qty") * damping)
     # The list holds at most one number per calendar week. The weeks it lacks are zeros.
     median = F.get(F.sort_array(F.collect_list(learned), asc=False), history_weeks // 2)

@@ -1,23 +1,20 @@
 """Learning item categories, since a misfiled item silently gets no manufacturing job."""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.common import first_true
 from orderloom.functions.rules import is_manufactured
 from orderloom.functions.text import fold, fold_or_empty
+from orderloom.operators.joins import lookup, present_in
 from orderloom.settings import DEFAULTS, Settings
 from orderloom.sources.inputs import Inputs
 from orderloom.sources.scratch import materialize
 from orderloom.sources.store import write_tables
 
 TEST_EVERY = 5
-VOCABULARY_SIZE = 1 << 16
-# Rarer terms are mostly names and serial numbers, which say nothing about other items.
-MIN_ITEMS_PER_TERM = 3
+# The items that a category is credited with for a term that it never had.
+SMOOTHING = 0.05
 
 
 def predict_item_category(
@@ -53,10 +50,7 @@ def predict_item_category(
 
 
 def _terms() -> Column:
-    """An item's words, word pairs, code parts, unit and group.
-
-    One more term is common to all items, so that the vocabulary is never empty.
-    """
+    """An item's words, word pairs, code parts, unit and group."""
 
     def words(name: str) -> Column:
         return F.regexp_extract_all(fold_or_empty(name), F.lit(r"[\p{L}\p{N}]+"), 0)
@@ -69,27 +63,51 @@ def _terms() -> Column:
         words("description"),
         F.regexp_extract_all(fold_or_empty("description"), F.lit(pair), 1),
         F.transform(words("code"), lambda part: F.concat(F.lit("code:"), part)),
-        F.array(marked("uom"), marked("item_type"), F.lit("item:")),
+        F.array(marked("uom"), marked("item_type")),
     )
 
 
 def _classify(items: DataFrame) -> tuple[DataFrame, str | None]:
-    """Add ``predicted_key`` and ``confidence``, and name the commonest training label."""
-    training = items.where("split = 'train'")
-    training_items = training.count()
+    """Add ``predicted_key`` and ``confidence``, and name the commonest training label.
+
+    That label is also the answer for an item none of whose terms occurs in training.
+    """
+    sizes = materialize(items.where("split = 'train'").groupBy("category_key").count())
+    largest = F.min(F.struct((-F.col("count")).alias("rank"), "category_key", "count"))
+    commonest, training_items = sizes.agg(largest, F.sum("count")).first()
     if not training_items:
         unknown = ("string(NULL) AS predicted_key", "double(NULL) AS confidence")
         return items.selectExpr("*", *unknown), None
-    labels = StringIndexer(inputCol="category_key", outputCol="label").fit(training)
-    vocabulary = CountVectorizer(
-        inputCol="terms",
-        outputCol="features",
-        binary=True,
-        vocabSize=VOCABULARY_SIZE,
-        minDF=min(MIN_ITEMS_PER_TERM, training_items),
-    ).fit(training)
-    model = NaiveBayes(smoothing=0.3).fit(vocabulary.transform(labels.transform(training)))
-    names = IndexToString(inputCol="prediction", outputCol="predicted_key", labels=labels.labels)
-    scored = names.transform(model.transform(vocabulary.transform(items)))
-    confidence = F.array_max(vector_to_array(F.col("probability")))
-    return scored.withColumn("confidence", confidence), labels.labels[0]
+    scores = materialize(_log_scores(items, sizes))
+    best = scores.groupBy("id").agg(F.max(F.struct("score", "category_key")).alias("best"))
+    guesses = (
+        scores.join(best, "id")
+        .groupBy("id", F.col("best.category_key").alias("predicted_key"))
+        .agg((1 / F.sum(F.exp(F.col("score") - F.col("best.score")))).alias("confidence"))
+    )
+    label, share = commonest["category_key"], commonest["count"] / training_items
+    fallback = {"predicted_key": label, "confidence": share}
+    return items.join(guesses, "id", "left").fillna(fallback), label
+
+
+def _log_scores(items: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Each item's naive Bayes ``score`` for the categories that it shares a term with.
+
+    The model is a table of counts per term and category, so it has room for any number of both.
+    """
+    terms = items.withColumn("term", F.explode(F.array_distinct("terms")))
+    counts = materialize(terms.where("split = 'train'").groupBy("term", "category_key").count())
+    unseen = SMOOTHING * counts.select("term").distinct().count()
+    floors = counts.groupBy("category_key").agg(
+        F.log(SMOOTHING / (F.sum("count") + unseen)).alias("per_term")
+    )
+    terms = terms.select("id", "term")
+    known = present_in(terms, counts, "term").groupBy("id").agg(F.count("*").alias("known_terms"))
+    evidence = (
+        lookup(terms, counts, "term", "inner")
+        .groupBy("id", "category_key")
+        .agg(F.sum(F.log1p(F.col("count") / SMOOTHING)).alias("evidence"))
+    )
+    scored = lookup(evidence.join(known, "id"), sizes.join(floors, "category_key"), "category_key")
+    score = F.log("count") + F.col("known_terms") * F.col("per_term") + F.col("evidence")
+    return scored.select("id", "category_key", score.alias("score"))

@@ -1,4 +1,4 @@
-"""Estimates from summaries whose size does not grow with the rows they cover."""
+"""Estimates from summaries that are far smaller than the rows they cover."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from orderloom.operators.joins import lookup
 from orderloom.operators.ordered import RunningSum, scan
 from orderloom.operators.reports import reported_orders
 from orderloom.resources import ITEM, RECIPE, REPORT
-from orderloom.schemas import INPUT, OUTPUT, QUANTITY, SALES_ORDER
+from orderloom.schemas import INPUT, OUTPUT, SALES_ORDER
 from orderloom.sources.inputs import Inputs
 from orderloom.sources.scratch import materialize
 from orderloom.sources.store import write_table
@@ -19,10 +19,6 @@ from orderloom.sources.store import write_table
 HLL_LOG2_REGISTERS = 14
 
 PERCENTILES = {"p50": 50, "p90": 90, "p99": 99}
-# The rank of an estimated quantile is off by at most one part in this many.
-QUANTILE_ACCURACY = 1000
-# From here on a quantity with five places has more digits than a double keeps.
-_BEYOND_DOUBLE = 10**10
 
 # Halfway between the 1% of calls that makes a key hot and the 0.5% that surely does not.
 HOT_KEY_SHARE = 0.0075
@@ -72,40 +68,28 @@ def item_reach(sketches: DataFrame) -> DataFrame:
 def approx_line_quantity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each item's usual and extreme line quantities, as plausibility limits.
 
-    Every estimate is a quantity that occurs. The sketch holds doubles, so the rare group with
-    quantities too large for one is counted out exactly instead.
+    The summary is a count per distinct quantity, since Spark's sketch would round decimals to
+    doubles. Every estimate is therefore a quantity that occurs, at the exact rank.
     """
+
+    def quantile(percent: int) -> Column:
+        return F.min(F.when(F.col("reached") * 100 >= F.col("line_count") * percent, F.col("qty")))
+
     kind = F.when(matches("line_type", OUTPUT, INPUT), F.upper(F.rtrim("line_type")))
     lines = (
         Inputs(spark, data_dir)
         .lines.where("item_id IS NOT NULL AND qty > 0")
         .select("item_id", kind.otherwise(SALES_ORDER).alias("line_kind"), "qty")
     )
-    shares = [percent / 100 for percent in PERCENTILES.values()]
-    estimates = F.percentile_approx(F.col("qty").cast("double"), shares, QUANTILE_ACCURACY)
-    groups = lines.groupBy("item_id", "line_kind").agg(
-        F.count("*").alias("line_count"),
+    key = ["item_id", "line_kind"]
+    counts = materialize(lines.groupBy(*key, "qty").count())
+    sizes = counts.groupBy(key).agg(F.sum("count").alias("line_count"))
+    ranked = lookup(scan(counts, key, ["qty"], reached=RunningSum(F.col("count"))), sizes, key)
+    return ranked.groupBy(*key, "line_count").agg(
         F.min("qty").alias("min_qty"),
         F.max("qty").alias("max_qty"),
-        *(estimates[at].try_cast(QUANTITY).alias(name) for at, name in enumerate(PERCENTILES)),
-        (F.max("qty") >= _BEYOND_DOUBLE).alias("too_large"),
+        *(quantile(percent).alias(name) for name, percent in PERCENTILES.items()),
     )
-    groups = materialize(groups)
-    too_large = groups.where("too_large").drop(*PERCENTILES)
-    if not too_large.isEmpty():
-        groups = groups.where("NOT too_large").unionByName(_exact_quantiles(lines, too_large))
-    return groups.drop("too_large")
-
-
-def _exact_quantiles(lines: DataFrame, groups: DataFrame) -> DataFrame:
-    def quantile(percent: int) -> Column:
-        return F.min(F.when(F.col("reached") * 100 >= F.col("line_count") * percent, F.col("qty")))
-
-    key = ["item_id", "line_kind"]
-    counts = lookup(lines, groups, key, "inner").groupBy(*groups.columns, "qty").count()
-    ranked = scan(counts, key, ["qty"], reached=RunningSum(F.col("count")))
-    quantiles = (quantile(percent).alias(name) for name, percent in PERCENTILES.items())
-    return ranked.groupBy(groups.columns).agg(*quantiles)
 
 
 def approx_hot_request_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,6 +62,15 @@ def test_categories_with_little_or_nothing_to_train_on(spark, tmp_path, category
     assert values(result, "predicted_key", "confidence") == [prediction]
 
 
+def test_no_term_of_a_large_catalogue_is_lost(spark, tmp_path):
+    world = World()
+    for pair in range(70_000):
+        for item_id in (5 * pair, 5 * pair + 1):
+            world.item(None, "AB"[pair % 2], id=item_id, description=f"word{pair}")
+    predict_item_category(spark, world.write(tmp_path / "in"), str(tmp_path / "out"))
+    assert reported(spark, tmp_path / "out", "category_accuracy")["accuracy"] == 1
+
+
 def test_cancellation_area_under_the_curve(spark, large_dir, tmp_path):
     scores = rows_of(predict_order_cancellation(spark, large_dir, str(tmp_path)))
     assert all(0 <= row["risk"] <= 1 for row in scores)
