@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 Keys = str | Sequence[str]
 
 _MORE_THAN_ANY_PARTITION_COUNT = 10_000_000
+# A join may multiply a task's rows by this much before its key is spread over more tasks.
+_HARMLESS_FAN_OUT = 32
 
 
 def _as_list(keys: Keys) -> list[str]:
@@ -33,6 +35,22 @@ def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left") -> Da
     return rows.join(unpartitioned(table), _as_list(on), how)
 
 
+def fan_out(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
+    """Pair rows with all that a table has for their key, which may be many on both sides.
+
+    Adaptive execution goes by the bytes that a task reads, not by the rows it makes. So a key with
+    many rows in the table is salted in proportion to them.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    needed = F.least(F.ceil(F.count("*") / _HARMLESS_FAN_OUT), F.lit(tasks)).alias("_salts")
+    long_keys = table.groupBy(on).agg(needed).where("_salts > 1")
+    salts = F.coalesce("_salts", F.lit(1))
+    salted = lookup(rows, long_keys, on).withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    copies = lookup(table, long_keys, on).withColumn("_salt", every_salt).drop("_salts")
+    return lookup(salted, copies, [on, "_salt"], "inner").drop("_salt", "_salts")
+
+
 def present_in(rows: DataFrame, other: DataFrame, on: Keys) -> DataFrame:
     """The rows whose key occurs in ``other``. Either side may be skewed."""
     return lookup(rows, other.select(_as_list(on)).distinct(), on, "left_semi")

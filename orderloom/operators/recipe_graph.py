@@ -10,9 +10,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import absent_from, lookup, present_in, union_all
+from orderloom.operators.joins import lookup, mark_present, not_yet_in, present_in, union_all
 from orderloom.operators.work_order_lines import recipe_lines
-from orderloom.sources.scratch import materialize
+from orderloom.sources.scratch import GrowingTable, materialize
 
 PRODUCT, COMPONENT = "product_key", "component_key"
 
@@ -60,50 +60,53 @@ def raw_materials(links: DataFrame) -> DataFrame:
     counted but never listed. Products that reach a loop are left out. A path count beyond 64
     bits is null.
     """
-    peeled = layers(links, COMPONENT, PRODUCT)
-    exploded = links.limit(0).selectExpr(
-        PRODUCT,
-        f"{COMPONENT} AS material_key",
-        "factor AS qty_per_unit",
-        "1L AS paths",
-        "1 AS max_depth",
+    products = links.select(F.col(PRODUCT).alias(COMPONENT))
+    links, exploded = mark_present(links, products, COMPONENT, "is_made"), None
+    while True:
+        blocked = present_in(links, links.select(F.col(PRODUCT).alias(COMPONENT)), COMPONENT)
+        marked = materialize(mark_present(links, blocked, PRODUCT, "waits"))
+        ready, links = marked.where("NOT waits"), marked.where("waits").drop("waits")
+        if exploded is None:
+            exploded = GrowingTable(_totals(ready, None))
+        elif ready.isEmpty():
+            return exploded.rows
+        else:
+            exploded.add(_totals(ready, exploded.rows))
+
+
+def _totals(links: DataFrame, finished: DataFrame | None) -> DataFrame:
+    """The materials of products, from all their links and the totals of their made components."""
+    chains = links.where("NOT is_made").selectExpr(
+        PRODUCT, f"{COMPONENT} AS material_key", "factor AS qty", "1L AS paths", "1 AS depth"
     )
-    for layer in peeled.ordered:
-        below = lookup(layer, exploded.withColumnRenamed(PRODUCT, COMPONENT), COMPONENT)
-        extended = below.select(
-            PRODUCT,
-            F.coalesce("material_key", COMPONENT).alias("material_key"),
-            (F.col("factor") * F.coalesce("qty_per_unit", F.lit(1.0))).alias("qty_per_unit"),
-            F.when(F.isnull("material_key"), 1).otherwise(F.col("paths")).alias("paths"),
-            (F.coalesce("max_depth", F.lit(0)) + 1).alias("max_depth"),
-        )
-        exploded = materialize(
-            exploded.unionByName(extended)
-            .groupBy(PRODUCT, "material_key")
-            .agg(
-                F.sum("qty_per_unit").alias("qty_per_unit"),
-                F.when(F.bool_and(F.isnotnull("paths")), F.try_sum("paths")).alias("paths"),
-                F.max("max_depth").alias("max_depth"),
-            )
+    if finished is not None:
+        below = finished.withColumnRenamed(PRODUCT, COMPONENT)
+        longer = lookup(links.where("is_made"), below, COMPONENT, "inner").selectExpr(
+            PRODUCT, "material_key", "factor * qty_per_unit", "paths", "max_depth + 1"
         )
-    return absent_from(exploded, peeled.stuck, PRODUCT)
+        chains = chains.union(longer)
+    return chains.groupBy(PRODUCT, "material_key").agg(
+        F.sum("qty").alias("qty_per_unit"),
+        F.when(F.bool_and(F.isnotnull("paths")), F.try_sum("paths")).alias("paths"),
+        F.max("depth").alias("max_depth"),
+    )
 
 
 def dependents(links: DataFrame, components: DataFrame) -> DataFrame:
     """Every other product that reaches one of the ``components``, by a breadth-first search.
 
-    ``depth`` is the number of links on the shortest chain.
+    ``depth`` is the number of links on the shortest chain. Each pass writes only what is new.
     """
+    pair, is_other = [COMPONENT, PRODUCT], F.col(COMPONENT) != F.col(PRODUCT)
     upward = links.select(F.col(COMPONENT).alias("via"), PRODUCT)
-    reached = present_in(links, components, COMPONENT).withColumn("depth", F.lit(1))
-    for depth in count(1):
-        others = reached.where(F.col(COMPONENT) != F.col(PRODUCT))
-        found = materialize(others.groupBy(COMPONENT, PRODUCT).agg(F.min("depth").alias("depth")))
-        frontier = found.where(F.col("depth") == depth).withColumnRenamed(PRODUCT, "via")
-        if frontier.isEmpty():
-            return found
-        step = lookup(frontier, upward, "via", "inner").withColumn("depth", F.col("depth") + 1)
-        reached = found.unionByName(step.drop("via"))
+    direct = present_in(links, components, COMPONENT).where(is_other)
+    found = GrowingTable(direct.select(*pair, F.lit(1).alias("depth")))
+    for depth in count(2):
+        if found.newest.isEmpty():
+            return found.rows
+        step = lookup(found.newest.withColumnRenamed(PRODUCT, "via"), upward, "via", "inner")
+        new = not_yet_in(step.where(is_other).select(pair).distinct(), found.rows, pair)
+        found.add(new.withColumn("depth", F.lit(depth)))
 
 
 def loop_groups(links: DataFrame) -> DataFrame:
@@ -126,6 +129,21 @@ def loop_groups(links: DataFrame) -> DataFrame:
     return union_all(groups)
 
 
+def codes_on_loops(links: DataFrame) -> DataFrame:
+    """The codes that contain themselves, with their group, its size and if they list themselves."""
+    members = loop_groups(links)
+    sizes = members.groupBy("group_key").agg(F.count("*").alias("group_size"))
+    self_links = links.where(F.col(PRODUCT) == F.col(COMPONENT)).selectExpr(
+        f"{PRODUCT} AS item_key", "true AS lists_itself"
+    )
+    return (
+        lookup(lookup(members, sizes, "group_key"), self_links, "item_key")
+        .fillna(False, "lists_itself")
+        .where("group_size > 1 OR lists_itself")
+        .select("item_key", "group_key", "group_size", "lists_itself")
+    )
+
+
 def _without_loose_ends(links: DataFrame) -> DataFrame | None:
     """The links that have a link before and after them, however often that is asked, if any."""
     size = None

@@ -11,7 +11,7 @@ from orderloom.functions.text import fold, line_value, matches
 from orderloom.operators.documents import as_new_lines, with_line_ids
 from orderloom.operators.ids import FreshIds
 from orderloom.operators.items import resolve_items
-from orderloom.operators.joins import lookup, set_where, surely_absent_from
+from orderloom.operators.joins import fan_out, lookup, set_where, surely_absent_from
 from orderloom.operators.payloads import explode_lines
 from orderloom.schemas import INPUT, OUTPUT
 from orderloom.settings import Settings
@@ -42,7 +42,7 @@ def buildable_jobs(jobs: DataFrame, recipes: DataFrame, catalog: DataFrame) -> D
 def job_components(jobs: DataFrame, lines: DataFrame, *columns: Column | str) -> DataFrame:
     """Each job's recipe ``lines`` with their ``demand``, its warehouse and its ``columns``."""
     sized = with_product_key(jobs).select("product_key", "quantity", "warehouse_code", *columns)
-    paired = lookup(sized, lines, "product_key", "inner")
+    paired = fan_out(sized, lines, "product_key")
     return paired.withColumn("demand", component_demand("quantity"))
 
 

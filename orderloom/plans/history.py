@@ -7,7 +7,7 @@ from orderloom.functions.rules import component_demand, order_status
 from orderloom.functions.text import differs, fold
 from orderloom.operators.history import change_type, periods, revised_lines
 from orderloom.operators.items import item_values
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import fan_out
 from orderloom.operators.ordered import as_of_response
 from orderloom.operators.work_order_lines import recipe_lines, with_product_key
 from orderloom.resources import ITEM, JOB, ORDER, RECIPE
@@ -134,5 +134,5 @@ def job_demand_at_creation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     lines = recipe_lines(recipes).withColumnRenamed("seq", "recipe_seq")
     demand = component_demand("quantity").alias("demand")
-    paired = lookup(dated, lines, "recipe_seq", "inner")
+    paired = fan_out(dated, lines, "recipe_seq")
     return paired.select("job_key", "pos", "recipe_seq", "component_key", demand)

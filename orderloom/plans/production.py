@@ -19,7 +19,7 @@ from orderloom.operators.documents import (
     stored_order_lines,
 )
 from orderloom.operators.items import item_catalog, manufactured_lines, resolve_items
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import fan_out, lookup
 from orderloom.operators.order_lines import payload_lines
 from orderloom.operators.ordered import RunningSum, scan
 from orderloom.operators.work_order_lines import job_components, recipe_lines
@@ -27,12 +27,14 @@ from orderloom.resources import JOB, ORDER, RECIPE
 from orderloom.schemas import INPUT, OUTPUT, RELEASED, SALES_ORDER, TOTAL, WORK_ORDER
 from orderloom.settings import DEFAULTS, Settings
 from orderloom.sources.inputs import Inputs
+from orderloom.sources.scratch import materialize
 
 
 def job_component_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale each current job's recipe to the job's quantity, one level deep, line by line."""
     inputs = Inputs(spark, data_dir)
-    lines = resolve_items(recipe_lines(inputs.current(RECIPE)), item_catalog(inputs.items))
+    recipes = materialize(inputs.current(RECIPE))
+    lines = resolve_items(recipe_lines(recipes), item_catalog(inputs.items))
     return job_components(inputs.current(JOB), lines, F.col("call_key").alias("job_key")).select(
         "job_key", "pos", "product_key", "component_key", "item_id", "warehouse_code", "demand"
     )
@@ -57,7 +59,7 @@ def weekly_component_requirements(
         )
     )
     weekly = (
-        lookup(to_make, recipe_lines(inputs.current(RECIPE)), "product_key", "inner")
+        fan_out(to_make, recipe_lines(materialize(inputs.current(RECIPE))), "product_key")
         .withColumn("demand", component_demand("quantity"))
         .where("component_key IS NOT NULL AND demand IS NOT NULL")
         .groupBy("component_key", "warehouse_key", "due_week")

@@ -53,17 +53,7 @@ def recipe_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 def recipe_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the codes whose recipes contain themselves, grouped by what must be fixed together."""
     links = materialize(recipe_links(Inputs(spark, data_dir).current(RECIPE)))
-    members = recipe_graph.loop_groups(links)
-    sizes = members.groupBy("group_key").agg(F.count("*").alias("group_size"))
-    self_links = links.where(F.col(PRODUCT) == F.col(COMPONENT)).selectExpr(
-        f"{PRODUCT} AS item_key", "true AS lists_itself"
-    )
-    return (
-        lookup(lookup(members, sizes, "group_key"), self_links, "item_key")
-        .fillna(False, "lists_itself")
-        .where("group_size > 1 OR lists_itself")
-        .select("item_key", "group_key", "group_size", "lists_itself")
-    )
+    return recipe_graph.codes_on_loops(links)
 
 
 def inactive_component_impact(spark: SparkSession, data_dir: str) -> DataFrame:

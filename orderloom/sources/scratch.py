@@ -48,6 +48,22 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class GrowingTable:
+    """An intermediate table to which a loop adds parts. Each row is written once."""
+
+    def __init__(self, first_part: DataFrame):
+        self._reader = first_part.sparkSession.read.schema(first_part.schema)
+        self._path = scratch_path(first_part.sparkSession, "growing")
+        self.add(first_part)
+
+    def add(self, rows: DataFrame) -> None:
+        """Write a part, which is then the ``newest``. ``rows`` are all parts as one scan."""
+        folder = f"{self._path}/{uuid4().hex}"
+        rows.write.parquet(folder)
+        self.newest = self._reader.parquet(folder)
+        self.rows = self._reader.parquet(self._path, recursiveFileLookup=True)
+
+
 @contextmanager
 def temporary_scratch(spark: SparkSession) -> Iterator[None]:
     """Put the block's intermediate tables in a new folder, and remove that folder afterwards."""

@@ -1,12 +1,14 @@
 """The recipe graph jobs against exhaustive search."""
 
 import random
+from collections import Counter
 from decimal import Decimal
 
 import pytest
 
 from orderloom import plain_sql
 from orderloom.plans import recipes
+from orderloom.plans.production import job_component_demand
 from tests.support.payload_model import fold
 from tests.support.rows import assert_equals_sql, assert_same_rows, grouped, rows_of, values
 from tests.support.sync_model import SyncModel
@@ -45,6 +47,18 @@ def test_tangled_graphs_equal_their_sql(spark, tangled_dir, job):
     assert_equals_sql(job(spark, tangled_dir), tangled_dir, plain_sql.statement(job.__name__))
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_hot_product_with_a_long_recipe_is_expanded_by_many_tasks(spark, tmp_path):
+    world = World()
+    world.recipe("BED", *((f"PART{number}", 1) for number in range(300)))
+    for number in range(200):
+        world.job(f"J{number}", "BED")
+    demand = job_component_demand(spark, world.write(tmp_path))
+    rows = values(demand.selectExpr("*", "spark_partition_id() AS task"), "task", "job_key", "pos")
+    assert len(rows) == len({row[1:] for row in rows}) == 60_000
+    assert max(Counter(task for task, *_ in rows).values()) < 30_000
+
+
 def test_explosion_equals_walking_every_path(spark, graph_dir):
     links = {
         key: [
