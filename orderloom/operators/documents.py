@@ -32,8 +32,8 @@ def document_index(headers: DataFrame, key: str, *columns: str) -> DataFrame:
 
 
 def with_document_id(payloads: DataFrame, headers: DataFrame) -> DataFrame:
-    """The payloads whose ``call_key`` is a stored number, with its ``document_id``."""
-    return lookup(payloads, document_index(headers, "call_key"), "call_key", "inner")
+    """Of payloads with distinct keys, those of a stored number, with its ``document_id``."""
+    return payloads.join(document_index(headers, "call_key"), "call_key")
 
 
 def unknown_documents(rows: DataFrame, headers: DataFrame, key: str) -> DataFrame:

@@ -82,7 +82,7 @@ def incoming_items(payloads: DataFrame) -> DataFrame:
 
 def identify_items(incoming: DataFrame, items: DataFrame, ids: FreshIds) -> DataFrame:
     """Add ``is_new`` and ``item_id`` to incoming items. New ones are numbered in code order."""
-    resolved = lookup(incoming, item_catalog(items).select("item_key", "item_id"), "item_key")
+    resolved = incoming.join(item_catalog(items).select("item_key", "item_id"), "item_key", "left")
     return ids.assign(resolved.withColumn("is_new", F.isnull("item_id")), "item_id", ["item_key"])
 
 
@@ -92,6 +92,14 @@ def update_items(items: DataFrame, incoming: DataFrame) -> DataFrame:
     return update_matching(with_item_key(items), incoming, "item_key", values).drop("item_key")
 
 
+def outdated_codes(items: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The ``item_key`` of each stored item that ``update_items`` would really change."""
+    values = F.struct(*SYNCED_COLUMNS)
+    new = incoming.select("item_key", values.alias("new"))
+    paired = lookup(with_item_key(items), new, "item_key", "inner")
+    return paired.where(F.col("new") != values).select("item_key")
+
+
 def new_items(identified: DataFrame, settings: Settings) -> DataFrame:
     """An item for every incoming code that is not stored."""
     values = {"id": F.col("item_id"), "formatted_code": F.col("code"), **audit_stamp(settings)}

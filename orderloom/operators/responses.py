@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.rules import route
 from orderloom.functions.text import ColumnOrName, fold
-from orderloom.operators.joins import lookup, present_in, unpartitioned
+from orderloom.operators.joins import present_in, unpartitioned
 
 RESPONSE_ORDER = ("fetched_at", "seq")
 
@@ -82,5 +82,5 @@ def answers_for(keys: DataFrame, responses: DataFrame) -> DataFrame:
     """
     attempts = responses.groupBy("call_key").agg(F.count_distinct("seq").alias("attempts"))
     answers = latest(responses, "call_key").select("call_key", "seq", "http_status", "body")
-    answered = lookup(lookup(keys, answers, "call_key"), attempts, "call_key")
+    answered = keys.join(answers, "call_key", "left").join(attempts, "call_key", "left")
     return answered.fillna(0, "attempts").withColumn("route", route())
