@@ -10,6 +10,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from orderloom import plans, streaming
+from orderloom.plans.sync.poll import take_recorded_work
 from orderloom.session import build_session
 from orderloom.settings import DEFAULTS, Settings
 from orderloom.sources.erp import LiveErp
@@ -22,16 +23,19 @@ Job = Callable[..., DataFrame]
 _OPTION_TYPES = {
     bool: {"action": "store_true"},
     int: {"type": int},
+    float: {"type": float},
+    str: {"required": True},
     date: {"type": date.fromisoformat},
     date | None: {"type": date.fromisoformat},
     datetime: {"type": datetime.fromisoformat},
+    datetime | None: {"type": datetime.fromisoformat},
     Sequence[str] | None: {"nargs": "+"},
 }
 
 
 def jobs() -> dict[str, Job]:
     """Every public function that takes a session and an input folder, by name."""
-    found = {load_response_files.__name__: load_response_files}
+    found = {job.__name__: job for job in (load_response_files, take_recorded_work)}
     for package in (plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             functions = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)

@@ -49,14 +49,17 @@ class HeaderUpsert(ABC):
         headers: DataFrame,
         ids: FreshIds,
         reserved: DataFrame | None = None,
+        all_new: bool = False,
     ) -> DataFrame:
         """The written payloads that have or will get a header, with ``document_id`` and ``is_new``.
 
         A new header gets the ``document_id`` that is ``reserved`` for its key, else a fresh one.
         Stored and new documents are saved apart. Only the stored ones are later joined to the large
-        tables, and so Spark knows how few they are before it plans those joins.
+        tables, and so Spark knows how few they are before it plans those joins. If they are known
+        to be ``all_new``, it does not plan them at all.
         """
-        stored = ids.save(with_stored_header(payloads, headers), f"stored_{ids.label}")
+        stored = with_stored_header(payloads, headers)
+        stored = stored.limit(0) if all_new else ids.save(stored, f"stored_{ids.label}")
         unknown = lookup(payloads.where(self.applies()), stored, "call_key", "left_anti")
         if reserved is None:
             unknown = unknown.withColumn("document_id", F.lit(None).cast("bigint"))

@@ -8,12 +8,7 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.joins import union_all
 from orderloom.operators.ordered import sorted_chunks, with_rank
-from orderloom.schemas import HEADERS, ITEMS, LINES
 from orderloom.sources.scratch import Save, materialize
-from orderloom.sources.store import Tables
-
-# The line columns that point at the other two tables.
-_POINTERS = {ITEMS: "item_id", HEADERS: "document_id"}
 
 
 def highest_id(*id_columns: DataFrame) -> int:
@@ -22,19 +17,6 @@ def highest_id(*id_columns: DataFrame) -> int:
     return ids.agg(F.max("id")).first()[0] or 0
 
 
-def last_used_ids(tables: Tables) -> dict[str, int]:
-    """Each table's highest id, counting those that lines point at; 0 if there is none.
-
-    A line may point at a row that does not exist, and a new row must not adopt that line.
-    """
-    used = []
-    for table, rows in tables.items():
-        columns = {table: "id"} | (_POINTERS if table == LINES else {})
-        used.append(rows.selectExpr(*(f"{columns.get(name, 'NULL')} AS {name}" for name in tables)))
-    highest = (F.coalesce(F.max(name), F.lit(0)).alias(name) for name in tables)
-    return union_all(used).agg(*highest).first().asDict()
-
-
 def stored_id(last_id: int) -> Column:
     """A row's id if it was stored when ``last_id`` was the highest, null if it is newer."""
     return F.when(F.col("id") <= last_id, F.col("id")).alias("stored_id")

@@ -21,12 +21,21 @@ UNRESOLVED_ITEM = "unresolved_item"
 def response_log_entries(responses: DataFrame, resource: Resource) -> DataFrame:
     """A log entry for each response that must be kept, naming it by ``resource`` and ``seq``."""
     logged = responses if resource.always_logged else responses.where(~is_successful())
+    return _log_entries(without_copies(logged), resource, "body")
+
+
+def kept_log_entries(kept: DataFrame, resource: Resource) -> DataFrame:
+    """The same entries, from the result of ``parse_and_keep``."""
+    return _log_entries(kept.where("for_log"), resource, "logged_body")
+
+
+def _log_entries(responses: DataFrame, resource: Resource, body: str) -> DataFrame:
     label = F.lit(resource.log_label)
     if resource is ORDER:
         label = F.concat_ws("", label, "request_key")
-    return without_copies(logged).select(
+    return responses.select(
         F.col("fetched_at").alias("logged_at"),
-        F.col("body").alias("payload"),
+        F.col(body).alias("payload"),
         label.alias("log_label"),
         F.lit(resource.name).alias("resource"),
         "seq",

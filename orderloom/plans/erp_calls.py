@@ -74,9 +74,11 @@ def fetch_live_responses(
     Attempts are appended to table ``order_responses``; repeating the run calls nothing again.
     Returns each order's last status and body, its number of attempts and its route.
     """
-    requests = new_order_requests(Inputs(spark, data_dir))
-    store = TableStore(spark, out_dir)
-    landed = erp.land(ORDER, requests, store, run_id("fetch_orders", settings))
+    inputs, store = Inputs(spark, data_dir), TableStore(spark, out_dir)
+    name = run_id("fetch_orders", inputs, settings)
+    journal = TableStore(spark, f"{store.root}/runs/{name}-calls")
+    landed = erp.land(ORDER, new_order_requests(inputs), inputs, store, name, journal)
+    store.commit(f"{name}.done")
     answers = answers_for(landed.select("call_key").distinct(), landed)
     return answers.drop("seq").withColumnRenamed("call_key", "order_key")
 

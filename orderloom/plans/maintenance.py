@@ -1,5 +1,7 @@
 """Upkeep of the warehouse tables between syncs."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +29,8 @@ from orderloom.schemas import (
 )
 from orderloom.settings import DEFAULTS, Settings
 from orderloom.sources.inputs import Inputs
-from orderloom.sources.store import TableStore, write_tables
+from orderloom.sources.pending import whole_table
+from orderloom.sources.store import TableStore
 
 
 def publish_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -35,8 +38,12 @@ def publish_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
     Returns each table's number of rows and range of ids, as read back.
     """
-    inputs = Inputs(spark, data_dir)
-    store = write_tables(out_dir, {table: inputs.table(table) for table in WAREHOUSE_TABLES})
+    inputs, store = Inputs(spark, data_dir), TableStore(spark, out_dir)
+    tables = {
+        name: whole_table(name, inputs.table(name), inputs.size(name), inputs.delivery(name))
+        for name in WAREHOUSE_TABLES
+    }
+    store.commit(uuid4().hex, replace=tables)
     measures = ("count(*) AS row_count", "min(id) AS first_id", "max(id) AS last_id")
     return union_all(
         store.read(table).selectExpr(f"'{table}' AS table_name", *measures)
@@ -46,9 +53,10 @@ def publish_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def read_documents(store: TableStore, keys: DataFrame) -> DataFrame:
     """From the latest complete snapshot, the lines of all headers with a ``call_key`` in keys."""
-    headers = present_in(with_number_key(store.read(HEADERS)), keys, "call_key")
-    documents = headers.withColumnRenamed("id", "document_id")
-    lines = lines_of(store.read(LINES), documents, "doc_number", "status")
+    headers = with_number_key(store.around(HEADERS, keys.select("call_key")))
+    documents = present_in(headers, keys, "call_key").withColumnRenamed("id", "document_id")
+    nearby = store.around(LINES, documents.select("document_id"))
+    lines = lines_of(nearby, documents, "doc_number", "status")
     codes = store.read(ITEMS).select(F.col("id").alias("item_id"), "code")
     return lookup(lines, codes, "item_id").select(
         "id",
@@ -76,7 +84,7 @@ def assign_document_ids(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(F.col("call_key").alias("document_key"))
         .agg(F.when(F.bool_or("is_order"), SALES_ORDER).otherwise(WORK_ORDER).alias("doc_type"))
     )
-    resolved = lookup(incoming, document_index(inputs.headers, "document_key"), "document_key")
+    resolved = incoming.join(document_index(inputs.headers, "document_key"), "document_key", "left")
     documents = resolved.selectExpr(
         "document_key", "doc_type", "document_id IS NULL AS is_new", "document_id AS id"
     )
@@ -97,7 +105,8 @@ def refresh_multiple_entries(
     changed = differs("was", "multiple_entries")
     flagged = run.save(flag_multiple_entries(lines).withColumn("changed", changed), "flagged_lines")
     corrections = flagged.where("changed").select(*LINE_SCHEMA)
-    run.lines.rewrite(replace_rows(run.lines.rows, corrections, "id"))
+    revisited = corrections.select("document_id")
+    run.lines.upsert(lambda part: replace_rows(part, corrections, "id"), revisited)
     run.publish()
     return flagged.select(
         "id", "document_id", "item_id", "item_lines", "multiple_entries", "changed"

@@ -14,6 +14,7 @@ from orderloom.operators.responses import answers_for
 from orderloom.operators.trail import request_log_entries, response_log_entries
 from orderloom.plans.previews.staged import Staged
 from orderloom.resources import ITEM, JOB_PUT, ORDER, REPORT, RESOURCES
+from orderloom.schemas import HEADERS, LINES
 from orderloom.settings import DEFAULTS
 from orderloom.sources.inputs import Inputs
 from orderloom.sources.store import write_table
@@ -23,7 +24,8 @@ def stored_lines_in_hand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored lines of every document that an order response is about."""
     inputs = Inputs(spark, data_dir)
     keys = inputs.responses(ORDER).select("call_key").distinct()
-    return lines_of(inputs.lines, with_document_id(keys, inputs.headers), "call_key")
+    documents = with_document_id(keys, inputs.around(HEADERS, keys))
+    return lines_of(inputs.around(LINES, documents.select("document_id")), documents, "call_key")
 
 
 def landed_requests(spark: SparkSession, data_dir: str) -> DataFrame:

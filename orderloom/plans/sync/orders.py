@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.operators import outbox
 from orderloom.operators.headers import OrderHeaders
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import absent_from, lookup, not_yet_in
 from orderloom.operators.payloads import valid
+from orderloom.operators.trail import request_log_entries
 from orderloom.plans.sync import steps
 from orderloom.plans.sync.results import ORDER_LINE_COLUMNS, synced_lines, synced_table
 from orderloom.plans.sync.run import SyncRun
@@ -81,14 +82,21 @@ def deliver_job_outbox(
 ) -> DataFrame:
     """Create the orders' jobs and settle them against the ERP's acknowledgements.
 
-    Writes the job numbers that are ready for a work-order sync and the payloads to send again.
-    Returns the delivery state of each job number.
+    Jobs that earlier runs left in ``jobs_to_resend`` go out with them, unless this run makes a job
+    of the same number. A job stays in that table until it is acknowledged, and its number is then
+    added to ``acknowledged_jobs``, ready for a work-order sync. Returns the delivery state of each
+    job number sent.
     """
     run = SyncRun.open(spark, data_dir, out_dir, "deliver_jobs", settings, keys, erp=erp)
-    jobs = steps.create_jobs(run, steps.sync_orders(run, run.requests(keys)))
-    acks = steps.send_jobs(run, jobs)
-    settled = run.save(outbox.settle(jobs, acks), "settlement")
+    created = steps.create_jobs(run, steps.sync_orders(run, run.requests(keys)))
+    jobs = outbox.with_job_key(created.select("job_no", "body"))
+    if (queued := run.found("jobs_to_resend")) is not None:
+        resent = absent_from(outbox.with_job_key(queued), jobs, "job_key")
+        run.log(request_log_entries(resent, settings))
+        jobs = jobs.unionByName(resent)
+    settled = run.save(outbox.settle(jobs, steps.send_jobs(run, jobs)), "settlement")
     acknowledged = settled.where("state = 'acknowledged'").select("job_key")
-    unsent = lookup(outbox.with_job_key(jobs), acknowledged, "job_key", "left_anti")
-    run.publish(acknowledged_jobs=acknowledged, jobs_to_resend=unsent.select("job_no", "body"))
+    news = not_yet_in(acknowledged, run.found("acknowledged_jobs"), "job_key")
+    run.append_now("acknowledged_jobs", news)
+    run.publish(jobs_to_resend=lookup(jobs, acknowledged, "job_key", "left_anti").drop("job_key"))
     return settled

@@ -1,6 +1,7 @@
 """The whole cascade: report, orders, items, jobs and work orders in one run."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,12 +10,16 @@ from orderloom.operators.joins import mark_present, union_all
 from orderloom.operators.outbox import lines_without_work_order
 from orderloom.operators.requests import requests_for
 from orderloom.plans.sync import steps
-from orderloom.plans.sync.results import order_outcomes, poll_summary, synced_lines
-from orderloom.plans.sync.run import SyncRun
+from orderloom.plans.sync.results import order_outcomes, poll_summary, synced_lines, synced_table
+from orderloom.plans.sync.run import SyncRun, require_no_unfinished_run, run_id, unfinished_runs
+from orderloom.plans.sync.work import record_work
 from orderloom.schemas import HEADERS, OUTBOX, WAREHOUSE_TABLES
+from orderloom.session import configure
 from orderloom.settings import DEFAULTS, Settings
 from orderloom.sources.erp import LiveErp
+from orderloom.sources.files import Folder
 from orderloom.sources.inputs import Inputs
+from orderloom.sources.landing import load_response_files
 from orderloom.sources.scratch import scratch_path
 from orderloom.sources.store import TableStore
 
@@ -53,8 +58,12 @@ def sync_new_orders(
     any other reason, is finished by starting it again with the same ``out_dir`` and settings.
     """
     run = SyncRun.open(spark, data_dir, out_dir, "poll", settings, resync_known, erp=erp)
-    discovered = steps.discover(run, steps.fetch_report(run), only_new=not resync_known)
-    orders = steps.sync_orders(run, requests_for(discovered, "reference"))
+    return _poll(run, not resync_known, hold_jobs)
+
+
+def _poll(run: SyncRun, only_new: bool = True, hold_jobs: bool = False) -> DataFrame:
+    discovered = steps.discover(run, steps.fetch_report(run), only_new=only_new)
+    orders = steps.sync_orders(run, requests_for(discovered, "reference"), all_new=only_new)
     if hold_jobs:
         run.publish_so_far("orders")
         return order_outcomes(run, discovered, orders)
@@ -65,6 +74,64 @@ def sync_new_orders(
     return poll_summary(run, order_outcomes(run, discovered, orders), jobs, accepted, work_orders)
 
 
+def sync_landed_files(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    landing_dir: str,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Load a folder of raw response files into the output folder, and poll on all that it holds.
+
+    Only the warehouse tables come from ``data_dir``. A poll that had stopped is finished before
+    anything more is loaded. Returns what ``sync_new_orders`` does.
+    """
+    out_dir = TableStore(spark, out_dir).root
+
+    def poll() -> DataFrame:
+        inputs = Inputs(spark, data_dir, response_store=out_dir)
+        name = run_id("poll", inputs, settings, Folder(spark, f"{out_dir}/responses").fingerprint())
+        return _poll(SyncRun(inputs, TableStore(spark, out_dir), name, settings))
+
+    if unfinished_runs(TableStore(spark, out_dir)):
+        poll()
+    load_response_files(spark, landing_dir, out_dir)
+    return poll()
+
+
+def sync_documents(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    fetched_before: datetime | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Bring all landed orders and then all landed jobs into the warehouse, sending nothing.
+
+    With ``fetched_before``, later responses are left for another run. Returns the whole next line
+    table; ``stored_id`` is null on inserted lines.
+    """
+    inputs = Inputs(spark, data_dir, fetched_before=fetched_before)
+    name = run_id("documents", inputs, settings, fetched_before)
+    run = SyncRun(inputs, TableStore(spark, out_dir), name, settings)
+    steps.sync_orders(run, None)
+    steps.sync_jobs(run, None)
+    run.publish()
+    return synced_table(run, run.lines)
+
+
+def take_recorded_work(spark: SparkSession, records_path: str, out_dir: str) -> DataFrame:
+    """Set the worked quantities of published lines from a table of ``id`` and ``action_qty``.
+
+    Later syncs then protect those lines. Returns the lines that changed.
+    """
+    store = TableStore(configure(spark), out_dir)
+    require_no_unfinished_run(store)
+    return record_work(store, spark.read.parquet(records_path))
+
+
 def sync_orders_to_work_orders(
     spark: SparkSession,
     data_dir: str,

@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.common import total
-from orderloom.operators.documents import document_index, headers_of, lines_of
+from orderloom.operators.documents import document_index, headers_of, lines_of, with_number_key
 from orderloom.operators.ids import stored_id
 from orderloom.operators.items import with_key_of_item
 from orderloom.operators.joins import lookup
 from orderloom.operators.outbox import with_job_key
 from orderloom.operators.payloads import has_lines
-from orderloom.plans.sync.pending import PendingTable
 from orderloom.plans.sync.run import SyncRun
 from orderloom.plans.sync.steps import SyncedJobs, SyncedOrders
-from orderloom.schemas import INPUT, LINES
+from orderloom.schemas import HEADERS, INPUT, LINES
+from orderloom.sources.pending import PendingTable
+from orderloom.sources.store import TableStore
 
 ORDER_LINE_COLUMNS = (
     "stored_id",
@@ -47,8 +48,11 @@ def order_outcomes(run: SyncRun, discovered: DataFrame, orders: SyncedOrders) ->
         F.when(F.isnotnull("reason"), "rejected").when(has_lines(), "created").otherwise("empty")
     )
     keys = discovered.select(F.col("order_key").alias("call_key"))
-    documents = document_index(headers_of(run.headers.rows, keys), "call_key")
-    lines = lines_of(run.lines.rows, documents, "call_key")
+    if orders.all_new:
+        documents = orders.documents
+    else:
+        documents = document_index(headers_of(run.headers.around(keys), keys), "call_key")
+    lines = lines_of(run.lines.around(documents.select("document_id")), documents, "call_key")
     return (
         keys.join(orders.fetched.select("call_key", outcome.alias("outcome")), "call_key", "left")
         .join(lines.groupBy("call_key").agg(F.count("*").alias("order_lines")), "call_key", "left")
@@ -89,3 +93,19 @@ def poll_summary(
         )
     )
     return outcomes.join(per_order, "order_key", "left").fillna(0)
+
+
+def inserted_documents(store: TableStore, last_stored_id: int) -> DataFrame:
+    """The published headers with an ``id`` above the given one, and the sums of their lines."""
+    sums = (
+        store.read(LINES)
+        .where(F.col("document_id") > last_stored_id)
+        .groupBy(F.col("document_id").alias("id"))
+        .agg(F.count("*").alias("line_count"), total("qty").alias("total_qty"))
+    )
+    return (
+        with_number_key(store.read(HEADERS).where(F.col("id") > last_stored_id), "document_key")
+        .join(sums, "id", "left")
+        .select("id", "document_key", "doc_type", "status", "line_count", "total_qty")
+        .fillna(0)
+    )

@@ -2,21 +2,23 @@
 
 import hashlib
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.operators.ids import FreshIds, last_used_ids
-from orderloom.operators.joins import present_in, union_all
-from orderloom.operators.payloads import parse_latest
+from orderloom.concurrency import concurrently
+from orderloom.operators.ids import FreshIds
+from orderloom.operators.joins import present_in
+from orderloom.operators.payloads import parse_and_keep
 from orderloom.operators.requests import requests_for
-from orderloom.operators.trail import rejected_payloads, response_log_entries, unrecorded_trail
-from orderloom.plans.sync.pending import PendingTable
+from orderloom.operators.trail import kept_log_entries, rejected_payloads, unrecorded_trail
+from orderloom.plans.sync.work import take_delivered_work
 from orderloom.resources import Resource
-from orderloom.schemas import WAREHOUSE_TABLES
+from orderloom.schemas import LINES, WAREHOUSE_TABLES
 from orderloom.settings import Settings
 from orderloom.sources.erp import LiveErp
 from orderloom.sources.inputs import Inputs
+from orderloom.sources.pending import PendingTable, last_used_ids
 from orderloom.sources.store import Tables, TableStore
 
 _DONE = "done"
@@ -26,17 +28,21 @@ class UnfinishedRunError(RuntimeError):
     """An earlier run has published part of its work and must be finished first."""
 
 
-def require_no_unfinished_run(store: TableStore) -> None:
-    """Refuse a store in which a run has commits, named ``<run>.<step>``, but not its last one."""
+def unfinished_runs(store: TableStore) -> set[str]:
+    """The runs that have commits, named ``<run>.<step>``, but not their last one."""
     steps = [commit.rsplit(".", 1) for commit in store.commits if "." in commit]
-    unfinished = {run for run, _ in steps} - {run for run, step in steps if step == _DONE}
-    if unfinished:
+    return {run for run, _ in steps} - {run for run, step in steps if step == _DONE}
+
+
+def require_no_unfinished_run(store: TableStore) -> None:
+    """Refuse a store that has an unfinished run."""
+    if unfinished := unfinished_runs(store):
         raise UnfinishedRunError(f"Start {min(unfinished)} again, with its run time, first")
 
 
-def run_id(job: str, settings: Settings, *options: object) -> str:
-    """The name of a run. Starting a job with the same settings and options resumes that run."""
-    digest = hashlib.sha256(repr((settings, options)).encode()).hexdigest()[:8]
+def run_id(job: str, inputs: Inputs, settings: Settings, *options: object) -> str:
+    """The name of a run. The same job, input folder, settings and options resume that run."""
+    digest = hashlib.sha256(repr((inputs.store.root, settings, options)).encode()).hexdigest()[:8]
     return f"{job}-{settings.run_time:%Y%m%dT%H%M%S}-{digest}"
 
 
@@ -44,10 +50,10 @@ class SyncRun:
     """The state of one run.
 
     A run starts from the tables last published to its store, or from the input folder if there
-    are none. Each phase writes only the rows it touches to the run's journal, and a restart reads
-    finished phases back instead of redoing them. ``publish`` merges those rows into the whole
-    tables, once however many phases changed them. A table that only gained rows, as in a usual
-    poll, keeps its published files and is appended to.
+    are none. If the input folder's lines are newer than that, their worked quantities are taken in
+    first. Each phase writes only the rows it touches to the run's journal, and a restart reads
+    finished phases back instead of redoing them. ``publish`` appends the new rows and rewrites the
+    buckets of the changed ones, once however many phases changed them.
 
     Attributes:
         items, headers, lines: The warehouse tables, or None for those the run does not cover.
@@ -62,15 +68,14 @@ class SyncRun:
         *,
         tables: Sequence[str] = WAREHOUSE_TABLES,
         erp: LiveErp | None = None,
+        parsed: TableStore | None = None,
     ):
+        """``parsed`` may hold ``parse_and_keep`` of whole response tables, bucketed by key."""
         self.inputs, self.store, self.name, self.settings = inputs, store, name, settings
-        self.spark, self._erp = inputs.spark, erp
-        earlier = self._earlier_commits()
+        self.spark, self._erp, self._parsed = inputs.spark, erp, parsed
+        earlier = self._begin(takes_work=LINES in tables)
         self._base = earlier[-1] if earlier else None
-        self._tables = {
-            table: PendingTable(table, inputs.starting_table(table, store, self._base))
-            for table in tables
-        }
+        self._tables = {table: inputs.pending(table, store, self._base) for table in tables}
         self.items, self.headers, self.lines = map(self._tables.get, WAREHOUSE_TABLES)
         # A run overtaken before its first commit gets a new journal, as its phases are stale.
         self._journal = TableStore(self.spark, f"{store.root}/runs/{name}-{len(earlier)}")
@@ -89,18 +94,26 @@ class SyncRun:
         tables: Sequence[str] = WAREHOUSE_TABLES,
         erp: LiveErp | None = None,
     ) -> "SyncRun":
-        """Start, or resume, the run of a job with these settings and options."""
+        """Start, or resume, the run of a job with this input, these settings and these options."""
         inputs, store = Inputs(spark, data_dir), TableStore(spark, out_dir)
-        return cls(inputs, store, run_id(job, settings, *options), settings, tables=tables, erp=erp)
+        live = sorted(resource.name for resource in erp.resources) if erp else []
+        name = run_id(job, inputs, settings, live, *options)
+        return cls(inputs, store, name, settings, tables=tables, erp=erp)
 
-    def _earlier_commits(self) -> list[str]:
-        """The store's commits from before this run."""
-        commits = self.store.commits
-        runs = [commit.rpartition(".")[0] for commit in commits]
+    def _begin(self, takes_work: bool) -> list[str]:
+        """Ready the store if the run has no commit yet, and return the commits from before it."""
+        runs = [commit.rpartition(".")[0] for commit in self.store.commits]
         if self.name in runs:
-            return commits[: runs.index(self.name)]
+            return self.store.commits[: runs.index(self.name)]
         require_no_unfinished_run(self.store)
-        return commits
+        if takes_work:
+            take_delivered_work(self.inputs, self.store)
+        return self.store.commits
+
+    def found(self, table: str) -> DataFrame | None:
+        """One of the store's tables as it was before the run, if it existed."""
+        existed = self._base and self.store.folders(table, self._base)
+        return self.store.read(table, self._base) if existed else None
 
     def save(self, rows: DataFrame, phase: str) -> DataFrame:
         """The rows as stored in the journal. They are computed only if not stored yet."""
@@ -115,23 +128,30 @@ class SyncRun:
         return requests_for(named, "key")
 
     def call(self, resource: Resource, requests: DataFrame | None) -> DataFrame:
-        """The responses to the requests, from the live ERP or the landed table, and log them."""
+        """The responses to the requests, from the live ERP or the landed table."""
         if not self.calls_live(resource):
             responses = self.inputs.responses(resource)
-            if requests is not None:
-                responses = present_in(responses, requests, "call_key")
-        elif requests is None:
+            return responses if requests is None else present_in(responses, requests, "call_key")
+        if requests is None:
             raise ValueError(f"A live ERP must be told which {resource.name} keys to fetch")
-        else:
-            commit = f"{self.name}.{resource.table}"
-            responses = self._erp.land(resource, requests, self.store, commit)
-        self.log(response_log_entries(responses, resource))
-        return responses
+        commit = f"{self.name}.{resource.table}"
+        return self._erp.land(resource, requests, self.inputs, self.store, commit, self._journal)
 
     def fetch(self, resource: Resource, requests: DataFrame | None) -> DataFrame:
-        """The latest successful response to each request, parsed, and reject the invalid ones."""
-        responses = self.call(resource, requests)
-        parsed = self.save(parse_latest(responses, resource), f"{resource.name}_payloads")
+        """The latest successful response to each request, parsed; see ``take``."""
+        if self._parsed is None or requests is None:
+            return self.take(resource, self.call(resource, requests))
+        nearby = self._parsed.around(resource.table, requests.select("call_key"))
+        return self._keep(resource, present_in(nearby, requests, "call_key"))
+
+    def take(self, resource: Resource, responses: DataFrame) -> DataFrame:
+        """Log the responses and parse those that count, in one pass, and reject the invalid."""
+        return self._keep(resource, parse_and_keep(responses, resource))
+
+    def _keep(self, resource: Resource, rows: DataFrame) -> DataFrame:
+        kept = self.save(rows, f"{resource.name}_payloads")
+        parsed = kept.where("NOT for_log").drop("for_log", "logged_body")
+        self.log(kept_log_entries(kept, resource))
         self.reject(rejected_payloads(parsed, resource))
         return parsed
 
@@ -150,7 +170,8 @@ class SyncRun:
     @cached_property
     def last_stored_id(self) -> dict[str, int]:
         """Each table's highest id before the run. All ids that the run hands out are above it."""
-        return last_used_ids({name: table.before for name, table in self._tables.items()})
+        lookups = (partial(getattr, table, "highest") for table in self._tables.values())
+        return last_used_ids(dict(zip(self._tables, concurrently(self.spark, *lookups))))
 
     def fresh_ids(self, table: PendingTable, phase: str) -> FreshIds:
         """The next ids of a table, for rows that are journaled as ``phase`` when they get them."""
@@ -174,18 +195,11 @@ class SyncRun:
         return {table: self.store.read(table, commit) for table in outputs}
 
     def _publish(self, commit: str, outputs: Tables, trail: Tables) -> None:
-        replace, append = dict(outputs), dict(trail)
         # A snapshot holds all of the run's tables, but a run that only reads them makes none.
-        snapshot = self._tables if any(each.has_changed for each in self._tables.values()) else {}
-        for name, table in snapshot.items():
-            if not (self._is_stored_as_found(name) and table.has_only_grown()):
-                replace[name] = table.rows
-            elif table.written:
-                append[name] = union_all(table.written)
-        self.store.commit(commit, replace, append)
-        for name, table in snapshot.items():
-            table.rows = self.store.read(name, commit)
-
-    def _is_stored_as_found(self, table: str) -> bool:
-        found = self.store.folders(table, self._base) if self._base else []
-        return bool(found) and found == self.store.folders(table)
+        has_changed = any(table.has_changed for table in self._tables.values())
+        due = [table for table in self._tables.values() if has_changed and table.needs_publishing]
+        versions = concurrently(self.spark, *(table.next_version for table in due))
+        tables = {table.name: version for table, version in zip(due, versions)}
+        self.store.commit(commit, {**outputs, **tables}, trail)
+        for table in due:
+            table.mark_published(commit)

@@ -11,10 +11,10 @@ from orderloom.operators import order_lines, outbox, work_order_lines
 from orderloom.operators.documents import lines_of, with_number_key
 from orderloom.operators.headers import HeaderUpsert, OrderHeaders, WorkOrderHeaders
 from orderloom.operators.joins import not_yet_in, replace_rows
-from orderloom.operators.payloads import explode_lines, parse_all, valid
+from orderloom.operators.payloads import explode_lines, valid
 from orderloom.operators.reports import reported_orders
 from orderloom.operators.requests import requests_for
-from orderloom.operators.trail import rejected_lines, rejected_payloads, request_log_entries
+from orderloom.operators.trail import rejected_lines, request_log_entries, response_log_entries
 from orderloom.plans.sync.run import SyncRun
 from orderloom.resources import ITEM, JOB, JOB_PUT, ORDER, RECIPE, REPORT
 from orderloom.schemas import OUTBOX
@@ -28,11 +28,13 @@ class SyncedOrders:
         fetched: The latest successful response of each order, valid or not.
         documents: The valid ones that have a header, with its ``document_id``.
         lines: All lines of those documents afterwards, but for the repeated-item flag.
+        all_new: Whether the orders were known beforehand to have no header.
     """
 
     fetched: DataFrame
     documents: DataFrame
     lines: DataFrame
+    all_new: bool
 
     @property
     def flagged_lines(self) -> DataFrame:
@@ -64,20 +66,23 @@ def fetch_report(run: SyncRun) -> DataFrame:
 
 def discover(run: SyncRun, responses: DataFrame, *, only_new: bool = True) -> DataFrame:
     """The reported orders to sync. A restart takes the same ones, whatever has landed since."""
-    reports = run.save(parse_all(responses, REPORT), "report_payloads")
-    run.reject(rejected_payloads(reports, REPORT))
-    orders = reported_orders(valid(reports))
+    orders = reported_orders(valid(run.take(REPORT, responses)))
     if only_new:
-        orders = not_yet_in(orders, with_number_key(run.headers.rows, "order_key"), "order_key")
+        headers = run.headers.around(orders.select("order_key"))
+        orders = not_yet_in(orders, with_number_key(headers, "order_key"), "order_key")
     return run.save(orders, "orders_to_sync")
 
 
 def sync_items(run: SyncRun, requests: DataFrame | None) -> None:
     """Fetch the requested items and upsert them."""
-    items, incoming = run.items.rows, item_ops.incoming_items(valid(run.fetch(ITEM, requests)))
+    incoming = item_ops.incoming_items(valid(run.fetch(ITEM, requests)))
+    items = run.items.around(incoming.select("item_key"))
     identified = item_ops.identify_items(incoming, items, run.fresh_ids(run.items, "items"))
-    next_items = item_ops.upsert_items(items, identified, run.settings)
-    run.items.upsert(next_items, item_ops.new_items(identified, run.settings), identified)
+    run.items.upsert(
+        lambda part: item_ops.upsert_items(part, identified, run.settings),
+        revisited=item_ops.outdated_codes(items, identified),
+        written=item_ops.new_items(identified, run.settings),
+    )
 
 
 def catalog(run: SyncRun) -> DataFrame:
@@ -85,25 +90,38 @@ def catalog(run: SyncRun) -> DataFrame:
     return run.save(item_ops.item_catalog(run.items.rows), "catalog")
 
 
-def sync_headers(run: SyncRun, payloads: DataFrame, kind: HeaderUpsert) -> DataFrame:
+def sync_headers(
+    run: SyncRun, payloads: DataFrame, kind: HeaderUpsert, all_new: bool = False
+) -> DataFrame:
     """Upsert the headers of valid payloads, and return those that have one with its id."""
-    headers = run.headers.rows
+    headers = run.headers.rows if all_new else run.headers.around(payloads.select("call_key"))
     ids = run.fresh_ids(run.headers, f"{kind.resource.name}_documents")
-    documents = kind.identify(payloads, headers, ids)
-    run.headers.upsert(kind.upsert(headers, documents), kind.new_headers(documents), documents)
+    documents = kind.identify(payloads, headers, ids, all_new=all_new)
+    run.headers.upsert(
+        lambda part: kind.upsert(part, documents),
+        revisited=documents.where("NOT is_new").select("call_key"),
+        written=kind.new_headers(documents),
+    )
     return documents
 
 
+def _stored_ids(documents: DataFrame) -> DataFrame:
+    return documents.where("NOT is_new").select("document_id")
+
+
 def replace_lines(run: SyncRun, documents: DataFrame, lines: DataFrame) -> None:
     """Make ``lines`` all the lines that the documents have."""
-    next_lines = replace_rows(run.lines.rows, lines, "document_id", documents.where("NOT is_new"))
-    run.lines.upsert(next_lines, lines, documents)
+    stored = _stored_ids(documents)
+    run.lines.upsert(lambda part: replace_rows(part, lines, "document_id", stored), stored, lines)
 
 
 def sync_orders(
-    run: SyncRun, requests: DataFrame | None, *, with_items: bool = True
+    run: SyncRun, requests: DataFrame | None, *, with_items: bool = True, all_new: bool = False
 ) -> SyncedOrders:
-    """Fetch the requested orders, and sync their items and headers, and then their lines."""
+    """Fetch the requested orders, and sync their items and headers, and then their lines.
+
+    Orders known to be ``all_new`` are not looked for among the stored headers and lines.
+    """
     fetched = run.fetch(ORDER, requests)
     orders = valid(fetched)
 
@@ -112,17 +130,18 @@ def sync_orders(
             sync_items(run, requests_for(explode_lines(orders), "stock_code"))
         return catalog(run)
 
-    items, documents = concurrently(
-        run.spark, synced_catalog, lambda: sync_headers(run, orders, OrderHeaders(run.settings))
-    )
+    def synced_headers() -> DataFrame:
+        return sync_headers(run, orders, OrderHeaders(run.settings), all_new)
+
+    items, documents = concurrently(run.spark, synced_catalog, synced_headers)
     incoming = order_lines.incoming_lines(documents, items, run.settings)
     incoming = run.save(incoming, "incoming_lines")
     run.reject(rejected_lines(incoming, ORDER))
     ids = run.fresh_ids(run.lines, "new_order_lines")
-    lines = order_lines.reconcile_order_lines(
-        run.lines.rows, documents, incoming, ids, run.settings, run.save
-    )
-    synced = SyncedOrders(fetched, documents, lines)
+    stored = run.lines.around(_stored_ids(documents))
+    save = (lambda no_lines, _: no_lines.limit(0)) if all_new else run.save
+    lines = order_lines.reconcile_order_lines(stored, documents, incoming, ids, run.settings, save)
+    synced = SyncedOrders(fetched, documents, lines, all_new)
     replace_lines(run, documents, synced.flagged_lines)
     return synced
 
@@ -138,7 +157,9 @@ def create_jobs(run: SyncRun, orders: SyncedOrders) -> DataFrame:
 
 def send_jobs(run: SyncRun, jobs: DataFrame) -> DataFrame:
     """The ERP's acknowledgements of the jobs in the outbox."""
-    return run.call(JOB_PUT, requests_for(jobs, "job_no", "body"))
+    acks = run.call(JOB_PUT, requests_for(jobs, "job_no", "body"))
+    run.log(response_log_entries(acks, JOB_PUT))
+    return acks
 
 
 def accepted_jobs(acks: DataFrame) -> DataFrame:
@@ -166,7 +187,7 @@ def sync_jobs(run: SyncRun, requests: DataFrame | None) -> SyncedJobs:
     )
     run.reject(rejected_lines(documents, JOB))
     run.reject(rejected_lines(recipe_lines, RECIPE))
-    stored = lines_of(run.lines.rows, jobs.where("NOT is_new"))
+    stored = lines_of(run.lines.around(_stored_ids(jobs)), _stored_ids(jobs))
     ids = run.fresh_ids(run.lines, "new_job_lines")
     lines = work_order_lines.reconcile_work_order_lines(
         stored, documents, components, ids, run.settings, run.save

@@ -11,6 +11,18 @@ WAREHOUSE_TABLES = (ITEMS, HEADERS, LINES)
 PAYLOAD_LOG = "payload_log"
 OUTBOX = "job_outbox"
 REJECTS = "rejects"
+CONFIRMATIONS = "job_confirmations"
+
+# What the tables that change in place are looked up by, and so bucketed by.
+BUCKET_KEYS = {
+    ITEMS: "lower(rtrim(code))",
+    HEADERS: "lower(rtrim(doc_number))",
+    LINES: "document_id",
+    CONFIRMATIONS: "job_key",
+}
+# The line columns that point at the other two tables.
+LINE_POINTERS = {ITEMS: "item_id", HEADERS: "document_id"}
+ID_COLUMNS = {ITEMS: ["id"], HEADERS: ["id"], LINES: ["id", *LINE_POINTERS.values()]}
 
 # Document statuses, document types and work-order line types.
 RELEASED, COMPLETE, CANCELLED = "RELEASED", "COMPLETE", "CANCELLED"

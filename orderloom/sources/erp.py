@@ -1,5 +1,6 @@
 """Calling a live ERP from the executors, through a transport that the caller supplies."""
 
+import math
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -17,7 +18,8 @@ from orderloom.operators.requests import distinct_requests, request_path
 from orderloom.operators.responses import with_call_key
 from orderloom.resources import RESOURCES, Resource
 from orderloom.schemas import RESPONSE_SCHEMA, conform
-from orderloom.sources.scratch import materialize
+from orderloom.sources.inputs import Inputs
+from orderloom.sources.scratch import materialize, temporary_scratch
 from orderloom.sources.store import TableStore
 
 Answer = tuple[int | None, str | None, str | None]
@@ -44,12 +46,14 @@ class LiveErp:
     Attributes:
         transport: Takes the method, path and body of a call, and returns its status, status
             text and body. It owns the host, the login and the timeout, and must be picklable.
-            If it raises ``OSError``, the attempt lands with a null status like any timeout.
+            If it raises any exception, the attempt lands with a null status like any timeout.
         calls_per_second: The limit for the whole cluster, retries included.
         connections: The number of tasks calling at once. Each gets an equal share of the limit.
         attempts: How often a call is tried if it times out or gets status 429 or 5xx.
         backoff_seconds: The wait before the first retry. It doubles for each further one.
         resources: The resources that a sync calls. It reads the others from landed responses.
+        seconds_per_commit: Answers are committed after about as many calls as the limit allows in
+            this time, which is all that a restart can repeat.
     """
 
     transport: Transport
@@ -58,32 +62,60 @@ class LiveErp:
     attempts: int = 3
     backoff_seconds: float = 1.0
     resources: tuple[Resource, ...] = RESOURCES
+    seconds_per_commit: float = 120.0
 
     def __post_init__(self):
-        if self.calls_per_second <= 0 or self.connections < 1 or self.attempts < 1:
-            raise ValueError("calls_per_second, connections and attempts must be positive")
+        limits = self.calls_per_second, self.connections, self.attempts, self.seconds_per_commit
+        if min(limits) <= 0:
+            raise ValueError("The rate, connections, attempts and commit time must be positive")
 
     def land(
-        self, resource: Resource, requests: DataFrame, store: TableStore, commit: str
+        self,
+        resource: Resource,
+        requests: DataFrame,
+        inputs: Inputs,
+        store: TableStore,
+        name: str,
+        journal: TableStore,
     ) -> DataFrame:
-        """Append the answers to the resource's table, unless ``commit`` did, and read them back."""
-        if commit not in store.commits:
-            landed = store.get(resource.table)
-            last_seq = 0 if landed is None else highest_id(landed.select("seq"))
-            store.commit(commit, append={resource.table: self.call(resource, requests, last_seq)})
-        return with_call_key(store.read_appended(resource.table, commit))
-
-    def call(self, resource: Resource, requests: DataFrame, last_seq: int) -> DataFrame:
-        """Make each distinct request now, and return all attempts as responses after ``last_seq``.
-
-        The answers are written to shared storage by the tasks that got them, so using the result
-        never calls again. Only a task that is lost repeats its calls: delivery is at least once.
+        """Make each distinct request, append all attempts to the resource's table, and read them.
+
+        The calls are dealt into slices, which the ``journal`` keeps. Each slice's answers are one
+        commit, ``<name>-<slice>``, and a restart skips the slices that have theirs. Only a lost
+        task or an unfinished slice repeats calls: delivery is at least once. ``seq`` continues
+        after all responses in the input folder and the store.
         """
+        table = f"{resource.name}_calls"
+        if table not in journal.commits:
+            sliced = self._sliced(resource, requests)
+            journal.commit(table, replace={table: sliced}, partition_by={table: ["slice"]})
+        calls = journal.read(table)
+        commits = [f"{name}-{number}" for number in range(highest_id(calls.select("slice")) + 1)]
+        delivered = inputs.table(resource.table) if inputs.has(resource.table) else None
+        earlier = [rows for rows in (delivered, store.get(resource.table)) if rows is not None]
+        last_seq = highest_id(*(rows.select("seq") for rows in earlier)) if earlier else 0
+        for number, commit in enumerate(commits):
+            if commit not in store.commits:
+                own = calls.where(F.col("slice") == number).drop("slice")
+                with temporary_scratch(store.spark):
+                    answers = self._answers(resource, own, last_seq)
+                    store.commit(commit, append={resource.table: answers})
+                    last_seq += answers.count()
+        return with_call_key(store.read_appended(resource.table, *commits))
+
+    def _sliced(self, resource: Resource, requests: DataFrame) -> DataFrame:
         if resource.http_method == "GET":
             calls = distinct_requests(requests).withColumn("body", F.lit(None).cast("string"))
         else:
             calls = requests.select("request_key", "body").distinct()
-        calls = calls.select("request_key", request_path(resource).alias("path"), "body")
+        path = request_path(resource).alias("path")
+        calls = materialize(calls.select("request_key", path, "body"))
+        slices = max(1, math.ceil(calls.count() / self.calls_per_second / self.seconds_per_commit))
+        sliced = calls.withColumn("slice", F.pmod(F.xxhash64("path", "body"), F.lit(slices)))
+        return sliced.hint("rebalance", "slice")
+
+    def _answers(self, resource: Resource, calls: DataFrame, last_seq: int) -> DataFrame:
+        """Make the calls now. The tasks write what they get, so using the result never calls."""
         schema = from_arrow_schema(_ATTEMPT_SCHEMA, prefer_timestamp_ntz=True)
         per_connection = calls.repartition(self.connections, "path", "body")
         attempts = materialize(per_connection.mapInArrow(self._caller(resource), schema))
@@ -99,7 +131,7 @@ class LiveErp:
             free_at = time.monotonic() + interval
             try:
                 return transport(method, path, body)
-            except OSError as error:
+            except Exception as error:
                 # The message is left out: it may quote a URL with the login in it.
                 return None, type(error).__name__, None
             finally:

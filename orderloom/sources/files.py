@@ -11,7 +11,7 @@ class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark.sparkContext._jvm
+        self._spark, self._jvm = spark, spark.sparkContext._jvm
         self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
         self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -29,6 +29,20 @@ class Folder:
         """Whether the path names a single file instead of a folder."""
         return self.exists() and self._fs.getFileStatus(self._path).isFile()
 
+    def size(self) -> int:
+        """The bytes of all files at or under the path."""
+        return self._fs.getContentSummary(self._path).getLength() if self.exists() else 0
+
+    def fingerprint(self) -> str | None:
+        """Text that changes when a data file is added, removed or replaced; None if absent."""
+        if not self.exists():
+            return None
+        if self.is_file():
+            status = self._fs.getFileStatus(self._path)
+            return f"{self.uri} {status.getLen()} {status.getModificationTime()}"
+        files = self._spark.read.load(self.uri, "binaryFile", recursiveFileLookup=True)
+        return str(files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0])
+
     def names(self) -> list[str]:
         """The sorted names of its entries, without those that Spark treats as hidden."""
         if not self.exists():

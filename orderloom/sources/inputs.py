@@ -1,14 +1,16 @@
 """The input folder: the warehouse's tables and the ERP's landed responses."""
 
 from collections.abc import Iterable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.functions.common import local_time
 from orderloom.operators.joins import union_all
 from orderloom.operators.payloads import parse_all, parse_latest, valid
 from orderloom.operators.responses import with_call_key
-from orderloom.resources import Resource
+from orderloom.resources import RESOURCES, Resource
 from orderloom.schemas import (
     HEADERS,
     ITEMS,
@@ -17,51 +19,100 @@ from orderloom.schemas import (
     RESPONSE_SCHEMA,
     TABLE_SCHEMAS,
     WAREHOUSE_TABLES,
+    conform,
     ddl,
 )
 from orderloom.session import configure
 from orderloom.sources.files import Folder
-from orderloom.sources.store import TableStore
+from orderloom.sources.pending import PendingTable, whole_table
+from orderloom.sources.store import Bucketed, TableStore
+
+_RESOURCE_NAMES = {resource.table: resource.name for resource in RESOURCES}
 
 
 class Inputs:
     """Reads the tables of an input folder with their declared schemas.
 
-    A table is ``<data_dir>/<table>.parquet``, a file or a folder. Jobs may publish into the same
-    folder. What they publish replaces a warehouse table, and adds to the log or to responses.
+    A table is ``<data_dir>/<table>.parquet``, a file or a folder. Where responses are not delivered
+    like that, they are read from what ``load_response_files`` has loaded into the folder. With a
+    ``response_store``, they are read from that store alone. Jobs may publish into the input folder.
+    What they publish replaces a warehouse table, and adds to the log or to responses.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        *,
+        response_store: str | None = None,
+        fetched_before: datetime | None = None,
+    ):
         self.spark = configure(spark)
         self.store = TableStore(spark, data_dir)
+        self._response_store, self._fetched_before = response_store, fetched_before
 
     def table(self, name: str) -> DataFrame:
         """The latest version of a table."""
         published = self.store.get(name)
-        if published is None:
+        if published is None or self._response_store and name in _RESOURCE_NAMES:
             return self.delivered(name)
         columns = list(TABLE_SCHEMAS.get(name, RESPONSE_SCHEMA))
-        if name in WAREHOUSE_TABLES or not Folder(self.spark, self.path(name)).exists():
+        if name in WAREHOUSE_TABLES or not self._folder(name).exists():
             return published.select(columns)
         # Log entries that name no resource are copies of the delivered ones.
         added = published.where("resource IS NOT NULL") if name == PAYLOAD_LOG else published
         return self.delivered(name).unionByName(added.select(columns))
 
+    def has(self, name: str) -> bool:
+        """Whether a table has been delivered or published at all."""
+        return bool(self.store.folders(name)) or self._folder(name).exists()
+
     def delivered(self, name: str) -> DataFrame:
         """A table as it was delivered to the folder, ignoring published versions."""
-        schema = ddl(TABLE_SCHEMAS.get(name, RESPONSE_SCHEMA))
-        return self.spark.read.schema(schema).parquet(self.path(name))
+        schema, path = TABLE_SCHEMAS.get(name, RESPONSE_SCHEMA), self.path(name)
+        if not path.endswith(".parquet") and not Folder(self.spark, path).exists():
+            return conform(self.spark.range(0).limit(0), schema)
+        return self.spark.read.schema(ddl(schema)).parquet(path).select(*schema)
+
+    def delivery(self, name: str) -> str | None:
+        """Text that changes whenever a table is delivered anew; None if it never was."""
+        return self._folder(name).fingerprint()
 
     def path(self, name: str) -> str:
-        """Where a table is delivered."""
-        return f"{self.store.root}/{name}.parquet"
+        """Where a table is delivered. In a response store, that is its resource's partition."""
+        path = f"{self.store.root}/{name}.parquet"
+        if name not in _RESOURCE_NAMES:
+            return path
+        loaded = f"{self._response_store or self.store.root}/responses"
+        is_loaded = self._response_store or (
+            not Folder(self.spark, path).exists() and Folder(self.spark, loaded).exists()
+        )
+        return f"{loaded}/resource={_RESOURCE_NAMES[name]}" if is_loaded else path
+
+    def size(self, name: str) -> int:
+        """About how many bytes the latest version of a table takes."""
+        return self.store.size(name) or self._folder(name).size()
 
-    def starting_table(self, name: str, store: TableStore, commit: str | None) -> DataFrame:
-        """A table as a job found it that began writing to ``store`` after ``commit``."""
-        if commit and store.folders(name, commit):
-            return store.read(name, commit)
+    def _folder(self, name: str) -> Folder:
+        return Folder(self.spark, self.path(name))
+
+    def starting_table(self, name: str, store: TableStore) -> DataFrame:
+        """A table as a job finds it that is the first to publish it to ``store``."""
         return self.delivered(name) if store.root == self.store.root else self.table(name)
 
+    def pending(self, name: str, store: TableStore, commit: str | None) -> PendingTable:
+        """A warehouse table as a job found it that began writing to ``store`` after ``commit``."""
+
+        def unpublished() -> Bucketed:
+            rows = self.starting_table(name, store)
+            return whole_table(name, rows, self.size(name), self.delivery(name))
+
+        return PendingTable(name, store, commit, unpublished)
+
+    def around(self, name: str, keys: DataFrame) -> DataFrame:
+        """A part of a warehouse table that has all rows of some keys: their buckets, if any."""
+        return self.store.around(name, keys) if self.store.folders(name) else self.delivered(name)
+
     @property
     def items(self) -> DataFrame:
         """The item master."""
@@ -79,7 +130,8 @@ class Inputs:
 
     def responses(self, resource: Resource) -> DataFrame:
         """All landed rows of a resource, copies included, with their ``call_key``."""
-        return with_call_key(self.table(resource.table))
+        rows, limit = with_call_key(self.table(resource.table)), self._fetched_before
+        return rows.where(F.col("fetched_at") < local_time(limit)) if limit else rows
 
     def pooled_responses(self, resources: Iterable[Resource]) -> DataFrame:
         """The landed rows of several resources, told apart by a ``resource`` column."""

@@ -1,12 +1,15 @@
 """Output folders whose tables change together or not at all."""
 
 import json
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 from threading import Lock
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.concurrency import concurrently
@@ -15,7 +18,41 @@ from orderloom.sources.scratch import scratch_path
 
 Tables = Mapping[str, DataFrame]
 
-MAX_FOLDERS_PER_TABLE = 200
+MAX_FOLDERS_PER_TABLE = 64
+# A table of n * n times this many bytes gets n buckets, so they grow alike in size and in number.
+BUCKET_UNIT_BYTES = 64 << 10
+MAX_BUCKETS = 4096
+
+_BUCKET = "bucket"
+
+
+@dataclass(frozen=True)
+class Bucketed:
+    """A whole table, to be laid out in hash buckets so that later changes rewrite only theirs.
+
+    Attributes:
+        rows: The table.
+        key: The SQL expression that decides a row's bucket.
+        expected_bytes: About how large it will be, which decides the number of buckets.
+        ids: Columns whose highest values the commit records, sparing later runs a scan for them.
+        source: Names what the rows were made from; see ``TableStore.source``.
+    """
+
+    rows: DataFrame
+    key: str
+    expected_bytes: int = 0
+    ids: Sequence[str] = ()
+    source: str | None = None
+
+
+@dataclass(frozen=True)
+class Patch:
+    """A bucketed table as of commit ``base``, less the buckets ``replaced``, plus ``rows``."""
+
+    rows: DataFrame
+    base: str
+    replaced: Collection[int] = ()
+    source: str | None = None
 
 
 class TableStore:
@@ -23,8 +60,9 @@ class TableStore:
 
     Every write goes to a new folder, ``<root>/<table>/<id>``, so nothing being read is ever
     overwritten. A commit ends by creating ``<root>/commits/<number>-<name>.json``, which lists
-    each table's schema and folders. Readers go by that file alone and never see what a stopped
-    writer left behind. A store has one writer at a time.
+    each table's schema and folders, and for a bucketed table which ``bucket=<n>`` partitions of
+    each folder still count. Readers go by that file alone and never see what a stopped writer left
+    behind. A store has one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
@@ -42,25 +80,59 @@ class TableStore:
         """The names of the commits, oldest first."""
         return list(self._files)
 
+    @property
+    def last_commit(self) -> str | None:
+        """The name of the latest commit, if there is one."""
+        return next(reversed(self._files), None)
+
     def folders(self, table: str, commit: str | None = None) -> list[str]:
         """The folders holding a table at a commit, by default the latest; none if it is absent."""
-        entry = self._manifest(commit).get(table, {"folders": []})
-        return [f"{self.root}/{folder}" for folder in entry["folders"]]
+        return [f"{self.root}/{folder}" for folder in self._entry(table, commit)["folders"]]
 
-    def read(self, table: str, commit: str | None = None) -> DataFrame:
-        """A table at a commit, by default the latest, with the schema it was committed with."""
-        return self._reader(table, commit).parquet(*self.folders(table, commit))
+    def read(
+        self, table: str, commit: str | None = None, buckets: Collection[int] | None = None
+    ) -> DataFrame:
+        """A table, or some of its buckets, at a commit, with the schema it was committed with."""
+        entry = self._entry(table, commit)
+        return self._scan(entry, entry["folders"], buckets)
 
-    def read_appended(self, table: str, commit: str) -> DataFrame:
-        """Only the rows that a commit appended to a table."""
-        return self._reader(table, commit).parquet(self.folders(table, commit)[-1])
+    def read_appended(self, table: str, *commits: str) -> DataFrame:
+        """Only the rows that some commits appended to a table."""
+        entries = [self._entry(table, commit) for commit in commits]
+        return self._scan(entries[-1], [entry["folders"][-1] for entry in entries])
 
     def get(self, table: str, default: DataFrame | None = None) -> DataFrame | None:
         """A table's latest version, or ``default`` if it was never committed."""
         return self.read(table) if self.folders(table) else default
 
+    def bucket_count(self, table: str, commit: str | None = None) -> int:
+        """The number of a table's buckets; 0 if it is absent or not bucketed."""
+        return self._entry(table, commit).get("bucket_count", 0)
+
+    def buckets_of(self, table: str, keys: DataFrame, commit: str | None = None) -> set[int]:
+        """The buckets that the keys in a one-column DataFrame fall in; at most ``MAX_BUCKETS``."""
+        bucket = _bucket(F.col(keys.columns[0]), self.bucket_count(table, commit))
+        return set(keys.agg(F.collect_set(bucket)).first()[0])
+
+    def around(self, table: str, keys: DataFrame, commit: str | None = None) -> DataFrame:
+        """A part of a table that has all rows of those keys: their buckets, if it has several."""
+        is_cut = self.bucket_count(table, commit) > 1
+        return self.read(table, commit, self.buckets_of(table, keys, commit) if is_cut else None)
+
+    def highest_ids(self, table: str, commit: str | None = None) -> dict[str, int]:
+        """The highest value that each of a bucketed table's ``ids`` has had, 0 if it had none."""
+        return self._entry(table, commit)["highest"]
+
+    def source(self, table: str) -> str | None:
+        """The last ``source`` that a commit gave for a table."""
+        return self._entry(table).get("source")
+
+    def size(self, table: str, commit: str | None = None) -> int:
+        """About how many bytes a table takes."""
+        return sum(self._sizes(self._entry(table, commit)))
+
     def unused_folders(self, keep_commits: int = 2) -> list[str]:
-        """The table folders that none of the last commits lists, for a retention job to remove.
+        """The table folders and journals that the last commits do not need, for a retention job.
 
         Ask only while nothing is writing: a folder being written is not listed by a commit yet.
         """
@@ -70,7 +142,10 @@ class TableStore:
             used = {folder for commit in recent for folder in self.folders(table, commit)}
             names = Folder(self.spark, f"{self.root}/{table}").names()
             unused += sorted({f"{self.root}/{table}/{name}" for name in names} - used)
-        return unused
+        older = set(self.commits) - set(recent)
+        journals = Folder(self.spark, f"{self.root}/runs").names()
+        finished = (name for name in journals if f"{name.rpartition('-')[0]}.done" in older)
+        return unused + [f"{self.root}/runs/{name}" for name in finished]
 
     def stage(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write rows to a new folder, which stays invisible unless a commit lists it."""
@@ -81,39 +156,101 @@ class TableStore:
     def commit(
         self,
         name: str,
-        replace: Tables | None = None,
+        replace: Mapping[str, DataFrame | Bucketed | Patch] | None = None,
         append: Tables | None = None,
         partition_by: Mapping[str, Sequence[str]] | None = None,
     ) -> None:
         """Replace some tables and append to others. Repeating a commit's name does nothing.
 
-        Appending keeps a table's schema. ``partition_by`` is for replaced tables only.
+        Appending keeps a table's schema and buckets. ``partition_by`` is for plain replacements.
         """
         if name in self._files:
             return
-        replace, append, partition_by = replace or {}, append or {}, partition_by or {}
-        tables = {**replace, **append}
-        kept = {table: self._compacted_folders(table) for table in append}
-        writes = (
-            partial(self.stage, table, rows, partition_by.get(table, ()))
-            for table, rows in tables.items()
-        )
-        folders = concurrently(self.spark, *writes)
+        writes = {
+            table: partial(self._replaced, table, version, (partition_by or {}).get(table, ()))
+            for table, version in (replace or {}).items()
+        }
+        for table, rows in (append or {}).items():
+            writes[table] = partial(self._extended, table, self._entry(table), rows)
+        entries = concurrently(self.spark, *writes.values())
         with self._committing:
-            manifest = dict(self._manifest())
-            for (table, rows), folder in zip(tables.items(), folders):
-                earlier = kept.get(table, [])
-                schema = manifest[table]["schema"] if earlier else rows.schema.jsonValue()
-                manifest[table] = {"schema": schema, "folders": [*earlier, folder]}
-            self._record(name, manifest)
-
-    def _compacted_folders(self, table: str) -> list[str]:
-        """A table's folders, after copying all but the first into one if there are too many."""
-        folders = self._manifest().get(table, {"folders": []})["folders"]
-        if len(folders) < MAX_FOLDERS_PER_TABLE:
-            return folders
-        appended = self._reader(table, None).parquet(*self.folders(table)[1:])
-        return [folders[0], self.stage(table, appended)]
+            self._record(name, self._manifest() | dict(zip(writes, entries)))
+
+    def _replaced(
+        self, table: str, version: DataFrame | Bucketed | Patch, partition_by: Sequence[str]
+    ) -> dict:
+        """Write a table's next version, and return its entry for the commit."""
+        if isinstance(version, DataFrame):
+            folder = self.stage(table, version, partition_by)
+            return {"schema": version.schema.jsonValue(), "folders": [folder]}
+        if isinstance(version, Patch):
+            entry, replaced = self._entry(table, version.base), set(version.replaced)
+            left = {folder: set(own) - replaced for folder, own in entry["buckets"].items()}
+            kept = {folder: sorted(own) for folder, own in left.items() if own}
+            entry = entry | {"folders": list(kept), "buckets": kept}
+        else:
+            layout = {"key": version.key, "highest": dict.fromkeys(version.ids, 0)}
+            entry = layout | _empty_buckets(version.expected_bytes)
+        source = version.source or self.source(table)
+        return self._extended(table, entry | {"source": source}, version.rows)
+
+    def _extended(self, table: str, entry: dict, rows: DataFrame) -> dict:
+        """Write one more folder of a table, and return the entry that lists it too."""
+        if len(entry["folders"]) >= MAX_FOLDERS_PER_TABLE:
+            entry = self._compacted(table, entry)
+        entry = {"schema": rows.schema.jsonValue()} | entry
+        if "key" not in entry:
+            return entry | {"folders": [*entry["folders"], self.stage(table, rows)]}
+        placed = rows.withColumn(_BUCKET, _bucket(F.expr(entry["key"]), entry["bucket_count"]))
+        # Rebalancing gathers a bucket into few files, and still splits one with a hot key.
+        folder = self.stage(table, placed.hint("rebalance", _BUCKET), [_BUCKET])
+        names = Folder(self.spark, f"{self.root}/{folder}").names()
+        buckets = {name: entry["buckets"][name] for name in entry["folders"]}
+        buckets[folder] = sorted(int(name.partition("=")[2]) for name in names)
+        entry = entry | {"folders": list(buckets), "buckets": buckets}
+        if names and (so_far := entry["highest"]):
+            highest = (F.greatest(F.max(name), F.lit(so_far[name])).alias(name) for name in so_far)
+            entry["highest"] = self._scan(entry, [folder]).agg(*highest).first().asDict()
+        return entry
+
+    def _compacted(self, table: str, entry: dict) -> dict:
+        """The entry after merging the folders from the first that the later ones outweigh.
+
+        A row is thus copied again only when as much has been added as lay beside it.
+        """
+        folders, sizes = entry["folders"], self._sizes(entry)
+        outweighed = (at for at, size in enumerate(sizes[:-1]) if size <= sum(sizes[at + 1 :]))
+        first = next(outweighed, len(folders) - 2)
+        rest = entry | {"folders": folders[:first]}
+        if first == 0 and "key" in entry:
+            rest |= _empty_buckets(sum(sizes))
+        return self._extended(table, rest, self._scan(entry, folders[first:]))
+
+    def _sizes(self, entry: dict) -> list[int]:
+        """The bytes of each folder, in proportion to those of its buckets that still count."""
+        sizes = []
+        for name in entry["folders"]:
+            folder = Folder(self.spark, f"{self.root}/{name}")
+            size = folder.size()
+            if "key" in entry:
+                size = size * len(entry["buckets"][name]) // max(1, len(folder.names()))
+            sizes.append(size)
+        return sizes
+
+    def _scan(
+        self, entry: dict, folders: Sequence[str], buckets: Collection[int] | None = None
+    ) -> DataFrame:
+        if "key" in entry:
+            folders = [
+                f"{folder}/{_BUCKET}={bucket}"
+                for folder in folders
+                for bucket in entry["buckets"][folder]
+                if buckets is None or bucket in buckets
+            ]
+        reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
+        if not folders:
+            return reader.parquet(f"{self.root}/{entry['folders'][-1]}").drop(_BUCKET).limit(0)
+        return reader.parquet(*(f"{self.root}/{folder}" for folder in folders))
 
     def _record(self, name: str, manifest: dict) -> None:
         number = f"{len(self._files):010d}"
@@ -124,18 +261,29 @@ class TableStore:
         self._files = self._files | {name: file}
         self._last_manifest = name, manifest
 
-    def _reader(self, table: str, commit: str | None) -> DataFrameReader:
-        return self.spark.read.schema(StructType.fromJson(self._manifest(commit)[table]["schema"]))
+    def _entry(self, table: str, commit: str | None = None) -> dict:
+        return self._manifest(commit).get(table, {"folders": []})
 
     def _manifest(self, commit: str | None = None) -> dict:
-        name = commit or next(reversed(self._files), None)
+        name = commit or self.last_commit
         cached_name, manifest = self._last_manifest
+        if name is None:
+            return {}
         if name != cached_name:
             manifest = json.loads(self._commits.read_text(self._files[name]))
             self._last_manifest = name, manifest
         return manifest
 
 
+def _bucket(key: Column, count: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(count))
+
+
+def _empty_buckets(expected_bytes: int) -> dict:
+    count = min(MAX_BUCKETS, max(1, math.isqrt(expected_bytes // BUCKET_UNIT_BYTES)))
+    return {"folders": [], "buckets": {}, "bucket_count": count}
+
+
 def write_tables(
     out_dir: str | None, tables: Tables, partition_by: Mapping[str, Sequence[str]] | None = None
 ) -> TableStore:

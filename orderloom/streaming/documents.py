@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.common import total
-from orderloom.functions.text import matches
+from orderloom.functions.text import differs, matches
 from orderloom.operators import order_lines, work_order_lines
 from orderloom.operators.documents import (
     document_index,
@@ -21,15 +21,17 @@ from orderloom.operators.documents import (
     with_number_key,
 )
 from orderloom.operators.headers import HeaderUpsert, OrderHeaders, WorkOrderHeaders
-from orderloom.operators.ids import FreshIds, last_used_ids, stored_id
+from orderloom.operators.ids import FreshIds, stored_id
 from orderloom.operators.items import item_catalog, resolve_items, with_key_of_item
-from orderloom.operators.joins import lookup, replace_rows
+from orderloom.operators.joins import absent_from, lookup, present_in, replace_rows
 from orderloom.operators.payloads import parse_all, valid
 from orderloom.operators.responses import latest, latest_unless_overtaken, positions
 from orderloom.plans.sync.results import ORDER_LINE_COLUMNS
+from orderloom.plans.sync.work import has_recorded_work, take_delivered_work
 from orderloom.resources import RECIPE
 from orderloom.schemas import HEADERS, INPUT, ITEMS, LINES, OUTPUT
 from orderloom.settings import DEFAULTS, Settings
+from orderloom.sources.pending import PendingTable, last_used_ids
 from orderloom.sources.scratch import materialize
 from orderloom.streaming.runner import DRAIN, Pace, StreamJob, batch_trail
 
@@ -47,7 +49,7 @@ class _DocumentStream:
         self._job, self._kind, self._reconcile = job, kind, reconcile
         self._state = f"applied_{kind.resource.name}s"
         self._original = {table: job.original(table) for table in (HEADERS, LINES)}
-        self.last_original_id = last_used_ids(self._original)
+        self.last_original_id = _last_ids(self._original)
 
     def run(self, pace: Pace, settings: Settings) -> DataFrame:
         """Run the stream, and return each key's ``applied_seq`` and ``document_id``."""
@@ -61,44 +63,69 @@ class _DocumentStream:
 
     def _apply(self, batch: DataFrame, commit: str, settings: Settings) -> None:
         store, resource = self._job.store, self._kind.resource
-        applied = store.get(self._state)
-        published = {table: store.get(table, rows) for table, rows in self._original.items()}
+        take_delivered_work(self._job.inputs, store)
+        tables = {table: self._job.current(table) for table in self._original}
         parsed = materialize(parse_all(batch, resource))
-        winners = materialize(latest_unless_overtaken(valid(parsed), applied, "call_key"))
-        revisited = materialize(document_index(headers_of(published[HEADERS], winners), "call_key"))
-        rebuilt = self._rebuild(winners, revisited, last_used_ids(published), settings)
-
+        winners = latest_unless_overtaken(valid(parsed), store.get(self._state), "call_key")
+        winners = materialize(winners)
+        stored = headers_of(tables[HEADERS].around(winners.select("call_key")), winners)
+        revisited = materialize(document_index(stored, "call_key"))
+        headers, lines = self._rebuild(winners, revisited, tables, settings)
+
+        def with_rebuilt_headers(part: DataFrame) -> DataFrame:
+            untouched = lookup(with_number_key(part), revisited, "call_key", "left_anti")
+            return untouched.drop("call_key").unionByName(headers)
+
+        ids = revisited.select("document_id")
+        tables[HEADERS].upsert(with_rebuilt_headers, revisited.select("call_key"))
+        tables[LINES].upsert(lambda part: replace_rows(part, lines, "document_id", ids), ids)
         added = batch_trail(store, resource, batch, parsed)
         added[self._state] = positions(winners, "call_key")
-        if applied is not None and revisited.isEmpty():
-            store.commit(commit, append=added | rebuilt)
-            return
-        untouched = lookup(with_number_key(published[HEADERS]), revisited, "call_key", "left_anti")
-        tables = {
-            HEADERS: untouched.drop("call_key").unionByName(rebuilt[HEADERS]),
-            LINES: replace_rows(published[LINES], rebuilt[LINES], "document_id", revisited),
-        }
-        store.commit(commit, replace=tables, append=added)
+        store.commit(commit, {name: table.next_version() for name, table in tables.items()}, added)
 
     def _rebuild(
-        self, winners: DataFrame, revisited: DataFrame, last_ids: dict[str, int], settings: Settings
-    ) -> dict[str, DataFrame]:
+        self,
+        winners: DataFrame,
+        revisited: DataFrame,
+        published: dict[str, PendingTable],
+        settings: Settings,
+    ) -> tuple[DataFrame, DataFrame]:
         """The headers and lines of the winners' documents, made anew from the original rows.
 
         A header that an earlier batch inserted is made again, under the id it already has. If the
-        winner is an order without lines, it is not made at all.
+        winner is an order without lines, it is not made at all. Once work is recorded on a line,
+        that line and its header count as original.
         """
-        kind, original = self._kind(settings), self._original
+        kind = self._kind(settings)
         ids = {
             table: FreshIds(max(last_id, self.last_original_id[table]))
-            for table, last_id in last_ids.items()
-        }
-        documents = kind.identify(winners, original[HEADERS], ids[HEADERS], reserved=revisited)
-        stored_headers = headers_of(original[HEADERS], documents.where("NOT is_new"))
-        return {
-            HEADERS: kind.upsert(stored_headers, documents),
-            LINES: self._reconcile(original[LINES], documents, ids[LINES], settings),
+            for table, last_id in _last_ids(published).items()
         }
+        keys, document_ids = winners.select("call_key"), revisited.select("document_id")
+        headers = self._original[HEADERS].around(keys)
+        lines = self._original[LINES].around(document_ids)
+        if has_recorded_work(self._job.store):
+            stored = lines_of(published[LINES].around(document_ids), revisited)
+            worked = materialize(_worked_since(stored, lines))
+            lines = replace_rows(lines, worked, "id")
+            owner_ids = worked.selectExpr("document_id AS id")
+            owners = present_in(published[HEADERS].around(keys), owner_ids, "id")
+            headers = headers.unionByName(absent_from(owners, headers, "id"))
+        documents = kind.identify(winners, headers, ids[HEADERS], reserved=revisited)
+        stored_headers = headers_of(headers, documents.where("NOT is_new"))
+        rebuilt = self._reconcile(lines, documents, ids[LINES], settings)
+        return kind.upsert(stored_headers, documents), rebuilt
+
+
+def _last_ids(tables: dict[str, PendingTable]) -> dict[str, int]:
+    return last_used_ids({name: table.highest for name, table in tables.items()})
+
+
+def _worked_since(lines: DataFrame, original: DataFrame) -> DataFrame:
+    """The lines whose worked quantity is not the original's, or not 0 if they were inserted."""
+    earlier = original.select("id", F.struct("action_qty").alias("original"))
+    at_first = F.when(F.isnull("original"), 0).otherwise(F.col("original.action_qty"))
+    return lines.join(earlier, "id", "left").where(differs("action_qty", at_first)).drop("original")
 
 
 def stream_order_sync(
@@ -109,12 +136,12 @@ def stream_order_sync(
     pace: Pace = DRAIN,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Keep sales orders in step with arriving payloads, publishing whole tables every batch.
+    """Keep sales orders in step with arriving payloads, publishing a snapshot every batch.
 
     Items are taken as stored. Returns the final lines of the orders seen.
     """
     job = StreamJob(spark, data_dir, out_dir, "order_sync", pace)
-    items = job.original(ITEMS)
+    items = job.original(ITEMS).rows
     catalog = materialize(item_catalog(items))
 
     def reconcile(lines: DataFrame, orders: DataFrame, ids: FreshIds, now: Settings) -> DataFrame:
@@ -138,12 +165,12 @@ def stream_work_order_sync(
     pace: Pace = DRAIN,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Keep work orders in step with arriving jobs, publishing whole tables every batch.
+    """Keep work orders in step with arriving jobs, publishing a snapshot every batch.
 
     Recipes and items are fixed when the stream starts. Returns a summary of each job's work order.
     """
     job = StreamJob(spark, data_dir, out_dir, "work_order_sync", pace)
-    catalog = materialize(item_catalog(job.original(ITEMS)))
+    catalog = materialize(item_catalog(job.original(ITEMS).rows))
     recipes = materialize(job.inputs.current(RECIPE))
     recipe_lines = materialize(resolve_items(work_order_lines.recipe_lines(recipes), catalog))
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.operators import items as item_ops
-from orderloom.operators.ids import FreshIds, highest_id, stored_id
+from orderloom.operators.ids import FreshIds, stored_id
 from orderloom.operators.joins import lookup
 from orderloom.operators.payloads import parse_all, valid
 from orderloom.operators.responses import latest, latest_unless_overtaken, positions
@@ -32,16 +32,19 @@ def stream_item_sync(
     store, original = job.store, job.original(ITEMS)
 
     def apply(batch: DataFrame, commit: str) -> None:
-        items, applied = store.get(ITEMS, original), store.get(_APPLIED)
+        items, now = job.current(ITEMS), pace.settings_for_batch(settings)
         parsed = materialize(parse_all(batch, ITEM))
-        arrived = latest_unless_overtaken(item_ops.item_values(valid(parsed)), applied, "item_key")
-        winners = item_ops.identify_items(arrived, items, FreshIds(highest_id(items.select("id"))))
-        next_items = item_ops.upsert_items(items, winners, pace.settings_for_batch(settings))
+        values = item_ops.item_values(valid(parsed))
+        arrived = latest_unless_overtaken(values, store.get(_APPLIED), "item_key")
+        stored = items.around(values.select("item_key"))
+        winners = item_ops.identify_items(arrived, stored, FreshIds(items.highest["id"]))
+        outdated = item_ops.outdated_codes(stored, winners)
+        items.upsert(lambda part: item_ops.upsert_items(part, winners, now), outdated)
         added = batch_trail(store, ITEM, batch, parsed) | {_APPLIED: positions(winners, "item_key")}
-        store.commit(commit, replace={ITEMS: next_items}, append=added)
+        store.commit(commit, replace={ITEMS: items.next_version()}, append=added)
 
     job.for_each_batch(job.responses(ITEM), apply)
     applied = latest(store.read(_APPLIED), "item_key").selectExpr("item_key", "seq AS applied_seq")
     items = lookup(item_ops.with_item_key(store.read(ITEMS)), applied, "item_key")
-    original_id = stored_id(highest_id(original.select("id")))
+    original_id = stored_id(original.highest["id"])
     return items.select(original_id, *item_ops.SYNCED_COLUMNS, "applied_seq")

@@ -12,8 +12,9 @@ from orderloom.operators.payloads import explode_lines, parse_all, valid
 from orderloom.operators.responses import RESPONSE_ORDER, latest, latest_unless_overtaken
 from orderloom.operators.trail import not_yet_recorded
 from orderloom.resources import JOB, JOB_PUT, KEYED_RESOURCES, ORDER
-from orderloom.schemas import RELEASED
+from orderloom.schemas import CONFIRMATIONS, RELEASED
 from orderloom.settings import DEFAULTS, Settings
+from orderloom.sources.pending import PendingTable, whole_table
 from orderloom.sources.scratch import materialize
 from orderloom.streaming.runner import DRAIN, Pace, StreamJob
 
@@ -78,13 +79,17 @@ def stream_job_confirmations(
         news = materialize(not_yet_recorded(batch.distinct(), seen))
         events = news if seen is None else news.unionByName(present_in(seen, news, "call_key"))
         touched = news.selectExpr("call_key AS job_key").distinct()
-        table = replace_rows(store.get("job_confirmations"), _confirm(events), "job_key", touched)
-        store.commit(commit, replace={"job_confirmations": table}, append={"job_events": news})
+        checked = _confirm(events)
+        empty = whole_table(CONFIRMATIONS, checked.limit(0))
+        table = PendingTable(CONFIRMATIONS, store, store.last_commit, lambda: empty)
+        known = present_in(table.around(touched), touched, "job_key").select("job_key")
+        table.upsert(lambda part: replace_rows(part, checked, "job_key", touched), known)
+        store.commit(commit, {CONFIRMATIONS: table.next_version()}, append={"job_events": news})
 
     responses = job.pooled_responses([JOB_PUT, JOB])
     successes = responses.where(is_successful() & F.isnotnull("call_key"))
     job.for_each_batch(successes.select("resource", "seq", "fetched_at", "call_key"), apply)
-    return store.read("job_confirmations")
+    return store.read(CONFIRMATIONS)
 
 
 def _confirm(events: DataFrame) -> DataFrame:

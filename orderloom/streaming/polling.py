@@ -1,17 +1,17 @@
 """The whole poll as a stream."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from orderloom.functions.common import total
-from orderloom.operators.documents import with_number_key
+from orderloom.operators.payloads import parse_and_keep
 from orderloom.operators.requests import requests_for
-from orderloom.operators.trail import response_log_entries
 from orderloom.plans.sync import steps
+from orderloom.plans.sync.results import inserted_documents
 from orderloom.plans.sync.run import SyncRun
-from orderloom.resources import REPORT
-from orderloom.schemas import HEADERS, LINES
+from orderloom.resources import JOB, ORDER, RECIPE, REPORT
+from orderloom.schemas import HEADERS
 from orderloom.settings import DEFAULTS, Settings
+from orderloom.sources.inputs import Inputs
+from orderloom.sources.store import Bucketed, TableStore
 from orderloom.streaming.runner import DRAIN, Pace, StreamJob
 
 
@@ -33,24 +33,30 @@ def stream_poll_sync(
     item_run = SyncRun(job.inputs, job.store, f"{job.name}-items", settings)
     steps.sync_items(item_run, None)
     item_run.publish()
+    parsed = None if pace.every else _parse_once(job.inputs)
 
     def apply(batch: DataFrame, commit: str) -> None:
-        run = SyncRun(job.inputs, job.store, commit, pace.settings_for_batch(settings))
-        run.log(response_log_entries(batch, REPORT))
+        now = pace.settings_for_batch(settings)
+        run = SyncRun(job.inputs, job.store, commit, now, parsed=parsed)
         requests = requests_for(steps.discover(run, batch), "reference")
-        steps.sync_jobs_of(run, steps.sync_orders(run, requests, with_items=False))
+        steps.sync_jobs_of(run, steps.sync_orders(run, requests, with_items=False, all_new=True))
         run.publish()
 
     job.for_each_batch(job.responses(REPORT), apply)
-    inserted = job.store.read(HEADERS).where(F.col("id") > item_run.last_stored_id[HEADERS])
-    sums = (
-        job.store.read(LINES)
-        .groupBy(F.col("document_id").alias("id"))
-        .agg(F.count("*").alias("line_count"), total("qty").alias("total_qty"))
-    )
-    return (
-        with_number_key(inserted, "document_key")
-        .join(sums, "id", "left")
-        .select("document_key", "doc_type", "status", "line_count", "total_qty")
-        .fillna(0)
-    )
+    return inserted_documents(job.store, item_run.last_stored_id[HEADERS]).drop("id")
+
+
+def _parse_once(inputs: Inputs) -> TableStore:
+    """The payloads that batches look up, parsed beforehand and bucketed by key.
+
+    That is for draining only. A stream that keeps running must see responses that land later.
+    """
+    parsed = TableStore(inputs.spark)
+    tables = {
+        each.table: Bucketed(
+            parse_and_keep(inputs.responses(each), each), "call_key", inputs.size(each.table)
+        )
+        for each in (ORDER, JOB, RECIPE)
+    }
+    parsed.commit("parsed", replace=tables)
+    return parsed

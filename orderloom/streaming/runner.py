@@ -7,6 +7,7 @@ key to one task, and turn off the adaptive execution that splits hot joins.
 """
 
 import math
+import zlib
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 from datetime import datetime
@@ -26,6 +27,7 @@ from orderloom.schemas import RESPONSE_SCHEMA, ddl
 from orderloom.settings import Settings
 from orderloom.sources.files import Folder
 from orderloom.sources.inputs import Inputs
+from orderloom.sources.pending import PendingTable
 from orderloom.sources.scratch import temporary_scratch
 from orderloom.sources.store import TableStore
 
@@ -98,18 +100,26 @@ class StreamJob:
         return union_all(concurrently(self._spark, *openings))
 
     def _split_into_folder(self, resource: Resource) -> str:
-        """Cut a table delivered as one file into parts, once, as only folders can be streamed."""
+        """Cut a table delivered as one file into parts, as only folders can be streamed.
+
+        A restart cuts it again only if it was replaced. Its old rows then arrive as mere copies.
+        """
         table = f"{resource.table}_backlog"
         rows = self.inputs.delivered(resource.table)
         parts = rows.repartition(BACKLOG_BATCHES * max(1, rows.rdd.getNumPartitions()))
-        self.store.commit(table, replace={table: parts})
-        return self.store.folders(table)[0]
+        version = zlib.crc32(self.inputs.delivery(resource.table).encode())
+        self.store.commit(f"{table}-{version}", append={table: parts})
+        return f"{self.store.root}/{table}/*"
 
-    def original(self, table: str) -> DataFrame:
-        """A warehouse table as it was when this stream first started, for the stream to change."""
+    def original(self, table: str) -> PendingTable:
+        """A warehouse table as it was when this stream first started."""
         require_no_unfinished_run(self.store)
         earlier = list(takewhile(lambda commit: not self._owns(commit), self.store.commits))
-        return self.inputs.starting_table(table, self.store, earlier[-1] if earlier else None)
+        return self.inputs.pending(table, self.store, earlier[-1] if earlier else None)
+
+    def current(self, table: str) -> PendingTable:
+        """A warehouse table as the batches so far have left it, for the next to change."""
+        return self.inputs.pending(table, self.store, self.store.last_commit)
 
     def _owns(self, commit: str) -> bool:
         return commit.startswith(f"{self.name}-")

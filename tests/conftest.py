@@ -41,6 +41,8 @@ def as_on_a_cluster(spark):
 @pytest.fixture(scope="session")
 def sample_root():
     """The folder that holds the sample tables at three scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder holding sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -2,9 +2,11 @@
 
 from collections import Counter, defaultdict
 from contextlib import contextmanager
+from unittest.mock import patch
 
 import duckdb
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 
 from orderloom.resources import RESOURCES
 from orderloom.schemas import TABLE_SCHEMAS
@@ -61,6 +63,19 @@ def assert_equals_sql(frame, data_dir, statement):
     assert_same_rows(frame, expected.to_pylist())
 
 
+@contextmanager
+def written_frames():
+    """A list that gains every DataFrame written inside the block."""
+    written, start_writing = [], DataFrameWriter.__init__
+
+    def note_and_write(writer, rows):
+        written.append(rows)
+        start_writing(writer, rows)
+
+    with patch.object(DataFrameWriter, "__init__", note_and_write):
+        yield written
+
+
 @contextmanager
 def session_conf(spark, conf):
     before = {key: spark.conf.get(key, None) for key in conf}

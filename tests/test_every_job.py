@@ -1,18 +1,14 @@
 """Every job runs on empty tables, and none plans an operator that cannot scale."""
 
 import inspect
-from contextlib import redirect_stdout
-from io import StringIO
-from unittest.mock import patch
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from orderloom.cli import jobs
 from tests.support.parallel import run_selected_cases
+from tests.support.plans import UNSCALABLE, explained
 from tests.support.world import World
 
-UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "GlobalLimit")
 ROWS_WITHOUT_INPUT = {"build_erp_requests": 1, "publish_snapshot": 3, "resume_stopped_sync": 4}
 
 
@@ -21,30 +17,20 @@ def needs_only_an_input_folder(job):
     return all(option.default is not option.empty for option in parameters[2:])
 
 
-JOBS = {
-    name: job
-    for name, job in jobs().items()
-    if needs_only_an_input_folder(job) and ".previews." not in job.__module__
-}
+JOBS = {name: job for name, job in jobs().items() if needs_only_an_input_folder(job)}
 
 
 @pytest.fixture(scope="module")
 def runs(request, spark, tmp_path_factory):
     """The rows that each job returns, and the plans of all that the jobs write and return."""
     empty_dir = World().write(tmp_path_factory.mktemp("empty"))
-    start_writing = DataFrameWriter.__init__
-
-    def explain_and_write(writer, rows):
-        rows.explain()
-        start_writing(writer, rows)
 
     def run(name):
         result = JOBS[name](spark, empty_dir)
         result.explain()
         return result.collect()
 
-    plans = StringIO()
-    with patch.object(DataFrameWriter, "__init__", explain_and_write), redirect_stdout(plans):
+    with explained() as plans:
         results = run_selected_cases(request, test_job_runs_on_empty_tables, run)
     return results, plans.getvalue()
 

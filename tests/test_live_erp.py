@@ -1,6 +1,7 @@
 """Calling the ERP through in-process transports. Their answers and the login are made up."""
 
 import json
+from http.client import IncompleteRead
 from urllib.parse import unquote
 
 import pytest
@@ -8,8 +9,10 @@ import pytest
 from orderloom import TableStore
 from orderloom.plans.erp_calls import deliver_jobs_live, fetch_live_responses
 from orderloom.plans.sync.items import sync_items
+from orderloom.plans.sync.orders import deliver_job_outbox
 from orderloom.plans.sync.poll import sync_new_orders
 from orderloom.sources.erp import LiveErp
+from orderloom.sources.inputs import Inputs
 from tests.support.crashes import crash_at_commit
 from tests.support.rows import values
 from tests.support.world import World, order_line
@@ -86,6 +89,39 @@ def test_jobs_are_sent_from_the_stored_outbox_and_not_again_once_answered(spark,
     assert calls_in(record) == [["PUT", f"/Job/{job_no}", body] for job_no, body in outbox]
 
 
+def test_a_restart_repeats_only_the_unfinished_slice_and_any_error_lands(spark, tmp_path):
+    def answer(_, path):
+        if path.endswith("/7"):
+            raise IncompleteRead(b"")
+        return 200, "OK", "{}"
+
+    world = World()
+    world.report(*map(str, range(30)))
+    world.order("DELIVERED")
+    folder, record = world.write(tmp_path / "in"), tmp_path / "calls"
+    erp = recording_erp(record, answer, attempts=1, seconds_per_commit=0.01)
+    with crash_at_commit("-1.json"):
+        fetch_live_responses(spark, folder, folder, erp=erp)
+    made, stored = len(calls_in(record)), TableStore(spark, folder).read("order_responses").count()
+    assert 0 < stored < made < 30
+    result = fetch_live_responses(spark, folder, folder, erp=erp)
+    assert len(calls_in(record)) == made + 30 - stored
+    assert values(result.where("route = 'failed'"), "order_key", "http_status") == [("7", None)]
+    numbers = values(Inputs(spark, folder).table("order_responses"), "seq")
+    assert numbers == [(seq,) for seq in range(1, 32)]
+
+
+def test_a_live_delivery_is_no_repeat_of_one_from_landed_answers(spark, tmp_path):
+    world = World()
+    world.item("BED", "MATT")
+    world.order("SO1", order_line(1, "BED"))
+    world.ack("SO1_1", 500)
+    folders = world.write(tmp_path / "in"), str(tmp_path / "out")
+    erp = recording_erp(tmp_path / "calls", lambda *_: (200, "OK", "{}"))
+    assert values(deliver_job_outbox(spark, *folders), "state") == [("failed",)]
+    assert values(deliver_jobs_live(spark, *folders, erp=erp), "state") == [("acknowledged",)]
+
+
 def test_a_whole_poll_against_a_live_erp(spark, tmp_path):
     bodies = {
         "/Report/Open Orders": {"rows": [{"reference": "SO1"}, {"reference": "SO1"}]},

@@ -7,23 +7,35 @@ import pytest
 from orderloom import plain_sql
 from orderloom.cli import jobs
 from tests.support.parallel import run_selected_cases
+from tests.support.plans import UNSCALABLE, explained
 from tests.support.rows import assert_equals_sql
 
 JOBS = {name: job for name, job in jobs().items() if plain_sql.has_statement(name)}
 
 
 def compare(spark, data_dir, name):
-    assert_equals_sql(JOBS[name](spark, data_dir), data_dir, plain_sql.statement(name))
+    result = JOBS[name](spark, data_dir)
+    result.explain()
+    assert_equals_sql(result, data_dir, plain_sql.statement(name))
 
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, data_dir):
-    return run_selected_cases(request, test_job_equals_its_sql, partial(compare, spark, data_dir))
+    with explained() as plans:
+        check = partial(compare, spark, data_dir)
+        results = run_selected_cases(request, test_job_equals_its_sql, check)
+    return results, plans.getvalue()
 
 
 @pytest.mark.parametrize("name", JOBS)
 def test_job_equals_its_sql(comparisons, name):
-    comparisons[name].result()
+    results, _ = comparisons
+    results[name].result()
+
+
+def test_no_job_plans_what_cannot_scale_on_these_rows(comparisons):
+    _, plans = comparisons
+    assert [operator for operator in UNSCALABLE if operator in plans] == []
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")

@@ -12,6 +12,7 @@ from orderloom import TableStore
 from orderloom.concurrency import concurrently
 from orderloom.plans.maintenance import publish_snapshot, read_documents
 from orderloom.sources.scratch import materialize, scratch_path, temporary_scratch
+from orderloom.sources.store import Bucketed, Patch
 from tests.support.rows import values
 from tests.support.world import World
 
@@ -47,6 +48,43 @@ def test_many_appends_are_compacted(spark, tmp_path, monkeypatch):
     assert ids(store.read_appended("log", "4")) == [4]
 
 
+def test_compaction_leaves_large_folders_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("orderloom.sources.store.MAX_FOLDERS_PER_TABLE", 5)
+    store = TableStore(spark, str(tmp_path))
+    for number, rows in enumerate([100_000, 20_000, 1, 1, 1, 1, 1, 1]):
+        store.commit(str(number), append={"log": spark.range(rows, numPartitions=1)})
+    assert store.folders("log")[:2] == store.folders("log", "1")
+    assert store.read("log").count() == 120_006
+
+
+def test_patches_keep_the_highest_id_and_a_grown_table_gets_more_buckets(spark, monkeypatch):
+    monkeypatch.setattr("orderloom.sources.store.MAX_FOLDERS_PER_TABLE", 3)
+    monkeypatch.setattr("orderloom.sources.store.BUCKET_UNIT_BYTES", 1000)
+    store = TableStore(spark)
+    store.commit("empty", {"state": Bucketed(spark.range(0), "id", 4000, ["id"])})
+    assert ids(store.read("state")) == []
+    store.commit("full", {"state": Patch(spark.range(10), "empty")})
+    last = spark.range(9, 10)
+    gone = ids(store.around("state", last))
+    store.commit("cut", {"state": Patch(spark.range(0), "full", store.buckets_of("state", last))})
+    kept = ids(store.read("state"))
+    assert kept and 9 in gone and sorted(kept + gone) == list(range(10))
+    assert (store.highest_ids("state"), store.bucket_count("state")) == ({"id": 9}, 2)
+    store.commit("grown", append={"state": spark.range(10, 5000)})
+    store.commit("merged", append={"state": spark.range(5000, 5001)})
+    assert store.bucket_count("state") > 2
+    assert ids(store.read("state")) == [*kept, *range(10, 5001)]
+    assert {10, 5000} <= set(ids(store.around("state", spark.range(10, 5001, 4990))))
+
+
+def test_the_journals_of_long_finished_runs_are_unused(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    for run in ("old", "new"):
+        (tmp_path / "runs" / f"{run}-0").mkdir(parents=True)
+        store.commit(f"{run}.done")
+    assert store.unused_folders(keep_commits=1) == [f"{store.root}/runs/old-0"]
+
+
 def test_a_commit_that_fails_halfway_changes_nothing(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     store.commit("one", replace={"a": spark.range(1), "b": spark.range(1)})
