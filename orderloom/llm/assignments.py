@@ -32,7 +32,7 @@ _MAY_ASSIGN = re.compile("[=:<]")
 
 
 class Assignment(NamedTuple):
-    """A name, the spans of its value's literals, and the earlier assignments that its value uses."""
+    """A name, the spans of its value's literals, and the earlier assignments its value uses."""
 
     name: str
     literals: list[tuple[int, int]]
@@ -65,7 +65,8 @@ def assignments(text: str) -> list[Assignment]:
         quoted = any(term.kind in (*_QUOTED, "element") for term in terms)
         quoted = quoted or any(found[used].quoted for used in uses)
         latest[name] = len(found)
-        found.append(Assignment(name, [span for span in literals if span[0] < span[1]], uses, quoted))
+        literals = [(start, end) for start, end in literals if start < end]
+        found.append(Assignment(name, literals, uses, quoted))
     return found
 
 

@@ -7,7 +7,7 @@ import numpy as np
 
 @dataclass(frozen=True)
 class Forest:
-    """Complete trees of one depth, a row each. The children of node ``n`` are ``2n+1`` and ``2n+2``.
+    """Complete trees of one depth, a row each. Node ``n`` has the children ``2n+1`` and ``2n+2``.
 
     A row goes right if its feature exceeds the threshold, which is infinite at an unsplit node.
     ``examples`` is the number of rows that the trees were fitted to.
@@ -20,7 +20,7 @@ class Forest:
     leaves: np.ndarray
 
     def probabilities(self, rows: np.ndarray) -> np.ndarray:
-        """The chance of label 1 for each row. All rows descend all trees together, a level a step."""
+        """The chance of label 1 for each row. All rows descend all trees together."""
         trees, splits = self.features.shape
         tree, nodes = np.arange(trees), np.zeros((len(rows), trees), np.int64)
         for _ in range(splits.bit_length()):
@@ -47,16 +47,16 @@ class Boosting:
         margins, grown = np.full(len(labels), bias), []
         for number in range(self.trees):
             chances = _logistic(margins)
-            gradients, curvatures = chances - labels, chances * (1 - chances)
-            features, bins, leaf = self._grow(binned, gradients, curvatures, number)
-            pull, weight = (np.bincount(leaf, one, 1 << self.depth) for one in (gradients, curvatures))
+            derivatives = chances - labels, chances * (1 - chances)
+            features, bins, leaf = self._grow(binned, derivatives, number)
+            pull, weight = (np.bincount(leaf, one, 1 << self.depth) for one in derivatives)
             leaves = -self.learning_rate * pull / (weight + self.ridge)
             margins += leaves[leaf]
             grown.append((features, edges[features, bins], leaves))
         return Forest(len(labels), bias, *map(np.array, zip(*grown)))
 
     def _edges(self, column: np.ndarray) -> np.ndarray:
-        """Upper ends of the bins, each midway between two values: at quantiles and the widest gaps."""
+        """Upper ends of the bins, midway between two values: at quantiles and the widest gaps."""
         values, counts = np.unique(column, return_counts=True)
         widest = np.argsort(-np.diff(values), kind="stable")[: self.bins // 8]
         ranks = np.linspace(0, len(column), self.bins - len(widest), endpoint=False)[1:]
@@ -66,30 +66,31 @@ class Boosting:
         return np.pad(edges, (0, self.bins - len(edges)), constant_values=np.inf)
 
     def _grow(
-        self, binned: np.ndarray, gradients: np.ndarray, curvatures: np.ndarray, seed: int
+        self, binned: np.ndarray, derivatives: tuple[np.ndarray, np.ndarray], seed: int
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """One tree's feature and bin for each node, and the leaf of each row.
 
         A tree sees half of the features, so that the forest does not rest on a single one.
         """
         offered = np.random.default_rng(seed).permutation(len(binned))[: (len(binned) + 1) // 2]
-        features, bins, nodes = [], [], np.zeros(len(gradients), np.int64)
+        features, bins, nodes = [], [], np.zeros(binned.shape[1], np.int64)
         for level in range(self.depth):
             cells = nodes * self.bins + binned[offered]
-            pull, weight = (self._up_to_bin(cells, one, 1 << level) for one in (gradients, curvatures))
+            pull, weight = (self._up_to_bin(cells, one, 1 << level) for one in derivatives)
             rest_pull, rest_weight = pull[..., -1:] - pull, weight[..., -1:] - weight
             fits = pull**2 / (weight + self.ridge) + rest_pull**2 / (rest_weight + self.ridge)
             gains = (fits - fits[..., -1:]).reshape(1 << level, -1)
             choice, best_bin = np.divmod(gains.argmax(axis=1), self.bins)
             features.append(offered[choice])
             bins.append(np.where(gains.max(axis=1) > 1e-9, best_bin, self.bins - 1))
-            nodes = 2 * nodes + (binned[features[-1][nodes], np.arange(len(nodes))] > bins[-1][nodes])
+            tested = binned[features[-1][nodes], np.arange(len(nodes))]
+            nodes = 2 * nodes + (tested > bins[-1][nodes])
         return np.concatenate(features), np.concatenate(bins), nodes
 
     def _up_to_bin(self, cells: np.ndarray, values: np.ndarray, nodes: int) -> np.ndarray:
         """Cumulative histograms of the values, by node, feature and bin."""
-        histograms = [np.bincount(one, values, nodes * self.bins).reshape(nodes, -1) for one in cells]
-        return np.stack(histograms, axis=1).cumsum(axis=2)
+        sums = [np.bincount(one, values, nodes * self.bins).reshape(nodes, -1) for one in cells]
+        return np.stack(sums, axis=1).cumsum(axis=2)
 
 
 def _logistic(margins: np.ndarray) -> np.ndarray:

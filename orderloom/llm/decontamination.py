@@ -70,12 +70,14 @@ class SpacedSeeds:
         return self.window - min(map(len, self.masks))
 
 
-def overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
+def overlaps(
+    docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()
+) -> DataFrame:
     """Every window of a document that repeats one of a benchmark (``item_id``, ``text``).
 
     Returns ``doc_id``, ``first_word`` (from 0), ``words``, and among the items that the window
-    repeats the lowest ``item_id`` and the fewest ``substitutions``. Texts of any length are searched
-    whole. Null and empty texts on either side have no windows, and repeated rows add none.
+    repeats the lowest ``item_id`` and the fewest ``substitutions``. Texts of any length are
+    searched whole. Null and empty texts on either side have no windows; repeated rows add none.
     """
     index = saved(_benchmark_index(benchmark, seeds), "benchmark-seeds")
     probes = _screened(_seeds(ids_and_texts(docs), "doc_id", seeds), index, seeds.screen_bits)
@@ -97,9 +99,10 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedS
     windows = compared.withColumn("shift", F.explode(F.sequence(F.lit(0), F.lit(seeds.reach))))
     first_word = (F.col("at") - seeds.reach + F.col("shift")).cast("long").alias("first_word")
     return (
-        windows.where((in_window("outside") == 0) & (in_window("differing") <= F.col("allowed")))
+        windows.withColumn("substitutions", in_window("differing"))
+        .where((in_window("outside") == 0) & (F.col("substitutions") <= F.col("allowed")))
         .groupBy("doc_id", first_word, "words")
-        .agg(F.min("item_id").alias("item_id"), F.min(in_window("differing")).alias("substitutions"))
+        .agg(*(F.min(name).alias(name) for name in ("item_id", "substitutions")))
     )
 
 
@@ -118,8 +121,8 @@ def contamination(
         *(F.min(name).alias(name) for name in ("item_id", "substitutions", "first_word")),
         F.max(F.col("first_word") + F.col("words")).alias("end_word"),
     )
-    joined = docs.select("doc_id").join(unpartitioned(summary), F.expr("doc_id <=> found_id"), "left")
-    return joined.select(
+    ids = docs.select("doc_id")
+    return ids.join(unpartitioned(summary), F.expr("doc_id <=> found_id"), "left").select(
         "doc_id",
         F.isnotnull("n_windows").alias("contaminated"),
         F.coalesce("n_windows", F.lit(0)).alias("n_windows"),
@@ -141,7 +144,7 @@ def _seeds(texts: DataFrame, key: str, seeds: SpacedSeeds) -> DataFrame:
     tokens = F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0).alias("tokens")
     last = F.greatest(F.size("tokens") - min(map(len, seeds.masks)), F.lit(0))
     hashes = (
-        F.xxhash64(F.lit(number), *(F.get("tokens", F.col("at") + offset) for offset in _ones(mask)))
+        F.xxhash64(F.lit(number), *map(_word_at, _ones(mask)))
         for number, mask in enumerate(seeds.masks)
     )
     placed = texts.select(key, tokens).withColumn("at", F.explode(F.sequence(F.lit(0), last)))
@@ -150,8 +153,11 @@ def _seeds(texts: DataFrame, key: str, seeds: SpacedSeeds) -> DataFrame:
 
 def _around(seeds: SpacedSeeds, name: str = "around") -> Column:
     """The words of all windows around a seed, with nulls beyond the ends of the text."""
-    offsets = range(-seeds.reach, seeds.window)
-    return F.array(*(F.get("tokens", F.col("at") + offset) for offset in offsets)).alias(name)
+    return F.array(*map(_word_at, range(-seeds.reach, seeds.window))).alias(name)
+
+
+def _word_at(offset: int) -> Column:
+    return F.get("tokens", F.col("at") + offset)
 
 
 def _benchmark_index(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:

@@ -70,7 +70,7 @@ def piecewise_hash(content: bytes, max_chunks: int = 64) -> str:
 
 
 def _rolling_hashes(content: bytes) -> np.ndarray:
-    """The hash of each window but the last: its bytes as digits to base 256, times an odd number."""
+    """The hash of each window but the last: its bytes as one number, times an odd one."""
     eights = np.ndarray(max(0, len(content) - _WINDOW), "<u8", content, strides=1)
     return (eights & (1 << 8 * _WINDOW) - 1) * GOLDEN
 

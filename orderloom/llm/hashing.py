@@ -7,7 +7,7 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
-    """The SplitMix64 finaliser: one to one, with every bit of the result depending on all others."""
+    """The SplitMix64 finaliser: one to one, and every bit of the result depends on all."""
     values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)
     values = (values ^ values >> 27) * np.uint64(0x94D049BB133111EB)
     return values ^ values >> 31

@@ -1,14 +1,14 @@
 """The operators as jobs over a corpus folder, each with the parameters meant for production.
 
-The folder holds ``documents`` (``doc_id``, ``text``, ``lang``), ``labels`` (``doc_id``, ``quality``)
-and ``benchmark`` (``item_id``, ``text``). The ``_SQL`` constants state parts of the results once
-more for DuckDB, to test them against.
+The folder holds ``documents`` (``doc_id``, ``text``, ``lang``), ``labels`` (``doc_id``,
+``quality``) and ``benchmark`` (``item_id``, ``text``). The ``_SQL`` constants state parts of the
+results once more for DuckDB, to test them against.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.llm.columns import held_out, whole_text
+from orderloom.llm.columns import held_out, ids_and_texts
 from orderloom.llm.decontamination import contamination
 from orderloom.llm.fingerprints import fingerprint
 from orderloom.llm.language import fit_languages, identify_language
@@ -36,9 +36,11 @@ placed AS (
     FROM worded),
 shingles AS (
     SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER w, lead(word, 2) OVER w) AS shingle
-    FROM placed WINDOW w AS (PARTITION BY doc_id ORDER BY place) QUALIFY place <= greatest(n - 2, 1)),
+    FROM placed WINDOW w AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY place <= greatest(n - 2, 1)),
 sizes AS (
-    SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1),
+    SELECT doc_id, count(shingle) AS size
+    FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1),
 shared AS (
     SELECT a.doc_id AS a, b.doc_id AS b, count(*) AS common
     FROM shingles a JOIN shingles b USING (shingle) GROUP BY 1, 2),
@@ -46,7 +48,8 @@ links AS (
     SELECT a, b FROM shared JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
     WHERE 100 * common >= 85 * (x.size + y.size - common)),
 reached(doc_id, other) AS (
-    SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, b FROM reached JOIN links ON a = other)
+    SELECT doc_id, doc_id FROM documents
+    UNION SELECT doc_id, b FROM reached JOIN links ON a = other)
 SELECT doc_id, size AS n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
 FROM reached JOIN sizes USING (doc_id) GROUP BY 1, 2
 """
@@ -56,7 +59,8 @@ WITH worded AS (
     SELECT doc_id, regexp_extract_all(translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
         'abcdefghijklmnopqrstuvwxyz'), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM documents),
-placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS place FROM worded),
+placed AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS place FROM worded),
 ahead AS (
     SELECT doc_id, place, string_agg(word || ' ', '') OVER (
         PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING) AS next_words
@@ -66,7 +70,8 @@ phrases(phrase, label) AS (VALUES
     ('cc by nc ', 'cc-by-nc')),
 found AS (SELECT doc_id, place, label FROM ahead JOIN phrases ON starts_with(next_words, phrase))
 SELECT doc_id, len(words) AS n_words, count(place) AS n_base, min(place) AS first_word,
-    max(place) AS last_word, coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+    max(place) AS last_word,
+    coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
 FROM worded LEFT JOIN found USING (doc_id) GROUP BY 1, 2
 """
 
@@ -117,14 +122,14 @@ def report_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document has secrets, as ``kind:start:end``, with a digest of the fixed shapes'."""
+    """Where each document has secrets, as ``kind:start:end``. The base is the fixed shapes."""
     shapes = "assign", "access", "hex"
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("found", lambda one: one["kind"].isin(*kinds))
 
     def joined(found: Column) -> Column:
-        spans = F.transform(found, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))
+        spans = F.transform(found, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
         return F.array_join(spans, ",")
 
     docs = read_table(spark, data_dir, "documents")
@@ -149,20 +154,20 @@ def report_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_documents(spark: SparkSession, data_dir: str, *, shards: int = 16) -> DataFrame:
-    """Each document's place among shards of near-equal bytes, with equal texts kept together."""
-    text = F.col("text")
-    measured = read_table(spark, data_dir, "documents").select("doc_id", whole_text(text).alias("text"))
-    measured = measured.select(
+    """Each document's place among shards of near-equal bytes, with equal texts kept together.
+
+    ``law`` names what is balanced. Adding a shard deals all anew, so ``grown_shard`` is null.
+    """
+    measured = ids_and_texts(read_table(spark, data_dir, "documents")).select(
         "doc_id",
-        (F.octet_length(text).cast("long") + 1).alias("size"),
-        F.crc32(text).alias("text_crc32"),
-        F.unhex(F.sha2(text, 256)).alias("digest"),
+        (F.octet_length("text").cast("long") + 1).alias("size"),
+        F.crc32("text").alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        F.unhex(F.sha2("text", 256)).alias("digest"),
     )
     docs = saved(measured, "measured")
     placed = assign_shards(docs.drop("digest"), group_links(docs, F.col("digest")), shards)
-    return placed.selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
-    )
+    return placed.withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:

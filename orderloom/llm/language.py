@@ -28,7 +28,7 @@ _GUESS = pa.struct({"lang": pa.string(), "score": pa.float64()})
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``log_probs`` is pieces by languages; ``log_priors`` are the languages' shares of documents."""
+    """``log_probs`` is pieces by languages; ``log_priors`` go by the number of documents."""
 
     languages: tuple[str, ...]
     lattice: Lattice
@@ -37,7 +37,7 @@ class LanguageModel:
 
 
 def read_pieces(path: str | None = None) -> list[bytes]:
-    """All single bytes and the lower-case pieces of a SentencePiece model, with a space for ``▁``."""
+    """All single bytes and a SentencePiece model's lower-case pieces, with a space for ``▁``."""
     model = SentencePieceProcessor(model_file=str(vocabulary_file(path, "piece_bpe_32k.model")))
     special = model.is_control, model.is_unknown, model.is_byte
     numbers = (n for n in range(model.vocab_size()) if not any(test(n) for test in special))
@@ -79,7 +79,8 @@ def fit_languages(
         words = saved(_word_counts(sample.select(language.alias("language"), "text")), "words")
         for _ in range(iterations):
             counts = _piece_counts(words, lattice, log_probs)
-            log_probs = np.log((1 - smoothing) * counts / counts.sum(axis=0) + smoothing / lattice.size)
+            shares = counts / counts.sum(axis=0)
+            log_probs = np.log((1 - smoothing) * shares + smoothing / lattice.size)
     priors = np.fromiter(sizes.values(), float) / max(1, sum(sizes.values()))
     return LanguageModel(tuple(sizes), lattice, log_probs, np.log(priors))
 

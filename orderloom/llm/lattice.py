@@ -33,8 +33,10 @@ class Lattice:
             result[rows] = _forward(ending, table)[lengths, np.arange(len(rows))]
         return result
 
-    def expected_counts(self, words: pa.Array, weights: np.ndarray, log_probs: np.ndarray) -> np.ndarray:
-        """How often each piece occurs in the weighted words, over all segmentations of one model."""
+    def expected_counts(
+        self, words: pa.Array, weights: np.ndarray, log_probs: np.ndarray
+    ) -> np.ndarray:
+        """How often one model expects each piece in the weighted words, over all segmentations."""
         table = _with_no_piece(log_probs[:, None])
         counts = np.zeros(self.size + 1)
         for rows, lengths, ending in self._groups(words, 1):
@@ -51,7 +53,7 @@ class Lattice:
         return counts[:-1]
 
     def _groups(self, words: pa.Array, models: int) -> Iterator[tuple[np.ndarray, ...]]:
-        """Words of similar length: their rows, their lengths, and the pieces that end at each byte."""
+        """Words of similar length: their rows, their lengths and the pieces ending at each byte."""
         _, offsets, content = words.cast(pa.large_binary()).buffers()
         bounds = np.frombuffer(offsets, np.int64)[words.offset :][: len(words) + 1]
         content, lengths = np.frombuffer(content or b"", np.uint8), np.diff(bounds)

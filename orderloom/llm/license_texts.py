@@ -26,8 +26,8 @@ _BSD_CONDITIONS = f"""{_COPYRIGHT}
 NOTICES = (
     (
         "mit",
-        f"""{_COPYRIGHT} Permission is hereby granted, free of charge, to any person obtaining a copy
-        of <<var;name="work";original="this software and associated documentation files";match=".+">>
+        f"""{_COPYRIGHT} Permission is hereby granted, free of charge, to any person obtaining a
+        copy of <<var;name="work";original="this software and its documentation";match=".+">>
         to deal in the <<var;name="noun";match="software|materials">> without restriction,
         <<beginOptional>> including without limitation the rights to use, copy, modify, merge,
         publish, distribute, sublicense, and/or sell copies <<endOptional>>""",
@@ -48,7 +48,8 @@ NOTICES = (
     (
         "apache-2",
         f"""{_COPYRIGHT} Licensed under the Apache {_LICENSE}, Version 2.0 <<beginOptional>> (the
-        "License"); you may not use this file except in compliance with the License. <<endOptional>>""",
+        "License"); you may not use this file except in compliance with the License.
+        <<endOptional>>""",
     ),
     ("gpl-2", f'GNU {_GNU_TERMS} <<var;name="version";match="version 2|v2|v 2">>'),
     ("gpl-3", f'GNU {_GNU_TERMS} <<var;name="version";match="version 3|v3|v 3">>'),
@@ -61,10 +62,10 @@ NOTICES = (
     ("cc-by", f"CC BY {_CC_VERSION}"),
     ("cc-by", f"Creative Commons Attribution {_CC_VERSION}"),
     ("cc-by-sa", f"CC BY-SA {_CC_VERSION}"),
-    ("cc-by-sa", 'Creative Commons Attribution <<var;name="terms";match="ShareAlike|Share Alike">>'),
+    ("cc-by-sa", 'Creative Commons Attribution <<var;name="sa";match="ShareAlike|Share Alike">>'),
     (
         "cc-by-nc",
-        'Creative Commons Attribution <<var;name="terms";match="NonCommercial|Non-Commercial">>',
+        'Creative Commons Attribution <<var;name="nc";match="NonCommercial|Non-Commercial">>',
     ),
     ("all-rights-reserved", f"{_COPYRIGHT} All rights reserved."),
 )

@@ -108,7 +108,8 @@ class MinHash:
         """The estimate below which a pair is not worth comparing in full."""
         telling = 1 - 0.5**self.bits
         differ = (1 - self.threshold) * telling
-        return self.threshold - _DEVIATIONS * math.sqrt(differ * (1 - differ) / self.hashes) / telling
+        deviation = math.sqrt(differ * (1 - differ) / self.hashes) / telling
+        return self.threshold - _DEVIATIONS * deviation
 
     def reaches_threshold(self, common: Column, left_size: Column, right_size: Column) -> Column:
         """Whether sets of these sizes with so many shingles in common are linked, in integers."""

@@ -93,9 +93,9 @@ def fit_quality(
 ) -> Forest:
     """Fit trees to the documents that ``labels`` (``doc_id``, ``quality``) marks with 0 or 1.
 
-    At most ``max_rows`` labelled documents are used, chosen by a hash of their ids. That bounds what
-    is broadcast and collected. Other labels, null ids and labels without a document are ignored.
-    Repeated rows count once. With no usable label, every score is 0.5.
+    At most ``max_rows`` labelled documents are used, chosen by a hash of their ids. That bounds
+    what is broadcast and collected. Other labels, null ids and labels without a document are
+    ignored. Repeated rows count once. With no usable label, every score is 0.5.
     """
     marked = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality")
     usable = saved(present_in(marked, docs, "doc_id").distinct(), "labels")

@@ -20,7 +20,7 @@ MAX_RUNS = 1 << 18
 def run_starts(texts: DataFrame, run_bytes: int = RUN_BYTES) -> list[int]:
     """The lowest ``doc_id`` of every run but the first, ascending.
 
-    Runs grow beyond ``run_bytes`` where there would be more than ``MAX_RUNS``, which bounds the list.
+    Runs grow beyond ``run_bytes`` so that there are at most ``MAX_RUNS``, which bounds the list.
     """
     size = F.octet_length("text").cast("long") + 1
     sizes = saved(texts.groupBy("doc_id").agg(F.sum(size).alias("size")), "sizes")

@@ -60,7 +60,7 @@ class Finding(NamedTuple):
 
 
 _FINDING = pa.struct(
-    zip(Finding._fields, [pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.float64()])
+    zip(Finding._fields, [pa.string(), *[pa.int64()] * 3, pa.string(), pa.float64()])
 )
 
 
@@ -69,7 +69,9 @@ def scan_secrets(text: Column | str, min_score: float = 0.5) -> Column:
     return per_text(lambda content: findings(content.decode(), min_score), pa.list_(_FINDING), text)
 
 
-def redact_secrets(text: Column | str, marker: str = "[REDACTED]", min_score: float = 0.5) -> Column:
+def redact_secrets(
+    text: Column | str, marker: str = "[REDACTED]", min_score: float = 0.5
+) -> Column:
     """The text with the marker in place of each secret value. A null text gives an empty one.
 
     Findings that overlap share one marker. Names and everything else stay as they are.

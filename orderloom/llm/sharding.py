@@ -48,8 +48,8 @@ def assign_shards(
         raise ValueError("Need shards >= 1 and slack >= 0")
     size = F.coalesce(F.sum("size"), F.lit(0)).cast("long").alias("size")
     nodes = saved(docs.groupBy("doc_id").agg(size), "nodes")
-    pairs = links.toDF("a", "b").where("a != b")
-    edges = saved(pairs.selectExpr("stack(2, a, b, b, a) AS (doc_id, neighbour)").distinct(), "links")
+    both_ways = links.toDF("a", "b").selectExpr("stack(2, a, b, b, a) AS (doc_id, neighbour)")
+    edges = saved(both_ways.where("doc_id != neighbour").distinct(), "links")
     capacity = (nodes.agg(F.sum("size")).first()[0] or 0) / shards * (1 + slack)
 
     linked, loads = _level(present_in(nodes, edges, "doc_id"), [0] * shards)
@@ -125,7 +125,9 @@ def _wishes(placed: DataFrame, edges: DataFrame, full: set[int], number: int) ->
     return wishes.where("gain > 0")
 
 
-def _moves(placed: DataFrame, edges: DataFrame, full: set[int], number: int, shards: int) -> DataFrame:
+def _moves(
+    placed: DataFrame, edges: DataFrame, full: set[int], number: int, shards: int
+) -> DataFrame:
     """The wishes that still gain once neighbours with an earlier turn have moved, with their lot.
 
     Without this, two linked documents would swap their shards in every pass.

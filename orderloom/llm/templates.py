@@ -54,7 +54,7 @@ class Automaton:
             else:
                 raise ValueError(f"Unexpected markup <<{part}>>")
         if optional_from or not self.mandatory:
-            raise ValueError("A template must close its optional regions and have mandatory wording")
+            raise ValueError("A template must close its optional regions and have mandatory words")
         self._opening = {word for state in self._closed({0: 0}) for word, _ in self._steps[state]}
 
     def matches(self, words: Sequence[bytes]) -> list[tuple[int, int]]:
@@ -84,7 +84,7 @@ class Automaton:
         return found
 
     def _closed(self, starts: dict[int, int]) -> dict[int, int]:
-        """The states with all that they can skip to, each with the earliest start that gets there."""
+        """The states and all they can skip to, each with the earliest start that gets there."""
         pending = list(starts)
         while pending:
             state = pending.pop()

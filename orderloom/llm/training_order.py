@@ -34,7 +34,7 @@ _FEISTEL_STEPS = 6
 
 @dataclass(frozen=True)
 class Layout:
-    """What a reader must know: slot ``s`` is record ``s % per_shard`` of shard ``s // per_shard``."""
+    """Slot ``s`` is record ``s % per_shard`` of shard ``s // per_shard``."""
 
     sequences: int
     per_shard: int
@@ -85,10 +85,10 @@ def write_shards(
 ) -> DataFrame:
     """Write the result of ``pack_sequences`` to a new folder in training order; return its index.
 
-    The index has ``slot``, ``shard``, ``byte_offset``, ``file``, ``record_crc32`` and the sequence's
-    ``position``, ``sequence_id``, ``n_tokens`` and ``doc_ids``. Another ``key`` gives another order.
-    The shards are written in ``waves``: each reads the sequences again and shuffles only its own,
-    which divides the shuffle space needed. Executors reach ``out_dir`` through ``pyarrow.fs``.
+    The index has ``slot``, ``shard``, ``byte_offset``, ``file``, ``record_crc32`` and the
+    sequence's ``position``, ``sequence_id``, ``n_tokens`` and ``doc_ids``. Another ``key`` gives
+    another order. The shards are written in ``waves``: each reads the sequences again and shuffles
+    only its own, which divides the shuffle space needed. Executors write through ``pyarrow.fs``.
 
     Each attempt at a shard writes a file of its own, and only that of the attempt which Spark
     commits is listed, so a lost executor does no harm. No sequences give an empty index and no
