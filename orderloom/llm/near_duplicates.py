@@ -7,22 +7,20 @@ its pairs are never listed. Only connections matter, and those take far fewer co
 2. Each bucket's members are compared with its lowest id. That settles nearly all buckets.
 3. In a bucket that still spans several components, a text stays only if enough of its shingles
    occur in other components. This exact bound clears out pages that merely share a template.
-4. What is left is compared with a growing number of pivots until no candidate pair remains whose
-   ends are in different components. Nothing is capped.
+4. Each text outside its bucket's largest component meets more and more of the other members, until
+   it has joined them or has met them all. Nothing is capped.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.llm.columns import chance, ids_and_texts
+from orderloom.llm.columns import ids_and_texts
 from orderloom.llm.components import connected_components
 from orderloom.llm.minhash import MinHash
 from orderloom.llm.tables import saved
 from orderloom.operators.joins import absent_from, lookup, present_in
 
-_PIVOT_GROWTH = 16
+_FIRST_PARTNERS, _PARTNER_GROWTH = 128, 16
 
 
 def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -55,69 +53,67 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 def _components(texts: DataFrame, sketches: DataFrame, minhash: MinHash) -> DataFrame:
     linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
     alike = (F.first(name).alias(name) for name in ("n_shingles", "signature", "buckets"))
-    distinct = saved(linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *alike), "texts")
+    distinct = linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *alike)
+    distinct = saved(distinct, "texts")
     originals = distinct.select("digest", F.col("doc_id").alias("original"))
     copies = lookup(linkable, originals, "digest").select("doc_id", "original")
 
     members = saved(_shared_buckets(distinct), "members")
     candidates = present_in(texts, members, "doc_id").distinct()
     sets = saved(candidates.select("doc_id", minhash.shingles("text").alias("shingles")), "sets")
-
-    def merged(links: DataFrame, pairs: DataFrame) -> DataFrame:
-        return connected_components(links.union(_confirmed(pairs, distinct, sets, minhash)))
-
-    others = members.where("doc_id != lowest")
-    components = merged(copies, others.select("doc_id", "lowest"))
-    return _settle(others.drop("lowest"), components, sets, merged, minhash)
+    signatures, others = distinct.select("doc_id", "signature"), members.where("doc_id != lowest")
+    signed = _with_both(others.select("doc_id", "lowest"), signatures)
+    likely = signed.where(minhash.estimate(F.col("of_a"), F.col("of_b")) >= minhash.least_estimate)
+    links = copies.union(_confirmed(likely.select("a", "b"), sets, minhash))
+    return _settle(others.drop("lowest"), connected_components(links), signatures, sets, minhash)
 
 
 def _shared_buckets(distinct: DataFrame) -> DataFrame:
     """The members of buckets that have several, each beside its bucket's ``lowest`` id."""
     members = distinct.select("doc_id", F.explode("buckets").alias("bucket"))
-    ends = members.groupBy("bucket").agg(F.min("doc_id").alias("lowest"), F.count("*").alias("size"))
-    return lookup(members, ends.where("size > 1").drop("size"), "bucket", "inner")
+    sized = members.groupBy("bucket").agg(F.min("doc_id").alias("lowest"), F.count("*").alias("n"))
+    return lookup(members, sized.where("n > 1").drop("n"), "bucket", "inner")
 
 
-def _confirmed(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
-    """The pairs that are links. The small signatures decide which are worth their full sets."""
+def _with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
+    """Pairs as ``a`` and ``b``, with ``of_a`` and ``of_b`` from a table of an id and a value."""
+    rows = pairs.toDF("a", "b").distinct()
+    for end in ("a", "b"):
+        rows = lookup(rows, values.toDF(end, f"of_{end}"), end, "inner")
+    return rows
 
-    def with_both(rows: DataFrame, table: DataFrame, column: str) -> DataFrame:
-        for end in ("a", "b"):
-            rows = lookup(rows, table.select("doc_id", column).toDF(end, f"of_{end}"), end, "inner")
-        return rows
 
-    of_a, of_b = F.col("of_a"), F.col("of_b")
-    signed = with_both(pairs.toDF("a", "b").distinct(), sketches, "signature")
-    likely = signed.where(minhash.estimate(of_a, of_b) >= minhash.least_estimate).select("a", "b")
-    common = F.size(F.array_intersect(of_a, of_b))
-    linked = minhash.reaches_threshold(common, F.size(of_a), F.size(of_b))
-    return with_both(likely, sets, "shingles").where(linked).select("a", "b")
+def _confirmed(pairs: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
+    """The pairs that are links, by their full sets."""
+    common = F.size(F.array_intersect("of_a", "of_b"))
+    linked = minhash.reaches_threshold(common, F.size("of_a"), F.size("of_b"))
+    return _with_both(pairs, sets).where(linked).select("a", "b")
 
 
 def _settle(
     members: DataFrame,
     components: DataFrame,
+    signatures: DataFrame,
     sets: DataFrame,
-    merged: Callable[[DataFrame, DataFrame], DataFrame],
     minhash: MinHash,
 ) -> DataFrame:
     """The components after all links among ``members`` of a bucket that could join two of them."""
     undecided = saved(_spanning_components(_with_component(members, components), "bucket"), "open")
     if undecided.isEmpty():
         return components
-    reach = saved(_reach(undecided, sets, minhash), "reach")
+    reach = saved(_reach(undecided, sets, minhash).join(signatures, "doc_id"), "reach")
     members = lookup(undecided.select("doc_id", "bucket"), reach, "doc_id", "inner")
-    pivots = _PIVOT_GROWTH
+    partners = _FIRST_PARTNERS
     while True:
-        plan = saved(_with_pivots(_with_component(members, components), pivots, minhash), "pivots")
-        if plan.isEmpty():
+        dealt = saved(_dealt(_with_component(members, components), partners, minhash), "dealt")
+        if dealt.isEmpty():
             return components
-        components = merged(components, _pivot_pairs(plan, minhash))
-        left_over = plan.where(~F.col("is_pivot") & (F.col("outsiders") > pivots))
-        if left_over.isEmpty():
+        links = _confirmed(_likely_pairs(dealt, minhash), sets, minhash)
+        components = connected_components(components.union(links))
+        members = dealt.where("groups > 1").select(members.columns)
+        if members.isEmpty():
             return components
-        members = left_over.select("doc_id", "bucket", "size", "foreign")
-        pivots *= _PIVOT_GROWTH
+        partners *= _PARTNER_GROWTH
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -137,45 +133,58 @@ def _reach(undecided: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame
     Those are the ones that another component has too; no new link can have more in common.
     """
     owners = undecided.select("doc_id", "component_id").distinct()
-    sized = sets.join(owners, "doc_id").withColumn("size", F.size("shingles"))
-    shingles = sized.select("doc_id", "component_id", "size", F.explode("shingles").alias("shingle"))
+    shingles = sets.join(owners, "doc_id").withColumn("size", F.size("shingles"))
+    shingles = shingles.withColumn("shingle", F.explode("shingles")).drop("shingles")
     foreign = _spanning_components(shingles, "shingle").groupBy("doc_id")
     counted = foreign.agg(F.min("size").alias("size"), F.count("*").alias("foreign"))
-    return counted.where(minhash.reaches_threshold(F.col("foreign"), F.col("size"), F.col("foreign")))
+    return counted.where(minhash.reaches_threshold(*map(F.col, ("foreign", "size", "foreign"))))
 
 
-def _with_pivots(members: DataFrame, pivots: int, minhash: MinHash) -> DataFrame:
-    """The members of buckets that span components, with those to compare next marked ``is_pivot``.
+def _dealt(members: DataFrame, partners: int, minhash: MinHash) -> DataFrame:
+    """The buckets that span components, each dealt into ``groups`` of about ``partners`` members.
 
-    Every open pair has an end among the ``outsiders`` of its bucket's largest component, so about
-    ``pivots`` of those are taken. So is the member with the most foreign shingles for its size, as
-    it is the likeliest to draw the others together.
+    Every pair that could join two components has an end that is ``outside`` the largest one.
     """
-    centrality = F.struct((F.col("foreign") / F.col("size")).alias("share"), "doc_id")
     parts = members.groupBy("bucket", "component_id").agg(
-        F.count("*").alias("members"), F.min("size").alias("size"), F.max(centrality).alias("best")
+        F.count("*").alias("members"), F.min("size").alias("size")
     )
     buckets = parts.groupBy("bucket").agg(
+        F.count("*").alias("components"),
         F.max(F.struct("members", "component_id"))["component_id"].alias("largest"),
-        (F.sum("members") - F.max("members")).alias("outsiders"),
+        F.ceil(F.sum("members") / partners).alias("groups"),
         F.min("size").alias("least_size"),
-        F.max("best")["doc_id"].alias("centre"),
     )
-    drawn = chance("doc_id", F.lit(pivots)) * F.col("outsiders") < pivots
-    is_pivot = F.expr("doc_id = centre") | (F.expr("component_id != largest") & drawn)
+    # A text is in one bucket per band, so the window is small.
+    whole = F.collect_list(F.expr("if(groups = 1, bucket, NULL)")).over(Window.partitionBy("doc_id"))
     return (
-        lookup(members, buckets.where("outsiders > 0"), "bucket", "inner")
+        lookup(members, buckets.where("components > 1"), "bucket", "inner")
         .where(minhash.reaches_threshold(F.col("foreign"), F.col("size"), F.col("least_size")))
-        .select(*members.columns, "outsiders", is_pivot.alias("is_pivot"))
+        .select(
+            *members.columns,
+            "groups",
+            F.pmod(F.xxhash64("doc_id", "bucket", "groups"), F.col("groups")).alias("group"),
+            F.expr("component_id != largest AS outside"),
+            whole.alias("whole_buckets"),
+        )
     )
 
 
-def _pivot_pairs(plan: DataFrame, minhash: MinHash) -> DataFrame:
-    pivot = F.struct("doc_id", "component_id", "size", "foreign").alias("pivot")
-    at_most = F.least("foreign", "pivot.foreign")
+def _likely_pairs(dealt: DataFrame, minhash: MinHash) -> DataFrame:
+    """The pairs in a group, of different components, that are worth comparing in full.
+
+    A bucket that is cut into groups will be dealt again, so only its best pairs are taken. A whole
+    one gives all that could be links, unless an earlier one that both ends share does so.
+    """
+    other = F.struct("doc_id", "component_id", "size", "foreign", "signature", "whole_buckets")
+    outsiders = dealt.where("outside").select("bucket", "group", other.alias("other"))
+    at_most = F.least("foreign", "other.foreign")
+    wanted = F.when(F.col("groups") > 1, minhash.threshold).otherwise(minhash.least_estimate)
+    first_shared = F.array_min(F.array_intersect("whole_buckets", "other.whole_buckets"))
     return (
-        lookup(plan, plan.where("is_pivot").select("bucket", pivot), "bucket", "inner")
-        .where("component_id != pivot.component_id AND (NOT is_pivot OR doc_id > pivot.doc_id)")
-        .where(minhash.reaches_threshold(at_most, F.col("size"), F.col("pivot.size")))
-        .select("doc_id", F.col("pivot.doc_id").alias("pivot_id"))
+        lookup(dealt, outsiders, ["bucket", "group"], "inner")
+        .where("component_id != other.component_id AND (NOT outside OR doc_id > other.doc_id)")
+        .where(minhash.reaches_threshold(at_most, F.col("size"), F.col("other.size")))
+        .where(minhash.estimate(F.col("signature"), F.col("other.signature")) >= wanted)
+        .where((F.col("groups") > 1) | (F.col("bucket") == first_shared))
+        .select("doc_id", F.col("other.doc_id").alias("other_id"))
     )
