@@ -140,21 +140,20 @@ def cheapest_cuts(places: Sequence[int], penalties: Sequence[int], window: int)
     which are fixed, so a cut costs ``window``, its penalty and the cheapest cut within reach before
     it. A queue of rising costs has that one at its head. Of equal cuts the later is taken.
     """
-    costs, earlier = [0] * len(places), [0] * len(places)
-    queue = deque([0])
-    for index in range(1, len(places)):
-        reach = places[index] - window
-        while places[queue[0]] < reach:
+    # A cut is its cost, its place and the cut before it.
+    queue = deque([last := (0, places[0], None)])
+    for place, penalty in zip(places[1:], penalties[1:]):
+        while (best := queue[0])[1] < place - window:
             queue.popleft()
-        earlier[index] = best = queue[0]
-        costs[index] = cost = costs[best] + window + penalties[index]
-        while costs[queue[-1]] >= cost:
+        cost = best[0] + window + penalty
+        while queue[-1][0] >= cost:
             queue.pop()
-        queue.append(index)
-    chosen = [len(places) - 1]
-    while chosen[-1]:
-        chosen.append(earlier[chosen[-1]])
-    return [places[index] for index in reversed(chosen)]
+        queue.append(last := (cost, place, best))
+    chosen = []
+    while last:
+        _, place, last = last
+        chosen.append(place)
+    return chosen[::-1]
 
 
 def _pack(
@@ -196,9 +195,9 @@ def _cut_stretch(docs: list[tuple[int, Tokens]], first_sequence: int, packing: P
     end = np.array([packing.end_id], np.uint32)
     ids = np.concatenate([part for text in tokens for part in (text.ids, end)])
     doc_bounds = np.cumsum([0, *(len(text.ids) + 1 for text in tokens)])
-    sentence_ends = np.concatenate([text.sentence_ends + at for text, at in zip(tokens, doc_bounds)])
     # The end id belongs to the last sentence.
-    sentence_ends = np.setdiff1d(sentence_ends, doc_bounds - 1)
+    inner_ends = (text.sentence_ends[text.sentence_ends < len(text.ids)] for text in tokens)
+    sentence_ends = np.concatenate([ends + at for ends, at in zip(inner_ends, doc_bounds)])
     places = np.concatenate([doc_bounds, sentence_ends])
     inside = _inside_long_sentences(np.sort(places), packing)
     penalties = np.repeat(

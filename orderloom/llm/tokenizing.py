@@ -3,8 +3,10 @@
 import os
 import re
 from collections.abc import Iterator
-from itertools import chain, pairwise
+from itertools import pairwise
+from operator import attrgetter
 from pathlib import Path
+from string import punctuation
 from typing import NamedTuple
 
 import numpy as np
@@ -14,8 +16,10 @@ from tokenizers import Tokenizer
 
 # What the last word of a sentence ends in.
 _SENTENCE_END = "[.!?…。！？][\"'”’»)\\]]*"
-_SEPARATOR = "~"
-_WORDS_PER_CALL = 256
+# Latin, Greek and Cyrillic letters, none of which combines with the one before it.
+_LETTERS = [letter for letter in map(chr, range(0x500)) if letter.isalpha()]
+_PROBE = " One,  twö\tTHREE\n\nit's 4 . " + " ".join(f"ab{mark}" for mark in punctuation)
+_ID = attrgetter("id")
 
 
 class Tokens(NamedTuple):
@@ -35,8 +39,8 @@ def vocabulary_file(path: str | None, default_name: str) -> Path:
 class BatchTokenizer:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    A tokenizer that drops white space encodes a word alike wherever it stands. With such a one,
-    each distinct word of a batch is encoded only once.
+    A tokenizer that drops white space and case encodes a word alike wherever it stands. With such
+    a one, which is told by trying it, each distinct word of a batch is encoded only once.
     """
 
     def __init__(self, definition: str):
@@ -45,19 +49,27 @@ class BatchTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._separator = self._ids(_SEPARATOR)
-        probe = f" One,  two\tthree\n\nit 's {_SEPARATOR} 4 ."
-        by_word = list(chain.from_iterable(map(self._ids, probe.split())))
-        self._drops_space = len(self._separator) == 1 and self._ids(probe) == by_word
+        self._spelling = self._plain_letters()
+        (by_word,) = self._encode_by_word(pa.array([_PROBE]))
+        self._goes_by_word = np.array_equal(by_word.ids, self._encode_whole(_PROBE).ids)
 
     def encode(self, texts: pa.Array) -> Iterator[Tokens]:
         """The tokens of each text. None may be null."""
-        if self._drops_space:
+        if self._goes_by_word:
             return self._encode_by_word(texts)
         return map(self._encode_whole, texts.to_pylist())
 
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+    def _plain_letters(self) -> dict[int, str]:
+        """How the model sees each letter that splits no word and whose case makes no difference."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        seen = {}
+        for letter in _LETTERS if normalizer and splitter else ():
+            parts = splitter.pre_tokenize_str(normalizer.normalize_str(f"a{letter}a"))
+            if len(parts) == 1:
+                seen[letter] = parts[0][0][1:-1]
+        lowered = pc.utf8_lower(pa.array(seen, pa.string())).to_pylist()
+        plain = (one for one, lower in zip(seen, lowered) if seen[one] == seen.get(lower))
+        return {ord(letter): seen[letter] for letter in plain}
 
     def _encode_whole(self, text: str) -> Tokens:
         encoding = self._tokenizer.encode(text, add_special_tokens=False)
@@ -68,27 +80,39 @@ class BatchTokenizer:
     def _encode_by_word(self, texts: pa.Array) -> Iterator[Tokens]:
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        word_ids = self._word_ids(words.dictionary.to_pylist())
         ends_sentence = pc.match_substring_regex(words.dictionary, f"{_SENTENCE_END}$")
-        is_last = ends_sentence.take(words.indices).to_numpy(zero_copy_only=False)
-        tokens = word_ids.take(words.indices)
+        is_last = ends_sentence.to_numpy(zero_copy_only=False)[words.indices]
+        tokens = self._word_ids(words.dictionary).take(words.indices)
         ids, bounds = tokens.values.to_numpy(), tokens.offsets.to_numpy()
-        for first, end in pairwise(split.offsets.to_pylist()):
-            word_ends = bounds[first + 1 : end + 1] - bounds[first]
-            yield Tokens(ids[bounds[first] : bounds[end]], word_ends[is_last[first:end]])
-
-    def _word_ids(self, words: list[str]) -> pa.LargeListArray:
-        """The ids of each word. Words go in many at a time, told apart by a separator's id."""
-        ids, lengths = [np.empty(0, np.uint32)], [[0]]
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL]
-            joined = np.array(self._ids(f" {_SEPARATOR} ".join([*some, ""])), np.uint32)
-            separates = joined == self._separator[0]
-            if np.count_nonzero(separates) == len(some):
-                ids.append(joined[~separates])
-                lengths.append(np.diff(np.flatnonzero(separates), prepend=-1) - 1)
-            else:
-                each = [np.array(self._ids(word), np.uint32) for word in some]
-                ids += each
-                lengths.append(list(map(len, each)))
-        return pa.LargeListArray.from_arrays(np.concatenate(lengths).cumsum(), np.concatenate(ids))
+        for first, end in pairwise(split.offsets.to_numpy().tolist()):
+            word_ends = bounds[first + 1 : end + 1][is_last[first:end]]
+            yield Tokens(ids[bounds[first] : bounds[end]], word_ends - bounds[first])
+
+    def _word_ids(self, words: pa.Array) -> pa.LargeListArray:
+        """The ids of each word.
+
+        Most words are plain letters, perhaps with punctuation after them. Those letters go straight
+        to the model, at a fraction of the cost of the tokenizer's other steps.
+        """
+        tails = pc.utf8_ltrim(words, "".join(map(chr, self._spelling)))
+        is_plain = pc.equal(pc.ascii_ltrim(tails, punctuation), "")
+        letters = pc.if_else(is_plain, pc.ascii_rtrim(words, punctuation), "")
+        stems = pc.utf8_lower(letters).dictionary_encode()
+        rests = pc.if_else(is_plain, tails, words).dictionary_encode()
+        ids, bounds, tokenize = [], [0], self._tokenizer.model.tokenize
+        for stem in _strings(stems.dictionary):
+            ids += map(_ID, tokenize(stem if stem.isascii() else stem.translate(self._spelling)))
+            bounds.append(len(ids))
+        for rest in _strings(rests.dictionary):
+            ids += self._tokenizer.encode(rest, add_special_tokens=False).ids
+            bounds.append(len(ids))
+        parts = pa.LargeListArray.from_arrays(bounds, pa.array(ids, pa.uint32()))
+        order = np.column_stack([stems.indices, rests.indices.to_numpy() + len(stems.dictionary)])
+        both = parts.take(order.ravel())
+        return pa.LargeListArray.from_arrays(both.offsets.to_numpy()[::2], both.values)
+
+
+def _strings(words: pa.Array) -> list[str]:
+    """Words without white space as Python strings, converted in one piece instead of singly."""
+    whole = pa.ListArray.from_arrays([0, len(words)], words.cast(pa.string()))
+    return pc.binary_join(whole, " ")[0].as_py().split(" ")[: len(words)]
