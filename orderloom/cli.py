@@ -4,7 +4,7 @@ import argparse
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -24,7 +24,7 @@ _OPTION_TYPES = {
     bool: {"action": "store_true"},
     int: {"type": int},
     float: {"type": float},
-    str: {"required": True},
+    str: {},
     date: {"type": date.fromisoformat},
     date | None: {"type": date.fromisoformat},
     datetime: {"type": datetime.fromisoformat},
@@ -46,11 +46,11 @@ def jobs() -> dict[str, Job]:
     return dict(sorted(found.items()))
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of the whole command line."""
+def build_parser(offered: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """The parser of a command line for some jobs, by default all of ``jobs``."""
     parser = argparse.ArgumentParser(prog="orderloom")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         text = inspect.getdoc(job)
         summary = text.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=text)
@@ -98,7 +98,8 @@ def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) ->
         command.add_argument("--files-per-batch", type=int)
     else:
         flag = "--" + option.name.replace("_", "-")
-        command.add_argument(flag, default=option.default, **_OPTION_TYPES[option.annotation])
+        given = {"default": option.default, "required": option.default is option.empty}
+        command.add_argument(flag, **given, **_OPTION_TYPES[option.annotation])
 
 
 def _option_value(name: str, args: argparse.Namespace) -> object:
@@ -112,9 +113,9 @@ def _option_value(name: str, args: argparse.Namespace) -> object:
     return getattr(args, name)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> None:
     """Run one job and show its first rows. A job that writes nothing has its result published."""
-    args = build_parser().parse_args(argv)
+    args = build_parser(offered).parse_args(argv)
     options = {option.name: _option_value(option.name, args) for option in _options(args.job)}
     spark = build_session()
     takes_output = len(inspect.signature(args.job).parameters) - len(options) == 3
