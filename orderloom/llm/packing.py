@@ -73,7 +73,7 @@ class Packing:
 
     def __post_init__(self):
         if min(self.window, self.sentence_stride, self.run_bytes, self.stretch_tokens) < 1:
-            raise ValueError("window, sentence_stride, run_bytes and stretch_tokens must be positive")
+            raise ValueError("The window, stride, run and stretch sizes must be positive")
         if min(self.document_penalty, self.sentence_penalty) < 0:
             raise ValueError("Penalties must not be negative")
 
@@ -101,7 +101,9 @@ def pack_pieces(docs: DataFrame, packing: Packing = Packing()) -> DataFrame:
     return _pack(docs, packing, _pieces, _PIECES)
 
 
-def pack_sequences(docs: DataFrame, packing: Packing = Packing(), id_type: str = "<u2") -> DataFrame:
+def pack_sequences(
+    docs: DataFrame, packing: Packing = Packing(), id_type: str = "<u2"
+) -> DataFrame:
     """The sequences of ``pack_pieces``, whole and padded to the window, as a written table.
 
     Returns ``position`` (gapless from 0, in corpus order), ``sequence_id``, ``n_tokens``,

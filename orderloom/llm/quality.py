@@ -106,7 +106,8 @@ def fit_quality(
     examples = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     examples = examples.select("doc_id", "quality", measured).distinct()
     table = examples.orderBy(*examples.columns).limit(max_rows).toArrow()
-    rows = np.array(table["statistics"].to_pylist()).reshape(-1, len(Statistics._fields))
+    values = table["statistics"].combine_chunks().flatten().to_numpy()
+    rows = values.reshape(-1, len(Statistics._fields))
     return boosting.fit(rows, table["quality"].to_numpy().astype(float))
 
 

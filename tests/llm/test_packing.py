@@ -36,7 +36,8 @@ def pieces(spark):
 def test_batches_get_the_ids_of_single_texts(name):
     definition = vocabulary_file(None, name).read_text("utf-8")
     plain, batched = Tokenizer.from_str(definition), BatchTokenizer(definition)
-    parts = st.sampled_from([*" \n\x1fa.=ΣİÉßǅ\u0301\u0338", "'s", "<|endoftext|>", "<|ENDOFTEXT|>"])
+    special = "'s", "<|endoftext|>", "<|ENDOFTEXT|>"
+    parts = st.sampled_from([*" \n\x1fa.=ΣİÉßǅ\u0301\u0338", *special])
 
     @settings(deadline=None)
     @given(st.lists(st.lists(parts | st.text(max_size=3)).map("".join), min_size=1))
