@@ -27,12 +27,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free each write's shuffle space when it ends, not at some garbage collection."""
-    before = spark.conf.get(_FREE_SHUFFLES)
+    was_off = spark.conf.get(_FREE_SHUFFLES) == "false"
     spark.conf.set(_FREE_SHUFFLES, "true")
     try:
         yield
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+        if was_off:
+            spark.conf.set(_FREE_SHUFFLES, "false")
 
 
 def saved(rows: DataFrame, label: str) -> DataFrame:
