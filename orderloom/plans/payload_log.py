@@ -1,7 +1,5 @@
 """Keeping, shrinking and mining the log of raw payloads."""
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +12,10 @@ from orderloom.operators.ordered import number_rows
 from orderloom.operators.payloads import parse, spread
 from orderloom.operators.responses import with_call_key
 from orderloom.operators.trail import not_yet_recorded, response_log_entries
+from orderloom.plans.sync.run import run_id
 from orderloom.resources import ORDER, RESOURCES
 from orderloom.schemas import LOG_SCHEMA, PAYLOAD_LOG, RESPONSE_SCHEMA, conform
+from orderloom.settings import DEFAULTS, Settings
 from orderloom.sources.inputs import Inputs
 from orderloom.sources.store import TableStore, write_table, write_tables
 
@@ -24,7 +24,9 @@ class LogMismatchError(RuntimeError):
     """The compacted tables do not give back the log they were made from."""
 
 
-def append_payload_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def append_payload_log(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Append the landed responses that must be kept to the log, and return the whole log.
 
     Reports, orders and job acknowledgements are always kept; items, jobs and recipes only when the
@@ -36,7 +38,9 @@ def append_payload_log(spark: SparkSession, data_dir: str, out_dir: str | None =
     new_entries = not_yet_recorded(entries, store.get(PAYLOAD_LOG))
     earlier = conform(inputs.starting_table(PAYLOAD_LOG, store), dict(entries.dtypes))
     store.commit("earlier_log", append={PAYLOAD_LOG: earlier})
-    store.commit(f"log-{uuid4().hex}", append={PAYLOAD_LOG: new_entries})
+    # Every start gets a commit of its own, as responses may have landed since the last.
+    commit = run_id("log", inputs, settings, len(store.commits))
+    store.commit(commit, append={PAYLOAD_LOG: new_entries})
     return store.read(PAYLOAD_LOG).select(*LOG_SCHEMA)
 
 

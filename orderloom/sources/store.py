@@ -247,10 +247,11 @@ class TableStore:
                 for bucket in entry["buckets"][folder]
                 if buckets is None or bucket in buckets
             ]
-        reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
+        schema = StructType.fromJson(entry["schema"])
         if not folders:
-            return reader.parquet(f"{self.root}/{entry['folders'][-1]}").drop(_BUCKET).limit(0)
-        return reader.parquet(*(f"{self.root}/{folder}" for folder in folders))
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+            return self.spark.range(0).limit(0).select(*nulls)
+        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{one}" for one in folders))
 
     def _record(self, name: str, manifest: dict) -> None:
         number = f"{len(self._files):010d}"
