@@ -7,6 +7,7 @@ expectation maximisation on Spark, and predicting is one pass with no shuffle.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from orderloom.llm.columns import chance, per_batch, whole_text
+from orderloom.llm.columns import chance, long_array, per_batch, whole_text
 from orderloom.llm.lattice import Lattice
 from orderloom.llm.tables import saved
 from orderloom.llm.tokenizing import vocabulary_file
@@ -57,8 +58,9 @@ def fit_languages(
     """Fit a model to the ``text`` and ``lang`` of documents.
 
     Args:
-        docs: Rows with a null ``lang`` or without a letter teach nothing, and repeated rows count
-            each time. More than ``MAX_LANGUAGES`` values are an error, which bounds the model.
+        docs: Rows with a null ``lang`` teach nothing, and repeated rows count each time. A language
+            whose texts have no letter is not learned. More than ``MAX_LANGUAGES`` values are an
+            error, which bounds the model.
         vocabulary_path: A SentencePiece file, by default ``$TOKENIZER_DIR/piece_bpe_32k.model``.
         docs_per_language: A language with more documents is fitted to about this many, chosen by
             a hash of ``doc_id``.
@@ -66,23 +68,24 @@ def fit_languages(
         smoothing: The share of each language's probability that is spread evenly over all pieces.
     """
     lattice = Lattice(read_pieces(vocabulary_path))
-    labelled = docs.select("doc_id", "lang", whole_text("text").alias("text"))
-    labelled = labelled.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
+    labelled = docs.where(F.isnotnull("lang"))
     sizes = dict(labelled.groupBy("lang").count().orderBy("lang").head(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-    log_probs = np.full((lattice.size, len(sizes)), -np.log(lattice.size))
+    counts = np.ones((lattice.size, len(sizes)))
     if sizes:
         language = (F.array_position(F.lit(list(sizes)), F.col("lang")) - 1).cast("int")
-        size = F.lit(list(sizes.values()))[language]
+        size = long_array(sizes.values())[language]
         sample = labelled.where(chance("doc_id") * size < docs_per_language)
-        words = saved(_word_counts(sample.select(language.alias("language"), "text")), "words")
+        texts = sample.select(language.alias("language"), whole_text("text").alias("text"))
+        words = saved(_word_counts(texts), "words")
         for _ in range(iterations):
-            counts = _piece_counts(words, lattice, log_probs)
-            shares = counts / counts.sum(axis=0)
-            log_probs = np.log((1 - smoothing) * shares + smoothing / lattice.size)
-    priors = np.fromiter(sizes.values(), float) / max(1, sum(sizes.values()))
-    return LanguageModel(tuple(sizes), lattice, log_probs, np.log(priors))
+            counts = _piece_counts(words, lattice, _log_probs(counts, smoothing))
+    has_words = counts.any(axis=0)
+    languages = tuple(compress(sizes, has_words))
+    log_priors = np.log([sizes[name] / sum(sizes.values()) for name in languages])
+    log_probs = _log_probs(counts.compress(has_words, axis=1), smoothing)
+    return LanguageModel(languages, lattice, log_probs, log_priors)
 
 
 def identify_language(text: Column | str, model: LanguageModel) -> Column:
@@ -105,6 +108,11 @@ def identify_language(text: Column | str, model: LanguageModel) -> Column:
     return per_batch(guessed, _GUESS, text)
 
 
+def _log_probs(counts: np.ndarray, smoothing: float) -> np.ndarray:
+    shares = counts / np.maximum(counts.sum(axis=0), 1)
+    return np.log((1 - smoothing) * shares + smoothing / len(counts))
+
+
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """A batch's distinct words, and for each occurrence its word and its text.
 
