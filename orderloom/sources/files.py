@@ -47,8 +47,11 @@ class Folder:
         """The sorted names of its entries, without those that Spark treats as hidden."""
         if not self.exists():
             return []
-        entries = self._fs.listStatus(self._path)
-        names = (entries[index].getPath().getName() for index in range(len(entries)))
+        utilities = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
+        sequences = getattr(self._jvm, "scala.collection.immutable.ArraySeq")
+        paths = sequences.unsafeWrapArray(utilities.stat2Paths(self._fs.listStatus(self._path)))
+        # Joined in the JVM, since fetching them singly takes several calls for each.
+        names = (path.rpartition("/")[2] for path in paths.mkString("\0").split("\0") if path)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     @contextmanager
