@@ -1,11 +1,11 @@
-"""One hand-worked row for each finding of the drift, audit, history and profile jobs."""
+"""One hand-worked row for each finding of the reports, audits and histories."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
 
-from orderloom.plans import audits, drift, history, profile
+from orderloom.plans import audits, drift, history, monitoring, production, profile
 from orderloom.plans.net_requirements import plan_net_requirements
 from tests.support.rows import values
 from tests.support.world import START, World, order_line
@@ -235,3 +235,76 @@ def test_net_requirements(world, found):
         ("w", "knot", "loop", 0, 9, 0, 9),
         ("w", "screw", "none", 0, 15, 0, 15),
     ]
+
+
+def test_production_trace_and_pick_queue(world, found):
+    bed, foam, order = world.item("BED", "MATT"), world.item("FOAM"), world.header("S")
+    started, waiting = world.line(order, "1", bed, 4), world.line(order, "2", bed)
+    undated = world.header("s_1", "WORKORDER")
+    dated = world.header("JB", "WORKORDER", create_date=START)
+    world.line(undated, "0", bed, 4, 1, line_type="OUTPUT")
+    for job, qty, worked in [(undated, 2, 2), (undated, 8, 3), (dated, 2, None)]:
+        world.line(job, "1", foam, qty, worked, line_type="INPUT")
+    shown = "line_id", "planned_qty", "produced_qty", "input_lines", "inputs_picked"
+    trace = found(production.order_production_trace, *shown)
+    assert trace == [(started, 4, 1, 2, 1), (waiting, 0, 0, 0, 0)]
+    shown = "queue_position", "work_order_id", "outstanding_qty", "cumulative_qty"
+    queue = found(production.outstanding_component_picks, *shown)
+    assert queue == [(1, dated, 2, 2), (2, undated, 5, 7)]
+
+
+def test_weekly_requirements(world, found):
+    world.item("BED", "MATT")
+    world.recipe("BED", ("FOAM", 3), recipe_yield=2)
+    for day, status in [(9, None), (10, None), (16, None), (11, "Cancelled")]:
+        line = order_line(1, "BED", 2.9, warehouse="CPTM")
+        world.order(f"SO{day}", line, due_date=f"2025-02-{day:02}", status=status)
+    shown = "warehouse_key", "due_week", "required_qty", "orders", "cumulative_qty"
+    assert found(production.weekly_component_requirements, *shown) == [
+        ("cptb", date(2025, 2, 3), 3, 1, 3),
+        ("cptb", date(2025, 2, 10), 6, 2, 9),
+    ]
+
+
+def test_fulfilment(world, found):
+    lines = {"A": [(0, 1)], "B": [(2, -1)], "C": [(2, 9), (2, None)], "D": [(2, 2)]}
+    for number, quantities in lines.items():
+        order = world.header(number, due_date=date(2025, 2, 27))
+        for qty, worked in quantities:
+            world.line(order, "1", None, qty, worked)
+    shown = "doc_number", "progress", "worked_qty", "days_overdue"
+    assert found(production.order_fulfilment_progress, *shown) == [
+        ("A", "empty", 0, 2),
+        ("B", "not_started", 0, 2),
+        ("C", "started", 2, 2),
+        ("D", "done", 2, 2),
+    ]
+
+
+def test_health_outages_and_retries(world, found):
+    for at, status in [(0, 500), (9, None), (10, 503), (11, 503), (12, 200), (20, 404), (21, 201)]:
+        last = world.ack("J1", status, at=minute(at))
+    world.tables["job_acks"].append(last)
+    shown = "copies", "successful", "timeouts", "client_errors", "server_errors", "other_failures"
+    assert found(monitoring.erp_call_health, *shown) == [(1, 1, 1, 1, 3, 1)]
+    assert found(monitoring.erp_outage_windows, "*") == [(minute(0), minute(20), 5, 4, 1)]
+    shown = "first_seq", "failures", "last_status", "recovery_seconds"
+    assert found(monitoring.fetch_retry_episodes, *shown) == [(1, 4, 503, 720), (6, 2, 201, None)]
+
+
+def test_discovery_lag_and_churn(world, found):
+    for day, numbers in [(24, "AB"), (25, "bC"), (28, "AAC")]:
+        world.report(*numbers, at=datetime(2025, 2, day))
+    world.header("A", create_date=datetime(2025, 2, 24, 1))
+    world.order("B")
+    assert found(monitoring.order_discovery_lag, "order_key", "stage", "lag_seconds") == [
+        ("a", "stored", 3600),
+        ("b", "fetched", 5 * 86400),
+        ("c", "reported", 4 * 86400),
+    ]
+    shown = "report_date", "entered", "returned", "departed", "departed_unstored"
+    assert found(monitoring.report_daily_churn, *shown) == [
+        (date(2025, 2, 24), 2, 0, 0, 0),
+        (date(2025, 2, 25), 1, 0, 1, 0),
+        (date(2025, 2, 28), 1, 1, 1, 1),
+    ]

@@ -3,15 +3,24 @@
 import random
 from collections import Counter
 from decimal import Decimal
+from functools import cache
 
 import pytest
 
 from orderloom import plain_sql
 from orderloom.plans import recipes
+from orderloom.plans.net_requirements import plan_net_requirements
 from orderloom.plans.production import job_component_demand
 from tests.support.payload_model import fold
-from tests.support.rows import assert_equals_sql, assert_same_rows, grouped, rows_of, values
-from tests.support.sync_model import SyncModel
+from tests.support.rows import (
+    assert_equals_sql,
+    assert_same_rows,
+    grouped,
+    rows_of,
+    run_sql,
+    values,
+)
+from tests.support.sync_model import SyncModel, demand
 from tests.support.world import World
 
 
@@ -122,3 +131,41 @@ def test_impact_equals_a_search_from_each_product(spark, graph_dir):
             inactive = [code for code, item in items.items() if item.get("is_active") is False]
             expected += [load | {"component_key": code, "depth": depth} for code in inactive]
     assert_same_rows(recipes.inactive_component_impact(spark, graph_dir), expected)
+
+
+def test_net_requirements_equal_a_recursion_over_the_users_of_each_item(spark, data_dir):
+    model = SyncModel(data_dir)
+    current = model.current("recipe")
+    looped = run_sql(data_dir, plain_sql.statement("recipe_cycles"))["item_key"].to_pylist()
+    states = dict.fromkeys(current, "usable") | dict.fromkeys(looped, "loop")
+    lines = [(one, line) for one in current.values() for line in one["lines"]]
+    uses = grouped(lines, lambda pair: fold(pair[1]["stock_code"]))
+    direct, supply = Counter(), Counter()
+    for header in model.tables()[1]:
+        for line in model.lines[header["id"]] if fold(header["status"]) == "released" else []:
+            code = fold(model.item_by_id.get(line["item_id"], {}).get("code"))
+            rest = 0 if line["qty"] is None else max(0, line["qty"] - (line["action_qty"] or 0))
+            kinds = fold(header["doc_type"]), fold(line["line_type"])
+            if kinds == ("workorder", "output"):
+                supply[code, fold(line["to_location"] or "")] += rest
+            elif kinds[0] == "order" or kinds == ("workorder", "input"):
+                direct[code, fold(line["from_location"] or "")] += rest
+
+    @cache
+    def quantities(code, warehouse):
+        dependent = 0
+        for recipe, line in uses[code]:
+            net = 0 if recipe["key"] in looped else quantities(recipe["key"], warehouse)[-1]
+            needed = net < 10**14 and demand(line["quantity_required"], recipe["recipe_yield"], net)
+            dependent += max(0, needed or 0)
+        wanted, coming = direct[code, warehouse], supply[code, warehouse]
+        return wanted, dependent, coming, max(0, wanted + dependent - coming)
+
+    codes, warehouses = map(set, zip(*direct, *supply))
+    expected = [
+        (code, warehouse, states.get(code, "none"), *quantities(code, warehouse))
+        for code in (codes | set(uses)) - {None}
+        for warehouse in warehouses
+        if any(quantities(code, warehouse))
+    ]
+    assert values(plan_net_requirements(spark, data_dir), "*") == sorted(expected)
