@@ -114,8 +114,8 @@ class MinHash:
     def reaches_threshold(self, common: Column, left_size: Column, right_size: Column) -> Column:
         """Whether sets of these sizes with so many shingles in common are linked, in integers."""
         ratio = Fraction(self.threshold).limit_denominator(10_000)
-        common = common.cast("long")
-        return common * ratio.denominator >= (left_size - common + right_size) * ratio.numerator
+        common, both = common.cast("long"), left_size.cast("long") + right_size
+        return common * (ratio.denominator + ratio.numerator) >= both * ratio.numerator
 
 
 def _shingle_hashes(words: list[bytes], width: int) -> np.ndarray:

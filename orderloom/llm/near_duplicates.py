@@ -11,7 +11,7 @@ its pairs are never listed. Only connections matter, and those take far fewer co
    it has joined them or has met them all. Nothing is capped.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.llm.columns import ids_and_texts
@@ -21,14 +21,15 @@ from orderloom.llm.tables import saved
 from orderloom.operators.joins import absent_from, lookup, present_in
 
 _FIRST_PARTNERS, _PARTNER_GROWTH = 128, 16
+_SHINGLE_CLASSES = 64
 
 
 def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """For each row: ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
 
     ``component_id`` is the lowest id that a document reaches over links, and that one is kept.
-    Texts of any length are used whole. A null or wordless text, or a null id, is linked with nothing
-    and kept. Rows that share an id are one document, linked through any of its texts.
+    Texts of any length are used whole. A null or wordless text, or a null id, is linked with
+    nothing and kept. Rows that share an id are one document, linked through any of its texts.
     """
     texts = ids_and_texts(docs)
     sketched = texts.select("doc_id", minhash.sketch("text").alias("sketch"))
@@ -130,14 +131,27 @@ def _spanning_components(rows: DataFrame, key: str) -> DataFrame:
 def _reach(undecided: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
     """The ``size`` of each set that may still get a link, and its ``foreign`` shingles.
 
-    Those are the ones that another component has too; no new link can have more in common.
+    Those are the ones that another component has too; no new link can have more in common. That
+    also holds within each hash class, so the ``profile`` of counts per class bounds a pair tightly.
     """
     owners = undecided.select("doc_id", "component_id").distinct()
     shingles = sets.join(owners, "doc_id").withColumn("size", F.size("shingles"))
     shingles = shingles.withColumn("shingle", F.explode("shingles")).drop("shingles")
-    foreign = _spanning_components(shingles, "shingle").groupBy("doc_id")
-    counted = foreign.agg(F.min("size").alias("size"), F.count("*").alias("foreign"))
-    return counted.where(minhash.reaches_threshold(*map(F.col, ("foreign", "size", "foreign"))))
+    classes = F.sequence(F.lit(0), F.lit(_SHINGLE_CLASSES - 1))
+    profile = F.transform(classes, lambda one: F.coalesce(F.col("counts")[one], F.lit(0)))
+    return (
+        _spanning_components(shingles, "shingle")
+        .groupBy("doc_id", F.pmod("shingle", F.lit(_SHINGLE_CLASSES)).alias("class"))
+        .agg(F.min("size").alias("size"), F.count("*").cast("int").alias("count"))
+        .groupBy("doc_id")
+        .agg(
+            F.min("size").alias("size"),
+            F.sum("count").alias("foreign"),
+            F.map_from_entries(F.collect_list(F.struct("class", "count"))).alias("counts"),
+        )
+        .where(minhash.reaches_threshold(F.col("foreign"), F.col("size"), F.col("foreign")))
+        .select("doc_id", "size", "foreign", profile.alias("profile"))
+    )
 
 
 def _dealt(members: DataFrame, partners: int, minhash: MinHash) -> DataFrame:
@@ -155,7 +169,7 @@ def _dealt(members: DataFrame, partners: int, minhash: MinHash) -> DataFrame:
         F.min("size").alias("least_size"),
     )
     # A text is in one bucket per band, so the window is small.
-    whole = F.collect_list(F.expr("if(groups = 1, bucket, NULL)")).over(Window.partitionBy("doc_id"))
+    whole = F.expr("collect_list(if(groups = 1, bucket, NULL)) OVER (PARTITION BY doc_id)")
     return (
         lookup(members, buckets.where("components > 1"), "bucket", "inner")
         .where(minhash.reaches_threshold(F.col("foreign"), F.col("size"), F.col("least_size")))
@@ -175,16 +189,22 @@ def _likely_pairs(dealt: DataFrame, minhash: MinHash) -> DataFrame:
     A bucket that is cut into groups will be dealt again, so only its best pairs are taken. A whole
     one gives all that could be links, unless an earlier one that both ends share does so.
     """
-    other = F.struct("doc_id", "component_id", "size", "foreign", "signature", "whole_buckets")
-    outsiders = dealt.where("outside").select("bucket", "group", other.alias("other"))
-    at_most = F.least("foreign", "other.foreign")
-    wanted = F.when(F.col("groups") > 1, minhash.threshold).otherwise(minhash.least_estimate)
+
+    def enough(at_most: Column) -> Column:
+        return minhash.reaches_threshold(at_most, F.col("size"), F.col("other.size"))
+
+    outsiders = dealt.where("outside").select("bucket", "group", F.struct("*").alias("other"))
+    is_cut = F.col("groups") > 1
     first_shared = F.array_min(F.array_intersect("whole_buckets", "other.whole_buckets"))
-    return (
-        lookup(dealt, outsiders, ["bucket", "group"], "inner")
-        .where("component_id != other.component_id AND (NOT outside OR doc_id > other.doc_id)")
-        .where(minhash.reaches_threshold(at_most, F.col("size"), F.col("other.size")))
-        .where(minhash.estimate(F.col("signature"), F.col("other.signature")) >= wanted)
-        .where((F.col("groups") > 1) | (F.col("bucket") == first_shared))
-        .select("doc_id", F.col("other.doc_id").alias("other_id"))
+    per_class = F.zip_with("profile", "other.profile", lambda own, other: F.least(own, other))
+    wanted = F.when(is_cut, minhash.threshold).otherwise(minhash.least_estimate)
+    # The cheaper tests come first.
+    is_likely = (
+        F.expr("component_id != other.component_id AND (NOT outside OR doc_id > other.doc_id)")
+        & enough(F.least("foreign", "other.foreign"))
+        & (is_cut | (F.col("bucket") == first_shared))
+        & enough(F.aggregate(per_class, F.lit(0), lambda so_far, more: so_far + more))
+        & (minhash.estimate(F.col("signature"), F.col("other.signature")) >= wanted)
     )
+    pairs = lookup(dealt, outsiders, ["bucket", "group"], "inner").where(is_likely)
+    return pairs.select("doc_id", F.col("other.doc_id").alias("other_id"))
