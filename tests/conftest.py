@@ -38,6 +38,12 @@ def as_on_a_cluster(spark):
         yield
 
 
+@pytest.fixture
+def many_buckets(monkeypatch):
+    """Publish even tiny tables in several buckets."""
+    monkeypatch.setattr("orderloom.sources.store.BUCKET_UNIT_BYTES", 100)
+
+
 @pytest.fixture(scope="session")
 def sample_root():
     """The folder that holds the sample tables at three scales."""

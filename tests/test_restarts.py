@@ -99,6 +99,7 @@ def test_a_run_overtaken_before_it_published_starts_afresh(spark, tmp_path):
     assert values(items, "id", "code") == [(1, "COT"), (2, "BED")]
 
 
+@pytest.mark.usefixtures("many_buckets")
 def test_rehearsal_counts(spark, odd_dir):
     model = SyncModel(odd_dir)
     before = [*map(len, model.tables()), 0]

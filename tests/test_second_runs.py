@@ -82,8 +82,7 @@ def test_a_stream_sees_a_replaced_file_and_protects_work_on_lines_it_inserted(sp
         (lambda *folders: stream_item_sync(*folders, pace=ONE_BATCH), [ITEMS]),
     ],
 )
-def test_one_change_reads_and_rewrites_one_bucket(spark, tmp_path, monkeypatch, job, changed):
-    monkeypatch.setattr("orderloom.sources.store.BUCKET_UNIT_BYTES", 100)
+def test_one_change_reads_and_rewrites_one_bucket(spark, tmp_path, many_buckets, job, changed):
     world, out_dir = World(), str(tmp_path / "out")
     for number in range(60):
         world.line(world.header(f"So{number} "), "1", world.item(f"Item{number}"))

@@ -114,6 +114,7 @@ def test_each_distinct_job_is_emitted_once(spark, landing, model):
     assert len(emitted) == len({job[:-1] for job in emitted})
 
 
+@pytest.mark.usefixtures("many_buckets")
 def test_order_stream(spark, odd_dir, landing, model):
     folder = landing("order_responses")
     result = folder.run_with_crashes(spark, documents.stream_order_sync)
@@ -152,6 +153,7 @@ def test_work_order_stream(spark, odd_dir, landing, model):
     assert values(TableStore(spark, folder.out_dir).read("payload_log"), "seq") == sorted(failed)
 
 
+@pytest.mark.usefixtures("many_buckets")
 def test_poll_stream(spark, odd_dir, landing, model):
     folder = landing("report_responses")
     result = folder.run_with_crashes(spark, polling.stream_poll_sync, suffix=".done")
