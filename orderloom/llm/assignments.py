@@ -2,7 +2,9 @@
 
 One tolerant lexer covers ``name = value`` (with ``:=``, ``=>`` or a type in between), JSON, YAML,
 TOML, INI, shell and dotenv lines, subscripts, XML attributes and XML elements. A value is one term
-or a concatenation, and a term is a quoted string, a bare word, or a name assigned earlier.
+or a concatenation, and a term is a quoted string, a bare word, or a name assigned earlier. A value may
+run over several lines: in parentheses, after a backslash or a plus sign, in triple quotes or
+backticks, or as a YAML block.
 """
 
 import re
@@ -12,21 +14,31 @@ from typing import NamedTuple
 _TOKEN = re.compile(
     r"""
       <(?P<tag>[A-Za-z_][\w.-]*+)>(?P<element>[^<\n]++)(?=</)
-    | (?<![\w\\])[bfruBFRU]{0,2}(?:"(?P<double>(?:[^"\\]|\\.)*+)"
-                                 | '(?P<single>(?:[^'\\]|\\.)*+)'
-                                 | `(?P<back>[^`]*+)`)
+    | (?<![\w\\])[bfruBFRU]{0,2}(?:"(?P<double>(?:[^"\\\n]|\\.)*+)"
+                                 | '(?P<single>(?:[^'\\\n]|\\.)*+)'
+                                 | `(?P<back>[^`\n]*+)`)
     | \$\{?(?P<variable>[A-Za-z_]\w*+)\}?
     | (?P<other>[=!<>]=++|::|://)
     | (?P<assign>:=|=>|=|:)
-    | (?P<bare>[\w/][\w/.+@#$%^*!~-]*+(?:={1,2}(?=[,;]|\s*+$))?)
+    | (?P<bare>[\w/][\w/.+@#$%^*!~-]*+(?:={1,2}(?=[,;]|[^\S\n]*+$))?)
     | (?P<plus>[+.]|\|\|)
     | (?P<call>[(\[])
+    | (?P<splice>\\\r?\n)
+    | (?P<newline>\n\s*+)
     | [^\s\]]
     """,
-    re.VERBOSE,
+    re.VERBOSE | re.MULTILINE,
 )
+# A string that may hold line breaks. In plain double quotes, only a PEM key is taken to.
+_LONG_STRING = re.compile(
+    r' *+[bfruBFRU]{0,2}("{3}|\'{3}|`|"(?=-----BEGIN))(?P<content>.*?)\1', re.DOTALL
+)
+_BLOCK_HEADER = re.compile(r" ++[|>][-+]? *+\r?\n")
+_INDENTED_BLOCK = re.compile(r"( *+).*+\n\1 ++(?P<content>[^\r\n]++(?:\r?\n\1 [^\r\n]*+)*+)")
+_STRING_AHEAD = re.compile(r"""(?P<plus>\+ *+)?[bfruBFRU]{0,2}["'`]""")
 _QUOTED = ("double", "single", "back")
 _TERMS = (*_QUOTED, "bare", "variable")
+_ENCLOSED = (*_QUOTED, "element", "long")
 _INTERPOLATED = re.compile(r"(?:\$\{?|\{)([A-Za-z_]\w*)\}?")
 _MAY_ASSIGN = re.compile("[=:<]")
 
@@ -55,14 +67,15 @@ def assignments(text: str) -> list[Assignment]:
         for kind, start, end in terms:
             if kind in ("bare", "variable") and text[start:end] in latest:
                 uses.append(latest[text[start:end]])
-            elif kind != "variable":
+            # A bare word in a concatenation is a variable too, set somewhere else.
+            elif kind in _ENCLOSED or (kind == "bare" and len(terms) == 1):
                 for inner in _INTERPOLATED.finditer(text, start, end):
                     if inner[1] in latest:
                         uses.append(latest[inner[1]])
                         literals.append((start, inner.start()))
                         start = inner.end()
                 literals.append((start, end))
-        quoted = any(term.kind in (*_QUOTED, "element") for term in terms)
+        quoted = any(term.kind in _ENCLOSED for term in terms)
         quoted = quoted or any(found[used].quoted for used in uses)
         latest[name] = len(found)
         literals = [(start, end) for start, end in literals if start < end]
@@ -71,7 +84,7 @@ def assignments(text: str) -> list[Assignment]:
 
 
 def _statements(text: str) -> Iterator[tuple[str, list[_Token]]]:
-    for tokens in _lines(text):
+    for tokens in _logical_lines(text):
         kinds = [token.kind for token in tokens] + [None] * 3
         at = 0
         while at < len(tokens):
@@ -83,11 +96,14 @@ def _statements(text: str) -> Iterator[tuple[str, list[_Token]]]:
             is_typed = signs == [":", "="] and _is_type(text[slice(*tokens[at + 2][1:])])
             at += 4 if is_typed else 2
             terms = []
-            while kinds[at] in (*_TERMS, "element") and kinds[at + 1] not in ("call", "assign"):
+            while kinds[at] in _TERMS + _ENCLOSED and kinds[at + 1] not in ("call", "assign"):
                 terms.append(tokens[at])
-                if kinds[at + 1] != "plus":
+                if kinds[at + 1] == "plus":
+                    at += 2
+                elif kinds[at] in _QUOTED and kinds[at + 1] in _QUOTED:
+                    at += 1
+                else:
                     break
-                at += 2
             yield name, terms
 
 
@@ -95,13 +111,43 @@ def _is_type(word: str) -> bool:
     return word.lower() in ("str", "string", "bytes", "text", "any", "final")
 
 
-def _lines(text: str) -> Iterator[list[_Token]]:
-    """The tokens of each line that has a sign of assignment."""
+def _logical_lines(text: str) -> Iterator[list[_Token]]:
+    """The tokens of each line that has a sign of assignment, and of the lines that continue it."""
     end = 0
     while sign := _MAY_ASSIGN.search(text, end):
-        start = text.rfind("\n", 0, sign.start()) + 1
-        end = text.find("\n", sign.end()) % (len(text) + 1)
-        yield [token for match in _TOKEN.finditer(text, start, end) for token in _tokens(match)]
+        tokens, end = _logical_line(text, max(end, text.rfind("\n", end, sign.start()) + 1))
+        yield tokens
+
+
+def _logical_line(text: str, start: int) -> tuple[list[_Token], int]:
+    """Its tokens, and where to go on.
+
+    That is inside a literal of several lines, which may be a script or a configuration itself.
+    """
+    tokens, last, in_parentheses = [], None, False
+    for match in _TOKEN.finditer(text, start):
+        kind = match.lastgroup
+        if kind == "newline":
+            string = _STRING_AHEAD.match(text, match.end())
+            goes_on = string and (string["plus"] or in_parentheses or last == "assign")
+            if not goes_on and last != "plus":
+                return tokens, match.end()
+        elif match[0] == "(" and last == "assign":
+            in_parentheses = True
+        elif kind != "splice":
+            tokens += _tokens(match)
+            last, in_parentheses = kind, in_parentheses and match[0] != ")"
+            if kind == "assign" and (literal := _long_literal(text, match.end())):
+                return [*tokens, _Token("long", *literal.span("content"))], literal.start("content")
+    return tokens, len(text)
+
+
+def _long_literal(text: str, at: int) -> re.Match | None:
+    """The YAML block, or the string of several lines, that follows a sign of assignment."""
+    if _BLOCK_HEADER.match(text, at):
+        return _INDENTED_BLOCK.match(text, text.rfind("\n", 0, at) + 1)
+    string = _LONG_STRING.match(text, at)
+    return string if string and "\n" in string["content"] else None
 
 
 def _tokens(match: re.Match) -> Iterator[_Token]:

@@ -88,7 +88,36 @@ def test_harmless_assignments(text):
     assert lexed(text) == []
 
 
+@pytest.mark.parametrize(
+    ("text", "parts"),
+    [
+        (f'secret = """{FAKE}\nmore"""\nother = "a harmless value"', [f"{FAKE}\nmore"]),
+        (f'secret = """{FAKE}"""', [FAKE]),
+        (f"const secret = `{FAKE}\nmore`;", [f"{FAKE}\nmore"]),
+        (f'secret="-----BEGIN MADE UP-----\n{FAKE}"', [f"-----BEGIN MADE UP-----\n{FAKE}"]),
+        (f"db:\n  secret: |\n    {FAKE}\n    more\n  host: here", [f"{FAKE}\n    more"]),
+        (f"secret: >-\r\n  {FAKE}\r\nhost: here", [FAKE]),
+        (f"  secret: |\n  host: {FAKE}", []),
+        (f'secret = (\n    "{FAKE}"\n    "more"\n)\n"a docstring"', [FAKE, "more"]),
+        (f'secret = "{FAKE}" \\\n    "more"', [FAKE, "more"]),
+        (f'String secret =\n    "{FAKE}" +\n    "more"\n    + "last";', [FAKE, "more", "last"]),
+        (f'secret = "{FAKE}"\n"a docstring"', [FAKE]),
+        (f"script: |\n  export secret={FAKE}\n  run", [FAKE]),
+        (f'config = """\nsecret: {FAKE}\n"""', [FAKE]),
+        (f'unclosed = """\nsecret = "{FAKE}"', [FAKE]),
+    ],
+)
+def test_values_over_several_lines(text, parts):
+    assert lexed(text) == [("literal", part, "secret") for part in parts]
+
+
+def test_words_beside_a_literal_are_not_part_of_it():
+    for text in (f'Set secret = "{FAKE}". Then restart.', f'secret = imported + "{FAKE}"'):
+        assert lexed(text) == [("literal", FAKE, "secret")]
+
+
 PARTS = ["toKen", "toKen", "api_key", "AKIA", "=", ":", " ", "'", '"', "\n", "<a>", "</", "+", "$"]
+PARTS += ['"""', "`", ": |\n ", "(", ")"]
 
 
 @settings(deadline=None, max_examples=500)
@@ -103,7 +132,7 @@ def test_fixed_shapes_equal_plain_expressions(text):
 def test_values_that_double_and_lines_without_end_take_little_time():
     doubling = f'a = "{FAKE}"\n' + "a = a + a\n" * 5000 + "secret = a"
     assert lexed(doubling) == [("propagated", FAKE, "secret")]
-    for unit in ("a=", "a= ", '\\"=', "<a>", "x + "):
+    for unit in ("a=", "a= ", '\\"=', "<a>", "x + ", " a: |\n", 'a = """\n', "(\n", "+\n"):
         assert lexed("v = " + unit * 50_000) == []
 
 
