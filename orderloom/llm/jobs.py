@@ -20,7 +20,7 @@ from orderloom.llm.packing import pack_pieces, pack_sequences
 from orderloom.llm.quality import fit_quality, quality_score
 from orderloom.llm.secret_scan import scan_secrets
 from orderloom.llm.sharding import assign_shards, group_links
-from orderloom.llm.tables import read_table, saved
+from orderloom.llm.tables import read_table, saved, spread_documents
 from orderloom.llm.training_order import write_shards
 from orderloom.sources.scratch import scratch_path
 
@@ -98,7 +98,7 @@ def write_training_order(
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, where documents are linked if 85% of their word triples agree."""
     minhash = MinHash(shingle_words=3, threshold=0.85)
-    return near_duplicate_groups(read_table(spark, data_dir, "documents"), minhash)
+    return near_duplicate_groups(spread_documents(spark, data_dir), minhash)
 
 
 def report_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +132,7 @@ def report_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         spans = F.transform(found, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
         return F.array_join(spans, ",")
 
-    docs = read_table(spark, data_dir, "documents")
+    docs = spread_documents(spark, data_dir)
     return docs.select("doc_id", scan_secrets("text").alias("found")).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in shapes),
@@ -149,8 +149,8 @@ def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document repeats 13 words of a benchmark item, with at most 2 replaced."""
-    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    return contamination(docs, benchmark)
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return contamination(spread_documents(spark, data_dir), benchmark)
 
 
 def shard_documents(spark: SparkSession, data_dir: str, *, shards: int = 16) -> DataFrame:
@@ -172,7 +172,7 @@ def shard_documents(spark: SparkSession, data_dir: str, *, shards: int = 16) ->
 
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model fitted without the quarter that is ``held_out``."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = spread_documents(spark, data_dir)
     guess = identify_language("text", fit_languages(docs.where(~held_out())))
     guessed = docs.select("doc_id", held_out().alias("held_out"), guess.alias("guess"))
     return guessed.selectExpr("doc_id", "held_out", "guess.lang AS lang_pred", "guess.score")
@@ -180,7 +180,7 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, by a model fitted without the labels that are ``held_out``."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = spread_documents(spark, data_dir)
     forest = fit_quality(docs, read_table(spark, data_dir, "labels").where(~held_out()))
     score = quality_score("text", forest).alias("score")
     scored = docs.select("doc_id", held_out().alias("held_out"), score)

@@ -6,11 +6,13 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.session import configure
+from orderloom.sources.files import Folder
 from orderloom.sources.scratch import materialize
 
 # Python tasks hold a few times one batch in memory, however long the texts are.
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ROW_GROUP_BYTES = 128 << 20
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -24,6 +26,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return prepare(spark).read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def spread_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's ``documents``, laid out so that every core can read a share of them.
+
+    A lone file no larger than a row group is read by a single task, so it is dealt out first. Any
+    other table is read where it lies.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    stored = Folder(spark, f"{data_dir}/documents.parquet")
+    if not stored.is_file() or stored.size() > _ROW_GROUP_BYTES:
+        return docs
+    return saved(docs.repartition(spark.sparkContext.defaultParallelism, "doc_id"), "documents")
+
+
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free each write's shuffle space when it ends, not at some garbage collection."""
