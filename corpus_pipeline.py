@@ -15,7 +15,7 @@ from orderloom.llm.near_duplicates import drop_near_duplicates
 from orderloom.llm.packing import pack_pieces
 from orderloom.llm.quality import fit_quality, quality_score
 from orderloom.llm.secret_scan import redact_secrets
-from orderloom.llm.tables import prepare, read_table, saved
+from orderloom.llm.tables import prepare, read_table, saved, spread_documents
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -79,7 +79,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the folder's ``documents`` through all stages, writing each result to shared storage."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = spread_documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = saved(stage(spark, docs, sf_dir), name)
     return docs
