@@ -81,7 +81,9 @@ def overlaps(
     """
     index = saved(_benchmark_index(benchmark, seeds), "benchmark-seeds")
     probes = _screened(_seeds(ids_and_texts(docs), "doc_id", seeds), index, seeds.screen_bits)
-    hits = lookup(probes.select("seed", "doc_id", "at", _around(seeds)), index, "seed", "inner")
+    # Fused with the comparison below, the loop over all words would be too long for the JIT.
+    passed = unpartitioned(probes.select("seed", "doc_id", "at", _around(seeds)))
+    hits = lookup(passed, index, "seed", "inner")
 
     def bits(holds: str) -> Column:
         places = range(seeds.reach + seeds.window)

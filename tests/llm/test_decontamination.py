@@ -86,3 +86,11 @@ def test_sample_corpus_is_searched_without_python(spark, sample_dir, capsys):
     quoting = "SELECT DISTINCT doc_id FROM documents d JOIN benchmark b ON contains(d.text, b.text)"
     found = {(row.doc_id,) for row in report.collect() if row.contaminated}
     assert found == set(in_duckdb(sample_dir, quoting)) != set()
+
+
+def test_generated_methods_are_short_enough_for_the_jit(spark, sample_dir, capsys):
+    report = report_contamination(spark, sample_dir)
+    report.collect()
+    report.explain("codegen")
+    sizes = regex.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000
