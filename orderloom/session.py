@@ -16,6 +16,8 @@ SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
     # A sync generates more classes than the default 100, so each batch would compile them anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Bodies compress tenfold and are costly to parse, so the default 1 MB leaves cores idle.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Recording the Python call site of every expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
