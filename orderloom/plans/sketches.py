@@ -57,11 +57,15 @@ def approx_customers_per_item(
 
 def item_reach(sketches: DataFrame) -> DataFrame:
     """Merge sketches, from one run or many, into estimates per item and period."""
+
+    def estimate(name: str) -> Column:
+        # Merging a full sketch with itself drops its running estimate, which depends on row order.
+        merged = F.hll_union_agg(name)
+        return F.hll_sketch_estimate(F.hll_union(merged, merged)).alias(name)
+
     periods = sketches.withColumn("period", F.explode(F.array("period", F.lit("all"))))
     return periods.groupBy("item_id", "period").agg(
-        F.sum("line_count").alias("line_count"),
-        F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("customers"),
-        F.hll_sketch_estimate(F.hll_union_agg("orders")).alias("orders"),
+        F.sum("line_count").alias("line_count"), estimate("customers"), estimate("orders")
     )
 
 

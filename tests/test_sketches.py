@@ -43,6 +43,10 @@ def test_customers_and_orders_per_item(spark, data_dir, tmp_path):
     assert values(merged_twice, *estimates) == values(result, *estimates)
 
 
+def test_large_sketches_give_the_same_estimates_when_merged_twice(spark, sample_root, tmp_path):
+    test_customers_and_orders_per_item(spark, str(sample_root / "sf0.1"), tmp_path)
+
+
 def assert_quantiles_hold(spark, data_dir):
     def group(line):
         kind = fold(line["line_type"])
