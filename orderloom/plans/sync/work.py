@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.text import differs
 from orderloom.operators.joins import replace_rows
+from orderloom.operators.screening import KeyScreen
 from orderloom.schemas import LINE_SCHEMA, LINES, QUANTITY
 from orderloom.sources.inputs import Inputs
 from orderloom.sources.pending import PendingTable
@@ -32,7 +33,10 @@ def record_work(store: TableStore, records: DataFrame, source: str | None = None
     identity = [name for name in ("id", "document_id") if name in records.columns]
     line = F.struct(*(F.col(name).cast("bigint").alias(name) for name in identity)).alias("line")
     worked = records.groupBy(line).agg(F.max("action_qty").cast(QUANTITY).alias("worked"))
-    stale = lines.rows.select("*", line).join(worked, "line").where(differs("action_qty", "worked"))
+    named = lines.rows
+    if lines.is_long_history:
+        named = KeyScreen(records.select(F.col("id").cast("bigint"))).passing(named)
+    stale = named.select("*", line).join(worked, "line").where(differs("action_qty", "worked"))
     changed = materialize(stale.withColumn("action_qty", F.col("worked")).select(*LINE_SCHEMA))
     lines.upsert(lambda part: replace_rows(part, changed, "id"), changed.select("document_id"))
     version = replace(lines.next_version(), source=source)

@@ -8,18 +8,25 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.ids import highest_id
 from orderloom.operators.joins import union_all
-from orderloom.schemas import BUCKET_KEYS, ID_COLUMNS, LINE_POINTERS, LINES
-from orderloom.sources.store import Bucketed, Patch, TableStore
+from orderloom.operators.screening import KeyScreen
+from orderloom.schemas import BUCKET_KEYS, HEADERS, ID_COLUMNS, LINE_POINTERS, LINES
+from orderloom.sources.store import Bucketed, Patch, TableStore, buckets_for
 
 # Gives the next version of any part of a table: that part updated, and all the new rows.
 Change = Callable[[DataFrame], DataFrame]
 
+# Shuffling fewer buckets than this costs less than building a screen for them.
+MIN_SCREENED_BUCKETS = 4
+# Each copy of a bucket may add a file to it. Beyond this many, a shuffle gathers them again.
+MAX_FILES_PER_BUCKET = 16
+
 
 class PendingTable:
     """The next version of a table, kept as changes to the old one until it is published.
 
     Once a table is published in buckets, both looking keys up and publishing changes cost only the
-    buckets of those keys.
+    buckets of those keys. Of a long history of documents, only the rows that may have those keys
+    are shuffled.
 
     Attributes:
         name: The table's name.
@@ -54,13 +61,19 @@ class PendingTable:
             return self._store.read(self.name, self._published_in)
         return self._changed(self.before)
 
+    @property
+    def is_long_history(self) -> bool:
+        """Whether the table gathers documents, and has enough of them to be worth screening."""
+        buckets = buckets_for(self._first.expected_bytes) if self._first else self._buckets
+        return self.name in (HEADERS, LINES) and buckets >= MIN_SCREENED_BUCKETS
+
     def around(self, keys: DataFrame) -> DataFrame:
         """A part of ``rows`` that has all rows of the keys in a one-column DataFrame."""
+        narrowed = self._screen(keys).passing if self.is_long_history else lambda rows: rows
         if self._published_in:
-            return self._store.around(self.name, keys, self._published_in)
-        if self._first:
-            return self.rows
-        return self._changed(self._store.around(self.name, keys, self._commit))
+            return narrowed(self._store.around(self.name, keys, self._published_in))
+        part = self.before if self._first else self._store.around(self.name, keys, self._commit)
+        return narrowed(self._changed(narrowed(part)) if self._changes else part)
 
     def upsert(
         self, change: Change, revisited: DataFrame, written: DataFrame | None = None
@@ -104,9 +117,8 @@ class PendingTable:
         """What to commit: the revisited buckets and the new rows, or else the whole table."""
         if self._buckets and self._revisited:
             touched = self._store.buckets_of(self.name, union_all(self._revisited), self._commit)
-            if len(touched) < self._buckets:
-                part = self._store.read(self.name, self._commit, touched)
-                return Patch(self._changed(part), self._commit, touched)
+            if len(touched) < self._buckets or self._keeps_its_buckets():
+                return self._patch(touched)
         if self._first:
             return whole_table(self.name, self.rows, self._first.expected_bytes, self._first.source)
         return whole_table(self.name, self.rows, self._store.size(self.name, self._commit))
@@ -115,7 +127,33 @@ class PendingTable:
         """Read the table from this commit from now on, instead of working the changes out again."""
         self._published_in = commit
 
+    def _keeps_its_buckets(self) -> bool:
+        """Whether to spare a long history a new layout, as it is until its buckets would double."""
+        due = buckets_for(self._store.size(self.name, self._commit))
+        return self.is_long_history and due < 2 * self._buckets
+
+    def _patch(self, touched: set[int]) -> Patch:
+        part, count = self._store.read(self.name, self._commit, touched), len(touched)
+        if not self.is_long_history or count < MIN_SCREENED_BUCKETS:
+            return Patch(self._applied(part), self._commit, touched)
+        changed, copied = self._changed_and_untouched(part)
+        if len(part.inputFiles()) > MAX_FILES_PER_BUCKET * count:
+            return Patch(changed.unionByName(copied), self._commit, touched)
+        return Patch(changed, self._commit, touched, copied=copied)
+
+    def _screen(self, keys: DataFrame) -> KeyScreen:
+        return KeyScreen(keys, BUCKET_KEYS[self.name])
+
     def _changed(self, part: DataFrame) -> DataFrame:
+        if self.is_long_history and self._revisited:
+            return union_all(self._changed_and_untouched(part))
+        return self._applied(part)
+
+    def _changed_and_untouched(self, part: DataFrame) -> tuple[DataFrame, DataFrame]:
+        revisited = self._screen(union_all(self._revisited))
+        return self._applied(revisited.passing(part)), revisited.failing(part)
+
+    def _applied(self, part: DataFrame) -> DataFrame:
         return reduce(lambda rows, change: change(rows), self._changes, part)
 
 

@@ -47,12 +47,16 @@ class Bucketed:
 
 @dataclass(frozen=True)
 class Patch:
-    """A bucketed table as of commit ``base``, less the buckets ``replaced``, plus ``rows``."""
+    """A bucketed table as of commit ``base``, less the buckets ``replaced``, plus ``rows``.
+
+    ``copied`` are more rows to add. They come straight from those buckets, so they need no shuffle.
+    """
 
     rows: DataFrame
     base: str
     replaced: Collection[int] = ()
     source: str | None = None
+    copied: DataFrame | None = None
 
 
 class TableStore:
@@ -192,18 +196,24 @@ class TableStore:
             layout = {"key": version.key, "highest": dict.fromkeys(version.ids, 0)}
             entry = layout | _empty_buckets(version.expected_bytes)
         source = version.source or self.source(table)
-        return self._extended(table, entry | {"source": source}, version.rows)
+        copied = version.copied if isinstance(version, Patch) else None
+        return self._extended(table, entry | {"source": source}, version.rows, copied)
 
-    def _extended(self, table: str, entry: dict, rows: DataFrame) -> dict:
+    def _extended(
+        self, table: str, entry: dict, rows: DataFrame, copied: DataFrame | None = None
+    ) -> dict:
         """Write one more folder of a table, and return the entry that lists it too."""
         if len(entry["folders"]) >= MAX_FOLDERS_PER_TABLE:
             entry = self._compacted(table, entry)
         entry = {"schema": rows.schema.jsonValue()} | entry
         if "key" not in entry:
             return entry | {"folders": [*entry["folders"], self.stage(table, rows)]}
-        placed = rows.withColumn(_BUCKET, _bucket(F.expr(entry["key"]), entry["bucket_count"]))
+        bucket = _bucket(F.expr(entry["key"]), entry["bucket_count"])
         # Rebalancing gathers a bucket into few files, and still splits one with a hot key.
-        folder = self.stage(table, placed.hint("rebalance", _BUCKET), [_BUCKET])
+        placed = rows.withColumn(_BUCKET, bucket).hint("rebalance", _BUCKET)
+        if copied is not None:
+            placed = placed.unionByName(copied.withColumn(_BUCKET, bucket))
+        folder = self.stage(table, placed, [_BUCKET])
         names = Folder(self.spark, f"{self.root}/{folder}").names()
         buckets = {name: entry["buckets"][name] for name in entry["folders"]}
         buckets[folder] = sorted(int(name.partition("=")[2]) for name in names)
@@ -280,9 +290,13 @@ def _bucket(key: Column, count: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(count))
 
 
+def buckets_for(size: int) -> int:
+    """The number of buckets that a table of so many bytes gets."""
+    return min(MAX_BUCKETS, max(1, math.isqrt(size // BUCKET_UNIT_BYTES)))
+
+
 def _empty_buckets(expected_bytes: int) -> dict:
-    count = min(MAX_BUCKETS, max(1, math.isqrt(expected_bytes // BUCKET_UNIT_BYTES)))
-    return {"folders": [], "buckets": {}, "bucket_count": count}
+    return {"folders": [], "buckets": {}, "bucket_count": buckets_for(expected_bytes)}
 
 
 def write_tables(
