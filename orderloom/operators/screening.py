@@ -36,6 +36,11 @@ class KeyScreen:
         return rows.join(self._words, self._is_set, "left_anti")
 
 
+def screen_for_repeats(keys: DataFrame) -> KeyScreen:
+    """A screen for the keys that occur more than once."""
+    return KeyScreen(keys.groupBy(keys.columns).count().where("count > 1").drop("count"))
+
+
 def _place(key: Sequence[str]) -> tuple[Column, Column]:
     """A key's word in the filter, and its bits in that word."""
     hashed = f"xxhash64({', '.join(key)})"

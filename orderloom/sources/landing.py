@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.rules import is_successful
 from orderloom.operators.joins import absent_from
+from orderloom.operators.screening import screen_for_repeats
 from orderloom.resources import RESOURCES
-from orderloom.schemas import RESPONSE_SCHEMA, Schema, ddl
+from orderloom.schemas import RESPONSE_SCHEMA, Schema, conform, ddl
 from orderloom.sources.files import Folder
 from orderloom.sources.scratch import materialize
+from orderloom.sources.store import COMPRESSION
 
 # Spark's default would cut times to milliseconds.
 LANDING_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
@@ -26,15 +28,18 @@ def load_response_files(spark: SparkSession, landing_dir: str, store_dir: str) -
     Responses go to ``<store_dir>/responses/resource=<name>/fetch_date=<day>``. Lines that are not
     JSON, or lack a known resource, a ``seq`` or a time, go to ``<store_dir>/unreadable``. Only
     what the store lacks is appended, so a repeated or interrupted load can simply be run again.
+    The files may be compressed, as ``.gz`` for instance.
 
     Returns, per resource and day, the rows in the files and what the store now holds.
     """
     landed = materialize(_read_lines(spark, landing_dir))
     readable = landed.where("line IS NULL")
-    responses = readable.select(*_STORED).dropDuplicates(_IDENTITY)
-    _append_missing(responses, f"{store_dir}/responses", _STORED, _IDENTITY, _PARTITIONS)
+    kept, set_aside = f"{store_dir}/responses", f"{store_dir}/unreadable"
+    responses = _new_responses(readable.select(*_STORED), _stored(spark, kept, _STORED))
+    _append(responses, kept, _PARTITIONS)
     unreadable = landed.where("line IS NOT NULL").select(*_UNREADABLE)
-    _append_missing(unreadable, f"{store_dir}/unreadable", _UNREADABLE, list(_UNREADABLE), [])
+    known = _stored(spark, set_aside, _UNREADABLE)
+    _append(absent_from(unreadable, known, list(_UNREADABLE)), set_aside, [])
 
     in_files = readable.groupBy(_PARTITIONS).agg(F.count("*").alias("landed_rows"))
     in_store = (
@@ -73,12 +78,20 @@ def _read_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
     )
 
 
-def _append_missing(
-    rows: DataFrame, path: str, schema: Schema, key: list[str], partition_by: list[str]
-) -> None:
-    spark = rows.sparkSession
-    if Folder(spark, path).names():
-        rows = absent_from(rows, spark.read.schema(ddl(schema)).parquet(path), key)
+def _new_responses(landed: DataFrame, stored: DataFrame) -> DataFrame:
+    """The responses that are not stored, once each. Only bodies that may be copies are shuffled."""
+    repeats = screen_for_repeats(landed.unionByName(stored).select(_IDENTITY))
+    doubtful = repeats.passing(landed).dropDuplicates(_IDENTITY)
+    return repeats.failing(landed).unionByName(absent_from(doubtful, stored, _IDENTITY))
+
+
+def _stored(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    if not Folder(spark, path).names():
+        return conform(spark.range(0).limit(0), schema)
+    return spark.read.schema(ddl(schema)).parquet(path)
+
+
+def _append(rows: DataFrame, path: str, partition_by: list[str]) -> None:
     # Rebalancing gathers a quiet day into one file and still splits a busy one.
-    balanced = rows.select(*schema).hint("rebalance", *partition_by)
-    balanced.write.mode("append").partitionBy(*partition_by).parquet(path)
+    balanced = rows.hint("rebalance", *partition_by)
+    balanced.write.mode("append").partitionBy(*partition_by).parquet(path, compression=COMPRESSION)

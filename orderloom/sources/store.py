@@ -22,6 +22,8 @@ MAX_FOLDERS_PER_TABLE = 64
 # A table of n * n times this many bytes gets n buckets, so they grow alike in size and in number.
 BUCKET_UNIT_BYTES = 64 << 10
 MAX_BUCKETS = 4096
+# Stores keep raw JSON bodies for good, which this packs much tighter than Spark's default.
+COMPRESSION = "zstd"
 
 _BUCKET = "bucket"
 
@@ -154,7 +156,8 @@ class TableStore:
     def stage(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write rows to a new folder, which stays invisible unless a commit lists it."""
         folder = f"{table}/{uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
+        writer = rows.write.partitionBy(*partition_by)
+        writer.parquet(f"{self.root}/{folder}", compression=COMPRESSION)
         return folder
 
     def commit(

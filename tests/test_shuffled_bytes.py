@@ -1,5 +1,7 @@
 """Large tables give the same rows as small ones, and their wide rows are shuffled sparingly."""
 
+import json
+
 import pytest
 
 from orderloom import TableStore
@@ -8,6 +10,7 @@ from orderloom.plans.maintenance import publish_snapshot
 from orderloom.plans.sync.poll import sync_documents
 from orderloom.plans.sync.work import record_work
 from orderloom.schemas import LINES
+from orderloom.sources.landing import load_response_files, read_response_store
 from tests.support.rows import values
 from tests.support.traffic import noise, shuffled_bytes
 from tests.support.world import World, order_line
@@ -56,3 +59,18 @@ def test_recording_work_and_syncing_shuffle_no_untouched_lines(spark, tmp_path,
     assert shuffled_bytes(spark, record_and_sync) < BULK
     lines = values(TableStore(spark, out_dir).read(LINES), "qty", "action_qty")
     assert lines == [(1, 0)] * ROWS + [(5, 2)] * 50 + [(9, 0)] * (ROWS - 50)
+
+
+def test_loading_shuffles_a_body_without_copies_once(spark, tmp_path):
+    shared = {"resource": "order", "fetched_at": "2025-01-06T00:00:00"}
+    bodies = [(seq, noise(seq, WIDTH)) for seq in range(ROWS)]
+    store_dir = str(tmp_path / "store")
+
+    def load_in_two_deliveries():
+        for name, part in {"first": bodies[:150] + bodies[:3], "second": bodies[145:]}.items():
+            lines = (json.dumps(shared | {"seq": seq, "body": body}) for seq, body in part)
+            (tmp_path / name).write_text("\n".join(lines))
+            load_response_files(spark, str(tmp_path / name), store_dir)
+
+    assert shuffled_bytes(spark, load_in_two_deliveries) < 1.5 * BULK
+    assert values(read_response_store(spark, store_dir), "seq", "body") == bodies
