@@ -11,6 +11,7 @@ from orderloom.operators.ids import FreshIds
 from orderloom.operators.joins import present_in
 from orderloom.operators.payloads import parse_and_keep
 from orderloom.operators.requests import requests_for
+from orderloom.operators.screening import KeyScreen
 from orderloom.operators.trail import kept_log_entries, rejected_payloads, unrecorded_trail
 from orderloom.plans.sync.work import take_delivered_work
 from orderloom.resources import Resource
@@ -131,7 +132,7 @@ class SyncRun:
         """The responses to the requests, from the live ERP or the landed table."""
         if not self.calls_live(resource):
             responses = self.inputs.responses(resource)
-            return responses if requests is None else present_in(responses, requests, "call_key")
+            return responses if requests is None else self._answers(resource, responses, requests)
         if requests is None:
             raise ValueError(f"A live ERP must be told which {resource.name} keys to fetch")
         commit = f"{self.name}.{resource.table}"
@@ -142,7 +143,13 @@ class SyncRun:
         if self._parsed is None or requests is None:
             return self.take(resource, self.call(resource, requests))
         nearby = self._parsed.around(resource.table, requests.select("call_key"))
-        return self._keep(resource, present_in(nearby, requests, "call_key"))
+        return self._keep(resource, self._answers(resource, nearby, requests))
+
+    def _answers(self, resource: Resource, landed: DataFrame, requests: DataFrame) -> DataFrame:
+        """The landed rows that were asked for. The rest of a large table is not shuffled."""
+        if self.inputs.is_large(resource.table):
+            landed = KeyScreen(requests.select("call_key")).passing(landed)
+        return present_in(landed, requests, "call_key")
 
     def take(self, resource: Resource, responses: DataFrame) -> DataFrame:
         """Log the responses and parse those that count, in one pass, and reject the invalid."""

@@ -24,8 +24,8 @@ from orderloom.schemas import (
 )
 from orderloom.session import configure
 from orderloom.sources.files import Folder
-from orderloom.sources.pending import PendingTable, whole_table
-from orderloom.sources.store import Bucketed, TableStore
+from orderloom.sources.pending import MIN_SCREENED_BUCKETS, PendingTable, whole_table
+from orderloom.sources.store import Bucketed, TableStore, buckets_for
 
 _RESOURCE_NAMES = {resource.table: resource.name for resource in RESOURCES}
 
@@ -93,6 +93,10 @@ class Inputs:
         """About how many bytes the latest version of a table takes."""
         return self.store.size(name) or self._folder(name).size()
 
+    def is_large(self, name: str) -> bool:
+        """Whether a table is worth screening before it is shuffled."""
+        return buckets_for(self.size(name)) >= MIN_SCREENED_BUCKETS
+
     def _folder(self, name: str) -> Folder:
         return Folder(self.spark, self.path(name))
 

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.operators.documents import unknown_documents
 from orderloom.operators.payloads import parse_and_keep
 from orderloom.operators.requests import requests_for
+from orderloom.operators.screening import KeyScreen
 from orderloom.plans.sync import steps
 from orderloom.plans.sync.results import inserted_documents
 from orderloom.plans.sync.run import SyncRun
@@ -33,7 +35,7 @@ def stream_poll_sync(
     item_run = SyncRun(job.inputs, job.store, f"{job.name}-items", settings)
     steps.sync_items(item_run, None)
     item_run.publish()
-    parsed = None if pace.every else _parse_once(job.inputs)
+    parsed = None if pace.every else _parse_once(job.inputs, job.current(HEADERS).rows)
 
     def apply(batch: DataFrame, commit: str) -> None:
         now = pace.settings_for_batch(settings)
@@ -46,17 +48,19 @@ def stream_poll_sync(
     return inserted_documents(job.store, item_run.last_stored_id[HEADERS]).drop("id")
 
 
-def _parse_once(inputs: Inputs) -> TableStore:
+def _parse_once(inputs: Inputs, headers: DataFrame) -> TableStore:
     """The payloads that batches look up, parsed beforehand and bucketed by key.
 
     That is for draining only. A stream that keeps running must see responses that land later.
+    No batch asks for an order that has one of the ``headers``, so those bodies need no parsing.
     """
+    landed = {each: inputs.responses(each) for each in (ORDER, JOB, RECIPE)}
+    unstored = unknown_documents(landed[ORDER].select("call_key"), headers, "call_key")
+    landed[ORDER] = KeyScreen(unstored).passing(landed[ORDER])
     parsed = TableStore(inputs.spark)
     tables = {
-        each.table: Bucketed(
-            parse_and_keep(inputs.responses(each), each), "call_key", inputs.size(each.table)
-        )
-        for each in (ORDER, JOB, RECIPE)
+        each.table: Bucketed(parse_and_keep(rows, each), "call_key", inputs.size(each.table))
+        for each, rows in landed.items()
     }
     parsed.commit("parsed", replace=tables)
     return parsed

@@ -11,6 +11,8 @@ from orderloom.plans.sync.poll import sync_documents
 from orderloom.plans.sync.work import record_work
 from orderloom.schemas import LINES
 from orderloom.sources.landing import load_response_files, read_response_store
+from orderloom.streaming.polling import stream_poll_sync
+from orderloom.streaming.runner import Pace
 from tests.support.rows import values
 from tests.support.traffic import noise, shuffled_bytes
 from tests.support.world import World, order_line
@@ -74,3 +76,24 @@ def test_loading_shuffles_a_body_without_copies_once(spark, tmp_path):
 
     assert shuffled_bytes(spark, load_in_two_deliveries) < 1.5 * BULK
     assert values(read_response_store(spark, store_dir), "seq", "body") == bodies
+
+
+def test_a_poll_stream_shuffles_no_responses_that_it_cannot_ask_for(spark, tmp_path):
+    world = World()
+    world.item("BED", "MATT")
+    for number in range(ROWS):
+        world.header(f"SO{number}")
+        world.order(f"SO{number}", order_line(1, "BED"), notes=noise(number, WIDTH))
+        world.response("job_acks", f"SO{number}_1", {"notes": noise(number, WIDTH)})
+    world.report("SO1", "NEW")
+    world.order("NEW", order_line(1, "BED", 2))
+    world.ack("NEW_1")
+    world.job("NEW_1", "BED", 2)
+    world.recipe("BED")
+    data_dir, inserted = world.write(tmp_path), []
+
+    def drain():
+        inserted.append(stream_poll_sync(spark, data_dir, pace=Pace(files_per_batch=100)))
+
+    assert shuffled_bytes(spark, drain) < BULK / 2
+    assert values(inserted[0], "document_key", "total_qty") == [("new", 2), ("new_1", 2)]
