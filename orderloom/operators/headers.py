@@ -11,6 +11,7 @@ from orderloom.operators.documents import document_index, headers_of, with_numbe
 from orderloom.operators.ids import FreshIds
 from orderloom.operators.joins import lookup, update_matching
 from orderloom.operators.payloads import has_lines
+from orderloom.operators.screening import possibly_absent_from
 from orderloom.resources import JOB, ORDER, Resource
 from orderloom.schemas import HEADER_SCHEMA, SALES_ORDER, WORK_ORDER, conform
 from orderloom.settings import Settings
@@ -50,17 +51,20 @@ class HeaderUpsert(ABC):
         ids: FreshIds,
         reserved: DataFrame | None = None,
         all_new: bool = False,
+        few_new: bool = False,
     ) -> DataFrame:
         """The written payloads that have or will get a header, with ``document_id`` and ``is_new``.
 
         A new header gets the ``document_id`` that is ``reserved`` for its key, else a fresh one.
         Stored and new documents are saved apart. Only the stored ones are later joined to the large
         tables, and so Spark knows how few they are before it plans those joins. If they are known
-        to be ``all_new``, it does not plan them at all.
+        to be ``all_new``, it does not plan them at all. If ``few_new`` are expected, the stored
+        payloads are spared a second shuffle.
         """
         stored = with_stored_header(payloads, headers)
         stored = stored.limit(0) if all_new else ids.save(stored, f"stored_{ids.label}")
-        unknown = lookup(payloads.where(self.applies()), stored, "call_key", "left_anti")
+        candidates = possibly_absent_from(payloads, stored, "call_key") if few_new else payloads
+        unknown = lookup(candidates.where(self.applies()), stored, "call_key", "left_anti")
         if reserved is None:
             unknown = unknown.withColumn("document_id", F.lit(None).cast("bigint"))
         else:

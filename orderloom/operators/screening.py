@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.operators.joins import absent_from
+
 # At most 2**20 words of 64 bits are broadcast, however many keys there are.
 _WORD_INDEX_BITS = 20
 _BITS_PER_KEY = 4
@@ -41,6 +43,11 @@ def screen_for_repeats(keys: DataFrame) -> KeyScreen:
     return KeyScreen(keys.groupBy(keys.columns).count().where("count > 1").drop("count"))
 
 
+def possibly_absent_from(rows: DataFrame, other: DataFrame, on: str) -> DataFrame:
+    """The rows whose key ``other`` lacks, and those of a few more keys. Only keys are shuffled."""
+    return KeyScreen(absent_from(rows.select(on), other, on)).passing(rows)
+
+
 def _place(key: Sequence[str]) -> tuple[Column, Column]:
     """A key's word in the filter, and its bits in that word."""
     hashed = f"xxhash64({', '.join(key)})"

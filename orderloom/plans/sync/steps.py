@@ -19,6 +19,9 @@ from orderloom.plans.sync.run import SyncRun
 from orderloom.resources import ITEM, JOB, JOB_PUT, ORDER, RECIPE, REPORT
 from orderloom.schemas import OUTBOX
 
+# What building a work order's lines, or rejecting them, needs of its job.
+_BUILD_COLUMNS = ("document_id", "call_key", "seq", "stock_code", "quantity", "warehouse_code")
+
 
 @dataclass(frozen=True)
 class SyncedOrders:
@@ -48,7 +51,7 @@ class SyncedJobs:
 
     Attributes:
         jobs: The valid job payloads, each with the ``document_id`` of its header.
-        documents: Those that have a recipe too.
+        documents: Those that have a recipe too, with just what their lines are built from.
         components: What each of those work orders consumes.
         lines: All lines of the jobs afterwards.
     """
@@ -96,7 +99,8 @@ def sync_headers(
     """Upsert the headers of valid payloads, and return those that have one with its id."""
     headers = run.headers.rows if all_new else run.headers.around(payloads.select("call_key"))
     ids = run.fresh_ids(run.headers, f"{kind.resource.name}_documents")
-    documents = kind.identify(payloads, headers, ids, all_new=all_new)
+    few_new = run.headers.is_long_history and not all_new
+    documents = kind.identify(payloads, headers, ids, all_new=all_new, few_new=few_new)
     run.headers.upsert(
         lambda part: kind.upsert(part, documents),
         revisited=documents.where("NOT is_new").select("call_key"),
@@ -180,9 +184,10 @@ def sync_jobs(run: SyncRun, requests: DataFrame | None) -> SyncedJobs:
         lambda: catalog(run),
     )
     recipe_lines = item_ops.resolve_items(work_order_lines.recipe_lines(recipes), items)
+    buildable = work_order_lines.buildable_jobs(jobs.select(*_BUILD_COLUMNS), recipes, items)
     documents, components = concurrently(
         run.spark,
-        lambda: run.save(work_order_lines.buildable_jobs(jobs, recipes, items), "buildable_jobs"),
+        lambda: run.save(buildable.select(*_BUILD_COLUMNS, "item_id"), "buildable_jobs"),
         lambda: run.save(work_order_lines.work_order_components(jobs, recipe_lines), "components"),
     )
     run.reject(rejected_lines(documents, JOB))

@@ -5,11 +5,17 @@ import json
 import pytest
 
 from orderloom import TableStore
+from orderloom.operators.headers import OrderHeaders
+from orderloom.operators.payloads import valid
 from orderloom.operators.screening import KeyScreen
 from orderloom.plans.maintenance import publish_snapshot
+from orderloom.plans.sync import steps
 from orderloom.plans.sync.poll import sync_documents
+from orderloom.plans.sync.run import SyncRun
 from orderloom.plans.sync.work import record_work
+from orderloom.resources import ORDER
 from orderloom.schemas import LINES
+from orderloom.settings import DEFAULTS
 from orderloom.sources.landing import load_response_files, read_response_store
 from orderloom.streaming.polling import stream_poll_sync
 from orderloom.streaming.runner import Pace
@@ -97,3 +103,22 @@ def test_a_poll_stream_shuffles_no_responses_that_it_cannot_ask_for(spark, tmp_p
 
     assert shuffled_bytes(spark, drain) < BULK / 2
     assert values(inserted[0], "document_key", "total_qty") == [("new", 2), ("new_1", 2)]
+
+
+def described_lines(seed):
+    """Order lines whose descriptions take ``WIDTH`` bytes in all."""
+    return [order_line(at, "BED", description=noise((seed, at), 50)) for at in range(WIDTH // 50)]
+
+
+def test_finding_headers_shuffles_the_payload_of_a_stored_order_once(spark, tmp_path):
+    world = World()
+    for number in range(ROWS):
+        last_id = world.header(f"SO{number}")
+        world.order(f"SO{number}", *described_lines(number))
+    world.order("NEW", order_line(1, "BED"))
+    run = SyncRun.open(spark, world.write(tmp_path), None, "headers", DEFAULTS)
+    orders, kind = valid(run.fetch(ORDER, None)), OrderHeaders(DEFAULTS)
+    once = shuffled_bytes(spark, orders.repartition("call_key").collect)
+
+    assert shuffled_bytes(spark, lambda: steps.sync_headers(run, orders, kind)) < 1.5 * once
+    assert values(run.headers.rows, "id", "doc_number")[ROWS:] == [(last_id + 1, "NEW")]
