@@ -21,6 +21,7 @@ from orderloom.operators.ids import FreshIds
 from orderloom.operators.items import resolve_items
 from orderloom.operators.joins import lookup, set_where, surely_absent_from
 from orderloom.operators.payloads import explode_lines, has_lines
+from orderloom.operators.screening import sparse_lookup
 from orderloom.schemas import QUANTITY
 from orderloom.settings import Settings
 from orderloom.sources.scratch import Save, materialize
@@ -100,9 +101,13 @@ def repeated_items(lines: DataFrame) -> DataFrame:
     return counted.agg(F.count("*").alias("item_lines")).where("item_lines > 1")
 
 
-def flag_multiple_entries(lines: DataFrame) -> DataFrame:
-    """Set ``multiple_entries`` and add ``item_lines``. A line without an item keeps its flag."""
-    counted = lookup(lines, repeated_items(lines), ["document_id", "item_id"])
+def flag_multiple_entries(lines: DataFrame, screened: bool = False) -> DataFrame:
+    """Set ``multiple_entries`` and add ``item_lines``. A line without an item keeps its flag.
+
+    With ``screened``, another scan takes the place of shuffling lines whose item is not repeated.
+    """
+    join = sparse_lookup if screened else lookup
+    counted = join(lines, repeated_items(lines), ["document_id", "item_id"])
     values = {
         "multiple_entries": F.isnotnull("item_lines"),
         "item_lines": F.coalesce("item_lines", F.lit(1)),

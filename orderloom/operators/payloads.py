@@ -20,6 +20,7 @@ from orderloom.functions.common import any_of, first_true
 from orderloom.functions.fields import Field, Text
 from orderloom.functions.rules import is_successful
 from orderloom.operators.responses import latest, without_copies
+from orderloom.operators.screening import screen_for_repeats
 from orderloom.resources import Resource
 
 _STRICT_JSON = {
@@ -61,19 +62,32 @@ def parse_latest(responses: DataFrame, resource: Resource) -> DataFrame:
     return parse(standing, resource).drop("body", "http_status", "status_text")
 
 
-def parse_and_keep(responses: DataFrame, resource: Resource) -> DataFrame:
+def parse_and_keep(responses: DataFrame, resource: Resource, screened: bool = False) -> DataFrame:
     """What a sync needs of some responses, from one pass over their bodies.
 
     Rows with ``for_log`` are the responses to log, once each, with their ``logged_body``. The
     others are those of ``parse_latest``, or for the report, whose pages all count, ``parse_all``.
+
+    With ``screened``, more scans take the place of shuffling the log entries that have no copy.
     """
     is_logged = F.lit(resource.always_logged) | ~is_successful()
     uses = F.array_compact(F.array(F.when(is_successful(), False), F.when(is_logged, True)))
     for_log, body = F.col("for_log"), F.col("body")
     alone = F.when(for_log | F.isnull("call_key") | F.lit(resource.root is None), F.col("seq"))
-    standing = latest(responses.withColumn("for_log", F.explode(uses)), "call_key", for_log, alone)
     bodies = {"logged_body": F.when(for_log, body), "body": F.when(~for_log, body)}
-    return parse(standing.withColumns(bodies), resource).drop("body", "http_status", "status_text")
+
+    def standing(rivals: DataFrame) -> DataFrame:
+        return parse(latest(rivals, "call_key", for_log, alone).withColumns(bodies), resource)
+
+    used = responses.withColumn("for_log", F.explode(uses))
+    if screened and resource.always_logged:
+        copies, logged = screen_for_repeats(responses.select("seq")), used.where(for_log)
+        kept = standing(used.where(~for_log).unionByName(copies.passing(logged))).unionByName(
+            copies.failing(logged).withColumns(bodies), allowMissingColumns=True
+        )
+    else:
+        kept = standing(used)
+    return kept.drop("body", "http_status", "status_text")
 
 
 def valid(parsed: DataFrame) -> DataFrame:

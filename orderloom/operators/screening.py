@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import absent_from
+from orderloom.operators.joins import absent_from, lookup
 
 # At most 2**20 words of 64 bits are broadcast, however many keys there are.
 _WORD_INDEX_BITS = 20
@@ -48,6 +48,13 @@ def possibly_absent_from(rows: DataFrame, other: DataFrame, on: str) -> DataFram
     return KeyScreen(absent_from(rows.select(on), other, on)).passing(rows)
 
 
+def sparse_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A left ``lookup`` in a table that matches few of the rows. The others are not shuffled."""
+    matches = KeyScreen(table.select(*on))
+    matched = lookup(matches.passing(rows), table, on)
+    return matched.unionByName(matches.failing(rows), allowMissingColumns=True)
+
+
 def _place(key: Sequence[str]) -> tuple[Column, Column]:
     """A key's word in the filter, and its bits in that word."""
     hashed = f"xxhash64({', '.join(key)})"

@@ -141,7 +141,8 @@ class SyncRun:
     def fetch(self, resource: Resource, requests: DataFrame | None) -> DataFrame:
         """The latest successful response to each request, parsed; see ``take``."""
         if self._parsed is None or requests is None:
-            return self.take(resource, self.call(resource, requests))
+            screened = requests is None and self.inputs.is_large(resource.table)
+            return self.take(resource, self.call(resource, requests), screened)
         nearby = self._parsed.around(resource.table, requests.select("call_key"))
         return self._keep(resource, self._answers(resource, nearby, requests))
 
@@ -151,9 +152,9 @@ class SyncRun:
             landed = KeyScreen(requests.select("call_key")).passing(landed)
         return present_in(landed, requests, "call_key")
 
-    def take(self, resource: Resource, responses: DataFrame) -> DataFrame:
-        """Log the responses and parse those that count, in one pass, and reject the invalid."""
-        return self._keep(resource, parse_and_keep(responses, resource))
+    def take(self, resource: Resource, responses: DataFrame, screened: bool = False) -> DataFrame:
+        """Log the responses and parse those that count, in one job, and reject the invalid."""
+        return self._keep(resource, parse_and_keep(responses, resource, screened))
 
     def _keep(self, resource: Resource, rows: DataFrame) -> DataFrame:
         kept = self.save(rows, f"{resource.name}_payloads")

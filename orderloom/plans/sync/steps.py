@@ -32,17 +32,19 @@ class SyncedOrders:
         documents: The valid ones that have a header, with its ``document_id``.
         lines: All lines of those documents afterwards, but for the repeated-item flag.
         all_new: Whether the orders were known beforehand to have no header.
+        screened: Whether the lines come from a table large enough to be screened.
     """
 
     fetched: DataFrame
     documents: DataFrame
     lines: DataFrame
     all_new: bool
+    screened: bool = False
 
     @property
     def flagged_lines(self) -> DataFrame:
         """The lines as they are published."""
-        return order_lines.flag_multiple_entries(self.lines).drop("item_lines")
+        return order_lines.flag_multiple_entries(self.lines, self.screened).drop("item_lines")
 
 
 @dataclass(frozen=True)
@@ -145,7 +147,7 @@ def sync_orders(
     stored = run.lines.around(_stored_ids(documents))
     save = (lambda no_lines, _: no_lines.limit(0)) if all_new else run.save
     lines = order_lines.reconcile_order_lines(stored, documents, incoming, ids, run.settings, save)
-    synced = SyncedOrders(fetched, documents, lines, all_new)
+    synced = SyncedOrders(fetched, documents, lines, all_new, run.lines.is_long_history)
     replace_lines(run, documents, synced.flagged_lines)
     return synced
 

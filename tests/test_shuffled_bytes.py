@@ -14,7 +14,7 @@ from orderloom.plans.sync.poll import sync_documents
 from orderloom.plans.sync.run import SyncRun
 from orderloom.plans.sync.work import record_work
 from orderloom.resources import ORDER
-from orderloom.schemas import LINES
+from orderloom.schemas import LINES, PAYLOAD_LOG
 from orderloom.settings import DEFAULTS
 from orderloom.sources.landing import load_response_files, read_response_store
 from orderloom.streaming.polling import stream_poll_sync
@@ -122,3 +122,21 @@ def test_finding_headers_shuffles_the_payload_of_a_stored_order_once(spark, tmp_
 
     assert shuffled_bytes(spark, lambda: steps.sync_headers(run, orders, kind)) < 1.5 * once
     assert values(run.headers.rows, "id", "doc_number")[ROWS:] == [(last_id + 1, "NEW")]
+
+
+def test_a_full_sync_does_not_shuffle_bodies_again_to_log_them(spark, tmp_path):
+    world, out_dir = World(), str(tmp_path / "out")
+    world.item("BED")
+    landed = [
+        world.order(f"SO{number}", order_line(1, "BED"), notes=noise(number, 3 * WIDTH))
+        for number in range(ROWS)
+    ]
+    landed.append(world.order("SO0", order_line(1, "BED"), order_line(2, "BED")))
+    world.tables[ORDER.table] += landed[:3]
+    data_dir = world.write(tmp_path / "in")
+
+    assert shuffled_bytes(spark, lambda: sync_documents(spark, data_dir, out_dir)) < 4.5 * BULK
+    store = TableStore(spark, out_dir)
+    logged = values(store.read(PAYLOAD_LOG), "seq", "payload")
+    assert logged == [(row["seq"], row["body"]) for row in landed]
+    assert values(store.read(LINES), "multiple_entries") == [(False,)] * (ROWS - 1) + [(True,)] * 2
