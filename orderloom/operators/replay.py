@@ -39,17 +39,17 @@ def replay_order_lines(
     ``stored`` holds the lines of exactly those documents. The result has the line table's columns
     and ``written_seq``, the response that last inserted or updated the line. It is not flagged yet.
     """
-    is_sweep = order_lines.is_fully_numbered().cast("int")
+    shape = {"is_sweep": order_lines.is_fully_numbered().cast("int"), "has_lines": has_lines()}
     counted = scan(
-        versions.select("document_id", "call_key", *RESPONSE_ORDER, "lines"),
+        versions.select("document_id", "call_key", *RESPONSE_ORDER, "lines").withColumns(shape),
         ["document_id"],
         RESPONSE_ORDER,
         version=RunningSum(F.lit(1)),
-        sweeps=RunningSum(is_sweep),
-    ).withColumn("is_sweep", is_sweep)
+        sweeps=RunningSum(F.col("is_sweep")),
+    )
     totals = counted.groupBy("document_id").agg(
         F.max("sweeps").alias("all_sweeps"),
-        F.max(F.when(has_lines(), 0).otherwise(F.col("version"))).alias("emptied_at"),
+        F.max(F.when(F.col("has_lines"), 0).otherwise(F.col("version"))).alias("emptied_at"),
     )
     totals = materialize(totals)
     incoming = materialize(
@@ -65,7 +65,7 @@ def replay_order_lines(
     lines = kept.select(*LINE_SCHEMA, F.lit(0).alias("born")).unionByName(
         with_line_ids(new_lines, ids), allowMissingColumns=True
     )
-    return _apply_last_updates(lines, lives, settings)
+    return _apply_last_updates(lines, incoming, lives, settings)
 
 
 def _is_readable() -> Column:
@@ -76,7 +76,7 @@ def _is_readable() -> Column:
 def _lives(incoming: DataFrame) -> DataFrame:
     """One row per life of a line number; ``life`` counts the sweeps that omitted it before."""
     resolved_pos = F.when(F.isnotnull("item_id"), F.col("pos"))
-    sent = F.max_by(F.struct("version", "seq", "ordered", *SYNCED_COLUMNS), resolved_pos)
+    sent = F.max_by(F.struct("version", "ordered"), resolved_pos)
     mentions = (
         incoming.where(_is_readable())
         .groupBy(*LINE_KEY, "version", "sweeps", "is_sweep")
@@ -88,7 +88,6 @@ def _lives(incoming: DataFrame) -> DataFrame:
         .agg(
             F.min("sent.version").alias("born"),
             F.max("sweeps").alias("last_sweep"),
-            F.max("sent").alias("sent"),
             F.max(F.when(F.col("sent.ordered") >= 0, F.col("sent"))).alias("sized"),
         )
     )
@@ -157,8 +156,14 @@ def _lasting_inserts(
     return candidates.where(F.when(_is_readable(), numbered).otherwise(blocking))
 
 
-def _apply_last_updates(lines: DataFrame, lives: DataFrame, settings: Settings) -> DataFrame:
-    last = lives.groupBy(LINE_KEY).agg(F.max("sent").alias("sent"), F.max("sized").alias("sized"))
+def _apply_last_updates(
+    lines: DataFrame, incoming: DataFrame, lives: DataFrame, settings: Settings
+) -> DataFrame:
+    """Update lines from their last mention. Its texts need not pass through ``lives`` for that."""
+    sent = F.struct("version", "pos", "seq", *SYNCED_COLUMNS).alias("sent")
+    mentions = incoming.where(_is_readable() & F.isnotnull("item_id")).select(*LINE_KEY, sent)
+    updates = mentions.unionByName(lives.select(*LINE_KEY, "sized"), allowMissingColumns=True)
+    last = updates.groupBy(LINE_KEY).agg(F.max("sent").alias("sent"), F.max("sized").alias("sized"))
     matched = set_where(
         lookup(with_line_no(lines), last, LINE_KEY),
         F.isnotnull("sent") & is_updatable(),

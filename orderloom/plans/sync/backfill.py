@@ -1,6 +1,7 @@
 """Rebuilding sales orders from their whole history."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom.operators.documents import lines_of
 from orderloom.operators.headers import OrderHeaders
@@ -31,20 +32,23 @@ def replay_order_history(
     run.reject(rejected_payloads(parsed, ORDER))
     versions, headers = valid(parsed), OrderHeaders(settings)
 
+    # A header depends on whether there are lines, but not on what they say.
+    outlines = versions.withColumn("lines", F.slice("lines.line_no", 1, 1))
     # An order's first version with lines makes its header, and its last one has the last word.
-    founding = first_of_each(versions, ["call_key"], [~has_lines(), *RESPONSE_ORDER])
+    founding = first_of_each(outlines, ["call_key"], [~has_lines(), *RESPONSE_ORDER])
     documents = steps.sync_headers(run, founding, headers)
-    final = latest(versions.where(has_lines()), "call_key")
-    run.headers.rewrite(headers.update(run.headers.rows, final))
+    final = latest(outlines.where(has_lines()), "call_key")
+    stored = documents.where("NOT is_new")
+    run.headers.upsert(lambda part: headers.update(part, final), stored.select("call_key"))
 
     replayed = replay_order_lines(
-        lines_of(run.lines.rows, documents),
+        lines_of(run.lines.around(stored.select("document_id")), stored),
         lookup(versions, documents.select("call_key", "document_id"), "call_key", "inner"),
         steps.catalog(run),
         run.fresh_ids(run.lines, "new_order_lines"),
         settings,
     )
-    lines = flag_multiple_entries(run.save(replayed, "replayed_lines"))
+    lines = flag_multiple_entries(run.save(replayed, "replayed_lines"), run.lines.is_long_history)
     steps.replace_lines(run, documents, lines.select(*LINE_SCHEMA))
     run.publish()
     described = synced_lines(run, lines, documents, "order_key")

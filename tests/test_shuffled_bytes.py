@@ -10,6 +10,7 @@ from orderloom.operators.payloads import valid
 from orderloom.operators.screening import KeyScreen
 from orderloom.plans.maintenance import publish_snapshot
 from orderloom.plans.sync import steps
+from orderloom.plans.sync.backfill import replay_order_history
 from orderloom.plans.sync.poll import sync_documents
 from orderloom.plans.sync.run import SyncRun
 from orderloom.plans.sync.work import record_work
@@ -140,3 +141,15 @@ def test_a_full_sync_does_not_shuffle_bodies_again_to_log_them(spark, tmp_path):
     logged = values(store.read(PAYLOAD_LOG), "seq", "payload")
     assert logged == [(row["seq"], row["body"]) for row in landed]
     assert values(store.read(LINES), "multiple_entries") == [(False,)] * (ROWS - 1) + [(True,)] * 2
+
+
+def test_a_backfill_shuffles_no_lines_of_other_documents(spark, tmp_path, long_history):
+    long_history.order("SO0", order_line(1, "BED", 7))
+    long_history.order("SO0", order_line(1, "BED", -1, description="kept at seven"))
+    data_dir, out_dir = long_history.write(tmp_path / "in"), str(tmp_path / "out")
+    publish_snapshot(spark, data_dir, out_dir)
+
+    assert shuffled_bytes(spark, lambda: replay_order_history(spark, data_dir, out_dir)) < BULK
+    lines = TableStore(spark, out_dir).read(LINES)
+    assert values(lines, "qty") == [(1,)] * ROWS + [(7,)] + [(9,)] * (ROWS - 1)
+    assert values(lines.where("qty = 7"), "line_comment") == [("kept at seven",)]
