@@ -157,7 +157,9 @@ class TableStore:
         """Write rows to a new folder, which stays invisible unless a commit lists it."""
         folder = f"{table}/{uuid4().hex}"
         writer = rows.write.partitionBy(*partition_by)
-        writer.parquet(f"{self.root}/{folder}", compression=COMPRESSION)
+        # Bucket counts go by a table's bytes under the default codec.
+        codec = None if _BUCKET in partition_by else COMPRESSION
+        writer.parquet(f"{self.root}/{folder}", compression=codec)
         return folder
 
     def commit(
